@@ -1,0 +1,30 @@
+"""Default dates of the ready-made queries, which suit a log that runs from 2023-12-15 to 2024-01-13.
+
+The jobs and reports themselves take their dates as arguments.
+"""
+
+from datetime import date
+
+from arenamart.functions.times import utc
+from arenamart.sources.window import RefreshWindow
+
+LAST_DAY = date(2024, 1, 13)
+
+# The hourly run whose window spans the last midnight, the run before it, and the last three daily runs.
+HOURLY_CLOCK = utc("2024-01-13 01:05")
+PREVIOUS_HOURLY_CLOCK = utc("2024-01-13 00:05")
+HOURLY_CLOCKS = (PREVIOUS_HOURLY_CLOCK, HOURLY_CLOCK)
+DAILY_CLOCKS = (utc("2024-01-12 00:15"), utc("2024-01-13 00:15"), utc("2024-01-14 00:15"))
+
+# The night whose scheduled runs are replayed.
+NIGHT_START = utc("2024-01-12 23:00")
+NIGHT_END = utc("2024-01-13 02:00")
+
+# When the refreshes stopped, and the range that is rebuilt afterwards.
+OUTAGE_START = utc("2024-01-03 00:00")
+BACKFILL_WINDOW = RefreshWindow(date(2024, 1, 1), date(2024, 1, 12), utc("2024-01-01"), utc("2024-01-13"))
+
+# The last week is held out from the models. A prize from before it counts as stale.
+LAST_HISTORY_DAY = date(2024, 1, 6)
+LAST_WEEK_START = utc("2024-01-07 00:00")
+FORECAST_START = utc("2024-01-05 00:00")
