@@ -1,0 +1,3 @@
+SELECT run_id, started_at, timezone('UTC', started_at)::DATE - 1 AS start_date,
+       timezone('UTC', started_at)::DATE AS end_date
+FROM refresh_runs

@@ -1,0 +1,2 @@
+SELECT run_id, started_at, hour - INTERVAL 2 HOUR AS start_time, hour AS end_time
+FROM (SELECT *, timezone('UTC', date_trunc('hour', timezone('UTC', started_at))) AS hour FROM refresh_runs)
