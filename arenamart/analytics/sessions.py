@@ -5,33 +5,26 @@ from pyspark.sql import functions as F
 
 from arenamart.functions.events import CLOSE, JOIN, PURCHASE, is_kind, on
 from arenamart.functions.times import MINUTE, period_number, seconds_between, shift_time
-from arenamart.functions.values import flag, known, money_total, total
+from arenamart.functions.values import flag, known, money_total, or_zero, total
+from arenamart.operators.joins import join_on
+from arenamart.scratch import materialize
 
 SESSION_GAP = 30 * MINUTE
 
 
 def player_sessions(events: DataFrame) -> DataFrame:
     """One row per session, with its games, its spending and the pause before it."""
-    spans = _number_sessions(activity_spans(events))
-    sessions = spans.groupBy("player_id", "session_no").agg(*_session_totals())
-    rooms = (
-        _activity(events)
-        .where(is_kind(JOIN) & known("room_id"))
-        .select("player_id", "slot", "room_id")
-        .distinct()
-        .join(spans, ["player_id", "slot"])
-        .groupBy("player_id", "session_no")
-        .agg(F.count_distinct("room_id").alias("rooms_joined"))
-    )
+    session = ["player_id", "session_no"]
+    spans = materialize(_number_sessions(activity_spans(events)), "activity-spans")
     previous_end = F.lag("end_time").over(Window.partitionBy("player_id").orderBy("session_no"))
-    return (
-        sessions.withColumn("pause_seconds", seconds_between(previous_end, "start_time"))
-        .join(rooms, ["player_id", "session_no"], "left")
-        .fillna({"rooms_joined": 0})
-        .select(
-            "player_id", "session_no", "start_time", "end_time", "event_count", "rooms_joined", "revenue", "pause_seconds"
-        )
-    )
+    sessions = spans.groupBy(*session).agg(*_session_totals())
+    sessions = sessions.withColumn("pause_seconds", seconds_between(previous_end, "start_time"))
+
+    joins = _activity(events).where(is_kind(JOIN) & known("room_id")).select("player_id", "slot", "room_id")
+    rooms = join_on(joins, spans, ["player_id", "slot"]).groupBy(*session)
+    sessions = sessions.join(rooms.agg(F.count_distinct("room_id").alias("rooms_joined")), session, "left")
+    rooms_joined = or_zero("rooms_joined").alias("rooms_joined")
+    return sessions.select(*session, "start_time", "end_time", "event_count", rooms_joined, "revenue", "pause_seconds")
 
 
 def activity_spans(events: DataFrame) -> DataFrame:

@@ -62,13 +62,13 @@ def opened_rooms(events: DataFrame) -> DataFrame:
 
 def room_totals(events: DataFrame) -> DataFrame:
     """The terms, times and sums of every room that has an event. A measure without input is null."""
-    parts = _contributions(events)
+    seats = events.where(is_kind(JOIN) & known("room_id", "player_id")).select("room_id", "player_id")
+    players = seats.distinct().select("room_id", F.lit(1).alias("actual_players"))
+    parts = _contributions(events).unionByName(players, allowMissingColumns=True)
     if not events.isStreaming:
         # Spark sorts its input to take the maximum of a text column, so most rows are hashed away first.
         parts = collapse_to_grain(parts, [*ROOM, "tournament_id"], _COMBINERS)
-    seats = events.where(is_kind(JOIN) & known("room_id", "player_id")).select("room_id", "player_id")
-    players = seats.distinct().select("room_id", F.lit(1).alias("actual_players"))
-    totals = collapse_to_grain(parts.unionByName(players, allowMissingColumns=True), ROOM, _COMBINERS)
+    totals = collapse_to_grain(parts, ROOM, _COMBINERS)
     return totals.withColumn("avg_play_duration", ratio("duration_sum", "duration_count"))
 
 
@@ -86,17 +86,17 @@ def room_opens(events: DataFrame) -> DataFrame:
 
 
 def _contributions(events: DataFrame) -> DataFrame:
-    """What each event brings to the measures of its room."""
-    duration = on(FINISH, "play_duration")
+    """What each event brings to its room. A join without a room brings only its terms and its time."""
+    duration, in_room = on(FINISH, "play_duration"), known("room_id")
     return room_events(events).select(
         "room_id",
         *(on(JOIN, term).alias(term) for term in ROOM_TERMS),
-        on(JOIN, "players_capacity").alias("smallest_capacity"),
+        F.when(in_room, on(JOIN, "players_capacity")).alias("smallest_capacity"),
         on(JOIN, "timestamp_utc").alias("room_open_time"),
         on(CLOSE, "timestamp_utc").alias("room_closing_time"),
         flag(is_kind(JOIN)).alias("join_count"),
         F.lit(0).alias("actual_players"),
-        F.when(known("room_id"), on(JOIN, "coins_spent")).alias("total_coins_sink"),
+        F.when(in_room, on(JOIN, "coins_spent")).alias("total_coins_sink"),
         on(CLAIM, "coins_claimed").alias("total_coins_rewards"),
         duration.cast("double").alias("duration_sum"),
         presence_flag(duration).alias("duration_count"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arenamart.functions.events import FINISH, JOIN, is_kind
-from arenamart.functions.times import HOUR, period_number
+from arenamart.functions.times import HOUR, period_number, utc_date
 from arenamart.functions.values import known, or_zero
 from arenamart.opponents.pairs import head_to_head
 from arenamart.opponents.seats import final_places
@@ -14,10 +14,12 @@ from arenamart.quality.audits import ledger_checks, score_outliers
 from arenamart.scratch import materialize
 from arenamart.session import run_together
 
-SIGNALS = ("timing", "scores", "balances", "opponents")
+SIGNALS = ("stamina", "pace", "scores", "balances", "opponents")
 
-# The hours of the day with the fewest joins overall, in which a person would be asleep.
-_QUIET_HOURS = 6
+# A day with joins in this many different hours leaves no time for sleep.
+_SLEEPLESS_HOURS = 18
+# A game is rushed if it takes less than this share of the tournament's median play time.
+_RUSHED_SHARE = 0.1
 
 
 def suspicious_player_scores(events: DataFrame) -> DataFrame:
@@ -25,7 +27,8 @@ def suspicious_player_scores(events: DataFrame) -> DataFrame:
 
     A signal counts how many of an account's actions were odd:
 
-    - timing: hours of play that fall in the quietest part of the day,
+    - stamina: days of play around the clock,
+    - pace: games finished in a small fraction of the tournament's usual time,
     - scores: games with a score far above the tournament's usual range,
     - balances: events whose balance does not follow from the one before,
     - opponents: games in which they beat their most obliging opponent, less those that they lost to them.
@@ -34,7 +37,7 @@ def suspicious_player_scores(events: DataFrame) -> DataFrame:
     0 for a rate that is not higher. It grows with both the rate and the number of actions, so one odd game
     of a newcomer weighs little. Above about 10, chance is an unlikely explanation.
     """
-    counters = (_quiet_hour_joins, _outlying_games, _ledger_breaks, _gifted_wins)
+    counters = (_sleepless_days, _rushed_games, _outlying_games, _ledger_breaks, _gifted_wins)
     counts = run_together(events.sparkSession, *(partial(counter, events) for counter in counters))
     named = [rows.withColumn("signal", F.lit(name)) for name, rows in zip(SIGNALS, counts, strict=True)]
     signals = materialize(reduce(DataFrame.unionByName, named), "suspicion-signals")
@@ -68,13 +71,20 @@ def _evidence() -> Column:
     return F.when(rate > usual, F.greatest(log_ratio, F.lit(0.0))).otherwise(0.0)
 
 
-def _quiet_hour_joins(events: DataFrame) -> DataFrame:
-    joins = events.where(is_kind(JOIN) & known("player_id", "timestamp_utc"))
-    hours = joins.select("player_id", period_number("timestamp_utc", HOUR).alias("hour_no")).distinct()
-    hours = hours.withColumn("hour_of_day", F.pmod("hour_no", 24))
-    quiet = hours.groupBy("hour_of_day").count().orderBy("count", "hour_of_day").limit(_QUIET_HOURS)
-    marked = hours.join(F.broadcast(quiet), "hour_of_day", "left")
-    return marked.groupBy("player_id").agg(F.count("*").alias("actions"), F.count("count").alias("odd"))
+def _sleepless_days(events: DataFrame) -> DataFrame:
+    return (
+        events.where(is_kind(JOIN) & known("player_id", "timestamp_utc"))
+        .groupBy("player_id", utc_date("timestamp_utc"))
+        .agg((F.count_distinct(period_number("timestamp_utc", HOUR)) >= _SLEEPLESS_HOURS).alias("is_odd"))
+        .transform(_count_odd)
+    )
+
+
+def _rushed_games(events: DataFrame) -> DataFrame:
+    finishes = events.where(is_kind(FINISH) & known("player_id", "tournament_id") & (F.col("play_duration") >= 0))
+    medians = finishes.groupBy("tournament_id").agg(F.percentile_approx("play_duration", 0.5).alias("usual_duration"))
+    timed = finishes.join(materialize(medians, "usual-durations"), "tournament_id")
+    return _count_odd(timed.withColumn("is_odd", F.col("play_duration") < _RUSHED_SHARE * F.col("usual_duration")))
 
 
 def _outlying_games(events: DataFrame) -> DataFrame:
@@ -94,6 +104,10 @@ def _gifted_wins(events: DataFrame) -> DataFrame:
     return _rates(final_places(events), leads)
 
 
+def _count_odd(actions: DataFrame) -> DataFrame:
+    return actions.groupBy("player_id").agg(F.count("*").alias("actions"), F.count_if("is_odd").alias("odd"))
+
+
 def _rates(actions: DataFrame, odd_counts: DataFrame) -> DataFrame:
     counts = actions.groupBy("player_id").agg(F.count("*").alias("actions"))
     return counts.join(odd_counts, "player_id", "left").withColumn("odd", or_zero("odd"))

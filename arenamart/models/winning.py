@@ -2,13 +2,13 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arenamart.functions.events import CLOSE, JOIN, WINNING_POSITION, is_kind, on
-from arenamart.functions.values import flag, known, or_zero
+from arenamart.functions.values import flag, known, or_zero, total
 from arenamart.models.classifier import fit_probability
-from arenamart.operators.joins import join_on
+from arenamart.operators.joins import join_on, matching
 from arenamart.opponents.seats import SEAT
 from arenamart.scratch import materialize
 
@@ -17,7 +17,7 @@ TRAINING_DAYS = 7
 
 # Every player's record starts with this many average games, so that a few results prove little.
 _PRIOR_GAMES = 4
-_FEATURES = ("is_alone", "rivals", "seats", "skill", "rival_strength")
+_FEATURES = ("is_alone", "rivals", "skill", "rival_strength")
 
 
 def win_probability(events: DataFrame, cutoff: date) -> DataFrame:
@@ -25,55 +25,58 @@ def win_probability(events: DataFrame, cutoff: date) -> DataFrame:
 
     A probability depends only on the events dated up to `cutoff` and on who joined the room.
     """
-    past = materialize(_seats(events.where(F.col("date_utc") <= cutoff)), "past-seats")
+    seats = materialize(_seats(events, cutoff), "seats")
+    past = seats.where(F.col("join_date") <= cutoff).withColumn("place", F.col("place_by_cutoff"))
     earlier_cutoff = cutoff - timedelta(days=TRAINING_DAYS)
-    examples = _entries(past, _skills(past.where(F.col("join_date") <= earlier_cutoff)), earlier_cutoff)
-    probability = fit_probability(examples, _FEATURES, "won")
-    return _entries(_seats(events), _skills(past), cutoff).select(
-        "player_id", "room_id", probability.alias("probability"), "won"
-    )
+    skills = materialize(_skills(past, earlier_cutoff), "skills")
+    examples = _entries(past, skills.withColumn("skill", F.col("earlier_skill")), earlier_cutoff)
+    probability = fit_probability(examples, _FEATURES, "won").alias("probability")
+    return _entries(seats, skills, cutoff).select("player_id", "room_id", probability, "won")
 
 
-def _seats(events: DataFrame) -> DataFrame:
-    """One row per player who joined a room."""
+def _seats(events: DataFrame, cutoff: date) -> DataFrame:
+    """One row per player who joined a room, with their final place and what was known of it at `cutoff`."""
+    place = on(CLOSE, "position")
     return (
         events.where(is_kind(JOIN, CLOSE) & known(*SEAT))
         .groupBy(*SEAT)
         .agg(
             F.max(is_kind(JOIN)).alias("joined"),
             F.min(on(JOIN, "date_utc")).alias("join_date"),
-            F.max(on(JOIN, "players_capacity")).alias("capacity"),
-            F.max(on(CLOSE, "position")).alias("place"),
+            F.max(place).alias("place"),
+            F.max(F.when(F.col("date_utc") <= cutoff, place)).alias("place_by_cutoff"),
         )
         .where("joined")
     )
 
 
-def _skills(seats: DataFrame) -> DataFrame:
-    """Each player's log-odds of finishing ahead of an opponent."""
+def _skills(seats: DataFrame, earlier_cutoff: date) -> DataFrame:
+    """Each player's log-odds of finishing ahead of an opponent: in all `seats`, and up to `earlier_cutoff`."""
     placed = seats.where(known("place"))
     last_places = placed.groupBy("room_id").agg(F.max("place").alias("last_place")).where("last_place > 0")
     share_beaten = 1 - F.greatest("place", F.lit(0)) / F.col("last_place")
-    ahead, behind = F.sum(share_beaten) + _PRIOR_GAMES / 2, F.sum(1 - share_beaten) + _PRIOR_GAMES / 2
-    return join_on(placed, last_places, ["room_id"]).groupBy("player_id").agg(F.log(ahead / behind).alias("skill"))
+    earlier_share = F.when(F.col("join_date") <= earlier_cutoff, share_beaten)
+
+    def log_odds(share: Column) -> Column:
+        return F.log((total(share) + _PRIOR_GAMES / 2) / (total(1 - share) + _PRIOR_GAMES / 2))
+
+    players = join_on(placed, last_places, ["room_id"]).groupBy("player_id")
+    return players.agg(log_odds(share_beaten).alias("skill"), log_odds(earlier_share).alias("earlier_skill"))
 
 
 def _entries(seats: DataFrame, skills: DataFrame, cutoff: date) -> DataFrame:
     """The features and outcome of the decided entries after `cutoff`. Newcomers have average skill."""
-    rated = join_on(seats, skills, ["player_id"], "left").withColumn("skill", or_zero("skill"))
+    is_wanted = known("place") & (F.col("join_date") > cutoff)
+    in_their_rooms = matching(seats, seats.where(is_wanted).select("room_id").distinct(), ["room_id"])
+    rated = join_on(in_their_rooms, skills, ["player_id"], "left").withColumn("skill", or_zero("skill"))
     rated = materialize(rated, "rated-seats")
-    fields = rated.groupBy("room_id").agg(
-        (F.count("*") - 1).alias("rival_count"),
-        F.sum(F.exp("skill")).alias("strength"),
-        F.max("capacity").alias("room_capacity"),
-    )
-    rivals = F.col("rival_count")
-    return join_on(rated.where(known("place") & (F.col("join_date") > cutoff)), fields, ["room_id"]).withColumns(
+    fields = rated.groupBy("room_id").agg(F.count("*").alias("players"), F.sum(F.exp("skill")).alias("strength"))
+    rivals = F.col("players") - 1
+    return join_on(rated.where(is_wanted), fields, ["room_id"]).withColumns(
         {
             "won": flag(F.col("place") == WINNING_POSITION),
             "is_alone": flag(rivals == 0),
             "rivals": F.log(F.greatest(rivals, F.lit(1))),
-            "seats": F.log(F.greatest("room_capacity", rivals + 1)),
             "rival_strength": or_zero(F.log(F.try_divide(F.col("strength") - F.exp("skill"), rivals))),
         }
     )

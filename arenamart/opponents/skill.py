@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from arenamart.functions.values import known, or_zero
 from arenamart.operators.joins import join_on
 from arenamart.operators.ranks import with_standing
-from arenamart.opponents.seats import ORDINARY_ROOM_SIZE, final_places
+from arenamart.opponents.seats import ORDINARY_ROOM_SIZE, SEAT, final_places
 from arenamart.scratch import materialize, scratch_path
-from arenamart.sources.tables import DayTable, TableSpec
+from arenamart.sources.sinks import write_table
 
 START_RATING = 1500.0
 DAILY_STEP = 32
@@ -22,11 +22,8 @@ RATING_SCALE = 400
 _BAND_POINTS = 50
 _SERIES_TERMS = 20
 
-_RESULTS = TableSpec(
-    name="room_results",
-    schema="date_utc date, room_id string, player_id string, pairings bigint, outcome double",
-    keys=("room_id", "player_id"),
-)
+_RESULT_SCHEMA = "room_id string, player_id string, pairings bigint, outcome double, date_utc date"
+_RATING_SCHEMA = "player_id string, date_utc date, pairings bigint, rating double"
 
 
 def daily_skill_ratings(events: DataFrame, ordinary_size: int = ORDINARY_ROOM_SIZE) -> DataFrame:
@@ -37,23 +34,27 @@ def daily_skill_ratings(events: DataFrame, ordinary_size: int = ORDINARY_ROOM_SI
     """
     spark = events.sparkSession
     folder = scratch_path(spark, "skill")
-    results = DayTable(spark, _RESULTS, folder)
-    results.replace(_room_results(events))
+    write_table(_room_results(events), f"{folder}/results", partition_by=["date_utc"])
+    results = spark.read.schema(_RESULT_SCHEMA).parquet(f"{folder}/results")
     is_crowded = F.col("pairings") >= ordinary_size
-    calendar = results.read().groupBy("date_utc").agg(F.max(is_crowded)).collect()
+    calendar = results.groupBy("date_utc").agg(F.max(is_crowded)).collect()
 
-    reader = spark.read.schema("player_id string, date_utc date, pairings bigint, rating double")
-    ratings, day_folders = reader.parquet(), []
+    reader = spark.read.schema(_RATING_SCHEMA)
+    ratings = reader.parquet()
+    if not calendar:
+        return ratings
     for day, has_crowds in sorted(calendar):
-        seats = results.read([day]).join(ratings.select("player_id", "rating"), "player_id", "left")
+        ratings = ratings.select("player_id", "rating")
+        seats = results.where(F.col("date_utc") == day).join(ratings, "player_id", "left")
         seats = seats.fillna({"rating": START_RATING})
         scored = _expected_in_ordinary_rooms(seats.where(~is_crowded))
         if has_crowds:
             scored = scored.unionByName(_expected_in_crowds(seats.where(is_crowded)))
-        day_folders.append(f"{folder}/ratings/{day}")
-        _apply_day(ratings, scored).withColumn("date_utc", F.lit(day)).write.parquet(day_folders[-1])
-        ratings = reader.parquet(day_folders[-1])
-    return reader.parquet(*day_folders).where(known("pairings"))
+        day_folder = f"{folder}/ratings/date_utc={day}"
+        _apply_day(ratings, scored).write.parquet(day_folder)
+        ratings = reader.parquet(day_folder)
+    history = reader.parquet(f"{folder}/ratings").where(known("pairings"))
+    return history.select("player_id", "date_utc", "pairings", "rating")
 
 
 def _room_results(events: DataFrame) -> DataFrame:
@@ -63,7 +64,8 @@ def _room_results(events: DataFrame) -> DataFrame:
     seats = join_on(with_standing(places.drop("date_utc"), ["room_id"], "place"), room_days, ["room_id"])
     pairings = F.col("group_size") - 1
     draws = pairings - F.col("above") - F.col("below")
-    return seats.where(pairings > 0).withColumns({"pairings": pairings, "outcome": F.col("above") + draws / 2})
+    outcome = F.col("above") + draws / 2
+    return seats.where(pairings > 0).select(*SEAT, pairings.alias("pairings"), outcome.alias("outcome"), "date_utc")
 
 
 def _strength(rating: Column) -> Column:

@@ -1,5 +1,8 @@
 """Ranking players by whom they beat: weighted PageRank, in which losers pass their rank on to winners."""
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,16 +10,8 @@ from arenamart.functions.values import or_zero, total
 from arenamart.operators.joins import join_on, not_matching
 from arenamart.operators.ordered import OrderedGroups
 from arenamart.operators.ranks import with_standing
-from arenamart.opponents.seats import (
-    ORDINARY_ROOM_SIZE,
-    PAIR,
-    SEAT,
-    final_places,
-    largest_rooms,
-    side,
-    tiled_join,
-)
-from arenamart.scratch import materialize, materialize_counting
+from arenamart.opponents.seats import ORDINARY_ROOM_SIZE, PAIR, SEAT, final_places, largest_rooms, side, tiled_join
+from arenamart.scratch import materialize, materialize_counting, materialize_measuring
 
 DAMPING = 0.85
 ITERATIONS = 20
@@ -30,39 +25,49 @@ def player_win_rank(
     In every iteration a player's rank is split evenly over their defeats, a defeat being one better-placed
     player in one room. The rank of the undefeated is split over everyone.
     """
-    places = final_places(events).select(*SEAT, "place")
-    seats = with_standing(places, ["room_id"], "place")
-    seats = materialize(seats.toDF(*places.columns, "defeats", "wins", "room_size"), "standings")
+    players, player_count, seats = _numbered_seats(events)
     ordinary = seats.where(F.col("room_size") <= ordinary_size)
     crowded = seats.where(F.col("room_size") > ordinary_size)
-    has_crowds = not crowded.isEmpty()
-
     wins = _a_beats_b(side(ordinary, "a", "place").join(side(ordinary, "b", "place"), "room_id"))
-    wins = materialize(wins.groupBy(*PAIR).agg(F.count("*").alias("rooms")), "wins")
-    players, player_count = materialize_counting(
-        seats.groupBy("player_id").agg(F.sum("defeats").alias("defeats")), "ranked-players"
-    )
+    # With a winner's rows stored together, most of each iteration's adding is done before its shuffle.
+    wins = materialize(wins.groupBy(*PAIR).agg(F.count("*").alias("rooms")).hint("rebalance", "player_a"), "wins")
+
+    inflows, beaten = [partial(_inflow_by_pair, wins)], _count_by_winner(wins)
+    if not crowded.isEmpty():
+        inflows.append(partial(_inflow_by_place, crowded))
+        beaten = _opponents_beaten_with_crowds(wins, crowded, ordinary_size)
+
+    ranks = _page_rank(players.select("player_id", "defeats"), player_count, inflows, iterations)
+    ranked = players.join(ranks, "player_id").join(beaten, "player_id", "left")
+    return ranked.select(F.col("name").alias("player_id"), "win_rank", or_zero("beaten").alias("opponents_beaten"))
 
+
+def _numbered_seats(events: DataFrame) -> tuple[DataFrame, int, DataFrame]:
+    """The players, their count and their seats. Each `player_id` is a number, which shuffles faster than a name."""
+    places = materialize(final_places(events).select("room_id", "place", F.col("player_id").alias("name")), "places")
+    seats = with_standing(places, ["room_id"], "place").toDF(*places.columns, "defeats", "wins", "room_size")
+    players = seats.groupBy("name").agg(F.sum("defeats").alias("defeats"))
+    players, count = materialize_counting(players.withColumn("player_id", F.monotonically_increasing_id()), "players")
+    seats = join_on(seats, players.select("name", "player_id"), ["name"]).drop("name")
+    return players, count, materialize(seats, "standings")
+
+
+def _page_rank(
+    players: DataFrame, player_count: int, inflows: Sequence[Callable[[DataFrame], DataFrame]], iterations: int
+) -> DataFrame:
+    """Each of `inflows` turns the `share` that every player pays per defeat into what the winners receive."""
     even_share = 1 / max(player_count, 1)
+    rank_of_undefeated = total(F.when(F.col("defeats") == 0, F.col("win_rank")))
     ranks = players.withColumn("win_rank", F.lit(even_share))
-    for _ in range(iterations):
+    for _ in range(iterations if player_count else 0):
+        ranks, unspent = materialize_measuring(ranks, "win-ranks", rank_of_undefeated)
         shares = ranks.select("player_id", F.try_divide("win_rank", "defeats").alias("share"))
-        inflow = _inflow_by_pair(wins, shares)
-        if has_crowds:
-            inflow = inflow.union(_inflow_by_place(crowded, shares))
-        undefeated_rank = ranks.where(F.col("defeats") == 0).agg(total("win_rank")).scalar()
-        next_ranks = (
-            players.unionByName(inflow, allowMissingColumns=True)
-            .groupBy("player_id")
-            .agg(F.max("defeats").alias("defeats"), total("inflow").alias("inflow"))
-        )
-        received = F.col("inflow") + undefeated_rank * even_share
-        win_rank = (1 - DAMPING) * even_share + DAMPING * received
-        ranks = materialize(next_ranks.select("player_id", "defeats", win_rank.alias("win_rank")), "win-ranks")
-
-    beaten = _opponents_beaten_with_crowds(wins, crowded, ordinary_size) if has_crowds else _count_by_winner(wins)
-    ranked = ranks.join(beaten, "player_id", "left")
-    return ranked.select("player_id", "win_rank", or_zero("beaten").alias("opponents_beaten"))
+        received = players.withColumn("inflow", F.lit(unspent * even_share))
+        for inflow in inflows:
+            received = received.unionByName(inflow(shares), allowMissingColumns=True)
+        win_rank = (1 - DAMPING) * even_share + DAMPING * F.sum("inflow")
+        ranks = received.groupBy("player_id").agg(F.max("defeats").alias("defeats"), win_rank.alias("win_rank"))
+    return ranks
 
 
 def _a_beats_b(meetings: DataFrame) -> DataFrame:

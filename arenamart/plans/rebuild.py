@@ -32,7 +32,7 @@ def build_warehouse(
 
     Running it again, also after a stop, loads only what is missing and rebuilds the tables.
     """
-    loader = UploadLoader(spark, f"{target_folder}/raw")
+    loader = UploadLoader.of_warehouse(spark, target_folder)
     loader.load(upload_folder, line_separator)
     warehouse = Warehouse.at(spark, target_folder, namespace)
     backfill(loader.events(), warehouse)

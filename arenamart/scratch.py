@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
@@ -23,6 +24,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measuring(rows: DataFrame, label: str, aggregate: Column) -> tuple[DataFrame, Any]:
+    """`materialize`, and the value of one aggregate over the rows, taken while they are written."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, aggregate.alias("value")), label)
+    return stored, observation.get["value"]
+
+
 def materialize_counting(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     """`materialize`, and the number of rows, which Parquet keeps in its file footers."""
     stored = materialize(rows, label)

@@ -56,8 +56,11 @@ def stream_events(spark: SparkSession, folder: str, files_per_batch: int | None
 
 
 def arrived_by(events: DataFrame, clock: datetime) -> DataFrame:
-    """The events that a job started at `clock` can see. This makes a rerun for that clock repeatable."""
-    return events.where(F.col("arrived_at") <= utc(clock))
+    """The events that a job started at `clock` can see, which makes a rerun for that clock repeatable.
+
+    A log that does not record arrival times is seen whole.
+    """
+    return events.where((F.col("arrived_at") <= utc(clock)) | F.col("arrived_at").isNull())
 
 
 def select_event_kind(events: DataFrame, kind: str) -> DataFrame:

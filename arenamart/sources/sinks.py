@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from arenamart.sources import files
+
 
 def write_table(
     rows: DataFrame,
@@ -13,6 +15,7 @@ def write_table(
     catalog_name: str | None = None,
 ) -> None:
     """Create or replace the table at `path`, and under `catalog_name` (`namespace.table`) if given."""
+    _refuse_foreign_files(rows.sparkSession, path, partition_by)
     writer = _writer(rows, partition_by, cluster_by).option("partitionOverwriteMode", "static")
     if catalog_name is None:
         writer.save(path)
@@ -42,19 +45,26 @@ def publish(
         spark.sql(f"ALTER TABLE {catalog_name} SET LOCATION {location}")
 
 
+def _refuse_foreign_files(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
+    """Replacing a table must not wipe a folder that was named by mistake."""
+    table_parts = ("_", ".", "part-", *(f"{column}=" for column in partition_by))
+    foreign = [name for name in files.children(spark, path) if not name.startswith(table_parts)]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]!r}, which is not part of such a table")
+
+
 def _create_namespace(spark: SparkSession, catalog_name: str) -> None:
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {catalog_name.rpartition('.')[0]}")
 
 
 def _writer(rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrameWriter:
-    """Lay rows out in files of even size, however uneven the partitions are.
+    """Lay rows out in files of even size, each sorted by `cluster_by` so that a lookup skips most pages.
 
-    Clustered files hold sorted, disjoint ranges of the key, so that a lookup can skip all but one.
+    Rebalancing splits a large partition or a hot key over several tasks. Unlike range partitioning, it does
+    not compute the rows a second time to sample them.
     """
+    rows = rows.hint("rebalance", *(partition_by or cluster_by))
     if cluster_by:
-        order = [*partition_by, *cluster_by]
-        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    else:
-        rows = rows.hint("rebalance", *partition_by)
+        rows = rows.sortWithinPartitions(*partition_by, *cluster_by)
     writer = rows.write.format("parquet").mode("overwrite").partitionBy(*partition_by)
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

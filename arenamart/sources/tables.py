@@ -56,7 +56,7 @@ class StoredTable:
 
     @property
     def catalog_name(self) -> str | None:
-        return self.namespace and f"{self.namespace}.{self.spec.name}"
+        return f"{self.namespace}.{self.spec.name}" if self.namespace else None
 
 
 class DayTable(StoredTable):

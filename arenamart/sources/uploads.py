@@ -1,6 +1,7 @@
 """Loading a folder of uploaded CSV files into the event table, each file once."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,10 @@ class UploadLoader:
     spark: SparkSession
     folder: str
 
+    @classmethod
+    def of_warehouse(cls, spark: SparkSession, warehouse_folder: str) -> Self:
+        return cls(spark, f"{warehouse_folder}/raw")
+
     def load(self, upload_folder: str, line_separator: str | None = None) -> None:
         """Load the files under `upload_folder` that have not been loaded yet.
 
