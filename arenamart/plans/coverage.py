@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arenamart.functions.events import PURCHASE, on
-from arenamart.functions.times import HOUR, period_number
+from arenamart.functions.times import DAY, HOUR, period_number, shift_time
 from arenamart.functions.values import money_total, total
 from arenamart.operators.grain import zero_fill
 from arenamart.operators.joins import join_on
 from arenamart.plans.schedule import HOURLY, SELECTORS, SUCCESS, WINDOW_BOUNDS
 from arenamart.scratch import materialize
-from arenamart.sources.window import date_bounds, hour_bounds
+from arenamart.sources.window import LOOKBACK_DAYS, LOOKBACK_HOURS, date_bounds, hour_bounds
 
 _CELL = ("date_utc", "hour_no")
 
@@ -57,6 +57,22 @@ def events_missed_by_schedule(events: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def date_window_catch(events: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Of each day's arrivals, how many the next daily run catches if it looks back `days`."""
+    return _catch(events, "date_utc", date_bounds(shift_time("arrived_at", DAY), days))
+
+
+def hour_window_catch(events: DataFrame, hours: int = LOOKBACK_HOURS) -> DataFrame:
+    """Of each hour's arrivals, how many the next hourly run catches if it looks back `hours`."""
+    return _catch(events, "timestamp_utc", hour_bounds(shift_time("arrived_at", HOUR), hours))
+
+
+def _catch(events: DataFrame, column: str, bounds: dict[str, Column]) -> DataFrame:
+    is_caught = F.col(column).between(*map(F.col, bounds))
+    windows = events.withColumns(bounds).groupBy(*bounds)
+    return windows.agg(F.count("*").alias("arrived_count"), F.count_if(is_caught).alias("caught_count"))
+
+
 def _in_cells(events: DataFrame) -> DataFrame:
     return events.withColumn("hour_no", period_number("timestamp_utc", HOUR))
 

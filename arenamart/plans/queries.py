@@ -89,6 +89,16 @@ def events_missed_by_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.events_missed_by_schedule(read_events(spark, data_dir), read_refresh_runs(spark, data_dir))
 
 
+def date_window_catch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's arrivals lie within the dates of the next daily run."""
+    return coverage.date_window_catch(read_events(spark, data_dir))
+
+
+def hour_window_catch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each hour's arrivals lie within the times of the next hourly run."""
+    return coverage.hour_window_catch(read_events(spark, data_dir))
+
+
 def _after_runs(job: Callable[..., None], table: DayTable | KeyedTable, data_dir: str, clocks: Clocks) -> DataFrame:
     events = read_events(table.spark, data_dir)
     for clock in clocks:

@@ -1,7 +1,7 @@
-SELECT run.* REPLACE (
-    ifnull(run.start_date, dates.start_date) AS start_date, ifnull(run.end_date, dates.end_date) AS end_date,
-    ifnull(run.start_time, times.start_time) AS start_time, ifnull(run.end_time, times.end_time) AS end_time
+SELECT * EXCLUDE (hour) REPLACE (
+    ifnull(start_date, hour::DATE - 1) AS start_date,
+    ifnull(end_date, hour::DATE) AS end_date,
+    ifnull(start_time, timezone('UTC', hour - INTERVAL 2 HOUR)) AS start_time,
+    ifnull(end_time, timezone('UTC', hour)) AS end_time
 )
-FROM refresh_runs AS run
-JOIN (${default_date_bounds}) AS dates USING (run_id)
-JOIN (${default_hour_bounds}) AS times USING (run_id)
+FROM (SELECT *, date_trunc('hour', timezone('UTC', started_at)) AS hour FROM refresh_runs)

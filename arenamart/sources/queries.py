@@ -11,10 +11,10 @@ from arenamart.scratch import scratch_path
 from arenamart.settings import HOURLY_CLOCK, PREVIOUS_HOURLY_CLOCK
 from arenamart.sources import inputs, sinks
 from arenamart.sources.csv_lines import rejected_lines
-from arenamart.sources.inputs import arrived_by, read_events, read_refresh_runs, read_upload_lines
+from arenamart.sources.inputs import arrived_by, read_events, read_upload_lines
 from arenamart.sources.schemas import EVENT_COLUMNS
 from arenamart.sources.tables import DAY_COLUMN, NAMESPACE, KeyedTable
-from arenamart.sources.window import RefreshWindow, date_bounds, hour_bounds
+from arenamart.sources.window import RefreshWindow
 
 # What a room's late events may change in a row that is already stored.
 _CLOSING_COLUMNS = ("room_closing_time", "room_open_duration", "is_closed", "total_coins_rewards")
@@ -45,16 +45,6 @@ def filter_event_kinds(spark: SparkSession, data_dir: str, kinds: tuple[str, ...
     return read_events(spark, data_dir).where(is_kind(*kinds)).select(*EVENT_COLUMNS)
 
 
-def default_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dates that each scheduler run covers unless it overrides them."""
-    return read_refresh_runs(spark, data_dir).select("run_id", "started_at").withColumns(date_bounds("started_at"))
-
-
-def default_hour_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The times that each scheduler run covers unless it overrides them."""
-    return read_refresh_runs(spark, data_dir).select("run_id", "started_at").withColumns(hour_bounds("started_at"))
-
-
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded lines that cannot be loaded, and why."""
     return rejected_lines(read_upload_lines(spark, data_dir))
