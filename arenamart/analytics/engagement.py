@@ -100,7 +100,7 @@ def player_growth_accounting(events: DataFrame) -> DataFrame:
     weeks = events.where(known(*PLAYER_DAY)).select("player_id", monday.alias("week_start")).distinct()
     own_weeks = Window.partitionBy("player_id").orderBy("week_start")
     week, next_week = F.col("week_start"), F.date_add("week_start", 7)
-    neighbours = weeks.select(week, F.lag(week).over(own_weeks).alias("before"), F.lead(week).over(own_weeks).alias("after"))
+    neighbours = weeks.withColumns({"before": F.lag(week).over(own_weeks), "after": F.lead(week).over(own_weeks)})
 
     status = (
         F.when(F.col("before").isNull(), "new")

@@ -5,10 +5,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from arenamart.analytics import economy, engagement, players, sessions, tournaments
+from arenamart.defaults import LAST_DAY, LAST_WEEK_START
 from arenamart.facts.daily_player import fct_daily_player
 from arenamart.facts.games import game_lifecycles
 from arenamart.facts.rooms import fct_rooms
-from arenamart.settings import LAST_DAY, LAST_WEEK_START
 from arenamart.sources.inputs import read_events
 
 

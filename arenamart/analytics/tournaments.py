@@ -83,9 +83,8 @@ def tournament_economics(rooms: DataFrame) -> DataFrame:
 
 def room_fill_times(events: DataFrame) -> DataFrame:
     """Per tournament, how many rooms fill up, and the seconds from their first player to their last seat."""
-    joins = events.where(
-        is_kind(JOIN) & known("room_id", "player_id", "tournament_id", "timestamp_utc") & (F.col("players_capacity") > 0)
-    )
+    joins = events.where(is_kind(JOIN) & known("room_id", "player_id", "tournament_id", "timestamp_utc"))
+    joins = joins.where(F.col("players_capacity") > 0)
     terms = [
         F.min("timestamp_utc").alias("timestamp_utc"),
         F.max("tournament_id").alias("tournament_id"),
@@ -98,8 +97,8 @@ def room_fill_times(events: DataFrame) -> DataFrame:
         .rows.select("room_id", "seat", F.col("timestamp_utc").alias("seated_at"))
     )
     rooms = arrivals.groupBy("room_id").agg(*terms).withColumnRenamed("players_capacity", "seat")
-    fills = rooms.join(seats, ["room_id", "seat"], "left").select(
-        "tournament_id", known("seated_at").alias("filled"), seconds_between("timestamp_utc", "seated_at").alias("seconds")
+    fills = rooms.join(seats, ["room_id", "seat"], "left").withColumns(
+        {"filled": known("seated_at"), "seconds": seconds_between("timestamp_utc", "seated_at")}
     )
     return (
         distribution(fills, ["tournament_id", "filled"], "seconds")

@@ -69,8 +69,9 @@ class _Variant:
         return per_column.select("table_name", "column_name", "rows_compared", "rows_differing")
 
     def _differs(self, name: str) -> Column:
-        corrected = F.col(name)
-        legacy = self.overrides.get(name, corrected)
+        if name not in self.overrides:
+            return F.lit(False)
+        corrected, legacy = F.col(name), self.overrides[name]
         same = corrected.eqNullSafe(legacy)
         if self.rows.schema[name].dataType == DoubleType():
             tolerance = _FLOAT_TOLERANCE * F.greatest(F.abs(corrected), F.abs(legacy))

@@ -26,7 +26,7 @@ FCT_GAMES = TableSpec(
 )
 
 # All that an entry's row depends on is logged for the same room and day.
-ROOM_DAY = ("date_utc", "room_id")
+ROOM_DAY = ("room_id", "date_utc")
 
 # The later stages of a game attach by these columns, whatever tournament they name.
 _SEAT = (*ROOM_DAY, "player_id")

@@ -1,7 +1,7 @@
 """Ready-made queries for single groups of fact columns, for when a whole table is more than is needed.
 
 They share their definitions with the fact tables, and Spark reads and computes only what each one selects.
-Unlike the tables, they treat a null key as a value, and leave a measure without input null.
+Unlike in the tables, a sum or mean without input stays null.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,9 +60,10 @@ def daily_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_coin_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every active player-day with its entry spend, claims and purchases, each null if there were none."""
-    measures = ["coins_sink_tournaments", "coins_source_tournaments", "coins_source_purchases", "revenue"]
-    return player_day_totals(read_events(spark, data_dir), measures)
+    """Every active player-day joined to its entry spend, claims and purchases, each null if there were none."""
+    active_days = read_events(spark, data_dir).select(*PLAYER_DAY).distinct()
+    flows = (metric(spark, data_dir) for metric in (daily_entry_spend, daily_claims, daily_purchases))
+    return attach_metrics(active_days, PLAYER_DAY, *flows)
 
 
 def daily_coin_flow_zero_filled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arenamart.defaults import HOURLY_CLOCK
 from arenamart.facts import as_written, daily_player, games, rooms
 from arenamart.quality.checks import UNIQUE_KEY, report_checks
 from arenamart.scratch import scratch_path
-from arenamart.settings import HOURLY_CLOCK
 from arenamart.sources.inputs import read_events
 from arenamart.sources.tables import NAMESPACE, DayTable, KeyedTable, TableSpec
 from arenamart.sources.window import RefreshWindow

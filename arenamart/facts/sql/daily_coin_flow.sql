@@ -1,7 +1,5 @@
-SELECT player_id, date_utc,
-       (sum(coins_spent) FILTER (event_name = 'tournamentJoined'))::BIGINT AS coins_sink_tournaments,
-       (sum(coins_claimed) FILTER (event_name = 'tournamentRewardClaimed'))::BIGINT AS coins_source_tournaments,
-       (sum(coins_claimed) FILTER (event_name = 'purchase'))::BIGINT AS coins_source_purchases,
-       (sum(price_usd) FILTER (event_name = 'purchase'))::DECIMAL(28, 2) AS revenue
-FROM game_events
-GROUP BY ALL
+SELECT *
+FROM (SELECT DISTINCT player_id, date_utc FROM game_events)
+LEFT JOIN (${daily_entry_spend}) USING (player_id, date_utc)
+LEFT JOIN (${daily_claims}) USING (player_id, date_utc)
+LEFT JOIN (${daily_purchases}) USING (player_id, date_utc)

@@ -4,8 +4,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arenamart.defaults import FORECAST_START, LAST_HISTORY_DAY
 from arenamart.models import demand, next_week, recommendations, segments, suspicion, winning
-from arenamart.settings import FORECAST_START, LAST_HISTORY_DAY
 from arenamart.sources.inputs import read_events
 
 

@@ -37,7 +37,7 @@ def player_segments(events: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         points = _cluster(points, deviations, segments)
     points = points.select(*MEASURES, "copies", F.col("segment").cast("long"))
     sizes = points.groupBy("segment").agg(F.sum("copies").alias("segment_size"))
-    sized = points.join(F.broadcast(sizes), "segment")
+    sized = points.join(F.broadcast(sizes), "segment")  # One row per segment.
     return join_on(players, sized, MEASURES).select("player_id", "segment", "segment_size")
 
 
@@ -45,8 +45,9 @@ def _cluster(points: DataFrame, deviations: Sequence[float], segments: int) -> D
     """Add the `segment` of each distinct point, which weighs as much as the players who share it."""
     scaled = [F.col(name) / (deviation or 1.0) for name, deviation in zip(MEASURES, deviations, strict=True)]
     points = points.withColumn("features", array_to_vector(F.array(*scaled)))
-    estimators = [KMeans(k=segments, weightCol="copies", seed=seed, maxIter=60, tol=0.005) for seed in _SEEDS]
-    models = run_together(points.sparkSession, *(partial(estimator.fit, points) for estimator in estimators))
+    # A step of the initialization may find just one new centre, so there is a step for every segment.
+    k_means = partial(KMeans, k=segments, initSteps=segments, weightCol="copies", maxIter=60, tol=0.005)
+    models = run_together(points.sparkSession, *(partial(k_means(seed=seed).fit, points) for seed in _SEEDS))
     best = min(models, key=lambda model: model.summary.trainingCost)
     by_engagement = np.argsort([centre.sum() for centre in best.clusterCenters()]).tolist()
     return best.transform(points).withColumn("segment", F.array_position(F.lit(by_engagement), F.col("prediction")) - 1)

@@ -10,6 +10,7 @@ from arenamart.operators.joins import join_on
 from arenamart.operators.ranks import with_standing
 from arenamart.opponents.seats import ORDINARY_ROOM_SIZE, SEAT, final_places
 from arenamart.scratch import materialize, scratch_path
+from arenamart.sources.files import read_parquet
 from arenamart.sources.sinks import write_table
 
 START_RATING = 1500.0
@@ -37,24 +38,21 @@ def daily_skill_ratings(events: DataFrame, ordinary_size: int = ORDINARY_ROOM_SI
     write_table(_room_results(events), f"{folder}/results", partition_by=["date_utc"])
     results = spark.read.schema(_RESULT_SCHEMA).parquet(f"{folder}/results")
     is_crowded = F.col("pairings") >= ordinary_size
+    # One row per calendar day.
     calendar = results.groupBy("date_utc").agg(F.max(is_crowded)).collect()
 
-    reader = spark.read.schema(_RATING_SCHEMA)
-    ratings = reader.parquet()
-    if not calendar:
-        return ratings
+    day_folders = []
     for day, has_crowds in sorted(calendar):
-        ratings = ratings.select("player_id", "rating")
+        ratings = read_parquet(spark, "player_id string, rating double", day_folders[-1:])
         seats = results.where(F.col("date_utc") == day).join(ratings, "player_id", "left")
         seats = seats.fillna({"rating": START_RATING})
         scored = _expected_in_ordinary_rooms(seats.where(~is_crowded))
         if has_crowds:
             scored = scored.unionByName(_expected_in_crowds(seats.where(is_crowded)))
-        day_folder = f"{folder}/ratings/date_utc={day}"
-        _apply_day(ratings, scored).write.parquet(day_folder)
-        ratings = reader.parquet(day_folder)
-    history = reader.parquet(f"{folder}/ratings").where(known("pairings"))
-    return history.select("player_id", "date_utc", "pairings", "rating")
+        day_folders.append(f"{folder}/ratings/date_utc={day}")
+        _apply_day(ratings, scored).write.parquet(day_folders[-1])
+    history = read_parquet(spark, _RATING_SCHEMA, day_folders, basePath=f"{folder}/ratings")
+    return history.where(known("pairings")).select("player_id", "date_utc", "pairings", "rating")
 
 
 def _room_results(events: DataFrame) -> DataFrame:
@@ -113,8 +111,7 @@ def _apply_day(ratings: DataFrame, scored: DataFrame) -> DataFrame:
     surprise = F.sum(F.col("outcome") - F.col("expected")) / F.sum("pairings")
     rating = F.coalesce(F.max("rating"), F.lit(START_RATING)) + DAILY_STEP * or_zero(surprise)
     return (
-        ratings.select("player_id", "rating")
-        .unionByName(scored, allowMissingColumns=True)
+        ratings.unionByName(scored, allowMissingColumns=True)
         .groupBy("player_id")
         .agg(F.sum("pairings").alias("pairings"), rating.alias("rating"))
     )

@@ -11,7 +11,7 @@ from arenamart.operators.joins import join_on, not_matching
 from arenamart.operators.ordered import OrderedGroups
 from arenamart.operators.ranks import with_standing
 from arenamart.opponents.seats import ORDINARY_ROOM_SIZE, PAIR, SEAT, final_places, largest_rooms, side, tiled_join
-from arenamart.scratch import materialize, materialize_counting, materialize_measuring
+from arenamart.scratch import materialize, materialize_counting
 
 DAMPING = 0.85
 ITERATIONS = 20
@@ -45,7 +45,8 @@ def player_win_rank(
 def _numbered_seats(events: DataFrame) -> tuple[DataFrame, int, DataFrame]:
     """The players, their count and their seats. Each `player_id` is a number, which shuffles faster than a name."""
     places = materialize(final_places(events).select("room_id", "place", F.col("player_id").alias("name")), "places")
-    seats = with_standing(places, ["room_id"], "place").toDF(*places.columns, "defeats", "wins", "room_size")
+    standings = with_standing(places, ["room_id"], "place")
+    seats = standings.withColumnsRenamed({"below": "defeats", "above": "wins", "group_size": "room_size"})
     players = seats.groupBy("name").agg(F.sum("defeats").alias("defeats"))
     players, count = materialize_counting(players.withColumn("player_id", F.monotonically_increasing_id()), "players")
     seats = join_on(seats, players.select("name", "player_id"), ["name"]).drop("name")
@@ -57,16 +58,16 @@ def _page_rank(
 ) -> DataFrame:
     """Each of `inflows` turns the `share` that every player pays per defeat into what the winners receive."""
     even_share = 1 / max(player_count, 1)
-    rank_of_undefeated = total(F.when(F.col("defeats") == 0, F.col("win_rank")))
     ranks = players.withColumn("win_rank", F.lit(even_share))
-    for _ in range(iterations if player_count else 0):
-        ranks, unspent = materialize_measuring(ranks, "win-ranks", rank_of_undefeated)
+    for _ in range(iterations):
         shares = ranks.select("player_id", F.try_divide("win_rank", "defeats").alias("share"))
-        received = players.withColumn("inflow", F.lit(unspent * even_share))
+        rank_of_undefeated = ranks.where(F.col("defeats") == 0).agg(total("win_rank")).scalar()
+        received = players.withColumn("inflow", rank_of_undefeated * even_share)
         for inflow in inflows:
             received = received.unionByName(inflow(shares), allowMissingColumns=True)
         win_rank = (1 - DAMPING) * even_share + DAMPING * F.sum("inflow")
         ranks = received.groupBy("player_id").agg(F.max("defeats").alias("defeats"), win_rank.alias("win_rank"))
+        ranks = materialize(ranks, "win-ranks")
     return ranks
 
 

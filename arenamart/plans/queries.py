@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arenamart import settings
+from arenamart import defaults
 from arenamart.facts.as_written import FCT_GAMES_AS_WRITTEN, FCT_ROOMS_AS_WRITTEN
 from arenamart.plans import coverage, rebuild, refresh, schedule
 from arenamart.plans.warehouse import Warehouse
@@ -18,23 +18,23 @@ from arenamart.sources.window import RefreshWindow
 Clocks = Sequence[datetime]
 
 
-def refresh_daily_player(spark: SparkSession, data_dir: str, clocks: Clocks = settings.DAILY_CLOCKS) -> DataFrame:
+def refresh_daily_player(spark: SparkSession, data_dir: str, clocks: Clocks = defaults.DAILY_CLOCKS) -> DataFrame:
     """The stored player-days after a daily run at each of `clocks`."""
     return _after_runs(refresh.refresh_daily_player, _new_warehouse(spark).daily_player, data_dir, clocks)
 
 
-def refresh_games(spark: SparkSession, data_dir: str, clocks: Clocks = settings.HOURLY_CLOCKS) -> DataFrame:
+def refresh_games(spark: SparkSession, data_dir: str, clocks: Clocks = defaults.HOURLY_CLOCKS) -> DataFrame:
     """The stored game entries after an hourly run at each of `clocks`."""
     return _after_runs(refresh.refresh_games, _new_warehouse(spark).games, data_dir, clocks)
 
 
-def refresh_rooms(spark: SparkSession, data_dir: str, clocks: Clocks = settings.HOURLY_CLOCKS) -> DataFrame:
+def refresh_rooms(spark: SparkSession, data_dir: str, clocks: Clocks = defaults.HOURLY_CLOCKS) -> DataFrame:
     """The stored rooms after an hourly run at each of `clocks`."""
     return _after_runs(refresh.refresh_rooms, _new_warehouse(spark).rooms, data_dir, clocks)
 
 
 def refresh_games_as_written(
-    spark: SparkSession, data_dir: str, clocks: Clocks = settings.HOURLY_CLOCKS
+    spark: SparkSession, data_dir: str, clocks: Clocks = defaults.HOURLY_CLOCKS
 ) -> DataFrame:
     """The stored game entries after a legacy hourly run at each of `clocks`."""
     table = DayTable(spark, FCT_GAMES_AS_WRITTEN, scratch_path(spark, "warehouse"))
@@ -42,7 +42,7 @@ def refresh_games_as_written(
 
 
 def refresh_rooms_as_written(
-    spark: SparkSession, data_dir: str, clocks: Clocks = settings.HOURLY_CLOCKS
+    spark: SparkSession, data_dir: str, clocks: Clocks = defaults.HOURLY_CLOCKS
 ) -> DataFrame:
     """The stored rooms after a legacy hourly run at each of `clocks`."""
     table = KeyedTable(spark, FCT_ROOMS_AS_WRITTEN, scratch_path(spark, "warehouse"))
@@ -50,7 +50,7 @@ def refresh_rooms_as_written(
 
 
 def run_schedules(
-    spark: SparkSession, data_dir: str, start: datetime = settings.NIGHT_START, end: datetime = settings.NIGHT_END
+    spark: SparkSession, data_dir: str, start: datetime = defaults.NIGHT_START, end: datetime = defaults.NIGHT_END
 ) -> DataFrame:
     """Control totals of a warehouse built at `start`, after the scheduler's runs from then until `end`."""
     events = read_events(spark, data_dir)
@@ -63,8 +63,8 @@ def run_schedules(
 def backfill(
     spark: SparkSession,
     data_dir: str,
-    outage_start: datetime = settings.OUTAGE_START,
-    window: RefreshWindow | None = settings.BACKFILL_WINDOW,
+    outage_start: datetime = defaults.OUTAGE_START,
+    window: RefreshWindow | None = defaults.BACKFILL_WINDOW,
 ) -> DataFrame:
     """Control totals of a warehouse that stood still from `outage_start`, after a backfill of `window`."""
     events = read_events(spark, data_dir)
@@ -73,7 +73,7 @@ def backfill(
     return warehouse.control_totals()
 
 
-def reprocess_late_events(spark: SparkSession, data_dir: str, clock: datetime = settings.HOURLY_CLOCK) -> DataFrame:
+def reprocess_late_events(spark: SparkSession, data_dir: str, clock: datetime = defaults.HOURLY_CLOCK) -> DataFrame:
     """The fact rows that are corrected when the refresh of `clock` is repeated with the late events."""
     events = read_events(spark, data_dir)
     return rebuild.reprocess_late_events(events, _warehouse_as_of(events, clock), clock)

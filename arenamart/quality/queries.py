@@ -4,12 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arenamart.defaults import HOURLY_CLOCK
 from arenamart.facts.daily_player import FCT_DAILY_PLAYER, fct_daily_player, player_day_totals
 from arenamart.facts.games import FCT_GAMES, fct_games, game_lifecycles
 from arenamart.facts.rooms import FCT_ROOMS, fct_rooms
 from arenamart.functions.events import GAME_STAGES, JOIN, is_kind
 from arenamart.quality import audits, checks, profile
-from arenamart.settings import HOURLY_CLOCK
 from arenamart.sources.inputs import read_events
 from arenamart.sources.window import RefreshWindow
 

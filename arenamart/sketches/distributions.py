@@ -1,6 +1,6 @@
 """The spread of scores and play times, and the accounts that dominate a day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arenamart.functions.events import FINISH, is_kind
@@ -15,6 +15,7 @@ _KLL_SIZE = 4096
 
 # An account is heavy if it has one in this many of a day's events.
 HEAVY_ONE_IN = 1000
+_COUNTERS_PER_HEAVY_ACCOUNT = 16
 
 
 def approx_score_quantiles(events: DataFrame) -> DataFrame:
@@ -35,14 +36,20 @@ def approx_score_quantiles(events: DataFrame) -> DataFrame:
 def approx_heavy_players(events: DataFrame, one_in: int = HEAVY_ONE_IN) -> DataFrame:
     """The accounts with an outsized share of a day's events, such as bots and shared ids.
 
-    Each task counts its own rows before the shuffle, which makes counting as cheap as a frequency sketch
-    would be. `estimated_events` is therefore exact.
+    A first pass counts each day's events in a fixed number of counters, shared by hash as in a count-min
+    sketch. A heavy account makes its counter heavy, and at most `one_in` counters of a day can be. The second
+    pass counts only the accounts on those, so few rows are shuffled and `estimated_events` is exact.
     """
-    dated = events.where(known("date_utc", "player_id"))
-    days = materialize(dated.groupBy("date_utc").agg(F.count("*").alias("day_events")), "day-sizes")
+    counter = F.pmod(F.xxhash64("player_id"), _COUNTERS_PER_HEAVY_ACCOUNT * one_in)
+    dated = events.where(known("date_utc", "player_id")).withColumn("counter", counter)
+    day_events = F.sum(F.count("*")).over(Window.partitionBy("date_utc"))
+    counters = dated.groupBy("date_utc", "counter").agg(F.count("*").alias("events"), day_events.alias("day_events"))
+    is_heavy = F.col("events") * one_in >= F.col("day_events")
+    heavy_counters = materialize(counters.where(is_heavy).drop("events"), "heavy-counters")
     return (
-        dated.groupBy("date_utc", "player_id")
-        .agg(F.count("*").alias("estimated_events"))
-        .join(days, "date_utc")
-        .where(F.col("estimated_events") * one_in >= F.col("day_events"))
+        dated.join(heavy_counters, ["date_utc", "counter"])
+        .groupBy("date_utc", "player_id", "day_events")
+        .agg(F.count("*").alias("events"))
+        .where(is_heavy)
+        .select("date_utc", "player_id", F.col("events").alias("estimated_events"), "day_events")
     )

@@ -33,14 +33,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     line. `bad_column` names the leftmost field of a 'bad_value' line that does not fit its type.
     """
     text, fields = F.col("line_text"), F.col("_fields")
-    raw = {field.name: F.col(f"_raw_{field.name}") for field in EVENT}
-    split = lines.withColumn("_fields", _split(text)).withColumns(
-        {f"_raw_{name}": _unquote(F.get(fields, index)) for index, name in enumerate(raw)}
-    )
+    raw = {field.name: F.get(fields, index) for index, field in enumerate(EVENT)}
+    split = lines.withColumn("_fields", _split(text))
     typed = split.withColumns({field.name: _convert(raw[field.name], field.dataType) for field in EVENT})
 
     misfits = [
-        F.when(raw[field.name].isNotNull() & F.col(field.name).isNull(), field.name)
+        F.when((raw[field.name] != "") & F.col(field.name).isNull(), field.name)
         for field in EVENT
         if field.dataType in _NOTATIONS
     ]
@@ -62,22 +60,22 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def _split(text: Column) -> Column:
-    """The fields of a line, still in their quotes; null if a quote is unclosed or misplaced."""
+    """The unquoted fields of a line; null if a quote is unclosed or misplaced."""
     is_well_quoted = text.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
     quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~text.contains('"'), F.split(text, ",")).when(is_well_quoted, quoted_fields)
+    return F.when(~text.contains('"'), F.split(text, ",")).when(is_well_quoted, F.transform(quoted_fields, _unquote))
 
 
 def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def _convert(text: Column, data_type: DataType) -> Column:
-    """`text` as a value of `data_type`; null if it is not one."""
+    """`text` as a value of `data_type`; null if it is empty or is not one."""
     if data_type == StringType():
-        return text
-    is_well_written = text.rlike(rf"\A(?:{_NOTATIONS[data_type]})\z")
+        return F.when(text != "", text)
+    is_well_written = (text != "") & text.rlike(rf"\A(?:{_NOTATIONS[data_type]})\z")
     if data_type == TimestampType():
         text = F.concat(F.replace(text, F.lit(" UTC")), F.lit("Z"))
     return F.when(is_well_written, text.try_cast(data_type))

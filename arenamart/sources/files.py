@@ -1,6 +1,9 @@
 """Looking at folders on whatever file system Spark is set up for."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -28,6 +31,14 @@ def numbered_children(spark: SparkSession, folder: str, label: str) -> list[int]
     return sorted(int(name.removeprefix(prefix)) for name in names)
 
 
+def read_parquet(spark: SparkSession, schema: str, folders: Iterable[str], **options: str) -> DataFrame:
+    """The rows in `folders`, of which there may be none."""
+    folders = list(folders)
+    if not folders:
+        return spark.range(0).limit(0).to(StructType.fromDDL(schema))
+    return spark.read.schema(schema).options(**options).parquet(*folders)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arenamart.defaults import HOURLY_CLOCK, PREVIOUS_HOURLY_CLOCK
 from arenamart.facts.rooms import FCT_ROOMS, fct_rooms
 from arenamart.functions.events import CLOSE, FINISH, JOIN, PURCHASE, is_kind
 from arenamart.scratch import scratch_path
-from arenamart.settings import HOURLY_CLOCK, PREVIOUS_HOURLY_CLOCK
 from arenamart.sources import inputs, sinks
 from arenamart.sources.csv_lines import rejected_lines
 from arenamart.sources.inputs import arrived_by, read_events, read_upload_lines

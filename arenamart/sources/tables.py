@@ -162,6 +162,4 @@ def _read_days(spark: SparkSession, path: str, schema: str, days: Iterable[date
     names = [name for name in files.children(spark, path) if name.startswith(f"{DAY_COLUMN}=")]
     if days is not None:
         names = sorted(set(names) & set(map(_day_folder, days)))
-    if not names:
-        return spark.read.schema(schema).parquet()
-    return spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/{name}" for name in names))
+    return files.read_parquet(spark, schema, (f"{path}/{name}" for name in names), basePath=path)

@@ -52,7 +52,7 @@ class UploadLoader:
         """The lines that were set aside, with their file, number, text and fault."""
         folder = f"{self.folder}/quarantine"
         batches = [f"{folder}/{name}" for name in files.children(self.spark, folder)]
-        return self.spark.read.schema(_QUARANTINE_SCHEMA).parquet(*batches)
+        return files.read_parquet(self.spark, _QUARANTINE_SCHEMA, batches)
 
     @property
     def _log(self) -> BatchLog:

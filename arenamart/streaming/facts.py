@@ -95,8 +95,10 @@ class WarehouseRoomsStream(StreamJob):
 
 
 def start_hourly_facts(
-    events: DataFrame, warehouse: Warehouse, folder: str, every: str | None = None
+    events: DataFrame, warehouse: Warehouse, folder: str, every: str | None = None, state_partitions: int | None = None
 ) -> list[StreamingQuery]:
     """Take the place of the hourly schedule: keep the warehouse's games and rooms current, missing nothing."""
-    jobs = GamesStream(warehouse.games, f"{folder}/games"), WarehouseRoomsStream(warehouse.rooms, f"{folder}/rooms")
-    return [job.start(events, every) for job in jobs]
+    return [
+        GamesStream(warehouse.games, f"{folder}/games").start(events, every),
+        WarehouseRoomsStream(warehouse.rooms, f"{folder}/rooms").start(events, every, state_partitions),
+    ]

@@ -1,12 +1,11 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from arenamart.session import temporary_settings
 from arenamart.sources.tables import TableSpec
 from arenamart.streaming.live_table import LiveTable
 
@@ -41,16 +40,26 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored result as of the last batch."""
 
-    def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process the stream of `events` at intervals such as '5 minutes', or else until it is drained."""
+    def start(
+        self, events: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Process the stream of `events` at intervals such as '5 minutes', or else until it is drained.
+
+        An aggregate's state is split into `state_partitions`, by default the session's shuffle partitions.
+        The first start fixes that number for good, and every batch commits each partition.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(events).writeStream.outputMode("update").foreachBatch(self.apply).trigger(**trigger)
-        with _defaults(self.spark, _STATE_SETTINGS):
+        settings = {name: self.spark.conf.get(name, default) for name, default in _STATE_SETTINGS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        # A stream copies the session's settings when it starts.
+        with temporary_settings(self.spark, settings):
             return writer.start(checkpointLocation=f"{self.folder}/progress")
 
-    def drain(self, events: DataFrame) -> DataFrame:
+    def drain(self, events: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Process all that has arrived and return the stored result."""
-        self.start(events).awaitTermination()
+        self.start(events, state_partitions=state_partitions).awaitTermination()
         return self.read()
 
 
@@ -72,16 +81,3 @@ class LiveTableJob(StreamJob):
 
     def read(self) -> DataFrame:
         return self.table.read()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply for a while those `settings` that the session does not set. A stream copies them at its start."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

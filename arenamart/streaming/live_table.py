@@ -61,7 +61,7 @@ class LiveTable:
         return [n for n in pending if files.is_complete(self.spark, self._path("changes", n))]
 
     def _read_folders(self, spec: TableSpec, kind: str, numbers: list[int]) -> DataFrame:
-        return self.spark.read.schema(spec.schema).parquet(*(self._path(kind, number) for number in numbers))
+        return files.read_parquet(self.spark, spec.schema, (self._path(kind, number) for number in numbers))
 
     def _path(self, kind: str, number: int) -> str:
         return f"{self.folder}/{self.spec.name}/{kind}={number}"

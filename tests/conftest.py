@@ -4,9 +4,8 @@ from pathlib import Path
 import pytest
 
 from arenamart.operators.ordered import SLICE_ROWS_SETTING
-from arenamart.session import get_session
+from arenamart.session import get_session, temporary_settings
 from tests import awkward
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -47,5 +46,5 @@ def awkward_dir(sample_root, tmp_path_factory) -> str:
 @pytest.fixture
 def sliced(spark):
     """Have even small groups treated as hot ones."""
-    with settings(spark, {SLICE_ROWS_SETTING: "1"}):
+    with temporary_settings(spark, {SLICE_ROWS_SETTING: "1"}):
         yield

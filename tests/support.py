@@ -1,8 +1,7 @@
 """Building small event logs, and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -71,21 +70,6 @@ def run_sql(sql: str, data: str | Path | pa.Table) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def executed_plan(result: DataFrame) -> str:
     """The physical plan that a run of `result` ends with."""
     result.collect()

@@ -104,8 +104,8 @@ def test_streaks_count_a_missing_position_as_a_loss_and_end_at_midnight(spark):
     positions = [1, 0, 0, 2, None, 1, 0]
     events = [event(CLOSE, f"{D1} 1{hour}:00", "a", f"r{hour}", position=p) for hour, p in enumerate(positions)]
     events += [event(CLOSE, f"{D2} 00:02", "a", "r9", position=0)]
-    streaks = fct_daily_player(event_log(spark, events)).select("date_utc", "max_reward_won_streak", "max_losing_streak")
-    assert_rows(streaks, [(D1, 2, 3), (D2, 1, 0)])
+    days = fct_daily_player(event_log(spark, events))
+    assert_rows(days.select("date_utc", "max_reward_won_streak", "max_losing_streak"), [(D1, 2, 3), (D2, 1, 0)])
 
 
 def test_balances_with_ties_nulls_and_a_missing_player(spark):
@@ -116,8 +116,9 @@ def test_balances_with_ties_nulls_and_a_missing_player(spark):
         event("login", f"{D1} 11:00", "unknown first", balance_before=7),
         event(PURCHASE, f"{D1} 10:00", None, balance_before=5, price_usd=Decimal("1.99")),
     ]
+    days = fct_daily_player(event_log(spark, events))
     assert_rows(
-        fct_daily_player(event_log(spark, events)).select("player_id", "balance_day_start", "balance_day_end", "revenue"),
+        days.select("player_id", "balance_day_start", "balance_day_end", "revenue"),
         [("tied", 5, 9, NO_MONEY), ("unknown first", None, 7, NO_MONEY), (None, 5, None, NO_MONEY)],
     )
 

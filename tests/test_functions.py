@@ -26,10 +26,10 @@ def test_stamped_values_sort_like_pairs_and_come_back_unchanged(spark):
 
 def test_window_of_a_clock_is_the_same_in_python_and_in_spark(spark):
     clock = utc("2024-03-01 01:05:22+00:00")
-    window = RefreshWindow.at(clock)
-    assert window == RefreshWindow(date(2024, 2, 29), date(2024, 3, 1), utc("2024-02-29 23:00"), utc("2024-03-01 01:00"))
+    expected = (date(2024, 2, 29), date(2024, 3, 1), utc("2024-02-29 23:00"), utc("2024-03-01 01:00"))
+    assert RefreshWindow.at(clock) == RefreshWindow(*expected)
     bounds = frame(spark, clock=[clock]).withColumns(date_bounds("clock") | hour_bounds("clock")).drop("clock")
-    assert_rows(bounds, [(window.start_date, window.end_date, window.start_time, window.end_time)])
+    assert_rows(bounds, [expected])
 
 
 def test_only_a_window_that_reaches_midnight_touches_two_days():

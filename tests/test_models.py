@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from arenamart.defaults import FORECAST_START, LAST_HISTORY_DAY
 from arenamart.functions.events import CLOSE, FINISH, JOIN, is_kind
 from arenamart.models import queries
 from arenamart.models.demand import hourly_demand_forecast
@@ -13,7 +14,6 @@ from arenamart.models.recommendations import tournament_recommendations
 from arenamart.models.segments import MEASURES, player_segments
 from arenamart.models.suspicion import suspicious_player_scores
 from arenamart.models.winning import win_probability
-from arenamart.settings import FORECAST_START, LAST_HISTORY_DAY
 from arenamart.sources.inputs import read_events
 from arenamart.sqlspec import statement
 from tests.support import assert_rows, event, event_log, rows_of, run_sql

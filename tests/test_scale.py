@@ -15,10 +15,11 @@ from arenamart.opponents.pairs import head_to_head
 from arenamart.opponents.skill import daily_skill_ratings
 from arenamart.opponents.win_rank import player_win_rank
 from arenamart.plans.queries import events_missed_by_schedule, refresh_windows
+from arenamart.session import temporary_settings
 from arenamart.sketches.queries import approx_audience_overlap
 from arenamart.sources.inputs import read_events
 from arenamart.sources.queries import scan_time_window
-from tests.support import assert_rows, executed_plan, settings
+from tests.support import assert_rows, executed_plan
 
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "Python")
 WHOLE_PLAN_TEXT = {"spark.sql.maxMetadataStringLength": "1000"}
@@ -38,14 +39,14 @@ def test_ranges_and_pairs_are_matched_by_equi_joins(spark, awkward_dir, query):
 
 
 def test_a_window_scan_prunes_partitions(spark, awkward_dir):
-    with settings(spark, WHOLE_PLAN_TEXT):
+    with temporary_settings(spark, WHOLE_PLAN_TEXT):
         plan = executed_plan(scan_time_window(spark, awkward_dir))
     partition_filters = plan.split("PartitionFilters: [")[1].split("]")[0]
     assert "2024-01-12" in partition_filters and "2024-01-13" in partition_filters
 
 
 def test_a_single_metric_reads_only_its_own_rows_and_columns(spark, awkward_dir):
-    with settings(spark, WHOLE_PLAN_TEXT):
+    with temporary_settings(spark, WHOLE_PLAN_TEXT):
         plan = executed_plan(metrics.daily_entry_spend(spark, awkward_dir))
     assert "EqualTo(event_name,tournamentJoined)" in plan
     assert "ReadSchema: struct<date_utc:date,event_name:string,player_id:string,coins_spent:bigint>" in plan
@@ -58,7 +59,7 @@ def test_leaderboard_is_cut_down_before_each_shuffle(spark, awkward_dir):
 
 def test_a_hot_group_is_sorted_by_many_tasks(spark):
     rows = spark.range(200_000).select(F.when(F.col("id") % 2 == 0, F.col("id") % 999).alias("key"), "id")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = OrderedGroups.of(rows, ["key"], ["id"]).with_running_sum(number=F.lit(1)).rows
         tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("number")).collect()
     assert max(highest for _, _, highest in tasks) == 100_000
@@ -72,7 +73,7 @@ def test_totals_joined_back_to_a_hot_key_are_split_over_tasks(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
-    with settings(spark, skew_at_small_sizes):
+    with temporary_settings(spark, skew_at_small_sizes):
         joined = join_on(rows, rows.groupBy("key").count(), ["key"])
         assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.max(F.col("id") * F.col("count"))))
 

@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from arenamart.functions.times import utc
+from arenamart.session import temporary_settings
 from arenamart.sources import sinks
 from arenamart.sources.csv_lines import parse_lines
 from arenamart.sources.schemas import EVENT_COLUMNS
 from arenamart.sources.uploads import UploadLoader
-from tests.support import assert_rows, frame, settings
+from tests.support import assert_rows, frame
 
 HEADER = ",".join(EVENT_COLUMNS)
 
@@ -84,7 +85,7 @@ def test_each_file_is_loaded_once_and_bad_lines_are_set_aside(uploads, loader):
 def test_lines_keep_their_numbers_when_many_tasks_read_a_file(spark, uploads, loader):
     lines = [f"bad {number}" if number % 50 == 0 else line(score=str(number)) for number in range(2, 401)]
     (uploads / "long.csv").write_text("\n".join([HEADER, *lines]))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         loader.load(str(uploads))
     assert_rows(loader.quarantine().select("line_no", "line_text"), [(n, f"bad {n}") for n in range(50, 401, 50)])
     assert loader.events().count() == 391
