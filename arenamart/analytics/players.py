@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from arenamart.functions.events import CLAIM, CLOSE, JOIN, PURCHASE, is_kind, is_win, on
 from arenamart.functions.times import stamped, unstamped
 from arenamart.functions.values import known, money_total, or_zero, ratio, total
-from arenamart.operators.ordered import OrderedGroups
+from arenamart.operators.ordered import OrderedGroups, last_before
 
 
 def player_lifetime(events: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def entry_fee_transitions(events: DataFrame) -> DataFrame:
     )
     ordered = OrderedGroups.of(entries, ["player_id"], ["timestamp_utc", "room_id"], like=joins)
     return (
-        ordered.with_last_before(from_fee=F.col("to_fee"))
+        ordered.with_columns(from_fee=last_before("to_fee"))
         .rows.where(known("from_fee"))
         .groupBy("from_fee", "to_fee")
         .agg(F.count("*").alias("moves"), F.count_distinct("player_id").alias("players"))

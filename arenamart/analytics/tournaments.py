@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from arenamart.functions.events import CLAIM, CLOSE, FINISH, GAME_STAGES, JOIN, is_kind, on
 from arenamart.functions.times import HOUR, floor_time, seconds_between, utc_date
 from arenamart.functions.values import known, ratio, total
-from arenamart.operators.ordered import OrderedGroups
+from arenamart.operators.grain import collapse_to_grain
+from arenamart.operators.ordered import OrderedGroups, running_sum, whole_group
 from arenamart.operators.ranks import distribution, quantile
 from arenamart.scratch import materialize
 
@@ -85,20 +86,16 @@ def room_fill_times(events: DataFrame) -> DataFrame:
     """Per tournament, how many rooms fill up, and the seconds from their first player to their last seat."""
     joins = events.where(is_kind(JOIN) & known("room_id", "player_id", "tournament_id", "timestamp_utc"))
     joins = joins.where(F.col("players_capacity") > 0)
-    terms = [
-        F.min("timestamp_utc").alias("timestamp_utc"),
-        F.max("tournament_id").alias("tournament_id"),
-        F.min("players_capacity").alias("players_capacity"),
-    ]
-    arrivals = materialize(joins.groupBy("room_id", "player_id").agg(*terms), "arrivals")
-    seats = (
-        OrderedGroups.of(arrivals, ["room_id"], ["timestamp_utc", "player_id"])
-        .with_running_sum(seat=F.lit(1))
-        .rows.select("room_id", "seat", F.col("timestamp_utc").alias("seated_at"))
+    combiners = {"timestamp_utc": F.min, "tournament_id": F.max, "players_capacity": F.min}
+    arrivals = collapse_to_grain(joins, ["room_id", "player_id"], combiners)
+    seats = OrderedGroups.of(arrivals, ["room_id"], ["timestamp_utc", "player_id"], like=joins).with_columns(
+        seat=running_sum(F.lit(1)), last_seat=whole_group(F.min, "players_capacity")
     )
-    rooms = arrivals.groupBy("room_id").agg(*terms).withColumnRenamed("players_capacity", "seat")
-    fills = rooms.join(seats, ["room_id", "seat"], "left").withColumns(
-        {"filled": known("seated_at"), "seconds": seconds_between("timestamp_utc", "seated_at")}
+    filled_at = F.min(F.when(F.col("seat") == F.col("last_seat"), F.col("timestamp_utc")))
+    fills = seats.rows.groupBy("room_id").agg(
+        F.max("tournament_id").alias("tournament_id"),
+        filled_at.isNotNull().alias("filled"),
+        seconds_between(F.min("timestamp_utc"), filled_at).alias("seconds"),
     )
     return (
         distribution(fills, ["tournament_id", "filled"], "seconds")
@@ -132,7 +129,7 @@ def concurrent_open_rooms(events: DataFrame) -> DataFrame:
     # The level just before an instant belongs to the hour too, unless the hour starts with that instant.
     rise_before = F.when(F.col("instant") > F.col("hour_start"), F.col("rise") - net)
     hours = (
-        within_hours.with_running_sum(rise=net)
+        within_hours.with_columns(rise=running_sum(net))
         .rows.groupBy("hour_start")
         .agg(
             F.sum("opened").alias("opened"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from arenamart.functions.events import CLOSE, is_kind, is_win
 from arenamart.functions.values import flag, or_zero
 from arenamart.operators.grain import count_copies
-from arenamart.operators.ordered import OrderedGroups
+from arenamart.operators.ordered import OrderedGroups, last_before, running_sum
 
 # Results at the same instant are taken in the order of their rooms, and losses before wins.
 _RESULT_ORDER = ("timestamp_utc", "room_id", "is_win")
@@ -30,8 +30,8 @@ def number_streaks(results: DataFrame, keys: Sequence[str]) -> DataFrame:
     starts_run = flag(F.col("is_win") > or_zero("was_win"))
     numbered = (
         OrderedGroups.of(distinct, keys, _RESULT_ORDER)
-        .with_last_before(was_win=F.col("is_win"))
-        .with_running_sum(streak_group=starts_run)
+        .with_columns(was_win=last_before("is_win"))
+        .with_columns(streak_group=running_sum(starts_run))
     )
     return numbered.rows.withColumn("streak_start", starts_run).drop("was_win")
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from arenamart.functions.values import or_zero
+from arenamart.functions.values import as_column, or_zero
 from arenamart.operators.joins import join_on
 
 # The least average number of rows in a slice. By default it grows with the number of shuffle partitions.
@@ -26,7 +26,45 @@ MAX_SLICES = 50_000
 _SLICES_PER_PARTITION = 16
 _SLICE_ROWS_PER_PARTITION = 128
 _SAMPLES_OF_A_HOT_KEY = 4
-_SLICE = "_slice"
+
+_SLICE, _POSITION, _CARRY = "_slice", "_position", "_carry"
+
+
+@dataclass(frozen=True)
+class SlicedFunction:
+    """A window function in three parts: over a slice's rows, over a key's slices, and how the two combine."""
+
+    within_slice: Callable[[WindowSpec], Column]
+    across_slices: Callable[[WindowSpec], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def running_sum(value: Column | str) -> SlicedFunction:
+    """The sum of `value` over the group's rows up to and including this one."""
+    return SlicedFunction(
+        within_slice=lambda rows: or_zero(F.sum(value).over(_up_to(rows, 0))),
+        across_slices=lambda slices: F.sum(F.sum(value)).over(_up_to(slices, -1)),
+        combine=lambda own, earlier: own + or_zero(earlier),
+    )
+
+
+def last_before(value: Column | str) -> SlicedFunction:
+    """`value` in the nearest earlier row of the group in which it is not null."""
+    last_of_slice = F.max_by(value, F.when(as_column(value).isNotNull(), F.col(_POSITION)))
+    return SlicedFunction(
+        within_slice=lambda rows: F.last(value, ignorenulls=True).over(_up_to(rows, -1)),
+        across_slices=lambda slices: F.last(last_of_slice, ignorenulls=True).over(_up_to(slices, -1)),
+        combine=F.coalesce,
+    )
+
+
+def whole_group(aggregate: Callable[[Column | str], Column], value: Column | str) -> SlicedFunction:
+    """The `aggregate` of `value` over all rows of the group: a sum, a minimum or a maximum."""
+    return SlicedFunction(
+        within_slice=lambda rows: aggregate(value).over(_up_to(rows, Window.unboundedFollowing)),
+        across_slices=lambda slices: aggregate(aggregate(value)).over(_up_to(slices, Window.unboundedFollowing)),
+        combine=lambda own, of_all_slices: F.coalesce(of_all_slices, own),
+    )
 
 
 @dataclass(frozen=True)
@@ -65,68 +103,39 @@ class OrderedGroups:
     def rows(self) -> DataFrame:
         return self._rows.drop(_SLICE)
 
-    def with_running_sum(self, **values: Column) -> Self:
-        """Add the sum of each value over the group's rows up to and including this one."""
-        return self._with(
-            values,
-            local=lambda value, rows: or_zero(F.sum(value).over(_up_to(rows, 0))),
-            carried=lambda value, slices: F.sum(F.sum(value)).over(_up_to(slices, -1)),
-            combine=lambda local, carried: local + or_zero(carried),
-        )
-
-    def with_total(self, **values: Column) -> Self:
-        """Add the sum of each value over the whole group."""
-        end = Window.unboundedFollowing
-        return self._with(
-            values,
-            local=lambda value, rows: or_zero(F.sum(value).over(_up_to(rows, end))),
-            carried=lambda value, slices: F.sum(F.sum(value)).over(_up_to(slices, end)),
-            combine=lambda local, carried: F.coalesce(carried, local),
-        )
-
-    def with_last_before(self, **values: Column) -> Self:
-        """Add each value as of the nearest earlier row of the group in which it is not null."""
+    def subgroups(self) -> Self:
+        """The same rows and slices, grouped also by the first column of the order."""
+        return replace(self, _keys=[*self._keys, self._order[0]], _order=self._order[1:])
 
-        def carried(value: Column, slices: WindowSpec) -> Column:
-            last_of_slice = F.max_by(value, F.when(value.isNotNull(), F.struct(*self._order)))
-            return _last_known(last_of_slice, slices)
-
-        return self._with(values, local=_last_known, carried=carried, combine=F.coalesce)
-
-    def _with(
-        self,
-        values: Mapping[str, Column],
-        local: Callable[[Column, WindowSpec], Column],
-        carried: Callable[[Column, WindowSpec], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> Self:
-        """Add columns that `combine` a `local` result within the slice and one `carried` from the others."""
+    def with_columns(self, **functions: SlicedFunction) -> Self:
         partition = list(self._keys) if self._is_hot is None else [*self._keys, _SLICE]
-        within_slice = Window.partitionBy(*partition).orderBy(*self._order)
-        rows = self._rows.withColumns({name: local(value, within_slice) for name, value in values.items()})
+        in_slice = Window.partitionBy(*partition).orderBy(*self._order)
+        rows = self._rows.withColumns({name: function.within_slice(in_slice) for name, function in functions.items()})
         if self._is_hot is None:
             return replace(self, _rows=rows)
-
-        across_slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
-        carries = {name: f"_carried_{name}" for name in values}
-        per_slice = (
+        rows = join_on(rows, F.broadcast(self._carries(functions)), partition, "left")
+        carry = F.col(_CARRY)
+        combined = {name: function.combine(F.col(name), carry[name]) for name, function in functions.items()}
+        return replace(self, _rows=rows.withColumns(combined).drop(_CARRY))
+
+    def _carries(self, functions: Mapping[str, SlicedFunction]) -> DataFrame:
+        """What each part of a group that was cut needs from the other parts: at most two rows per cut."""
+        slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
+        carry = F.struct(*(function.across_slices(slices).alias(name) for name, function in functions.items()))
+        is_cut = F.count(_SLICE).over(_up_to(slices, Window.unboundedFollowing)) > 1
+        return (
             self._rows.where(self._is_hot)
-            .groupBy(*partition)
-            .agg(*(carried(value, across_slices).alias(carries[name]) for name, value in values.items()))
+            .withColumn(_POSITION, F.struct(*self._order))
+            .groupBy(*self._keys, _SLICE)
+            .agg(F.when(is_cut, carry).alias(_CARRY))
+            .where(F.col(_CARRY).isNotNull())
         )
-        rows = join_on(rows, F.broadcast(per_slice), partition, "left")
-        rows = rows.withColumns({name: combine(F.col(name), F.col(carry)) for name, carry in carries.items()})
-        return replace(self, _rows=rows.drop(*carries.values()))
 
 
 def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, last_row)
 
 
-def _last_known(value: Column, window: WindowSpec) -> Column:
-    return F.last(value, ignorenulls=True).over(_up_to(window, -1))
-
-
 def _sample_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, list[str]]:
     """For the hash of each key that is frequent in a uniform sample, its sampled rows as JSON."""
     conf = rows.sparkSession.conf

@@ -1,12 +1,11 @@
-"""Exact ranks and quantiles, from the count of each distinct value rather than from sorting whole groups."""
+"""Exact quantiles and ranks, without sorting a large group in one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arenamart.operators.joins import join_on
-from arenamart.operators.ordered import OrderedGroups
+from arenamart.operators.ordered import OrderedGroups, running_sum, whole_group
 from arenamart.scratch import materialize
 
 
@@ -18,7 +17,7 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str, *aggregates:
     """
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("tied"), *aggregates)
     ordered = OrderedGroups.of(materialize(counts, "distribution"), keys, [value])
-    return ordered.with_running_sum(at_or_below=F.col("tied")).with_total(group_size=F.col("tied")).rows
+    return ordered.with_columns(at_or_below=running_sum("tied"), group_size=whole_group(F.sum, "tied")).rows
 
 
 def quantile(value: str, percent: int) -> Column:
@@ -32,13 +31,11 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, **percents
     return distribution(rows, keys, value).groupBy(*keys).agg(*quantiles)
 
 
-def with_standing(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add how many rows of the group are `below` and `above` this one in `value`, and the `group_size`."""
-    standings = distribution(rows, keys, value).select(
-        *keys,
-        value,
-        (F.col("at_or_below") - F.col("tied")).alias("below"),
-        (F.col("group_size") - F.col("at_or_below")).alias("above"),
-        "group_size",
-    )
-    return join_on(rows, standings, [*keys, value])
+def with_standing(ordered: OrderedGroups) -> DataFrame:
+    """Add the `group_size`, and how many of its rows are `below` and `above` in the first column of the order."""
+    row_number, row_count = running_sum(F.lit(1)), whole_group(F.sum, F.lit(1))
+    ties = ordered.with_columns(_row_no=row_number, group_size=row_count).subgroups()
+    rows = ties.with_columns(_tie_no=row_number, _tied=row_count).rows
+    below = F.col("_row_no") - F.col("_tie_no")
+    above = F.col("group_size") - below - F.col("_tied")
+    return rows.withColumns({"below": below, "above": above}).drop("_row_no", "_tie_no", "_tied")

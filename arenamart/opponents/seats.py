@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from arenamart.functions.events import CLOSE, is_kind
 from arenamart.functions.values import known
 from arenamart.operators.joins import join_on, not_matching
+from arenamart.operators.ordered import OrderedGroups, whole_group
+from arenamart.operators.ranks import with_standing
 from arenamart.scratch import materialize
 
 # A room with more players is crowded. This only chooses the method; results are the same for any value.
@@ -26,6 +28,13 @@ def final_places(events: DataFrame) -> DataFrame:
     return closes.groupBy(*SEAT).agg(F.max("position").alias("place"), F.max("date_utc").alias("date_utc"))
 
 
+def standings(events: DataFrame) -> DataFrame:
+    """`final_places` with each seat's `wins` and `defeats` against the others, and the room's size and last day."""
+    by_place = OrderedGroups.of(materialize(final_places(events), "places"), ["room_id"], ["place", "player_id"])
+    ranked = with_standing(by_place.with_columns(room_date=whole_group(F.max, "date_utc")))
+    return ranked.withColumnsRenamed({"below": "defeats", "above": "wins", "group_size": "room_size"})
+
+
 def largest_rooms(seats: DataFrame, count: int) -> DataFrame:
     """Each player's seats in their `count` largest rooms. Spark applies the limit before it shuffles."""
     largest_first = Window.partitionBy("player_id").orderBy(F.desc("room_size"), "room_id")

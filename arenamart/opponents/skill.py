@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from arenamart.functions.values import known, or_zero
 from arenamart.operators.joins import join_on
-from arenamart.operators.ranks import with_standing
-from arenamart.opponents.seats import ORDINARY_ROOM_SIZE, SEAT, final_places
-from arenamart.scratch import materialize, scratch_path
+from arenamart.opponents.seats import ORDINARY_ROOM_SIZE, SEAT, standings
+from arenamart.scratch import scratch_path
 from arenamart.sources.files import read_parquet
 from arenamart.sources.sinks import write_table
 
@@ -57,13 +56,14 @@ def daily_skill_ratings(events: DataFrame, ordinary_size: int = ORDINARY_ROOM_SI
 
 def _room_results(events: DataFrame) -> DataFrame:
     """Each seat on its room's last day, with its number of opponents and its points against them."""
-    places = materialize(final_places(events.where(known("date_utc"))), "places")
-    room_days = places.groupBy("room_id").agg(F.max("date_utc").alias("date_utc"))
-    seats = join_on(with_standing(places.drop("date_utc"), ["room_id"], "place"), room_days, ["room_id"])
-    pairings = F.col("group_size") - 1
-    draws = pairings - F.col("above") - F.col("below")
-    outcome = F.col("above") + draws / 2
-    return seats.where(pairings > 0).select(*SEAT, pairings.alias("pairings"), outcome.alias("outcome"), "date_utc")
+    pairings = F.col("room_size") - 1
+    draws = pairings - F.col("wins") - F.col("defeats")
+    outcome = F.col("wins") + draws / 2
+    return (
+        standings(events.where(known("date_utc")))
+        .where(pairings > 0)
+        .select(*SEAT, pairings.alias("pairings"), outcome.alias("outcome"), F.col("room_date").alias("date_utc"))
+    )
 
 
 def _strength(rating: Column) -> Column:

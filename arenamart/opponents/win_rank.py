@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from arenamart.functions.values import or_zero, total
 from arenamart.operators.joins import join_on, not_matching
-from arenamart.operators.ordered import OrderedGroups
-from arenamart.operators.ranks import with_standing
-from arenamart.opponents.seats import ORDINARY_ROOM_SIZE, PAIR, SEAT, final_places, largest_rooms, side, tiled_join
+from arenamart.operators.ordered import OrderedGroups, running_sum
+from arenamart.opponents.seats import ORDINARY_ROOM_SIZE, PAIR, SEAT, largest_rooms, side, standings, tiled_join
 from arenamart.scratch import materialize, materialize_counting
 
 DAMPING = 0.85
@@ -44,13 +43,12 @@ def player_win_rank(
 
 def _numbered_seats(events: DataFrame) -> tuple[DataFrame, int, DataFrame]:
     """The players, their count and their seats. Each `player_id` is a number, which shuffles faster than a name."""
-    places = materialize(final_places(events).select("room_id", "place", F.col("player_id").alias("name")), "places")
-    standings = with_standing(places, ["room_id"], "place")
-    seats = standings.withColumnsRenamed({"below": "defeats", "above": "wins", "group_size": "room_size"})
+    seats = standings(events).select("room_id", "room_size", "place", "wins", "defeats", "player_id")
+    seats = materialize(seats.withColumnRenamed("player_id", "name"), "standings")
     players = seats.groupBy("name").agg(F.sum("defeats").alias("defeats"))
     players, count = materialize_counting(players.withColumn("player_id", F.monotonically_increasing_id()), "players")
-    seats = join_on(seats, players.select("name", "player_id"), ["name"]).drop("name")
-    return players, count, materialize(seats, "standings")
+    seats = seats.join(players.select("name", "player_id"), "name").drop("name")
+    return players, count, materialize(seats, "numbered-seats")
 
 
 def _page_rank(
@@ -84,7 +82,7 @@ def _inflow_by_place(seats: DataFrame, shares: DataFrame) -> DataFrame:
     """What each seat receives from all worse places in its room: a running sum, so no pairs are needed."""
     levels = seats.join(shares, "player_id").groupBy("room_id", "wins").agg(total("share").alias("paid"))
     worst_first = OrderedGroups.of(levels, ["room_id"], ["wins"], like=seats)
-    levels = worst_first.with_running_sum(paid_so_far=F.col("paid")).rows
+    levels = worst_first.with_columns(paid_so_far=running_sum("paid")).rows
     inflow = F.col("paid_so_far") - F.col("paid")
     return join_on(seats, levels, ["room_id", "wins"]).select("player_id", inflow.alias("inflow"))
 

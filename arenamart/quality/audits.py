@@ -9,7 +9,7 @@ from arenamart.functions.events import CLAIM, CLOSE, FINISH, GAME_STAGES, JOIN,
 from arenamart.functions.values import known, or_zero
 from arenamart.operators.grain import zero_fill
 from arenamart.operators.joins import attach_metrics, join_on
-from arenamart.operators.ordered import OrderedGroups
+from arenamart.operators.ordered import OrderedGroups, last_before
 from arenamart.operators.ranks import exact_quantiles, with_standing
 from arenamart.scratch import materialize
 
@@ -48,7 +48,7 @@ def ledger_checks(events: DataFrame) -> DataFrame:
     ordered = OrderedGroups.of(ledger, ["player_id"], ["timestamp_utc", "balance_before", "change"])
     gap = F.col("balance_before") - F.col("expected")
     return (
-        ordered.with_last_before(expected=F.col("balance_before") + F.col("change"))
+        ordered.with_columns(expected=last_before(F.col("balance_before") + F.col("change")))
         .rows.groupBy("player_id")
         .agg(
             F.count("expected").alias("checked_count"),
@@ -98,13 +98,13 @@ def room_position_audit(events: DataFrame) -> DataFrame:
 
     A corrected close replaces the earlier one. Players with equal scores may stand in any order.
     """
+    closes = events.where(is_kind(CLOSE) & known("room_id", "player_id", "score", "position"))
     results = (
-        events.where(is_kind(CLOSE) & known("room_id", "player_id", "score", "position"))
-        .groupBy("room_id", "player_id")
+        closes.groupBy("room_id", "player_id")
         .agg(F.max(F.struct("timestamp_utc", "position", "score")).alias("final"))
         .select("room_id", "player_id", "final.score", "final.position")
     )
-    ranked = with_standing(materialize(results, "room-results"), ROOM, "score")
+    ranked = with_standing(OrderedGroups.of(results, ROOM, ["score", "player_id"], like=closes))
     return ranked.select(
         *results.columns,
         F.col("above").alias("best_allowed"),

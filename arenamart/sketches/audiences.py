@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from arenamart.analytics.engagement import ROLLING_DAYS
 from arenamart.functions.events import JOIN, is_kind
 from arenamart.functions.values import known
-from arenamart.operators.ordered import OrderedGroups
+from arenamart.operators.ordered import OrderedGroups, running_sum
 from arenamart.scratch import materialize
 from arenamart.sources.tables import TableSpec
 
@@ -48,7 +48,7 @@ def approx_audience_overlap(events: DataFrame) -> DataFrame:
     """
     joins = events.where(is_kind(JOIN) & known("tournament_id", "player_id"))
     audiences = materialize(joins.groupBy("tournament_id").agg(_player_sketch().alias("players")), "audiences")
-    numbered = OrderedGroups.of(audiences, [], ["tournament_id"]).with_running_sum(number=F.lit(1)).rows
+    numbered = OrderedGroups.of(audiences, [], ["tournament_id"]).with_columns(number=running_sum(F.lit(1))).rows
     earlier = numbered.toDF("tournament_a", "players_a", "number_a")
     later = numbered.toDF("tournament_b", "players_b", "number_b").where(F.col("number_b") > 1)
     pairs = later.withColumn("number_a", F.explode(F.sequence(F.lit(1), F.col("number_b") - 1)))

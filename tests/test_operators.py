@@ -8,8 +8,8 @@ from arenamart.operators import lookup
 from arenamart.operators.asof import join_latest
 from arenamart.operators.components import connected_components
 from arenamart.operators.merge import changed_keys, merge_rows
-from arenamart.operators.ordered import OrderedGroups
-from arenamart.operators.ranks import exact_quantiles
+from arenamart.operators.ordered import OrderedGroups, last_before, running_sum, whole_group
+from arenamart.operators.ranks import exact_quantiles, with_standing
 from tests.support import assert_rows, frame
 
 
@@ -28,10 +28,21 @@ def test_sliced_groups_agree_with_a_loop_over_the_sorted_rows(spark, sliced, key
         expected.append((group, (step, sums[group], lasts.get(group))))
         lasts[group] = lasts.get(group) if value is None else value
 
-    value = F.col("value")
     ordered = OrderedGroups.of(frame(spark, key=group_of, step=steps, value=values), keys, ["step"])
-    result = ordered.with_running_sum(running=value).with_last_before(last=value).with_total(total=value).rows
-    assert_rows(result.drop("key", "value"), [(*row, sums[group]) for group, row in expected])
+    result = ordered.with_columns(
+        running=running_sum("value"), last=last_before("value"), size=whole_group(F.sum, F.lit(1))
+    )
+    assert_rows(result.rows.drop("key", "value"), [(*row, groups.count(group)) for group, row in expected])
+
+
+def test_standings_count_ties_that_span_many_slices(spark, sliced):
+    pick = random.Random(1)
+    values = [pick.choice([7, 7, pick.randrange(100)]) for _ in range(500)]
+    ranked = with_standing(OrderedGroups.of(frame(spark, value=values, id=list(range(500))), [], ["value", "id"]))
+    assert_rows(
+        ranked.select("id", "below", "above"),
+        [(no, sum(v < value for v in values), sum(v > value for v in values)) for no, value in enumerate(values)],
+    )
 
 
 def test_quantiles_are_values_that_occur(spark):

@@ -10,7 +10,7 @@ from arenamart.facts.games import fct_games
 from arenamart.facts.rooms import fct_rooms
 from arenamart.functions.events import CLOSE
 from arenamart.operators.joins import join_on
-from arenamart.operators.ordered import OrderedGroups
+from arenamart.operators.ordered import OrderedGroups, running_sum
 from arenamart.opponents.pairs import head_to_head
 from arenamart.opponents.skill import daily_skill_ratings
 from arenamart.opponents.win_rank import player_win_rank
@@ -60,7 +60,7 @@ def test_leaderboard_is_cut_down_before_each_shuffle(spark, awkward_dir):
 def test_a_hot_group_is_sorted_by_many_tasks(spark):
     rows = spark.range(200_000).select(F.when(F.col("id") % 2 == 0, F.col("id") % 999).alias("key"), "id")
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = OrderedGroups.of(rows, ["key"], ["id"]).with_running_sum(number=F.lit(1)).rows
+        numbered = OrderedGroups.of(rows, ["key"], ["id"]).with_columns(number=running_sum(F.lit(1))).rows
         tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("number")).collect()
     assert max(highest for _, _, highest in tasks) == 100_000
     assert max(size for _, size, _ in tasks) < 50_000
