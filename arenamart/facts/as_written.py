@@ -4,7 +4,7 @@ Each is the corrected table plus a few overridden columns. The overcounts are co
 row explosions that caused them never take place.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +31,8 @@ FCT_DAILY_PLAYER_AS_WRITTEN = TableSpec(
     keys=PLAYER_DAY,
     cluster_by=FCT_DAILY_PLAYER.cluster_by,
 )
-FCT_GAMES_AS_WRITTEN = FCT_GAMES.named("fct_games_as_written")
-FCT_ROOMS_AS_WRITTEN = FCT_ROOMS.named("fct_rooms_as_written")
+FCT_GAMES_AS_WRITTEN = replace(FCT_GAMES, name="fct_games_as_written")
+FCT_ROOMS_AS_WRITTEN = replace(FCT_ROOMS, name="fct_rooms_as_written")
 
 _INFLATED_DAILY_SUMS = (
     "matches_played",

@@ -1,6 +1,7 @@
 """Ready-made full builds of the fact tables from a data folder.
 
-Each creates or replaces its table in the `dwh` namespace, in a fresh scratch folder, and returns the stored rows.
+Each creates or replaces its table in the `dwh` namespace and returns the stored rows. The files go into the
+folder `target`, or else into a fresh scratch folder.
 """
 
 from datetime import datetime
@@ -9,45 +10,55 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arenamart.defaults import HOURLY_CLOCK
 from arenamart.facts import as_written, daily_player, games, rooms
-from arenamart.quality.checks import UNIQUE_KEY, report_checks
+from arenamart.quality.checks import report_checks
 from arenamart.scratch import scratch_path
 from arenamart.sources.inputs import read_events
-from arenamart.sources.tables import NAMESPACE, DayTable, KeyedTable, TableSpec
+from arenamart.sources.tables import NAMESPACE, DayTable, KeyedTable
 from arenamart.sources.window import RefreshWindow
 
 
-def fct_daily_player(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_daily_player(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """What each player played, won, spent and bought on each day."""
-    rows = daily_player.fct_daily_player(read_events(spark, data_dir))
-    return _build(DayTable, daily_player.FCT_DAILY_PLAYER, rows)
+    table = DayTable(spark, daily_player.FCT_DAILY_PLAYER, _folder(spark, target), NAMESPACE)
+    table.replace(daily_player.fct_daily_player(read_events(spark, data_dir)))
+    return _checked(table)
 
 
-def fct_games(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_games(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each game entry from its join to the claim of its reward."""
-    return _build(DayTable, games.FCT_GAMES, games.fct_games(read_events(spark, data_dir)))
+    table = DayTable(spark, games.FCT_GAMES, _folder(spark, target), NAMESPACE)
+    table.replace(games.fct_games(read_events(spark, data_dir)))
+    return _checked(table)
 
 
-def fct_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_rooms(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each room's terms, lifetime, occupancy and coins."""
-    return _build(KeyedTable, rooms.FCT_ROOMS, rooms.fct_rooms(read_events(spark, data_dir)))
+    table = KeyedTable(spark, rooms.FCT_ROOMS, _folder(spark, target), NAMESPACE)
+    table.replace(rooms.fct_rooms(read_events(spark, data_dir)))
+    return _checked(table)
 
 
-def fct_daily_player_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_daily_player_as_written(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The player-days with the legacy overcount."""
-    rows = as_written.fct_daily_player_as_written(read_events(spark, data_dir))
-    return _build(DayTable, as_written.FCT_DAILY_PLAYER_AS_WRITTEN, rows)
+    table = DayTable(spark, as_written.FCT_DAILY_PLAYER_AS_WRITTEN, _folder(spark, target), NAMESPACE)
+    table.replace(as_written.fct_daily_player_as_written(read_events(spark, data_dir)))
+    return table.read()
 
 
-def fct_games_as_written(spark: SparkSession, data_dir: str, clock: datetime = HOURLY_CLOCK) -> DataFrame:
+def fct_games_as_written(
+    spark: SparkSession, data_dir: str, target: str | None = None, clock: datetime = HOURLY_CLOCK
+) -> DataFrame:
     """The game entries with the legacy occupancy, which counts only the two hours before `clock`."""
-    rows = as_written.fct_games_as_written(read_events(spark, data_dir), RefreshWindow.at(clock))
-    return _build(DayTable, as_written.FCT_GAMES_AS_WRITTEN, rows)
+    table = DayTable(spark, as_written.FCT_GAMES_AS_WRITTEN, _folder(spark, target), NAMESPACE)
+    table.replace(as_written.fct_games_as_written(read_events(spark, data_dir), RefreshWindow.at(clock)))
+    return table.read()
 
 
-def fct_rooms_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_rooms_as_written(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The rooms with the legacy overcount."""
-    rows = as_written.fct_rooms_as_written(read_events(spark, data_dir))
-    return _build(KeyedTable, as_written.FCT_ROOMS_AS_WRITTEN, rows)
+    table = KeyedTable(spark, as_written.FCT_ROOMS_AS_WRITTEN, _folder(spark, target), NAMESPACE)
+    table.replace(as_written.fct_rooms_as_written(read_events(spark, data_dir)))
+    return table.read()
 
 
 def as_written_drift(spark: SparkSession, data_dir: str, clock: datetime = HOURLY_CLOCK) -> DataFrame:
@@ -55,10 +66,12 @@ def as_written_drift(spark: SparkSession, data_dir: str, clock: datetime = HOURL
     return as_written.as_written_drift(read_events(spark, data_dir), RefreshWindow.at(clock))
 
 
-def _build(layout: type[DayTable | KeyedTable], spec: TableSpec, rows: DataFrame) -> DataFrame:
-    table = layout(rows.sparkSession, spec, scratch_path(rows.sparkSession, "warehouse"), NAMESPACE)
-    table.replace(rows)
+def _folder(spark: SparkSession, target: str | None) -> str:
+    return target or scratch_path(spark, "warehouse")
+
+
+def _checked(table: DayTable | KeyedTable) -> DataFrame:
+    """The stored rows, once their null and repeated keys have been reported."""
     stored = table.read()
-    if spec.name in UNIQUE_KEY:
-        report_checks({spec.name: stored})
+    report_checks({table.spec.name: stored})
     return stored

@@ -54,5 +54,6 @@ def replay_runs(
         & (started_at < utc(before))
     )
     in_order = due.orderBy("started_at", "run_id").select("selector", F.unix_micros(started_at))
+    # The schedule bounds this list: about one run an hour.
     for selector, micros in in_order.collect():
         run_selection(events, warehouse, selector, _EPOCH + timedelta(microseconds=micros))

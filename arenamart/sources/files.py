@@ -11,6 +11,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` in full. A catalog would resolve a relative one against its own folder, unlike a reader."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to `folder` ran to its end, which Spark marks with an empty file."""
     return exists(spark, f"{folder}/_SUCCESS")

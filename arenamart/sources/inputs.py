@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from arenamart.functions.events import CLAIM, CLOSE, FINISH, JOIN, PURCHASE, is_kind
 from arenamart.functions.times import utc
+from arenamart.sources import files
 from arenamart.sources.schemas import LOGGED_EVENT, REFRESH_RUN, UPLOAD_LINE
 
 # The columns that every event fills, and those that each kind adds.
@@ -22,8 +23,9 @@ _KIND_COLUMNS = {
 
 
 def scan_events(spark: SparkSession, source: str) -> DataFrame:
-    """The event log with its declared schema. `source` is a Parquet path if it has a slash, else a table."""
-    events = spark.read.schema(LOGGED_EVENT).parquet(source) if "/" in source else spark.table(source)
+    """The event log with its declared schema. `source` is a Parquet path, or else the name of a catalog table."""
+    is_path = "/" in source or files.exists(spark, source)
+    events = spark.read.schema(LOGGED_EVENT).parquet(source) if is_path else spark.table(source)
     return events.to(LOGGED_EVENT)
 
 

@@ -13,22 +13,29 @@ def write_table(
     partition_by: Sequence[str] = (),
     cluster_by: Sequence[str] = (),
     catalog_name: str | None = None,
+    rebalance: bool = True,
 ) -> None:
-    """Create or replace the table at `path`, and under `catalog_name` (`namespace.table`) if given."""
+    """Create or replace the table at `path`, and under `catalog_name` (`namespace.table`) if given.
+
+    Turn `rebalance` off to save its shuffle where the rows are spread evenly already.
+    """
     _refuse_foreign_files(rows.sparkSession, path, partition_by)
+    if rebalance:
+        rows = _rebalanced(rows, partition_by or cluster_by)
     writer = _writer(rows, partition_by, cluster_by).option("partitionOverwriteMode", "static")
     if catalog_name is None:
         writer.save(path)
     else:
         _create_namespace(rows.sparkSession, catalog_name)
-        writer.saveAsTable(catalog_name, path=path)
+        writer.saveAsTable(catalog_name, path=files.qualified(rows.sparkSession, path))
 
 
 def overwrite_partitions(
     rows: DataFrame, path: str, partition_by: Sequence[str], cluster_by: Sequence[str] = ()
 ) -> None:
     """Replace the partitions for which there are `rows` and leave all others as they are."""
-    _writer(rows, partition_by, cluster_by).option("partitionOverwriteMode", "dynamic").save(path)
+    writer = _writer(_rebalanced(rows, partition_by), partition_by, cluster_by)
+    writer.option("partitionOverwriteMode", "dynamic").save(path)
 
 
 def publish(
@@ -36,7 +43,7 @@ def publish(
 ) -> None:
     """Make `catalog_name` show what is stored at `path` now, creating the entry if it is missing."""
     _create_namespace(spark, catalog_name)
-    location = "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    location = "'" + files.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'") + "'"
     layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {catalog_name} ({schema}) USING parquet {layout} LOCATION {location}")
     if partition_by:
@@ -57,13 +64,16 @@ def _create_namespace(spark: SparkSession, catalog_name: str) -> None:
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {catalog_name.rpartition('.')[0]}")
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrameWriter:
-    """Lay rows out in files of even size, each sorted by `cluster_by` so that a lookup skips most pages.
+def _rebalanced(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bring equal values together in tasks of even size; a large day or a hot key is split over several.
 
-    Rebalancing splits a large partition or a hot key over several tasks. Unlike range partitioning, it does
-    not compute the rows a second time to sample them.
+    Unlike range partitioning, this does not compute the rows a second time to sample them.
     """
-    rows = rows.hint("rebalance", *(partition_by or cluster_by))
+    return rows.hint("rebalance", *columns)
+
+
+def _writer(rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrameWriter:
+    """Each file is sorted by `cluster_by`, so that a lookup by those columns skips most of its pages."""
     if cluster_by:
         rows = rows.sortWithinPartitions(*partition_by, *cluster_by)
     writer = rows.write.format("parquet").mode("overwrite").partitionBy(*partition_by)

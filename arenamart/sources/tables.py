@@ -32,9 +32,6 @@ class TableSpec:
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def named(self, name: str) -> "TableSpec":
-        return TableSpec(name, self.schema, self.keys, self.cluster_by)
-
     def conform(self, rows: DataFrame) -> DataFrame:
         """`rows` with exactly the declared columns, in their order and types."""
         fields = StructType.fromDDL(self.schema)
@@ -102,20 +99,22 @@ class KeyedTable(StoredTable):
         return self.spark.read.schema(self.spec.schema).parquet(folder)
 
     def replace(self, rows: DataFrame) -> None:
-        folder = self._version_folder(max(self._versions(), default=0) + 1)
-        sinks.write_table(self.spec.conform(rows), folder, cluster_by=self.spec.cluster_by)
-        if self.catalog_name:
-            sinks.publish(self.spark, self.catalog_name, folder, self.spec.schema)
+        self._add_version(self.spec.conform(rows), rebalance=True)
 
-    def merge(
-        self, rows: DataFrame, update_columns: Sequence[str] | None = None, match_nulls: bool = True
-    ) -> None:
+    def merge(self, rows: DataFrame, update_columns: Sequence[str] | None = None, match_nulls: bool = True) -> None:
         """Upsert `rows`, as `merge_rows` describes. A missing table is created."""
         incoming = materialize(self.spec.conform(rows), f"{self.spec.name}-incoming")
         if not self.exists():
             self.replace(incoming)
         elif not incoming.isEmpty():
-            self.replace(merge_rows(self.read(), incoming, self.spec.keys, update_columns, match_nulls))
+            merged = merge_rows(self.read(), incoming, self.spec.keys, update_columns, match_nulls)
+            self._add_version(merged, rebalance=False)
+
+    def _add_version(self, rows: DataFrame, rebalance: bool) -> None:
+        folder = self._version_folder(max(self._versions(), default=0) + 1)
+        sinks.write_table(rows, folder, cluster_by=self.spec.cluster_by, rebalance=rebalance)
+        if self.catalog_name:
+            sinks.publish(self.spark, self.catalog_name, folder, self.spec.schema)
 
     def _versions(self) -> list[int]:
         return files.numbered_children(self.spark, self.path, "version")

@@ -8,7 +8,6 @@ from arenamart.functions.events import CLAIM, FINISH, JOIN, PURCHASE, is_kind, o
 from arenamart.functions.times import HOUR, MINUTE, floor_time, period_number, shift_time
 from arenamart.functions.values import known, money_total, total
 from arenamart.operators.grain import collapse_to_grain
-from arenamart.operators.joins import not_matching
 from arenamart.operators.lookup import KeySet
 from arenamart.scratch import materialize
 from arenamart.sources.tables import TableSpec
@@ -67,12 +66,12 @@ class SessionsStream(LiveTableJob):
     )
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        spans = activity_spans(batch).select(*self.spec.columns)
-        stored = self.table.read(before=batch_id, only=KeySet.of(batch, ["player_id"]))
-        merged = materialize(merge_spans(stored.union(spans)), "sessions")
-        changed = not_matching(merged, stored, [*self.spec.keys, "event_count"])
-        superseded = not_matching(stored, merged, self.spec.keys)
-        return changed.withColumn("deleted", F.lit(False)).union(superseded.withColumn("deleted", F.lit(True)))
+        stored = materialize(self.table.read(before=batch_id, only=KeySet.of(batch, ["player_id"])), "sessions")
+        merged = merge_spans(stored.unionByName(activity_spans(batch).drop("slot")))
+        # A session has changed if its event count has, and is superseded if no session starts with it any more.
+        count = F.col("event_count")
+        both = merged.join(stored.select(*self.spec.keys, count.alias("stored_count")), list(self.spec.keys), "full")
+        return both.where(~count.eqNullSafe(F.col("stored_count"))).withColumn("deleted", count.isNull())
 
 
 class UnfinishedGamesStream(LiveTableJob):

@@ -1,12 +1,14 @@
 """The models are graded on the days after their cutoff, which they must not have learned from."""
 
+from decimal import Decimal
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from arenamart.defaults import FORECAST_START, LAST_HISTORY_DAY
-from arenamart.functions.events import CLOSE, FINISH, JOIN, is_kind
+from arenamart.functions.events import CLOSE, FINISH, JOIN, PURCHASE, is_kind
 from arenamart.models import queries
 from arenamart.models.demand import hourly_demand_forecast
 from arenamart.models.next_week import churn_scores, purchase_propensity
@@ -113,6 +115,12 @@ def test_few_kinds_of_player_each_get_a_segment(spark):
     assert_rows(player_segments(event_log(spark, events)), [("a", 0, 2), ("b", 0, 2), ("c", 1, 1)])
 
 
+def test_every_segment_is_used_even_if_one_player_lies_far_from_all_others(spark):
+    spending = ["0.01", "0.02", "0.04", "0.5", "0.51", "1000000000"]
+    events = [event(PURCHASE, "2024-03-01", amount, price_usd=Decimal(amount)) for amount in spending]
+    assert_rows(player_segments(event_log(spark, events)).select("segment").distinct(), [(n,) for n in range(5)])
+
+
 def test_recommendations_are_untried_and_as_many_as_there_can_be(spark, awkward_dir):
     history = run_sql(FIRST_JOINS, awkward_dir).to_pandas().query("in_history")
     picks = queries.tournament_recommendations(spark, awkward_dir).toArrow().to_pandas()

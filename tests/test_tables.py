@@ -1,14 +1,21 @@
+import os
+from dataclasses import replace
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from arenamart import scratch
+from arenamart.functions.times import utc
 from arenamart.scratch import CHECKPOINT_DIR_SETTING, materialize
+from arenamart.sources.inputs import arrived_by, scan_events
+from arenamart.sources.schemas import LOGGED_EVENT
 from arenamart.sources.sinks import write_table
 from arenamart.sources.tables import BatchLog, DayTable, KeyedTable, TableSpec
 from arenamart.streaming.live_table import LiveTable
-from tests.support import assert_rows, data_files, frame
+from tests.story import EVENTS
+from tests.support import assert_rows, data_files, event_log, frame
 
 D1, D2, D3 = (date(2024, 3, day) for day in (1, 2, 3))
 DAYS = TableSpec("days", "date_utc date, name string", keys=("date_utc", "name"), cluster_by=("name",))
@@ -37,6 +44,14 @@ def test_replacing_a_table_drops_its_old_days_and_sorts_its_files(spark, tmp_pat
     assert pq.ParquetFile(file).read()["name"].to_pylist() == list("abcd")
 
 
+@pytest.mark.parametrize("layout", [DayTable, KeyedTable])
+def test_a_relative_or_oddly_named_folder_means_the_same_to_the_catalog(spark, tmp_path, layout):
+    table = layout(spark, replace(DAYS, name=layout.__name__), os.path.relpath(tmp_path / "it's here"), "shelf")
+    table.replace(frame(spark, date_utc=[D1], name=["a"]))
+    assert data_files(tmp_path) and table.exists()
+    assert_rows(spark.table(table.catalog_name).select("name"), [("a",)])
+
+
 def test_a_folder_that_is_no_table_is_not_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):
@@ -85,3 +100,18 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     stored = materialize(spark.range(1), "test")
     shared_folder = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert shared_folder.removeprefix("file:") in stored.select(F.input_file_name()).first()[0]
+
+
+def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "CHECKPOINT_DIR_SETTING", "spark.test.unset")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="every executor"):
+        materialize(spark.range(1), "test")
+
+
+def test_a_catalog_table_without_arrival_times_is_seen_whole(spark, tmp_path):
+    write_table(event_log(spark, EVENTS).drop("arrived_at"), str(tmp_path), catalog_name="shelf.events")
+    events = scan_events(spark, "shelf.events")
+    assert events.schema == LOGGED_EVENT
+    assert arrived_by(events, utc("2000-01-01")).count() == len(EVENTS)

@@ -82,6 +82,14 @@ def test_each_file_is_loaded_once_and_bad_lines_are_set_aside(uploads, loader):
     )
 
 
+def test_the_first_and_last_possible_days_are_stored_unchanged(uploads, loader):
+    times = ["0001-01-01 00:00:00", "1582-10-10 12:00:00", "9999-12-31 23:59:59.999999"]
+    (uploads / "far.csv").write_text("\n".join([HEADER, *(line(timestamp_utc=t, date_utc=t[:10]) for t in times)]))
+    loader.load(str(uploads))
+    stored = loader.events().selectExpr("unix_seconds(timestamp_utc)", "date_utc")
+    assert_rows(stored, [(int(utc(time[:19]).timestamp()), utc(time).date()) for time in times])
+
+
 def test_lines_keep_their_numbers_when_many_tasks_read_a_file(spark, uploads, loader):
     lines = [f"bad {number}" if number % 50 == 0 else line(score=str(number)) for number in range(2, 401)]
     (uploads / "long.csv").write_text("\n".join([HEADER, *lines]))
