@@ -98,19 +98,25 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         job = _WAREHOUSE_STREAMS[args.name](getattr(_warehouse(spark, args), args.name), folder)
     else:
         job = _OTHER_STREAMS[args.name](spark, folder)
-    job.start(stream_events(spark, args.inbox, args.files_per_batch), args.every).awaitTermination()
+    events = stream_events(spark, args.inbox, args.files_per_batch)
+    job.start(events, args.every, args.state_partitions).awaitTermination()
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report, audit or model on a data folder."""
     report = REPORTS[args.name]
-    dated = [parameter.default for parameter in inspect.signature(report).parameters.values()][2:]
-    if args.as_of and not dated:
-        raise SystemExit(f"{args.name} takes no --as-of")
-    as_of = [args.as_of if isinstance(default, datetime) else args.as_of.date() for default in dated if args.as_of]
+    as_of = [_as_of_argument(report, args.as_of)] if args.as_of else []
     _deliver(report(spark, args.data, *as_of), args.output)
 
 
+def _as_of_argument(report: Callable[..., DataFrame], as_of: datetime) -> date | datetime:
+    """`as_of` as the day or the instant that the report takes after its session and data folder."""
+    _, _, *dated = inspect.signature(report).parameters.values()
+    if not dated:
+        raise SystemExit(f"{report.__name__} takes no --as-of")
+    return as_of if dated[0].annotation is datetime else as_of.date()
+
+
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse.at(spark, args.warehouse, args.namespace)
 
@@ -173,10 +179,13 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=[*_WAREHOUSE_STREAMS, *_OTHER_STREAMS])
     stream.add_argument("--inbox", required=True, help="folder in which the files arrive")
     stream.add_argument("--every", help="interval such as '5 minutes' (default: stop once the inbox is drained)")
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
+    stream.add_argument("--state-partitions", type=int, help="fixed at the first start (default: shuffle partitions)")
 
     report = command("report", _report, output)
-    report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s")
+    report.formatter_class = argparse.RawDescriptionHelpFormatter
+    report.epilog = "reports:\n" + "\n".join(f"  {name:30}{function.__doc__}" for name, function in REPORTS.items())
+    report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of the reports below")
     report.add_argument("--data", required=True, help="folder that holds game_events.parquet")
     report.add_argument("--as-of", type=utc, help="the cutoff or clock, for a report that has one")
     return parser

@@ -1,11 +1,15 @@
 """Writing Parquet tables: whole or by partition, by path or under a catalog name."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from arenamart.sources import files
 
+_CATALOG_LOCKS: dict[str, Lock] = {}
+
 
 def write_table(
     rows: DataFrame,
@@ -26,8 +30,8 @@ def write_table(
     if catalog_name is None:
         writer.save(path)
     else:
-        _create_namespace(rows.sparkSession, catalog_name)
-        writer.saveAsTable(catalog_name, path=files.qualified(rows.sparkSession, path))
+        with _catalog_entry(rows.sparkSession, catalog_name):
+            writer.saveAsTable(catalog_name, path=files.qualified(rows.sparkSession, path))
 
 
 def overwrite_partitions(
@@ -42,14 +46,14 @@ def publish(
     spark: SparkSession, catalog_name: str, path: str, schema: str, partition_by: Sequence[str] = ()
 ) -> None:
     """Make `catalog_name` show what is stored at `path` now, creating the entry if it is missing."""
-    _create_namespace(spark, catalog_name)
     location = "'" + files.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'") + "'"
     layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {catalog_name} ({schema}) USING parquet {layout} LOCATION {location}")
-    if partition_by:
-        spark.catalog.recoverPartitions(catalog_name)
-    else:
-        spark.sql(f"ALTER TABLE {catalog_name} SET LOCATION {location}")
+    with _catalog_entry(spark, catalog_name):
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {catalog_name} ({schema}) USING parquet {layout} LOCATION {location}")
+        if partition_by:
+            spark.catalog.recoverPartitions(catalog_name)
+        else:
+            spark.sql(f"ALTER TABLE {catalog_name} SET LOCATION {location}")
 
 
 def _refuse_foreign_files(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
@@ -60,8 +64,12 @@ def _refuse_foreign_files(spark: SparkSession, path: str, partition_by: Sequence
         raise FileExistsError(f"{path} holds {foreign[0]!r}, which is not part of such a table")
 
 
-def _create_namespace(spark: SparkSession, catalog_name: str) -> None:
+@contextmanager
+def _catalog_entry(spark: SparkSession, catalog_name: str) -> Iterator[None]:
+    """Make sure of the namespace. Changing an entry takes several steps, so threads take turns at it."""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {catalog_name.rpartition('.')[0]}")
+    with _CATALOG_LOCKS.setdefault(catalog_name, Lock()):
+        yield
 
 
 def _rebalanced(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

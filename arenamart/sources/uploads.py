@@ -18,6 +18,9 @@ from arenamart.sources.tables import BatchLog
 _QUARANTINE_SCHEMA = "file_name string, line_no bigint, line_text string, reason string, bad_column string"
 _BLOCK = ["file_name", "block_start"]
 
+# Progress is recorded after about this much input, which is the most that a stopped load has to redo.
+_BYTES_PER_BATCH = 500 * 2**30
+
 
 @dataclass(frozen=True)
 class UploadLoader:
@@ -35,7 +38,7 @@ class UploadLoader:
 
         A load that was stopped is finished by the next one. By default any usual line ending is accepted.
         """
-        reader = watch_folder(self.spark).option("recursiveFileLookup", True)
+        reader = watch_folder(self.spark).options(recursiveFileLookup=True, maxBytesPerTrigger=_BYTES_PER_BATCH)
         lines = reader.text(upload_folder, lineSep=line_separator).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),

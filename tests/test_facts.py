@@ -1,6 +1,8 @@
+import random
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings, strategies
 
 from arenamart.facts.as_written import fct_daily_player_as_written, fct_games_as_written, fct_rooms_as_written
 from arenamart.facts.daily_player import fct_daily_player
@@ -9,8 +11,10 @@ from arenamart.facts.rooms import fct_rooms
 from arenamart.functions.events import CLAIM, CLOSE, FINISH, JOIN, PURCHASE
 from arenamart.functions.times import utc
 from arenamart.sources.window import RefreshWindow
+from arenamart.sqlspec import statement
+from tests import awkward
 from tests.story import D1, D2, EVENTS
-from tests.support import assert_rows, event, event_log
+from tests.support import assert_matches_sql, assert_rows, event, event_log, event_table
 
 NO_MONEY = Decimal("0.00")
 
@@ -154,3 +158,12 @@ def test_rooms_with_changed_capacity_split_seconds_or_no_join(spark):
         rooms.select("room_id", "players_capacity", "actual_players", "is_full", "room_open_duration"),
         [("r", 3, 2, 1, 1 / 60), (None, 1, 0, 0, None)],
     )
+
+
+@settings(max_examples=3, deadline=None, derandomize=True, database=None)
+@given(size=strategies.integers(20, 400), seed=strategies.integers(1, 10**6))
+@pytest.mark.parametrize("model", [fct_daily_player, fct_games, fct_rooms])
+def test_the_order_of_the_events_does_not_matter(spark, model, size, seed):
+    events = awkward.events(size, seed)
+    shuffled = event_log(spark, random.Random(seed).sample(events, len(events)))
+    assert_matches_sql(model(shuffled), statement(model.__name__), event_table(events))
