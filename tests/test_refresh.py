@@ -6,12 +6,12 @@ from arenamart.facts.games import fct_games
 from arenamart.facts.rooms import fct_rooms
 from arenamart.functions.events import JOIN
 from arenamart.functions.times import utc
-from arenamart.plans import schedule
+from arenamart.plans import refresh, schedule
 from arenamart.plans.rebuild import backfill, reprocess_late_events
-from arenamart.plans.refresh import refresh_games_as_written, refresh_rooms_as_written
 from arenamart.plans.schedule import DAILY, HOURLY, run_selection
 from arenamart.plans.warehouse import Warehouse
-from arenamart.sources.inputs import arrived_by
+from arenamart.sources.inputs import arrived_by, scan_events
+from arenamart.sources.sinks import write_table
 from arenamart.sources.tables import DayTable, KeyedTable
 from tests.story import D1, D2, EVENTS
 from tests.support import assert_rows, data_files, event, event_log
@@ -39,6 +39,20 @@ def test_scheduled_runs_end_at_a_full_build_and_write_only_their_own_tables(stor
     assert_rows(warehouse.daily_player.read(), fct_daily_player(story))
 
 
+def test_day_refreshes_do_not_open_the_files_of_other_days(spark, story, warehouse, tmp_path):
+    old_event = event("login", "2024-01-01 10:00", "a")
+    write_table(event_log(spark, [old_event, *EVENTS]), str(tmp_path / "log"), partition_by=["date_utc"])
+    (old_file,) = data_files(tmp_path / "log" / "date_utc=2024-01-01")
+    old_file.write_text("made unreadable for this test")
+
+    events, clock = scan_events(spark, str(tmp_path / "log")), utc(f"{D2} 00:15")
+    backfill(event_log(spark, []), warehouse)
+    refresh.refresh_daily_player(events, warehouse.daily_player, clock)
+    refresh.refresh_games(events, warehouse.games, clock)
+    assert_rows(warehouse.daily_player.read(), fct_daily_player(arrived_by(story, clock)))
+    assert_rows(warehouse.games.read(), fct_games(arrived_by(story, clock)))
+
+
 def test_runs_without_events_change_no_file(story, warehouse, tmp_path):
     backfill(story, warehouse)
     files = data_files(tmp_path)
@@ -86,8 +100,8 @@ def test_legacy_refreshes_lose_earlier_games_and_players(spark, story, tmp_path)
     games = DayTable(spark, FCT_GAMES_AS_WRITTEN, str(tmp_path))
     rooms = KeyedTable(spark, FCT_ROOMS_AS_WRITTEN, str(tmp_path))
     for clock in (f"{D1} 11:05", f"{D2} 00:05", f"{D2} 02:05", f"{D2} 10:05"):
-        refresh_games_as_written(story, games, utc(clock))
-        refresh_rooms_as_written(story, rooms, utc(clock))
+        refresh.refresh_games_as_written(story, games, utc(clock))
+        refresh.refresh_rooms_as_written(story, rooms, utc(clock))
     assert_rows(games.read().select("date_utc", "player_id", "room_id"), [(D1, "a", "r2"), (D2, "c", "r3")])
     assert_rows(
         rooms.read().where("room_id = 'r2'"),
