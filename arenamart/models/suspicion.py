@@ -42,7 +42,7 @@ def suspicious_player_scores(events: DataFrame) -> DataFrame:
     named = [rows.withColumn("signal", F.lit(name)) for name, rows in zip(SIGNALS, counts, strict=True)]
     signals = materialize(reduce(DataFrame.unionByName, named), "suspicion-signals")
 
-    # Each account weighs the same, so that a single busy one cannot set the standard.
+    # One row per signal. Each account weighs the same, so that a single busy one cannot set the standard.
     usual = signals.groupBy("signal").agg(F.avg(F.col("odd") / F.col("actions")).alias("usual_rate"))
     weighed = signals.join(F.broadcast(usual), "signal").select("player_id", "signal", _evidence().alias("evidence"))
     accounts = events.where(known("player_id")).select("player_id")

@@ -72,7 +72,10 @@ def _strength(rating: Column) -> Column:
 
 
 def _expected_in_ordinary_rooms(seats: DataFrame) -> DataFrame:
-    """Each seat's expected points. The room's field includes the player, whose half point is taken off."""
+    """Each seat's expected points against its room's field, a list no longer than the ordinary room size.
+
+    The field includes the player, whose half point against themselves is taken off.
+    """
     own = F.col("strength")
     fields = seats.withColumn("strength", _strength(F.col("rating")))
     fields = fields.withColumn("field", F.collect_list(own).over(Window.partitionBy("room_id")))

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arenamart.analytics.sessions import activity_spans, merge_spans
+from arenamart.analytics.sessions import SESSION_GAP, activity_spans, merge_spans
 from arenamart.functions.events import CLAIM, FINISH, JOIN, PURCHASE, is_kind, on
 from arenamart.functions.times import HOUR, MINUTE, floor_time, period_number, shift_time
 from arenamart.functions.values import known, money_total, total
 from arenamart.operators.grain import collapse_to_grain
+from arenamart.operators.joins import join_on
 from arenamart.operators.lookup import KeySet
 from arenamart.scratch import materialize
 from arenamart.sources.tables import TableSpec
@@ -66,13 +67,20 @@ class SessionsStream(LiveTableJob):
     )
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        stored = materialize(self.table.read(before=batch_id, only=KeySet.of(batch, ["player_id"])), "sessions")
+        stored = materialize(self._within_reach(batch, batch_id), "sessions")
         merged = merge_spans(stored.unionByName(activity_spans(batch).drop("slot")))
         # A session has changed if its event count has, and is superseded if no session starts with it any more.
         count = F.col("event_count")
         both = merged.join(stored.select(*self.spec.keys, count.alias("stored_count")), list(self.spec.keys), "full")
         return both.where(~count.eqNullSafe(F.col("stored_count"))).withColumn("deleted", count.isNull())
 
+    def _within_reach(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The stored sessions of the batch's players, but for those over before a player's earliest new event."""
+        stored = self.table.read(before=batch_id, only=KeySet.of(batch, ["player_id"]))
+        earliest = batch.groupBy("player_id").agg(F.min("timestamp_utc").alias("earliest"))
+        is_reached = F.col("earliest") < shift_time("end_time", SESSION_GAP)
+        return join_on(stored, earliest, ["player_id"], "left_semi", is_reached)
+
 
 class UnfinishedGamesStream(LiveTableJob):
     """The entries with no finish within 15 minutes of joining: crashes and abandoned games.
