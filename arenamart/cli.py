@@ -14,9 +14,9 @@ from arenamart.functions.times import utc
 from arenamart.models import queries as models
 from arenamart.opponents import queries as opponents
 from arenamart.plans import rebuild, schedule
-from arenamart.plans.warehouse import Warehouse
+from arenamart.plans.warehouse import TABLE_NAMES, Warehouse
 from arenamart.quality import queries as quality
-from arenamart.quality.checks import UNIQUE_KEY, report_checks
+from arenamart.quality.checks import report_checks
 from arenamart.session import get_session
 from arenamart.sketches import queries as sketches
 from arenamart.sources.inputs import scan_events, stream_events
@@ -73,8 +73,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild a range of all fact tables, or everything if no range is given."""
-    rebuild.backfill(_events(spark, args), _warehouse(spark, args), _backfill_window(args))
+    """Rebuild a range of the fact tables, or all of their rows if no range is given."""
+    rebuild.backfill(_events(spark, args), _warehouse(spark, args), _backfill_window(args), args.tables)
 
 
 def _reprocess(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -85,7 +85,7 @@ def _reprocess(spark: SparkSession, args: argparse.Namespace) -> None:
 def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the data checks. The exit status is 1 if one fails or a table is missing."""
     tables = _warehouse(spark, args).read()
-    if missing := sorted(UNIQUE_KEY.keys() - tables.keys()):
+    if missing := [name for name in TABLE_NAMES if name not in tables]:
         logger.error("Not built: %s", ", ".join(missing))
     verdicts = report_checks(tables, args.clock and RefreshWindow.at(args.clock)) if tables else []
     return int(bool(missing) or not all(verdict.passed for verdict in verdicts))
@@ -168,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill = command("backfill", _backfill, events, warehouse)
     backfill.add_argument("--dates", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
     backfill.add_argument("--times", nargs=2, type=utc, metavar=("FIRST", "LAST"), help="default: the whole dates")
+    backfill.add_argument("--tables", nargs="+", choices=TABLE_NAMES, default=TABLE_NAMES, help="default: all")
 
     reprocess = command("reprocess", _reprocess, events, warehouse, output)
     reprocess.add_argument("--clock", type=utc, required=True, help="the time of the run to repeat")

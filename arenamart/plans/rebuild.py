@@ -1,18 +1,18 @@
 """Building all three fact tables at once: the first run, backfills and corrections for late events."""
 
-from collections.abc import Callable
+from collections.abc import Collection
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenamart.facts.daily_player import fct_daily_player
-from arenamart.facts.games import GAME_ENTRY, fct_games
-from arenamart.facts.rooms import fct_rooms
+from arenamart.facts.daily_player import FCT_DAILY_PLAYER, fct_daily_player
+from arenamart.facts.games import FCT_GAMES, GAME_ENTRY, fct_games
+from arenamart.facts.rooms import FCT_ROOMS, fct_rooms
 from arenamart.operators.merge import changed_keys
 from arenamart.plans.refresh import active_rooms
-from arenamart.plans.warehouse import Warehouse
+from arenamart.plans.warehouse import TABLE_NAMES, Warehouse
 from arenamart.quality.checks import report_checks
 from arenamart.scratch import materialize
 from arenamart.session import run_together
@@ -20,6 +20,8 @@ from arenamart.sources.tables import NAMESPACE, DayTable, KeyedTable
 from arenamart.sources.uploads import UploadLoader
 from arenamart.sources.window import RefreshWindow
 
+_MODELS = {FCT_DAILY_PLAYER: fct_daily_player, FCT_GAMES: fct_games, FCT_ROOMS: fct_rooms}
+
 
 def build_warehouse(
     spark: SparkSession,
@@ -40,47 +42,50 @@ def build_warehouse(
     return warehouse
 
 
-def backfill(events: DataFrame, warehouse: Warehouse, window: RefreshWindow | None = None) -> None:
-    """Rebuild the days and the rooms that `window` covers. Without a window, or a table, build in full."""
+def backfill(
+    events: DataFrame, warehouse: Warehouse, window: RefreshWindow | None = None, only: Collection[str] = TABLE_NAMES
+) -> None:
+    """Rebuild the days and the rooms that `window` covers, in all tables or `only` those named.
 
-    def rebuild_days(table: DayTable, model: Callable[[DataFrame], DataFrame]) -> None:
-        if window and table.exists():
-            table.overwrite_days(model(events.where(window.has_date())))
-        else:
-            table.replace(model(events))
+    Without a window the tables are replaced in full, as is any that has not been built yet.
+    """
 
-    def rebuild_rooms(table: KeyedTable) -> None:
+    def rebuild(table: DayTable | KeyedTable) -> None:
         if window and table.exists():
-            table.merge(active_rooms(events, window))
+            _store(table, _recomputed(table, events, window))
         else:
-            table.replace(fct_rooms(events))
+            table.replace(_MODELS[table.spec](events))
 
-    run_together(
-        events.sparkSession,
-        lambda: rebuild_days(warehouse.daily_player, fct_daily_player),
-        lambda: rebuild_days(warehouse.games, fct_games),
-        lambda: rebuild_rooms(warehouse.rooms),
-    )
+    tables = [table for table in warehouse.tables if table.spec.name in only]
+    run_together(events.sparkSession, *(partial(rebuild, table) for table in tables))
 
 
 def reprocess_late_events(events: DataFrame, warehouse: Warehouse, clock: datetime) -> DataFrame:
     """Repeat the refresh of `clock` with all that has arrived since, and list the fact rows it corrects."""
     window = RefreshWindow.at(clock)
-    tables = (warehouse.daily_player, warehouse.games, warehouse.rooms)
-
-    def snapshots() -> list[DataFrame]:
-        recent_days = run_together(
-            events.sparkSession,
-            lambda: materialize(warehouse.daily_player.read().where(window.has_date()), "player-days"),
-            lambda: materialize(warehouse.games.read().where(window.has_date()), "games"),
-        )
-        return [*recent_days, warehouse.rooms.read()]
-
-    before = snapshots()
-    backfill(events, warehouse, window)
-    changes = [
-        changed_keys(old, new, table.spec.keys).withColumn("table_name", F.lit(table.spec.name))
-        for table, old, new in zip(tables, before, snapshots(), strict=True)
-    ]
+
+    def correct(table: DayTable | KeyedTable) -> DataFrame:
+        rows = materialize(_recomputed(table, events, window), table.spec.name)
+        stored = table.read().where(window.has_date()) if isinstance(table, DayTable) else table.read()
+        # The comparison has to be done before the stored rows are overwritten.
+        changes = materialize(changed_keys(stored, rows, table.spec.keys), "corrections")
+        _store(table, rows)
+        return changes.withColumn("table_name", F.lit(table.spec.name))
+
+    changes = run_together(events.sparkSession, *(partial(correct, table) for table in warehouse.tables))
     all_changes = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), changes)
     return all_changes.select("table_name", *GAME_ENTRY, "change_kind")
+
+
+def _recomputed(table: DayTable | KeyedTable, events: DataFrame, window: RefreshWindow) -> DataFrame:
+    """The rows of `table` that `window` covers, as a full build would give them."""
+    if isinstance(table, DayTable):
+        return _MODELS[table.spec](events.where(window.has_date()))
+    return active_rooms(events, window)
+
+
+def _store(table: DayTable | KeyedTable, rows: DataFrame) -> None:
+    if isinstance(table, DayTable):
+        table.overwrite_days(rows)
+    else:
+        table.merge(rows)

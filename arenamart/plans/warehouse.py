@@ -14,6 +14,8 @@ from arenamart.functions.times import utc_date
 from arenamart.functions.values import total
 from arenamart.sources.tables import DayTable, KeyedTable
 
+TABLE_NAMES = (FCT_DAILY_PLAYER.name, FCT_GAMES.name, FCT_ROOMS.name)
+
 # Per table, the columns that its control totals add up as `coins` and as `outcomes`.
 _CONTROL_COLUMNS = {
     FCT_DAILY_PLAYER.name: ("coins_sink_tournaments", "matches_won_reward"),
@@ -37,10 +39,13 @@ class Warehouse:
             KeyedTable(spark, FCT_ROOMS, folder, namespace),
         )
 
+    @property
+    def tables(self) -> tuple[DayTable | KeyedTable, ...]:
+        return self.daily_player, self.games, self.rooms
+
     def read(self) -> dict[str, DataFrame]:
         """The stored rows of the tables that have been built, by table name."""
-        tables = (self.daily_player, self.games, self.rooms)
-        return {table.spec.name: table.read() for table in tables if table.exists()}
+        return {table.spec.name: table.read() for table in self.tables if table.exists()}
 
     def control_totals(self) -> DataFrame:
         """Per table and day, the number of rows and two sums, to compare builds without reading each row."""

@@ -75,6 +75,13 @@ def test_a_run_that_stopped_between_its_tables_can_be_run_again(story, warehouse
     assert_rows(warehouse.rooms.read(), fct_rooms(arrived_by(story, clock)))
 
 
+def test_a_backfill_without_a_window_replaces_just_the_named_tables(spark, story, warehouse):
+    backfill(story, warehouse, only=["fct_games"])
+    backfill(event_log(spark, EVENTS[-2:]), warehouse, only=["fct_games"])
+    assert list(warehouse.read()) == ["fct_games"]
+    assert_rows(warehouse.games.read().select("date_utc", "room_id"), [(D2, "r3")])
+
+
 def test_an_unknown_selector_is_refused(story, warehouse):
     with pytest.raises(ValueError, match="weekly"):
         run_selection(story, warehouse, "weekly", utc(f"{D2} 01:05"))
