@@ -12,10 +12,19 @@ WITH days AS (
     FROM ((${fct_rooms}) UNION ALL (${fct_rooms_as_written}))
     GROUP BY room_id
 )
-SELECT table_name, name AS column_name, count(*) AS rows_compared, count(*) FILTER (value > 1) AS rows_differing
+-- A row of nulls is added to each table, so that an empty one still lists its columns.
+SELECT table_name, name AS column_name, count(value) AS rows_compared, count(*) FILTER (value > 1) AS rows_differing
 FROM (
-    SELECT 'fct_daily_player' AS table_name, * FROM (UNPIVOT days ON COLUMNS(*))
-    UNION ALL SELECT 'fct_games', * FROM (UNPIVOT games ON COLUMNS(*))
-    UNION ALL SELECT 'fct_rooms', * FROM (UNPIVOT rooms ON COLUMNS(*))
+    SELECT 'fct_daily_player' AS table_name, *
+    FROM (FROM days UNION ALL SELECT max(COLUMNS(*)) FROM days WHERE false)
+    UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(*)))
+    UNION ALL
+    SELECT 'fct_games', *
+    FROM (FROM games UNION ALL SELECT max(COLUMNS(*)) FROM games WHERE false)
+    UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(*)))
+    UNION ALL
+    SELECT 'fct_rooms', *
+    FROM (FROM rooms UNION ALL SELECT max(COLUMNS(*)) FROM rooms WHERE false)
+    UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(*)))
 )
 GROUP BY ALL

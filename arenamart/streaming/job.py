@@ -1,6 +1,7 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +18,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A job that keeps its progress and working tables in `folder`, and resumes from there after a stop.
@@ -53,8 +56,8 @@ class StreamJob(ABC):
         settings = {name: self.spark.conf.get(name, default) for name, default in _STATE_SETTINGS.items()}
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-        # A stream copies the session's settings when it starts.
-        with temporary_settings(self.spark, settings):
+        # A stream copies the session's settings when it starts, so streams start one at a time.
+        with _STARTING, temporary_settings(self.spark, settings):
             return writer.start(checkpointLocation=f"{self.folder}/progress")
 
     def drain(self, events: DataFrame, state_partitions: int | None = None) -> DataFrame:

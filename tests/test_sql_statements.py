@@ -1,6 +1,7 @@
 """Every ready-made query that has a SQL statement returns exactly what the statement does."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -38,11 +39,24 @@ QUERIES_THAT_SORT_GROUPS = (
 )
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_statement(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), statement(name), awkward_dir)
+def compare(spark, data_dir, name):
+    assert_matches_sql(QUERIES[name](spark, data_dir), statement(name), data_dir)
+
+
+@pytest.fixture(scope="class")
+def comparisons(request, spark, awkward_dir):
+    """The selected comparisons, run a few at a time because one small query leaves most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, spark, awkward_dir, name) for name in names}
+
+
+class TestEveryQuery:
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_matches_its_statement(self, comparisons, name):
+        comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", QUERIES_THAT_SORT_GROUPS)
 def test_slicing_hot_groups_changes_nothing(spark, sliced, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), statement(name), awkward_dir)
+    compare(spark, awkward_dir, name)
