@@ -19,9 +19,14 @@ LINK_ONE_IN = 5
 
 def head_to_head(events: DataFrame, ordinary_size: int = ORDINARY_ROOM_SIZE) -> DataFrame:
     """The record of every pair of players who have a place in the same room more than once."""
+    return pair_records(final_places(events), ordinary_size)
+
+
+def pair_records(places: DataFrame, ordinary_size: int) -> DataFrame:
+    """`head_to_head` from one row per room and player with their `place`."""
     place_a, place_b = F.col("place_a"), F.col("place_b")
     return (
-        repeated_meetings(final_places(events), "place", RIVAL_MEETINGS, ordinary_size)
+        repeated_meetings(places, "place", RIVAL_MEETINGS, ordinary_size)
         .groupBy(*PAIR)
         .agg(
             F.count("*").alias("meetings"),

@@ -1,7 +1,7 @@
 """Players' seats in rooms, and finding the players who keep sharing rooms.
 
 A room of ordinary size gives each seat a bounded number of partners, so the work stays linear. A crowded
-room, such as an id that many rooms share by mistake, is never paired off whole. Every job in this package
+room, such as an id that many rooms share by mistake, is not paired off like that. Every job in this package
 has another, equally exact way to account for it.
 """
 
@@ -35,12 +35,6 @@ def standings(events: DataFrame) -> DataFrame:
     return ranked.withColumnsRenamed({"below": "defeats", "above": "wins", "group_size": "room_size"})
 
 
-def largest_rooms(seats: DataFrame, count: int) -> DataFrame:
-    """Each player's seats in their `count` largest rooms. Spark applies the limit before it shuffles."""
-    largest_first = Window.partitionBy("player_id").orderBy(F.desc("room_size"), "room_id")
-    return seats.withColumn("_no", F.row_number().over(largest_first)).where(F.col("_no") <= count).drop("_no")
-
-
 def repeated_meetings(seats: DataFrame, detail: str, times: int, ordinary_size: int) -> DataFrame:
     """All meetings of the pairs who share at least `times` rooms, among meetings of some other pairs.
 
@@ -57,9 +51,8 @@ def repeated_meetings(seats: DataFrame, detail: str, times: int, ordinary_size:
     if crowded.isEmpty():
         return meetings
 
-    proposers = not_matching(crowded, largest_rooms(crowded, times - 1), SEAT)
-    proposed = tiled_join(side(proposers, "a"), side(proposers, "b"), ordinary_size).where(_in_order())
-    candidates = meetings.select(*PAIR).union(proposed.select(*PAIR)).distinct()
+    proposers = not_matching(crowded, _largest_rooms(crowded, times - 1), SEAT)
+    candidates = meetings.select(*PAIR).union(_pair_in_tiles(proposers, ordinary_size)).distinct()
     return meetings.unionByName(_look_up_meetings(candidates, crowded, detail))
 
 
@@ -69,22 +62,20 @@ def side(seats: DataFrame, letter: str, *details: str) -> DataFrame:
     return seats.select("room_id", F.col("player_id").alias(f"player_{letter}"), *renamed)
 
 
-def tiled_join(side_a: DataFrame, side_b: DataFrame, tile_size: int) -> DataFrame:
-    """Join two sides on `room_id` in tiles of about `tile_size` players a side, so that no task gets a room."""
-    tile_counts = [
-        rows.groupBy("room_id").agg(F.ceil(F.count("*") / tile_size).alias(f"tiles_{letter}"))
-        for letter, rows in (("a", side_a), ("b", side_b))
-    ]
-    grid = tile_counts[0].join(tile_counts[1], "room_id")
+def _largest_rooms(seats: DataFrame, count: int) -> DataFrame:
+    """Each player's seats in their `count` largest rooms. Spark applies the limit before it shuffles."""
+    largest_first = Window.partitionBy("player_id").orderBy(F.desc("room_size"), "room_id")
+    return seats.withColumn("_no", F.row_number().over(largest_first)).where(F.col("_no") <= count).drop("_no")
 
-    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_tile = F.pmod(F.xxhash64(f"player_{own}"), F.col(f"tiles_{own}"))
-        other_tiles = F.explode(F.sequence(F.lit(0), F.col(f"tiles_{other}") - 1))
-        placed = join_on(rows, grid, ["room_id"])
-        return placed.select(*rows.columns, own_tile.alias(f"tile_{own}"), other_tiles.alias(f"tile_{other}"))
 
-    tiles = ["tile_a", "tile_b"]
-    return spread(side_a, "a", "b").join(spread(side_b, "b", "a"), ["room_id", *tiles]).drop(*tiles)
+def _pair_in_tiles(seats: DataFrame, tile_size: int) -> DataFrame:
+    """Pair the seats of each room in tiles of about `tile_size` players a side, so that no task gets a room."""
+    tiles = F.ceil(F.col("room_size") / tile_size)
+    own_tile, every_tile = F.pmod(F.xxhash64("player_id"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
+    spread = _with_room_size(seats.select(*SEAT)).select(*SEAT, own_tile, every_tile)
+    side_a = spread.toDF("room_id", "player_a", "tile_a", "tile_b")
+    side_b = spread.toDF("room_id", "player_b", "tile_b", "tile_a")
+    return side_a.join(side_b, ["room_id", "tile_a", "tile_b"]).where(_in_order()).select(*PAIR)
 
 
 def _in_order() -> Column:

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arenamart.functions.values import or_zero, total
-from arenamart.operators.joins import join_on, not_matching
+from arenamart.operators.joins import join_on
 from arenamart.operators.ordered import OrderedGroups, running_sum
-from arenamart.opponents.seats import ORDINARY_ROOM_SIZE, PAIR, SEAT, largest_rooms, side, standings, tiled_join
+from arenamart.opponents.pairs import pair_records
+from arenamart.opponents.seats import ORDINARY_ROOM_SIZE, PAIR, side, standings
 from arenamart.scratch import materialize, materialize_counting
 
 DAMPING = 0.85
@@ -27,14 +28,14 @@ def player_win_rank(
     players, player_count, seats = _numbered_seats(events)
     ordinary = seats.where(F.col("room_size") <= ordinary_size)
     crowded = seats.where(F.col("room_size") > ordinary_size)
-    wins = _a_beats_b(side(ordinary, "a", "place").join(side(ordinary, "b", "place"), "room_id"))
-    # With a winner's rows stored together, most of each iteration's adding is done before its shuffle.
-    wins = materialize(wins.groupBy(*PAIR).agg(F.count("*").alias("rooms")).hint("rebalance", "player_a"), "wins")
 
-    inflows, beaten = [partial(_inflow_by_pair, wins)], _count_by_winner(wins)
-    if not crowded.isEmpty():
+    wins = _wins_by_pair(ordinary)
+    inflows = [partial(_inflow_by_pair, wins)]
+    if crowded.isEmpty():
+        beaten = wins.groupBy(F.col("player_a").alias("player_id")).agg(F.count("*").alias("beaten"))
+    else:
         inflows.append(partial(_inflow_by_place, crowded))
-        beaten = _opponents_beaten_with_crowds(wins, crowded, ordinary_size)
+        beaten = _wins_less_repeats(seats, ordinary_size)
 
     ranks = _page_rank(players.select("player_id", "defeats"), player_count, inflows, iterations)
     ranked = players.join(ranks, "player_id").join(beaten, "player_id", "left")
@@ -69,8 +70,12 @@ def _page_rank(
     return ranks
 
 
-def _a_beats_b(meetings: DataFrame) -> DataFrame:
-    return meetings.where(F.col("place_a") < F.col("place_b")).select(*PAIR)
+def _wins_by_pair(ordinary_seats: DataFrame) -> DataFrame:
+    """In how many `rooms` `player_a` beat `player_b`."""
+    meetings = side(ordinary_seats, "a", "place").join(side(ordinary_seats, "b", "place"), "room_id")
+    wins = meetings.where(F.col("place_a") < F.col("place_b")).groupBy(*PAIR).agg(F.count("*").alias("rooms"))
+    # With a winner's rows stored together, most of each iteration's adding is done before its shuffle.
+    return materialize(wins.hint("rebalance", "player_a"), "wins")
 
 
 def _inflow_by_pair(wins: DataFrame, shares: DataFrame) -> DataFrame:
@@ -87,19 +92,9 @@ def _inflow_by_place(seats: DataFrame, shares: DataFrame) -> DataFrame:
     return join_on(seats, levels, ["room_id", "wins"]).select("player_id", inflow.alias("inflow"))
 
 
-def _count_by_winner(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(F.col("player_a").alias("player_id")).agg(F.count("*").alias("beaten"))
-
-
-def _opponents_beaten_with_crowds(wins: DataFrame, crowded: DataFrame, tile_size: int) -> DataFrame:
-    """Take the count in each player's largest room as it stands, and add those beaten only elsewhere."""
-    largest = materialize(largest_rooms(crowded, 1), "largest-rooms")
-    lesser = not_matching(crowded, largest, SEAT)
-    lesser_wins = _a_beats_b(tiled_join(side(lesser, "a", "place"), side(crowded, "b", "place"), tile_size))
-    elsewhere = wins.select(*PAIR).union(lesser_wins).distinct()
-
-    in_largest = join_on(elsewhere, side(largest, "a", "place"), ["player_a"], "left")
-    in_largest = join_on(in_largest, side(crowded, "b", "place"), ["room_id", "player_b"], "left")
-    only_elsewhere = in_largest.where(F.coalesce(F.col("place_a") >= F.col("place_b"), F.lit(True)))
-    counts = _count_by_winner(only_elsewhere).union(largest.select("player_id", "wins"))
-    return counts.groupBy("player_id").agg(F.sum("beaten").alias("beaten"))
+def _wins_less_repeats(seats: DataFrame, ordinary_size: int) -> DataFrame:
+    """The distinct opponents `beaten`, without listing them: only pairs who meet again can repeat a win."""
+    both_ways = F.stack(F.lit(2), "player_a", "a_ahead", "player_b", "b_ahead").alias("player_id", "ahead")
+    repeated = pair_records(seats, ordinary_size).select(both_ways).where(F.col("ahead") > 1)
+    counts = seats.select("player_id", "wins").union(repeated.select("player_id", 1 - F.col("ahead")))
+    return counts.groupBy("player_id").agg(F.sum("wins").alias("beaten"))
