@@ -1,13 +1,13 @@
-"""Picking the rows of some keys out of a much larger table, without shuffling that table."""
+"""Joining a few keys to a much larger table, without shuffling that table."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arenamart.operators.joins import matching
+from arenamart.operators.joins import join_on, matching
 from arenamart.scratch import materialize_counting
 
 # Up to this many keys, Spark's own size check is enough to have them broadcast.
@@ -17,6 +17,23 @@ FEW_KEYS = 100_000
 _BITMAP_WORDS = 1 << 21
 
 
+def sparse_join(table: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`join_on` for a stored table `few` that may be too large to broadcast, yet matches few rows of `table`.
+
+    A bitmap of its key hashes is broadcast instead. Only the rows that hit the bitmap are shuffled for the exact
+    join. A left or anti join takes the others from a second scan.
+    """
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(key_hash, 6), _BITMAP_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key_hash, 64).cast("int"))
+    bitmap = F.broadcast(few.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    joined = join_on(table.join(bitmap, is_set, "left_semi"), few, keys, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(table.join(bitmap, is_set, "left_anti"), allowMissingColumns=True)
+
+
 @dataclass(frozen=True)
 class KeySet:
     """The distinct keys that an increment touches, computed once. Null is a key like any other."""
@@ -33,19 +50,7 @@ class KeySet:
         return replace(self, rows=self.rows.select(*columns))
 
     def pick(self, table: DataFrame) -> DataFrame:
-        """The rows of `table` that have one of the keys.
-
-        When the keys are too many to broadcast, a bitmap of their hashes is broadcast instead. It drops
-        most other rows during the scan, and the exact join shuffles only what is left.
-        """
+        """The rows of `table` that have one of the keys."""
         if self.size > FEW_KEYS:
-            word, bit = self._bitmap_position()
-            bitmap = self.rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-            is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-            table = table.join(F.broadcast(bitmap), is_set, "left_semi")
+            return sparse_join(table, self.rows, self.rows.columns, "left_semi")
         return matching(table, self.rows, self.rows.columns)
-
-    def _bitmap_position(self) -> tuple[Column, Column]:
-        key_hash = F.xxhash64(*self.rows.columns)
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key_hash, 64).cast("int"))
-        return F.pmod(F.shiftright(key_hash, 6), _BITMAP_WORDS), bit

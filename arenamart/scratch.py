@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arenamart.sources import files
+
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+# Stores rows under a label and reads them back, as `materialize` does.
+Store = Callable[[DataFrame, str], DataFrame]
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path under the cluster's checkpoint folder, whose retention policy is left to clear it."""
@@ -18,9 +25,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage and gives Spark the true size, so it broadcasts the table only if it is small.
     """
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, label))
 
 
 def materialize_counting(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
@@ -29,6 +34,23 @@ def materialize_counting(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A `materialize` whose tables lie in a fresh folder, which is removed when the `with` block ends."""
+    folder = scratch_path(spark, label)
+    file_system, location = files.locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield lambda rows, name: _written(rows, f"{folder}/{name}-{uuid.uuid4().hex}")
+    finally:
+        file_system.delete(location, True)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()

@@ -1,19 +1,20 @@
-"""Looking at folders on whatever file system Spark is set up for."""
+"""Files and folders on whatever file system Spark is set up for."""
 
 from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` in full. A catalog would resolve a relative one against its own folder, unlike a reader."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
@@ -24,7 +25,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in `folder`; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -45,6 +46,14 @@ def read_parquet(spark: SparkSession, schema: str, folders: Iterable[str], **opt
     return spark.read.schema(schema).options(**options).parquet(*folders)
 
 
-def _locate(spark: SparkSession, path: str):
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that does not exist yet."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for `path`."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
