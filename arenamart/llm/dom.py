@@ -47,6 +47,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _END_OF = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in _UNPARSED}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DESCRIBES_PAGE = re.compile(r"(?:has|with|no|tag|category)[-_]")
+_SERIAL_NUMBER = re.compile(r"(article|entry|item|node|page|post|story)[-_]?[0-9]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
@@ -178,11 +179,13 @@ def _read_attributes(tag: str, source: str) -> tuple[str, str, bool, bool]:
     """An element's role, the label under which it is aligned, whether it is furniture, and whether it is invisible."""
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
-    words = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names if not _DESCRIBES_PAGE.match(name)]
+    names = [name for name in names if not _DESCRIBES_PAGE.match(name)]
     if attributes.get("role") in ("article", "main"):
         role = attributes["role"]
     else:
         role = "link" if tag == "a" and "href" in attributes else tag
-    is_furniture = tag in _FURNITURE_TAGS or any(not _FURNITURE_WORDS.isdisjoint(name) for name in words)
+    words = map(str.lower, _NAME_WORD.findall(" ".join(names)))
+    is_furniture = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
     is_invisible = tag in _UNREAD or "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
-    return role, ".".join([tag, *(words[0] if words else ())]), is_furniture and tag != "h1", is_invisible
+    label = _SERIAL_NUMBER.sub(r"\1", ".".join([tag, *names[:1]]))
+    return role, label, is_furniture and tag != "h1", is_invisible

@@ -97,20 +97,20 @@ def _without_furniture(html: str) -> Node:
     Such a part is spared if it wraps the article, as a page-wide form does. Of an article's own header, the headline stays.
     """
     page = parse(html)
+    half = page.chars() / 2
+
+    def wraps_article(node: Node) -> bool:
+        is_titled = _all(node, "h1") and node.tag not in ("aside", "header")
+        return bool(_all(node, "main") or is_titled and (_all(node, "article") or node.chars() > half))
 
     def prune(node: Node, in_article: bool) -> None:
         kept = []
         for child in node.children:
-            inside = list(child.walk()) if child.is_furniture else []
-            headlines = [part for part in inside if part.tag == "h1"]
-            wraps_article = any(part.tag == "main" for part in inside) or (
-                headlines and child.tag != "header" and 2 * child.chars() > page.chars()
-            )
-            if not child.is_furniture or wraps_article:
+            if not child.is_furniture or wraps_article(child):
                 prune(child, in_article or child.tag in ("article", "main"))
                 kept.append(child)
             elif in_article and "header" in child.label:
-                kept += headlines
+                kept += _all(child, "h1")
         node.children = kept
 
     prune(page, False)
@@ -122,20 +122,25 @@ def _landmark(page: Node) -> Node | None:
 
     An `article` without a headline that holds little of the page's text is a teaser.
     """
-    articles = [node for node in page.walk() if node.tag == "article"]
-    titled = [article for article in articles if any(node.tag == "h1" for node in article.walk())]
-    found = titled or [article for article in articles if 4 * article.chars() > page.chars()]
-    found = found or [node for node in page.walk() if node.tag == "main"]
+    articles = _all(page, "article")
+    found = [article for article in articles if _all(article, "h1")]
+    if not found:
+        quarter = page.chars() / 4
+        found = [article for article in articles if article.chars() > quarter] or _all(page, "main")
     return max(found, key=Node.chars) if len(found) > 1 else next(iter(found), None)
 
 
+def _all(node: Node, tag: str) -> list[Node]:
+    return [part for part in node.walk() if part.tag == tag]
+
+
 def _main_node(slots: dict[Node, Slot]) -> Node | None:
     return next((node for node, slot in slots.items() if slot.is_main), None)
 
 
 def _headline_before(region: Node, page: Node) -> list[Node]:
     """The last headline before a region that has none of its own."""
-    if any(node.tag == "h1" for node in region.walk()):
+    if _all(region, "h1"):
         return []
     nodes = list(page.walk())
     return [node for node in nodes[: nodes.index(region)] if node.tag == "h1"][-1:]
