@@ -55,13 +55,13 @@ class ToxicityModel:
         vocabulary_words: int = VOCABULARY_WORDS,
         min_evidence: float = MIN_EVIDENCE,
     ) -> Self:
-        """Count over all documents that have a `label`, 1 being toxic. Identical texts count once per label.
+        """Count over all documents that have a `label`, 1 being toxic. Copies of a text count once per label.
 
         If a class has no examples, all texts get the same score: the smoothed share of toxic ones.
         """
         with workspace(docs.sparkSession, "toxicity") as store:
             labelled = sparse_join(_valid_texts(docs), store(usable_labels(labels), "labels"), ["doc_id"])
-            examples = store(labelled.select("label", "text").distinct(), "examples")
+            examples = store(_one_of_each_family(labelled), "examples")
             vocabulary = _telling_words(examples, vocabulary_words, min_evidence)
             ordinary, toxic = kneser_ney(_bigram_counts(examples, vocabulary))
             return cls(vocabulary, np.log(toxic / ordinary))._calibrated(examples)
@@ -119,6 +119,23 @@ def _words(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(texts), AT_PUNCTUATION)
 
 
+def _one_of_each_family(labelled: DataFrame) -> DataFrame:
+    """One `text` per `label` and likeness, lest every word of a much-copied text pass for a sign of its class.
+
+    Exact copies and most near copies have the same smallest and largest hash of five words.
+    """
+
+    def with_likeness(batch: pa.RecordBatch) -> Columns:
+        words = _words(batch["text"])
+        hashes, counts = words.shingles(5).view(np.int64), words.shingle_counts(5)
+        likeness, starts = np.zeros(len(batch), np.int64), offsets_of(counts)[:-1][counts > 0]
+        likeness[counts > 0] = np.minimum.reduceat(hashes, starts) + np.maximum.reduceat(hashes, starts)
+        return batch["label"], likeness, batch["text"]
+
+    families = map_texts(labelled, with_likeness, "label int, likeness long, text string").groupBy("label", "likeness")
+    return families.agg(F.max("text").alias("text")).drop("likeness")
+
+
 def _bigrams(words: Words, vocabulary: np.ndarray) -> np.ndarray:
     """Each word and the one before it as a cell of the bigram table. A text starts as after an unremarkable word."""
     symbols = find(vocabulary, words.hashes)
