@@ -12,8 +12,8 @@ from arenamart.scratch import materialize
 
 FORECAST_HOURS = 7 * 24
 
-# The forecast rests on this many whole weeks, so that every hour of the week is seen equally often.
-HISTORY_WEEKS = 2
+# Each week of history weighs this much of the next one. The hours of one week all weigh the same.
+WEEKLY_DECAY = 0.5
 
 _WEEK_HOURS = 7 * 24
 _SATURDAY = 5
@@ -22,8 +22,9 @@ _SATURDAY = 5
 def hourly_demand_forecast(events: DataFrame, cutoff: datetime, hours: int = FORECAST_HOURS) -> DataFrame:
     """For each tournament known at `cutoff`, a whole hour, the forecast and actual joins of the next `hours`.
 
-    The forecast is the tournament's weekly volume times the hour's share of a week. The shares come from all
-    tournaments together, since a small tournament has too few joins to show its own rhythm.
+    The forecast is the tournament's weekly volume times the hour's share of a week, both fitted on all history with
+    the recent weeks weighing most. The shares come from all tournaments together, since a small tournament has too
+    few joins to show its own rhythm.
     """
     first_hour = period_number(F.lit(utc(cutoff)), HOUR)
     hour = F.col("hour_no")
@@ -33,14 +34,13 @@ def hourly_demand_forecast(events: DataFrame, cutoff: datetime, hours: int = FOR
         .agg(F.count("*").alias("joins"))
     )
     counts = materialize(counts, "hourly-joins")
-    is_recent = hour >= first_hour - HISTORY_WEEKS * _WEEK_HOURS
-    history = counts.where(hour < first_hour).withColumn("joins", F.when(is_recent, F.col("joins")))
+    weight = F.pow(WEEKLY_DECAY, F.floor((first_hour - hour - 1) / _WEEK_HOURS))
+    history = counts.where(hour < first_hour).withColumn("joins", F.col("joins") * weight)
 
-    logged_hours = history.agg(first_hour - F.min(hour)).scalar()
-    weeks = F.least(logged_hours / _WEEK_HOURS, F.lit(HISTORY_WEEKS))
-    volumes = history.groupBy("tournament_id").agg(F.sum("joins").alias("recent_joins"))
+    weeks = history.agg(_weight_of_weeks((first_hour - F.min(hour)) / _WEEK_HOURS)).scalar()
+    volumes = history.groupBy("tournament_id").agg(F.sum("joins").alias("weighted_joins"))
     coming = volumes.withColumn("hour_no", F.explode(F.sequence(first_hour, first_hour + hours - 1)))
-    forecast = F.col("recent_joins") / weeks * F.col("day_share") * F.col("hour_share") / _days_of_kind()
+    forecast = F.col("weighted_joins") / weeks * F.col("day_share") * F.col("hour_share") / _days_of_kind()
     return (
         coming.withColumns(_calendar())
         .join(_shares(history, "is_weekend", "day_share"), "is_weekend", "left")
@@ -55,6 +55,12 @@ def hourly_demand_forecast(events: DataFrame, cutoff: datetime, hours: int = FOR
     )
 
 
+def _weight_of_weeks(weeks: Column) -> Column:
+    """The total weight of the latest `weeks`, of which the oldest may be a part."""
+    oldest = F.pow(WEEKLY_DECAY, F.floor(weeks))
+    return (1 - oldest) / (1 - WEEKLY_DECAY) + oldest * (weeks - F.floor(weeks))
+
+
 def _calendar() -> dict[str, Column]:
     weekday = F.weekday(utc_date(F.timestamp_micros(F.col("hour_no") * HOUR)))
     return {"is_weekend": weekday >= _SATURDAY, "hour_of_day": F.pmod("hour_no", 24)}
@@ -66,5 +72,5 @@ def _days_of_kind() -> Column:
 
 def _shares(history: DataFrame, part: str, name: str) -> DataFrame:
     """The share of all joins that falls on each value of a calendar `part`: 24 rows at most."""
-    share = F.sum("joins") / F.sum(F.sum("joins")).over(Window.partitionBy())
+    share = F.try_divide(F.sum("joins"), F.sum(F.sum("joins")).over(Window.partitionBy()))
     return F.broadcast(history.withColumns(_calendar()).groupBy(part).agg(share.alias(name)))

@@ -20,14 +20,15 @@ _PRIOR_GAMES = 4
 _FEATURES = ("is_alone", "rivals", "skill", "rival_strength")
 
 
-def win_probability(events: DataFrame, cutoff: date) -> DataFrame:
+def win_probability(events: DataFrame, cutoff: date, training_days: int = TRAINING_DAYS) -> DataFrame:
     """For each decided entry after `cutoff`, the `probability` of a win and whether it was `won`.
 
-    A probability depends only on the events dated up to `cutoff` and on who joined the room.
+    A probability depends only on the events dated up to `cutoff` and on who joined the room. The classifier
+    is fitted on the entries of the last `training_days` of them; all earlier ones feed its features.
     """
     seats = materialize(_seats(events, cutoff), "seats")
     past = seats.where(F.col("join_date") <= cutoff).withColumn("place", F.col("place_by_cutoff"))
-    earlier_cutoff = cutoff - timedelta(days=TRAINING_DAYS)
+    earlier_cutoff = cutoff - timedelta(days=training_days)
     skills = materialize(_skills(past, earlier_cutoff), "skills")
     examples = _entries(past, skills.withColumn("skill", F.col("earlier_skill")), earlier_cutoff)
     probability = fit_probability(examples, _FEATURES, "won").alias("probability")

@@ -163,6 +163,11 @@ def test_forecast_ignores_later_joins_but_counts_them_as_actuals(spark):
     assert_rows(forecast.where("actual_joins > 0").select("hour_start", "actual_joins"), [(FORECAST_START, 2)])
 
 
+def test_a_tournament_with_only_old_joins_still_gets_a_forecast(spark):
+    joins = [event(JOIN, "2023-12-21 10:30", "a", "r", tournament_id="t")] * 5
+    assert hourly_demand_forecast(event_log(spark, joins), FORECAST_START).agg({"forecast_joins": "sum"}).first()[0] > 0
+
+
 def test_planted_cheats_are_among_the_most_suspicious_accounts(spark, sample_root):
     # Five made-up accounts, each cheating in one way, are hidden among the sample's players.
     planted = []
