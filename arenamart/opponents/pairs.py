@@ -7,7 +7,8 @@ from arenamart.functions.events import JOIN, is_kind
 from arenamart.functions.values import known
 from arenamart.operators.components import connected_components
 from arenamart.operators.joins import join_on
-from arenamart.opponents.seats import ORDINARY_ROOM_SIZE, PAIR, SEAT, final_places, repeated_meetings
+from arenamart.opponents.meetings import pair_records
+from arenamart.opponents.seats import ORDINARY_ROOM_SIZE, PAIR, SEAT, final_places
 from arenamart.scratch import materialize
 
 RIVAL_MEETINGS = 2
@@ -19,45 +20,28 @@ LINK_ONE_IN = 5
 
 def head_to_head(events: DataFrame, ordinary_size: int = ORDINARY_ROOM_SIZE) -> DataFrame:
     """The record of every pair of players who have a place in the same room more than once."""
-    return pair_records(final_places(events), ordinary_size)
-
-
-def pair_records(places: DataFrame, ordinary_size: int) -> DataFrame:
-    """`head_to_head` from one row per room and player with their `place`."""
-    place_a, place_b = F.col("place_a"), F.col("place_b")
-    return (
-        repeated_meetings(places, "place", RIVAL_MEETINGS, ordinary_size)
-        .groupBy(*PAIR)
-        .agg(
-            F.count("*").alias("meetings"),
-            F.count_if(place_a < place_b).alias("a_ahead"),
-            F.count_if(place_a > place_b).alias("b_ahead"),
-            F.count_if(place_a == place_b).alias("draws"),
-        )
-        .where(F.col("meetings") >= RIVAL_MEETINGS)
-    )
+    records = pair_records(final_places(events), "place", RIVAL_MEETINGS, ordinary_size)
+    draws = F.col("meetings") - F.col("a_ahead") - F.col("b_ahead")
+    return records.select(*PAIR, "meetings", "a_ahead", "b_ahead", draws.alias("draws"))
 
 
 def coplay_links(events: DataFrame, ordinary_size: int = ORDINARY_ROOM_SIZE) -> DataFrame:
-    """The pairs of accounts that join the same rooms too often for chance."""
+    """The pairs of accounts that join the same rooms too often for chance, and their twins."""
     seats = events.where(is_kind(JOIN) & known(*SEAT)).select(*SEAT).distinct()
     regulars = seats.groupBy("player_id").agg(F.count("*").alias("joined")).where(F.col("joined") >= LINK_ROOMS)
-    busier, quieter = F.greatest("joined_a", "joined_b"), F.least("joined_a", "joined_b")
-    return (
-        repeated_meetings(join_on(seats, regulars, ["player_id"]), "joined", LINK_ROOMS, ordinary_size)
-        .where(quieter * LINK_ONE_IN >= busier)
-        .groupBy(*PAIR)
-        .agg(F.count("*").alias("shared"), F.max(busier).alias("busier"))
-        .where((F.col("shared") >= LINK_ROOMS) & (F.col("shared") * LINK_ONE_IN >= F.col("busier")))
-        .select(*PAIR)
-    )
+    records = pair_records(join_on(seats, regulars, ["player_id"]), "joined", LINK_ROOMS, ordinary_size)
+    return records.where(F.col("meetings") * LINK_ONE_IN >= F.col("highest")).select(*PAIR, "twin_a", "twin_b")
 
 
 def coplay_rings(events: DataFrame, ordinary_size: int = ORDINARY_ROOM_SIZE) -> DataFrame:
-    """Each linked account with its ring: all accounts that a chain of `coplay_links` leads to."""
-    links = materialize(coplay_links(events, ordinary_size), "coplay-links")
-    members = connected_components(links, *PAIR).toDF("player_id", "ring_id")
+    """Each linked account with its ring: all accounts that a chain of `coplay_links` leads to.
+
+    An account that is linked to another is linked to that one's twin as well, so its links are counted per twin.
+    """
+    ends = F.stack(F.lit(2), "player_a", "twin_b", "player_b", "twin_a").alias("player_id", "twin")
+    links = coplay_links(events, ordinary_size).select(ends).groupBy("player_id", "twin").count()
+    links = materialize(links, "coplay-links")
+    members = connected_components(links, "player_id", "twin").toDF("player_id", "ring_id")
     sizes = members.groupBy("ring_id").agg(F.count("*").alias("ring_size"))
-    ends = links.select(F.explode(F.array(*PAIR)).alias("player_id"))
-    link_counts = ends.groupBy("player_id").agg(F.count("*").alias("links"))
+    link_counts = links.groupBy("player_id").agg(F.sum("count").alias("links"))
     return join_on(members, sizes, ["ring_id"]).join(link_counts, "player_id")

@@ -1,16 +1,15 @@
-"""Players' seats in rooms, and finding the players who keep sharing rooms.
+"""Players' seats in rooms.
 
 A room of ordinary size gives each seat a bounded number of partners, so the work stays linear. A crowded
 room, such as an id that many rooms share by mistake, is not paired off like that. Every job in this package
 has another, equally exact way to account for it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arenamart.functions.events import CLOSE, is_kind
 from arenamart.functions.values import known
-from arenamart.operators.joins import join_on, not_matching
 from arenamart.operators.ordered import OrderedGroups, whole_group
 from arenamart.operators.ranks import with_standing
 from arenamart.scratch import materialize
@@ -35,64 +34,7 @@ def standings(events: DataFrame) -> DataFrame:
     return ranked.withColumnsRenamed({"below": "defeats", "above": "wins", "group_size": "room_size"})
 
 
-def repeated_meetings(seats: DataFrame, detail: str, times: int, ordinary_size: int) -> DataFrame:
-    """All meetings of the pairs who share at least `times` rooms, among meetings of some other pairs.
-
-    A meeting has `player_a` < `player_b`, and the column `detail` of their seats as `<detail>_a` and `_b`.
-
-    Crowded rooms are prefix-filtered (Bayardo et al., "Scaling Up All Pairs Similarity Search", WWW 2007).
-    The smallest of a pair's `times` shared rooms cannot be among the `times - 1` largest of either player,
-    so those seats propose no pairs. They are only looked up for the pairs proposed elsewhere.
-    """
-    seats = materialize(_with_room_size(seats.select(*SEAT, detail)), "seats")
-    ordinary = seats.where(F.col("room_size") <= ordinary_size)
-    meetings = side(ordinary, "a", detail).join(side(ordinary, "b", detail), "room_id").where(_in_order())
-    crowded = seats.where(F.col("room_size") > ordinary_size)
-    if crowded.isEmpty():
-        return meetings
-
-    proposers = not_matching(crowded, _largest_rooms(crowded, times - 1), SEAT)
-    candidates = meetings.select(*PAIR).union(_pair_in_tiles(proposers, ordinary_size)).distinct()
-    return meetings.unionByName(_look_up_meetings(candidates, crowded, detail))
-
-
 def side(seats: DataFrame, letter: str, *details: str) -> DataFrame:
     """Seats named as one side of a pair: `room_id`, `player_<letter>` and `<detail>_<letter>`."""
     renamed = (F.col(detail).alias(f"{detail}_{letter}") for detail in details)
     return seats.select("room_id", F.col("player_id").alias(f"player_{letter}"), *renamed)
-
-
-def _largest_rooms(seats: DataFrame, count: int) -> DataFrame:
-    """Each player's seats in their `count` largest rooms. Spark applies the limit before it shuffles."""
-    largest_first = Window.partitionBy("player_id").orderBy(F.desc("room_size"), "room_id")
-    return seats.withColumn("_no", F.row_number().over(largest_first)).where(F.col("_no") <= count).drop("_no")
-
-
-def _pair_in_tiles(seats: DataFrame, tile_size: int) -> DataFrame:
-    """Pair the seats of each room in tiles of about `tile_size` players a side, so that no task gets a room."""
-    tiles = F.ceil(F.col("room_size") / tile_size)
-    own_tile, every_tile = F.pmod(F.xxhash64("player_id"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
-    spread = _with_room_size(seats.select(*SEAT)).select(*SEAT, own_tile, every_tile)
-    side_a = spread.toDF("room_id", "player_a", "tile_a", "tile_b")
-    side_b = spread.toDF("room_id", "player_b", "tile_b", "tile_a")
-    return side_a.join(side_b, ["room_id", "tile_a", "tile_b"]).where(_in_order()).select(*PAIR)
-
-
-def _in_order() -> Column:
-    return F.col("player_a") < F.col("player_b")
-
-
-def _with_room_size(seats: DataFrame) -> DataFrame:
-    return join_on(seats, seats.groupBy("room_id").agg(F.count("*").alias("room_size")), ["room_id"])
-
-
-def _look_up_meetings(pairs: DataFrame, seats: DataFrame, detail: str) -> DataFrame:
-    """The meetings of `pairs` in `seats`, found by trying the rooms of whichever player has fewer."""
-    room_counts = seats.groupBy("player_id").count()
-    for letter in "ab":
-        pairs = join_on(pairs, room_counts.toDF(f"player_{letter}", f"rooms_{letter}"), [f"player_{letter}"])
-    rarer = F.when(F.col("rooms_a") <= F.col("rooms_b"), F.col("player_a")).otherwise(F.col("player_b"))
-    tries = join_on(pairs.select(*PAIR, rarer.alias("player_id")), seats.select(*SEAT), ["player_id"])
-    for letter in "ab":
-        tries = join_on(tries, side(seats, letter, detail), ["room_id", f"player_{letter}"])
-    return tries.drop("player_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from arenamart.functions.values import or_zero, total
 from arenamart.operators.joins import join_on
 from arenamart.operators.ordered import OrderedGroups, running_sum
-from arenamart.opponents.pairs import pair_records
+from arenamart.opponents.meetings import pair_records
 from arenamart.opponents.seats import ORDINARY_ROOM_SIZE, PAIR, side, standings
 from arenamart.scratch import materialize, materialize_counting
 
@@ -95,6 +95,6 @@ def _inflow_by_place(seats: DataFrame, shares: DataFrame) -> DataFrame:
 def _wins_less_repeats(seats: DataFrame, ordinary_size: int) -> DataFrame:
     """The distinct opponents `beaten`, without listing them: only pairs who meet again can repeat a win."""
     both_ways = F.stack(F.lit(2), "player_a", "a_ahead", "player_b", "b_ahead").alias("player_id", "ahead")
-    repeated = pair_records(seats, ordinary_size).select(both_ways).where(F.col("ahead") > 1)
+    repeated = pair_records(seats, "place", 2, ordinary_size).select(both_ways).where(F.col("ahead") > 1)
     counts = seats.select("player_id", "wins").union(repeated.select("player_id", 1 - F.col("ahead")))
     return counts.groupBy("player_id").agg(F.sum("wins").alias("beaten"))

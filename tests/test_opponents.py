@@ -7,6 +7,7 @@ from itertools import permutations
 import pytest
 
 from arenamart.functions.events import CLOSE, JOIN
+from arenamart.opponents import meetings
 from arenamart.opponents.pairs import coplay_rings, head_to_head
 from arenamart.opponents.skill import daily_skill_ratings
 from arenamart.opponents.win_rank import player_win_rank
@@ -84,6 +85,11 @@ def test_pairs(spark, job, ordinary_size):
     assert_matches_sql(job(event_log(spark, GAMES), ordinary_size), statement(job.__name__), event_table(GAMES))
 
 
+def test_players_with_too_many_crowded_seats_to_carry_are_looked_up(spark, monkeypatch):
+    monkeypatch.setattr(meetings, "CARRIED_SEATS", 4)
+    assert_matches_sql(head_to_head(event_log(spark, GAMES), 2), statement("head_to_head"), event_table(GAMES))
+
+
 @pytest.mark.parametrize(("ordinary_size", "iterations"), [(100, 20), (3, 3), (1, 2)])
 def test_win_rank(spark, ordinary_size, iterations):
     ranks = player_win_rank(event_log(spark, GAMES), iterations, ordinary_size)
