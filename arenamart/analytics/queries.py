@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arenamart.analytics import economy, engagement, players, sessions, tournaments
+from arenamart.analytics import economy, engagement, players, revenue, sessions, tournaments
 from arenamart.defaults import LAST_DAY, LAST_WEEK_START
 from arenamart.facts.daily_player import fct_daily_player
 from arenamart.facts.games import game_lifecycles
@@ -73,6 +73,11 @@ def unclaimed_rewards(spark: SparkSession, data_dir: str, stale_before: datetime
     return economy.unclaimed_rewards(read_events(spark, data_dir), stale_before)
 
 
+def revenue_recognition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payer's revenue by day: booked at purchase, recognized as the coins are spent, and still deferred."""
+    return revenue.revenue_recognition(read_events(spark, data_dir))
+
+
 def coin_economy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's coin sources, sinks and holdings."""
     return economy.coin_economy(read_events(spark, data_dir))

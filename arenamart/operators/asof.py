@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from arenamart.functions.values import known
 from arenamart.operators.joins import join_on
 from arenamart.operators.ordered import OrderedGroups, last_before
+from arenamart.scratch import materialize
 
 
 def join_latest(rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
@@ -26,6 +27,6 @@ def join_latest(rows: DataFrame, history: DataFrame, keys: Sequence[str], time:
         .distinct()
     )
     record = F.when(~F.col("_is_question"), F.struct(time, *details))
-    ordered = OrderedGroups.of(timeline, keys, [time, "_is_question", *details])
+    ordered = OrderedGroups.of(materialize(timeline, "timeline"), keys, [time, "_is_question", *details])
     answers = ordered.with_columns(**{name: last_before(record)}).rows.where("_is_question").select(*moment, name)
     return join_on(rows, answers, moment, "left")
