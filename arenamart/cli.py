@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime, time
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,17 +14,19 @@ from arenamart.functions.times import utc
 from arenamart.models import queries as models
 from arenamart.opponents import queries as opponents
 from arenamart.plans import rebuild, schedule
+from arenamart.plans.lookback import hours_to_cover
+from arenamart.plans.room_history import ROOM_HISTORY, extend_room_history
 from arenamart.plans.warehouse import TABLE_NAMES, Warehouse
 from arenamart.quality import queries as quality
 from arenamart.quality.checks import report_checks
 from arenamart.session import get_session
 from arenamart.sketches import queries as sketches
-from arenamart.sources.inputs import scan_events, stream_events
-from arenamart.sources.tables import NAMESPACE
+from arenamart.sources.inputs import arrived_by, scan_events, stream_events
+from arenamart.sources.tables import NAMESPACE, KeyedTable
 from arenamart.sources.uploads import UploadLoader
-from arenamart.sources.window import RefreshWindow
+from arenamart.sources.window import LOOKBACK_DAYS, LOOKBACK_HOURS, Lookback, RefreshWindow
 from arenamart.streaming.activity import SessionsStream, UnfinishedGamesStream, WindowActivityStream
-from arenamart.streaming.facts import DailyPlayerStream, GamesStream, RoomsStream, WarehouseRoomsStream
+from arenamart.streaming.facts import DailyPlayerStream, GamesStream, HourlyFactsStream, RoomsStream, WarehouseRoomsStream
 from arenamart.streaming.landing import DistinctEventsStream
 from arenamart.streaming.streaks import CurrentStreaksStream
 
@@ -37,8 +39,13 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
-# Streams that keep the warehouse table of the same name, and streams that keep a table of their own.
-_WAREHOUSE_STREAMS = {"daily_player": DailyPlayerStream, "games": GamesStream, "rooms": WarehouseRoomsStream}
+# Streams that keep tables of the warehouse, and streams that keep a table of their own.
+_WAREHOUSE_STREAMS = {
+    "daily_player": lambda warehouse, folder: DailyPlayerStream(warehouse.daily_player, folder),
+    "games": lambda warehouse, folder: GamesStream(warehouse.games, folder),
+    "rooms": lambda warehouse, folder: WarehouseRoomsStream(warehouse.rooms, folder),
+    "hourly": HourlyFactsStream,
+}
 _OTHER_STREAMS = {
     "live_rooms": RoomsStream,
     "distinct_events": DistinctEventsStream,
@@ -69,7 +76,17 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh the hourly or the daily tables."""
-    schedule.run_selection(_events(spark, args), _warehouse(spark, args), args.selector, args.clock)
+    events, hours = _events(spark, args), args.lookback_hours
+    if args.cover:
+        hours = hours_to_cover(arrived_by(events, args.clock), args.cover)
+    lookback = Lookback(hours, args.lookback_days)
+    schedule.run_selection(events, _warehouse(spark, args), args.selector, args.clock, lookback)
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Extend the table of each room's day-end versions."""
+    table = KeyedTable(spark, ROOM_HISTORY, args.warehouse, args.namespace)
+    extend_room_history(_events(spark, args), table, args.through)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -95,7 +112,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the Parquet event files that arrive in a folder."""
     folder = f"{args.warehouse}/streams/{args.name}"
     if args.name in _WAREHOUSE_STREAMS:
-        job = _WAREHOUSE_STREAMS[args.name](getattr(_warehouse(spark, args), args.name), folder)
+        job = _WAREHOUSE_STREAMS[args.name](_warehouse(spark, args), folder)
+        if args.seed:
+            job.seed(_events(spark, args))
+    elif args.seed:
+        raise SystemExit(f"{args.name} keeps a table of its own, and takes all its events from --inbox")
     else:
         job = _OTHER_STREAMS[args.name](spark, folder)
     events = stream_events(spark, args.inbox, args.files_per_batch)
@@ -105,16 +126,18 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report, audit or model on a data folder."""
     report = REPORTS[args.name]
-    as_of = [_as_of_argument(report, args.as_of)] if args.as_of else []
-    _deliver(report(spark, args.data, *as_of), args.output)
+    _deliver(report(spark, args.data, *_dates_for(report, args.as_of)), args.output)
 
 
-def _as_of_argument(report: Callable[..., DataFrame], as_of: datetime) -> date | datetime:
-    """`as_of` as the day or the instant that the report takes after its session and data folder."""
+def _dates_for(report: Callable[..., DataFrame], as_of: datetime | None) -> list[date | datetime]:
+    """`as_of` as the day or the instant that the report takes after its session and data folder, if it takes one.
+
+    A report's own default suits only the sample data, so it is never used here.
+    """
     _, _, *dated = inspect.signature(report).parameters.values()
-    if not dated:
-        raise SystemExit(f"{report.__name__} takes no --as-of")
-    return as_of if dated[0].annotation is datetime else as_of.date()
+    if bool(dated) != bool(as_of):
+        raise SystemExit(f"{report.__name__} {'needs' if dated else 'takes no'} --as-of")
+    return [as_of if parameter.annotation is datetime else as_of.date() for parameter in dated[:1]]
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -164,6 +187,14 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, events, warehouse)
     run.add_argument("selector", choices=schedule.SELECTORS)
     run.add_argument("--clock", type=utc, default=datetime.now(UTC), help="the run's time (default: now)")
+    hours = run.add_mutually_exclusive_group()
+    hours.add_argument("--lookback-hours", type=int, default=LOOKBACK_HOURS, help="of event time (default: %(default)s)")
+    hours.add_argument("--cover", type=float, metavar="SHARE", help="look back as long as this share of events is late")
+    run.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS, help="of booking dates (default: %(default)s)")
+
+    history = command("history", _history, events, warehouse)
+    yesterday = datetime.now(UTC).date() - timedelta(days=1)
+    history.add_argument("--through", type=date.fromisoformat, default=yesterday, help="last day (default: yesterday)")
 
     backfill = command("backfill", _backfill, events, warehouse)
     backfill.add_argument("--dates", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
@@ -176,9 +207,10 @@ def _parser() -> argparse.ArgumentParser:
     check = command("check", _check, warehouse)
     check.add_argument("--clock", type=utc, help="check day keys only for this time's day and the one before")
 
-    stream = command("stream", _stream, warehouse)
+    stream = command("stream", _stream, events, warehouse)
     stream.add_argument("name", choices=[*_WAREHOUSE_STREAMS, *_OTHER_STREAMS])
     stream.add_argument("--inbox", required=True, help="folder in which the files arrive")
+    stream.add_argument("--seed", action="store_true", help="begin with the events that the tables were built from")
     stream.add_argument("--every", help="interval such as '5 minutes' (default: stop once the inbox is drained)")
     stream.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
     stream.add_argument("--state-partitions", type=int, help="fixed at the first start (default: shuffle partitions)")
@@ -188,5 +220,5 @@ def _parser() -> argparse.ArgumentParser:
     report.epilog = "reports:\n" + "\n".join(f"  {name:30}{function.__doc__}" for name, function in REPORTS.items())
     report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of the reports below")
     report.add_argument("--data", required=True, help="folder that holds game_events.parquet")
-    report.add_argument("--as-of", type=utc, help="the cutoff or clock, for a report that has one")
+    report.add_argument("--as-of", type=utc, help="the cutoff or clock; required by a report that has one")
     return parser

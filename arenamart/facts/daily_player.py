@@ -41,17 +41,19 @@ def fct_daily_player(events: DataFrame) -> DataFrame:
     return FCT_DAILY_PLAYER.conform(player_days(events))
 
 
-def player_days(events: DataFrame) -> DataFrame:
-    """The columns of `fct_daily_player`, and the day's `event_count`.
+def partial_totals(events: DataFrame) -> DataFrame:
+    """What `events` bring to each player-day, room by room. The rows of several batches can be put together."""
+    return _per_room(_contribution_rows(events))
 
-    Events that lack a player or a day cannot be credited to anyone. They still give a row, so that the data
-    checks notice them, but it holds only the opening balance.
-    """
-    days = attach_metrics(player_day_totals(events), PLAYER_DAY, daily_max_streaks(events))
-    credited = [name for name in FCT_DAILY_PLAYER.columns if name not in (*PLAYER_DAY, "balance_day_start")]
-    has_keys = known(*PLAYER_DAY)
-    days = days.withColumns({name: F.when(has_keys, F.col(name)) for name in credited})
-    return zero_fill(days, [name for name in credited if name != "balance_day_end"])
+
+def from_partial_totals(totals: DataFrame, results: DataFrame) -> DataFrame:
+    """`fct_daily_player` from the `partial_totals` and the `match_results` of its events."""
+    return FCT_DAILY_PLAYER.conform(_with_streaks(_per_day(_per_room(totals)), results))
+
+
+def player_days(events: DataFrame) -> DataFrame:
+    """The columns of `fct_daily_player`, and the day's `event_count`."""
+    return _with_streaks(player_day_totals(events), match_results(events))
 
 
 def player_day_totals(events: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
@@ -59,26 +61,31 @@ def player_day_totals(events: DataFrame, measures: Sequence[str] | None = None)
 
     Each step combines rows before it shuffles them, so a hot player costs no more than any other.
     """
-    contributions = _contributions()
-    combiners = {name: _EXTREMES.get(name, F.sum) for name in contributions}
-    rows = events.select(*PLAYER_DAY, "room_id", *(part.alias(name) for name, part in contributions.items()))
-    if measures is None or set(measures) & set(_ROOM_COUNTS):
-        rows = collapse_to_grain(rows, [*PLAYER_DAY, "room_id"], combiners | dict.fromkeys(_ROOM_COUNTS, F.max))
-    totals = collapse_to_grain(rows, PLAYER_DAY, combiners).withColumns(
-        {
-            "balance_day_start": unstamped("first_balance"),
-            "balance_day_end": unstamped("last_balance"),
-            "avg_score": ratio("score_sum", "score_count"),
-            "avg_position": ratio("position_sum", "position_count"),
-        }
-    )
+    counts_rooms = measures is None or set(measures) & set(_ROOM_COUNTS)
+    totals = _per_day(partial_totals(events) if counts_rooms else _contribution_rows(events))
     return totals if measures is None else totals.select(*PLAYER_DAY, *measures)
 
 
 def daily_max_streaks(events: DataFrame) -> DataFrame:
     """The longest winning and losing run of each player-day that has a result."""
+    return _max_streaks(match_results(events))
+
+
+def _with_streaks(totals: DataFrame, results: DataFrame) -> DataFrame:
+    """Events that lack a player or a day cannot be credited to anyone.
+
+    They still give a row, so that the data checks notice them, but it holds only the opening balance.
+    """
+    days = attach_metrics(totals, PLAYER_DAY, _max_streaks(results))
+    credited = [name for name in FCT_DAILY_PLAYER.columns if name not in (*PLAYER_DAY, "balance_day_start")]
+    has_keys = known(*PLAYER_DAY)
+    days = days.withColumns({name: F.when(has_keys, F.col(name)) for name in credited})
+    return zero_fill(days, [name for name in credited if name != "balance_day_end"])
+
+
+def _max_streaks(results: DataFrame) -> DataFrame:
     return (
-        streak_lengths(match_results(events), PLAYER_DAY)
+        streak_lengths(results, PLAYER_DAY)
         .groupBy(*PLAYER_DAY)
         .agg(
             longest_run(of_wins=True).alias("max_reward_won_streak"),
@@ -87,6 +94,29 @@ def daily_max_streaks(events: DataFrame) -> DataFrame:
     )
 
 
+def _contribution_rows(events: DataFrame) -> DataFrame:
+    return events.select(*PLAYER_DAY, "room_id", *(part.alias(name) for name, part in _contributions().items()))
+
+
+def _combiners(rows: DataFrame) -> dict:
+    return {name: _EXTREMES.get(name, F.sum) for name in rows.columns if name not in (*PLAYER_DAY, "room_id")}
+
+
+def _per_room(rows: DataFrame) -> DataFrame:
+    return collapse_to_grain(rows, [*PLAYER_DAY, "room_id"], _combiners(rows) | dict.fromkeys(_ROOM_COUNTS, F.max))
+
+
+def _per_day(rows: DataFrame) -> DataFrame:
+    return collapse_to_grain(rows, PLAYER_DAY, _combiners(rows)).withColumns(
+        {
+            "balance_day_start": unstamped("first_balance"),
+            "balance_day_end": unstamped("last_balance"),
+            "avg_score": ratio("score_sum", "score_count"),
+            "avg_position": ratio("position_sum", "position_count"),
+        }
+    )
+
+
 def _contributions() -> dict[str, Column]:
     """What one event brings to each measure of its player-day."""
     is_match = is_kind(FINISH, CLOSE)

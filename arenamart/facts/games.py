@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arenamart.functions.events import CLAIM, CLOSE, FINISH, JOIN, is_kind, on
+from arenamart.functions.events import CLAIM, CLOSE, FINISH, GAME_STAGES, JOIN, is_kind, on
 from arenamart.functions.values import known, or_zero, presence_flag
-from arenamart.operators.grain import zero_fill
+from arenamart.operators.grain import collapse_to_grain, zero_fill
 from arenamart.operators.joins import attach_metrics, join_on
 from arenamart.sources.tables import TableSpec
 
@@ -31,40 +31,41 @@ ROOM_DAY = ("room_id", "date_utc")
 # The later stages of a game attach by these columns, whatever tournament they name.
 _SEAT = (*ROOM_DAY, "player_id")
 
+# How the joins of an entry combine: where the join was retried, to the lowest of its terms.
+_ENTRY_COMBINERS = {
+    **dict.fromkeys(("joined_time", "balance_before", "entry_fee", "players_capacity"), F.min),
+    "balance_after_fee": F.max,
+}
+
 
 def fct_games(events: DataFrame) -> DataFrame:
     """One row per day, player, tournament and room with a join. Only stages of the same day attach."""
     return FCT_GAMES.conform(with_occupancy(game_lifecycles(events), events))
 
 
+def partial_totals(events: DataFrame) -> DataFrame:
+    """What `events` bring to each entry, joined or not. The rows of several batches can be put together."""
+    of_joins = {name: on(JOIN, part) for name, part in _entry_parts().items()} | {"has_join": is_kind(JOIN)}
+    of_stages = _stage_parts()
+    parts = events.where(is_kind(*GAME_STAGES)).withColumns(of_joins | of_stages)
+    return collapse_to_grain(parts, GAME_ENTRY, _ENTRY_COMBINERS | dict.fromkeys(("has_join", *of_stages), F.max))
+
+
+def from_partial_totals(totals: DataFrame) -> DataFrame:
+    """`fct_games` from the `partial_totals` of its events."""
+    joined = totals.where("has_join")
+    games = _lifecycles(collapse_to_grain(joined, GAME_ENTRY, _ENTRY_COMBINERS), totals)
+    return FCT_GAMES.conform(with_occupancy(games, joined.withColumn("event_name", F.lit(JOIN))))
+
+
 def game_entries(events: DataFrame) -> DataFrame:
     """Each entry with its first join time and, where the join was retried, the lowest of its terms."""
-    return (
-        events.where(is_kind(JOIN))
-        .groupBy(*GAME_ENTRY)
-        .agg(
-            F.min("timestamp_utc").alias("joined_time"),
-            F.min("balance_before").alias("balance_before"),
-            F.min("entry_fee").alias("entry_fee"),
-            F.min("players_capacity").alias("players_capacity"),
-            F.max(F.col("balance_before") - F.col("entry_fee")).alias("balance_after_fee"),
-        )
-    )
+    return collapse_to_grain(events.where(is_kind(JOIN)).withColumns(_entry_parts()), GAME_ENTRY, _ENTRY_COMBINERS)
 
 
 def game_lifecycles(events: DataFrame) -> DataFrame:
-    """The columns of `fct_games` but the occupancy.
-
-    The later stages are reduced to one row per seat before the join, so retried events never multiply.
-    """
-    games = attach_metrics(game_entries(events), _SEAT, _later_stages(events))
-    return games.withColumns(
-        {
-            "play_duration": or_zero("play_duration"),
-            "balance_after_claim": F.col("balance_after_fee") + F.col("coins_claimed"),
-            "did_claim_reward": presence_flag("claim_time"),
-        }
-    ).select(*(name for name in FCT_GAMES.columns if name != OCCUPANCY))
+    """The columns of `fct_games` but the occupancy."""
+    return _lifecycles(game_entries(events), events.where(is_kind(FINISH, CLOSE, CLAIM)).withColumns(_stage_parts()))
 
 
 def room_occupancy(events: DataFrame, name: str = OCCUPANCY) -> DataFrame:
@@ -78,22 +79,41 @@ def with_occupancy(games: DataFrame, events: DataFrame, name: str = OCCUPANCY) -
     return zero_fill(join_on(games, room_occupancy(events, name), ROOM_DAY, "left"), [name])
 
 
-def _later_stages(events: DataFrame) -> DataFrame:
-    is_timed_claim = is_kind(CLAIM) & known("timestamp_utc")
-    return (
-        events.where(is_kind(FINISH, CLOSE, CLAIM))
-        .groupBy(*_SEAT)
-        .agg(
-            F.max(on(FINISH, "timestamp_utc")).alias("submit_time"),
-            F.max(on(CLOSE, "timestamp_utc")).alias("room_close_time"),
-            F.max(on(CLAIM, "timestamp_utc")).alias("claim_time"),
-            F.max(on(FINISH, or_zero("play_duration"))).alias("play_duration"),
-            _best_score().alias("score"),
-            F.max(on(CLOSE, "position")).alias("position"),
-            F.max(on(CLOSE, "reward")).alias("reward"),
-            F.max(F.when(is_timed_claim, or_zero("coins_claimed"))).alias("coins_claimed"),
-        )
-    )
+def _lifecycles(entries: DataFrame, stages: DataFrame) -> DataFrame:
+    """The later stages are reduced to one row per seat before the join, so retried events never multiply."""
+    games = attach_metrics(entries, _SEAT, collapse_to_grain(stages, _SEAT, dict.fromkeys(_stage_parts(), F.max)))
+    return games.withColumns(
+        {
+            "score": _best_score(),
+            "play_duration": or_zero("play_duration"),
+            "balance_after_claim": F.col("balance_after_fee") + F.col("coins_claimed"),
+            "did_claim_reward": presence_flag("claim_time"),
+        }
+    ).select(*(name for name in FCT_GAMES.columns if name != OCCUPANCY))
+
+
+def _entry_parts() -> dict[str, Column]:
+    """What a join brings to its entry."""
+    terms = {name: F.col(name) for name in ("balance_before", "entry_fee", "players_capacity")}
+    return terms | {"joined_time": F.col("timestamp_utc"), "balance_after_fee": terms["balance_before"] - terms["entry_fee"]}
+
+
+def _stage_parts() -> dict[str, Column]:
+    """What a later stage brings to its seat. Each is combined by its maximum."""
+    return {
+        "submit_time": on(FINISH, "timestamp_utc"),
+        "room_close_time": on(CLOSE, "timestamp_utc"),
+        "claim_time": on(CLAIM, "timestamp_utc"),
+        "play_duration": on(FINISH, or_zero("play_duration")),
+        "finish_score": on(FINISH, "score"),
+        "finish_gap": on(FINISH, F.col("score").isNull()),
+        "close_score": on(CLOSE, "score"),
+        "close_gap": on(CLOSE, F.col("score").isNull()),
+        "claim_score": on(CLAIM, "score"),
+        "position": on(CLOSE, "position"),
+        "reward": on(CLOSE, "reward"),
+        "coins_claimed": F.when(is_kind(CLAIM) & known("timestamp_utc"), or_zero("coins_claimed")),
+    }
 
 
 def _best_score() -> Column:
@@ -101,8 +121,7 @@ def _best_score() -> Column:
 
     A stage has a gap if it is missing or if any of its events has no score.
     """
-    best = F.max(on(CLAIM, "score"))
-    for stage in (CLOSE, FINISH):
-        has_gap = F.coalesce(F.max(on(stage, F.col("score").isNull())), F.lit(True))
-        best = F.greatest(F.max(on(stage, "score")), F.when(has_gap, best))
+    best = F.col("claim_score")
+    for stage in ("close", "finish"):
+        best = F.greatest(f"{stage}_score", F.when(F.coalesce(f"{stage}_gap", F.lit(True)), best))
     return best

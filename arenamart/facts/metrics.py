@@ -189,11 +189,13 @@ def room_open_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 def legacy_multipliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the legacy player-day and room tables are inflated by each factor."""
     events = read_events(spark, data_dir)
+    # A null key matches nothing in the legacy joins, so its row is not inflated.
+    of_day = F.when(known(*daily_player.PLAYER_DAY), as_written.player_day_multiplier()).otherwise(1)
+    of_room = F.when(known(*ROOM), F.col("multiplier")).otherwise(1)
     days = player_day_totals(events, ["event_count"]).select(
-        F.lit(daily_player.FCT_DAILY_PLAYER.name).alias("table_name"),
-        as_written.player_day_multiplier().cast("decimal(38,0)").alias("multiplier"),
+        F.lit(daily_player.FCT_DAILY_PLAYER.name).alias("table_name"), of_day.cast("decimal(38,0)").alias("multiplier")
     )
-    of_rooms = as_written.room_multipliers(events).select(F.lit(rooms.FCT_ROOMS.name), "multiplier")
+    of_rooms = as_written.room_multipliers(events).select(F.lit(rooms.FCT_ROOMS.name), of_room)
     return days.union(of_rooms).groupBy("table_name", "multiplier").agg(F.count("*").alias("row_count"))
 
 

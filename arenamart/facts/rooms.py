@@ -1,10 +1,12 @@
 """The room fact table: terms, opening and closing, occupancy, and coins in and out."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple, Self
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arenamart.functions.events import CLAIM, CLOSE, FINISH, GAME_STAGES, JOIN, is_kind, on
-from arenamart.functions.times import minutes_between
+from arenamart.functions.times import minutes_between, utc_date
 from arenamart.functions.values import capacity_flag, flag, known, presence_flag, ratio
 from arenamart.operators.grain import collapse_to_grain, zero_fill
 from arenamart.sources.tables import TableSpec
@@ -22,6 +24,7 @@ FCT_ROOMS = TableSpec(
     """,
     keys=ROOM,
     cluster_by=ROOM,
+    storage_day=lambda: utc_date("room_open_time"),
 )
 
 # Measures that are 0, not null, for a room without input to them.
@@ -42,17 +45,62 @@ _COMBINERS = {
     "duration_count": F.sum,
 }
 
+# The columns of collapsed `RoomParts`.
+PART_SCHEMAS = {
+    "totals": """
+        room_id string, tournament_id string, players_capacity bigint, smallest_capacity bigint, entry_fee bigint,
+        room_open_time timestamp, room_closing_time timestamp, join_count bigint, actual_players bigint,
+        total_coins_sink bigint, total_coins_rewards bigint, duration_sum double, duration_count bigint
+    """,
+    "seats": "room_id string, player_id string",
+}
+
+
+class RoomParts(NamedTuple):
+    """What some events bring to their rooms: partial `totals` and `seats`. Parts of different events add up."""
+
+    totals: DataFrame
+    seats: DataFrame
+
+    @classmethod
+    def of(cls, events: DataFrame, *carried: str) -> Self:
+        seats = events.where(is_kind(JOIN) & known("room_id", "player_id")).select("room_id", "player_id", *carried)
+        return cls(_contributions(events, *carried), seats)
+
+    def plus(self, other: Self) -> Self:
+        return RoomParts(self.totals.unionByName(other.totals), self.seats.unionByName(other.seats))
+
+    def collapsed(self) -> Self:
+        """The same in few rows."""
+        return RoomParts(collapse_to_grain(self.totals, [*ROOM, "tournament_id"], _COMBINERS), self.seats.distinct())
+
+    def summed(self) -> DataFrame:
+        """The terms, times and sums of every room. A measure without input is null."""
+        return _with_mean(self._sums(self.seats.distinct().drop("player_id"), ROOM))
+
+    def rooms(self) -> DataFrame:
+        """The rows of `fct_rooms`."""
+        return FCT_ROOMS.conform(_as_rooms(self.summed()))
+
+    def running_rooms(self, day: str) -> DataFrame:
+        """For each room and value of the carried column `day`, its `fct_rooms` row from the parts up to that day."""
+        first_seats = self.seats.groupBy(*ROOM, "player_id").agg(F.min(day).alias(day)).drop("player_id")
+        so_far = Window.partitionBy(*ROOM).orderBy(day)
+        running = {name: combine(name).over(so_far) for name, combine in _COMBINERS.items()}
+        totals = self._sums(first_seats, (*ROOM, day)).withColumns(running)
+        return _as_rooms(_with_mean(totals)).select(day, *FCT_ROOMS.columns)
+
+    def _sums(self, distinct_seats: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+        parts = self.totals.unionByName(distinct_seats.withColumn("actual_players", F.lit(1)), allowMissingColumns=True)
+        if not parts.isStreaming:
+            # Spark sorts its input to take the maximum of a text column, so most rows are hashed away first.
+            parts = collapse_to_grain(parts, [*keys, "tournament_id"], _COMBINERS)
+        return collapse_to_grain(parts, keys, _COMBINERS)
+
 
 def fct_rooms(events: DataFrame) -> DataFrame:
     """One row per room with a join, across all dates. `events` may be a stream."""
-    rooms = zero_fill(opened_rooms(events), ROOM_AMOUNTS).withColumns(
-        {
-            "room_open_duration": minutes_between("room_open_time", "room_closing_time"),
-            "is_closed": presence_flag("room_closing_time"),
-            "is_full": capacity_flag("actual_players", "smallest_capacity"),
-        }
-    )
-    return FCT_ROOMS.conform(rooms)
+    return RoomParts.of(events).rooms()
 
 
 def opened_rooms(events: DataFrame) -> DataFrame:
@@ -62,21 +110,14 @@ def opened_rooms(events: DataFrame) -> DataFrame:
 
 def room_totals(events: DataFrame) -> DataFrame:
     """The terms, times and sums of every room that has an event. A measure without input is null."""
-    seats = events.where(is_kind(JOIN) & known("room_id", "player_id")).select("room_id", "player_id")
-    players = seats.distinct().select("room_id", F.lit(1).alias("actual_players"))
-    parts = _contributions(events).unionByName(players, allowMissingColumns=True)
-    if not events.isStreaming:
-        # Spark sorts its input to take the maximum of a text column, so most rows are hashed away first.
-        parts = collapse_to_grain(parts, [*ROOM, "tournament_id"], _COMBINERS)
-    totals = collapse_to_grain(parts, ROOM, _COMBINERS)
-    return totals.withColumn("avg_play_duration", ratio("duration_sum", "duration_count"))
+    return RoomParts.of(events).summed()
 
 
-def room_events(events: DataFrame) -> DataFrame:
+def room_events(events: DataFrame, *carried: str) -> DataFrame:
     """The rows and columns that `fct_rooms` reads. Joins without a room stay, for the checks to report."""
     stages = events.where(is_kind(*GAME_STAGES) & (known("room_id") | is_kind(JOIN)))
     amounts = ("coins_spent", "coins_claimed", "play_duration")
-    return stages.select(*ROOM, "event_name", "timestamp_utc", "player_id", *ROOM_TERMS, *amounts)
+    return stages.select(*ROOM, "event_name", "timestamp_utc", "player_id", *ROOM_TERMS, *amounts, *carried)
 
 
 def room_opens(events: DataFrame) -> DataFrame:
@@ -85,13 +126,28 @@ def room_opens(events: DataFrame) -> DataFrame:
     return joins.groupBy(*ROOM, "date_utc", *ROOM_TERMS).agg(F.min("timestamp_utc").alias("room_open_time"))
 
 
-def _contributions(events: DataFrame) -> DataFrame:
+def _with_mean(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("avg_play_duration", ratio("duration_sum", "duration_count"))
+
+
+def _as_rooms(totals: DataFrame) -> DataFrame:
+    return zero_fill(totals.where(F.col("join_count") > 0), ROOM_AMOUNTS).withColumns(
+        {
+            "room_open_duration": minutes_between("room_open_time", "room_closing_time"),
+            "is_closed": presence_flag("room_closing_time"),
+            "is_full": capacity_flag("actual_players", "smallest_capacity"),
+        }
+    )
+
+
+def _contributions(events: DataFrame, *carried: str) -> DataFrame:
     """What each event brings to its room. A join without a room brings only its terms and its time."""
     duration, in_room = on(FINISH, "play_duration"), known("room_id")
-    return room_events(events).select(
+    return room_events(events, *carried).select(
         "room_id",
+        *carried,
         *(on(JOIN, term).alias(term) for term in ROOM_TERMS),
-        F.when(in_room, on(JOIN, "players_capacity")).alias("smallest_capacity"),
+        on(JOIN, "players_capacity").alias("smallest_capacity"),
         on(JOIN, "timestamp_utc").alias("room_open_time"),
         on(CLOSE, "timestamp_utc").alias("room_closing_time"),
         flag(is_kind(JOIN)).alias("join_count"),

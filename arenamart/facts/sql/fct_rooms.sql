@@ -6,7 +6,7 @@ SELECT terms.room_id, tournament_id, players_capacity, entry_fee, room_open_time
        (room_closing_time IS NOT NULL)::BIGINT AS is_closed,
        EXISTS (
            FROM game_events AS entry
-           WHERE entry.event_name = 'tournamentJoined' AND entry.room_id = terms.room_id
+           WHERE entry.event_name = 'tournamentJoined' AND entry.room_id IS NOT DISTINCT FROM terms.room_id
              AND entry.players_capacity <= metrics.actual_players
        )::BIGINT AS is_full
 FROM (${room_terms}) AS terms

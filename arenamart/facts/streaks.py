@@ -9,6 +9,7 @@ from arenamart.functions.events import CLOSE, is_kind, is_win
 from arenamart.functions.values import flag, or_zero
 from arenamart.operators.grain import count_copies
 from arenamart.operators.ordered import OrderedGroups, last_before, running_sum
+from arenamart.scratch import materialize
 
 # Results at the same instant are taken in the order of their rooms, and losses before wins.
 _RESULT_ORDER = ("timestamp_utc", "room_id", "is_win")
@@ -26,7 +27,7 @@ def number_streaks(results: DataFrame, keys: Sequence[str]) -> DataFrame:
     `streak_start` is 1 on a win that follows no win. `streak_group` counts those starts so far, so a group
     is one winning run and the losses after it.
     """
-    distinct = count_copies(results, [*keys, *_RESULT_ORDER])
+    distinct = materialize(count_copies(results, [*keys, *_RESULT_ORDER]), "results")
     starts_run = flag(F.col("is_win") > or_zero("was_win"))
     numbered = (
         OrderedGroups.of(distinct, keys, _RESULT_ORDER)

@@ -1,6 +1,6 @@
 """UTC time arithmetic. It works on epoch microseconds, so the session's time zone plays no part."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -14,6 +14,8 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
 _VALUE_OFFSET = Decimal(10**19)
 _VALUE_SPAN = Decimal(2 * 10**19)
 _BEFORE_ANY_TIME = -4 * 10**18
@@ -26,6 +28,10 @@ def utc(moment: datetime | str) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def epoch_micros(moment: datetime) -> int:
+    return (utc(moment) - EPOCH) // timedelta(microseconds=1)
+
+
 def period_number(time: Column | str, length: int) -> Column:
     """How many whole periods of `length` lie between the epoch and `time`, rounded down."""
     micros = F.unix_micros(time)

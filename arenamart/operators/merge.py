@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arenamart.operators.joins import join_on
+from arenamart.functions.values import known
+from arenamart.operators.joins import join_on, matching, not_matching
 
 
 def merge_rows(
@@ -24,21 +25,18 @@ def merge_rows(
     if unknown:
         raise ValueError(f"Cannot update columns that the table lacks: {sorted(unknown)}")
 
-    def same(key: str) -> Column:
-        old_key, new_key = F.col(f"old.{key}"), F.col(f"new.{key}")
-        return old_key.eqNullSafe(new_key) if match_nulls else old_key == new_key
+    matchable = incoming if match_nulls else incoming.where(known(*keys))
+    untouched = not_matching(stored, matchable, keys)
+    kept = [] if update_columns is None else [name for name in stored.columns if name not in (*keys, *update_columns)]
+    if not kept:
+        return untouched.unionByName(incoming)
 
-    same_key = [same(key) for key in keys]
-    if update_columns is None:
-        return stored.alias("old").join(incoming.alias("new"), same_key, "left_anti").unionByName(incoming)
+    def old_if_matched(name: str) -> Column:
+        return F.when(F.col("_old").isNotNull(), F.col("_old")[name]).otherwise(F.col(name))
 
-    def merged(name: str) -> Column:
-        takes_new = F.col("_is_new").isNotNull() if name in update_columns else F.col("_is_old").isNull()
-        return F.when(takes_new, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
-
-    old = stored.withColumn("_is_old", F.lit(True)).alias("old")
-    new = incoming.withColumn("_is_new", F.lit(True)).alias("new")
-    return old.join(new, same_key, "full").select(*map(merged, stored.columns))
+    matched = matching(stored, matchable, keys).select(*keys, F.struct(*kept).alias("_old"))
+    updated = join_on(incoming, matched, keys, "left").withColumns({name: old_if_matched(name) for name in kept})
+    return untouched.unionByName(updated.drop("_old"))
 
 
 def changed_keys(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:

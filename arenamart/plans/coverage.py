@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arenamart.functions.events import PURCHASE, on
-from arenamart.functions.times import DAY, HOUR, period_number, shift_time
+from arenamart.functions.times import DAY, HOUR, floor_time, period_number, shift_time
 from arenamart.functions.values import money_total, total
 from arenamart.operators.grain import zero_fill
 from arenamart.operators.joins import join_on
-from arenamart.plans.schedule import HOURLY, SELECTORS, SUCCESS, WINDOW_BOUNDS
+from arenamart.plans.schedule import DAILY, DUE_AFTER, HOURLY, SELECTORS, SUCCESS, WINDOW_BOUNDS
 from arenamart.scratch import materialize
 from arenamart.sources.window import LOOKBACK_DAYS, LOOKBACK_HOURS, date_bounds, hour_bounds
 
@@ -59,12 +59,17 @@ def events_missed_by_schedule(events: DataFrame, runs: DataFrame) -> DataFrame:
 
 def date_window_catch(events: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Of each day's arrivals, how many the next daily run catches if it looks back `days`."""
-    return _catch(events, "date_utc", date_bounds(shift_time("arrived_at", DAY), days))
+    return _catch(events, "date_utc", date_bounds(_next_run(DAY, DUE_AFTER[DAILY]), days))
 
 
 def hour_window_catch(events: DataFrame, hours: int = LOOKBACK_HOURS) -> DataFrame:
     """Of each hour's arrivals, how many the next hourly run catches if it looks back `hours`."""
-    return _catch(events, "timestamp_utc", hour_bounds(shift_time("arrived_at", HOUR), hours))
+    return _catch(events, "timestamp_utc", hour_bounds(_next_run(HOUR, DUE_AFTER[HOURLY]), hours))
+
+
+def _next_run(period: int, due_after: int) -> Column:
+    """The first scheduled clock at or after an event's arrival."""
+    return shift_time(floor_time(shift_time("arrived_at", period - due_after - 1), period), due_after)
 
 
 def _catch(events: DataFrame, column: str, bounds: dict[str, Column]) -> DataFrame:

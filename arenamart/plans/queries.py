@@ -2,18 +2,24 @@
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arenamart import defaults
 from arenamart.facts.as_written import FCT_GAMES_AS_WRITTEN, FCT_ROOMS_AS_WRITTEN
+from arenamart.functions.times import EPOCH, utc_date
 from arenamart.plans import coverage, rebuild, refresh, schedule
+from arenamart.plans.lookback import hours_to_cover
+from arenamart.plans.room_history import ROOM_HISTORY, extend_room_history
 from arenamart.plans.warehouse import Warehouse
 from arenamart.quality.checks import report_checks
 from arenamart.scratch import scratch_path
+from arenamart.session import run_together
 from arenamart.sources.inputs import arrived_by, read_events, read_refresh_runs
 from arenamart.sources.tables import DayTable, KeyedTable
-from arenamart.sources.window import RefreshWindow
+from arenamart.sources.window import Lookback, RefreshWindow
 
 Clocks = Sequence[datetime]
 
@@ -60,6 +66,26 @@ def run_schedules(
     return warehouse.control_totals()
 
 
+def refresh_with_lookback(
+    spark: SparkSession, data_dir: str, clocks: Clocks = defaults.DAILY_CLOCKS[-2:], share: float = 0.995
+) -> DataFrame:
+    """Control totals of a warehouse built at one clock, after both runs at another look back over `share` of the delays."""
+    events, (built_at, clock) = read_events(spark, data_dir), clocks
+    warehouse = _warehouse_as_of(events, built_at)
+    lookback = Lookback(hours=hours_to_cover(arrived_by(events, clock), share))
+    runs = (partial(schedule.run_selection, events, warehouse, name, clock, lookback) for name in schedule.SELECTORS)
+    run_together(spark, *runs)
+    return warehouse.control_totals().withColumn("lookback_hours", F.lit(lookback.hours).cast("long"))
+
+
+def room_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored day-end versions of each room, up to the day of the last arrival."""
+    events, table = read_events(spark, data_dir), KeyedTable(spark, ROOM_HISTORY, scratch_path(spark, "warehouse"))
+    (last_day,) = events.agg(utc_date(F.max("arrived_at"))).first()
+    extend_room_history(events, table, last_day or EPOCH.date())
+    return table.read()
+
+
 def backfill(
     spark: SparkSession,
     data_dir: str,

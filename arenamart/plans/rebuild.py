@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from arenamart.facts.daily_player import FCT_DAILY_PLAYER, fct_daily_player
 from arenamart.facts.games import FCT_GAMES, GAME_ENTRY, fct_games
-from arenamart.facts.rooms import FCT_ROOMS, fct_rooms
 from arenamart.operators.merge import changed_keys
-from arenamart.plans.refresh import active_rooms
+from arenamart.plans.rooms import active_rooms, build_rooms
 from arenamart.plans.warehouse import TABLE_NAMES, Warehouse
 from arenamart.quality.checks import report_checks
 from arenamart.scratch import materialize
@@ -20,7 +19,7 @@ from arenamart.sources.tables import NAMESPACE, DayTable, KeyedTable
 from arenamart.sources.uploads import UploadLoader
 from arenamart.sources.window import RefreshWindow
 
-_MODELS = {FCT_DAILY_PLAYER: fct_daily_player, FCT_GAMES: fct_games, FCT_ROOMS: fct_rooms}
+_DAY_MODELS = {FCT_DAILY_PLAYER: fct_daily_player, FCT_GAMES: fct_games}
 
 
 def build_warehouse(
@@ -53,8 +52,10 @@ def backfill(
     def rebuild(table: DayTable | KeyedTable) -> None:
         if window and table.exists():
             _store(table, _recomputed(table, events, window))
+        elif isinstance(table, DayTable):
+            table.replace(_DAY_MODELS[table.spec](events))
         else:
-            table.replace(_MODELS[table.spec](events))
+            build_rooms(events, table)
 
     tables = [table for table in warehouse.tables if table.spec.name in only]
     run_together(events.sparkSession, *(partial(rebuild, table) for table in tables))
@@ -80,8 +81,8 @@ def reprocess_late_events(events: DataFrame, warehouse: Warehouse, clock: dateti
 def _recomputed(table: DayTable | KeyedTable, events: DataFrame, window: RefreshWindow) -> DataFrame:
     """The rows of `table` that `window` covers, as a full build would give them."""
     if isinstance(table, DayTable):
-        return _MODELS[table.spec](events.where(window.has_date()))
-    return active_rooms(events, window)
+        return _DAY_MODELS[table.spec](events.where(window.has_date()))
+    return active_rooms(events, table, window)
 
 
 def _store(table: DayTable | KeyedTable, rows: DataFrame) -> None:

@@ -1,7 +1,7 @@
 """Incremental refreshes of one fact table.
 
 A run sees the events that had arrived by its clock, and builds the table in full if it finds none. Rows are
-always recomputed from the log, never added to, so a repeated or restarted run leaves the same table.
+always recomputed, never added to, so a repeated or restarted run leaves the same table.
 """
 
 from datetime import datetime
@@ -11,49 +11,41 @@ from pyspark.sql import DataFrame
 from arenamart.facts.as_written import fct_games_as_written, fct_rooms_as_written
 from arenamart.facts.daily_player import fct_daily_player
 from arenamart.facts.games import fct_games
-from arenamart.facts.rooms import ROOM, fct_rooms, room_events
-from arenamart.operators.lookup import KeySet
-from arenamart.scratch import materialize
+from arenamart.plans.rooms import active_rooms, build_rooms, settle_arrivals
+from arenamart.session import run_together
 from arenamart.sources.inputs import arrived_by
 from arenamart.sources.tables import DayTable, KeyedTable
-from arenamart.sources.window import RefreshWindow
+from arenamart.sources.window import DEFAULT_LOOKBACK, Lookback, RefreshWindow
 
 
-def refresh_daily_player(events: DataFrame, table: DayTable, clock: datetime) -> None:
-    """Recompute yesterday and today."""
-    seen, window = arrived_by(events, clock), RefreshWindow.at(clock)
+def refresh_daily_player(
+    events: DataFrame, table: DayTable, clock: datetime, lookback: Lookback = DEFAULT_LOOKBACK
+) -> None:
+    """Recompute the days of the look-back: by default yesterday and today."""
+    seen, window = arrived_by(events, clock), RefreshWindow.at(clock, lookback)
     if table.exists():
         table.overwrite_days(fct_daily_player(seen.where(window.has_date())))
     else:
         table.replace(fct_daily_player(seen))
 
 
-def refresh_games(events: DataFrame, table: DayTable, clock: datetime) -> None:
-    """Recompute the days that the last two whole hours touch, each from all its events."""
-    seen, window = arrived_by(events, clock), RefreshWindow.at(clock).narrowed_to_times()
+def refresh_games(events: DataFrame, table: DayTable, clock: datetime, lookback: Lookback = DEFAULT_LOOKBACK) -> None:
+    """Recompute the days that the hours of the look-back touch, each from all its events."""
+    seen, window = arrived_by(events, clock), RefreshWindow.at(clock, lookback).narrowed_to_times()
     if table.exists():
         table.overwrite_days(fct_games(seen.where(window.has_date())))
     else:
         table.replace(fct_games(seen))
 
 
-def refresh_rooms(events: DataFrame, table: KeyedTable, clock: datetime) -> None:
-    """Upsert the rooms that were active in the last two whole hours."""
+def refresh_rooms(events: DataFrame, table: KeyedTable, clock: datetime, lookback: Lookback = DEFAULT_LOOKBACK) -> None:
+    """Upsert the rooms that were active in the hours of the look-back."""
     seen = arrived_by(events, clock)
     if table.exists():
-        table.merge(active_rooms(seen, RefreshWindow.at(clock)))
+        rooms = active_rooms(seen, table, RefreshWindow.at(clock, lookback), clock)
+        run_together(table.spark, lambda: table.merge(rooms), lambda: settle_arrivals(seen, table))
     else:
-        table.replace(fct_rooms(seen))
-
-
-def active_rooms(events: DataFrame, window: RefreshWindow) -> DataFrame:
-    """The `fct_rooms` rows of the rooms with an event in `window`, each from its whole history.
-
-    A reward can be claimed at any time, so the history is not limited to recent days. It is scanned once,
-    and only the rows of the active rooms are kept.
-    """
-    active = KeySet.of(events.where(window.has_event()), ROOM)
-    return fct_rooms(materialize(active.pick(room_events(events)), "room-history"))
+        build_rooms(seen, table)
 
 
 def refresh_games_as_written(events: DataFrame, table: DayTable, clock: datetime) -> None:

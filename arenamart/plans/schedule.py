@@ -1,27 +1,32 @@
 """The entry point for a scheduler, and replaying the runs that it logged."""
 
-from datetime import UTC, datetime, timedelta
+import logging
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arenamart.functions.times import utc
+from arenamart.functions.times import EPOCH, MINUTE, utc
 from arenamart.plans.refresh import refresh_daily_player, refresh_games, refresh_rooms
 from arenamart.plans.warehouse import Warehouse
 from arenamart.session import run_together
+from arenamart.sources.window import DEFAULT_LOOKBACK, Lookback, RefreshWindow
+
+logger = logging.getLogger(__name__)
 
 # The two selections of tables. Hourly runs are due at minute 5 and daily runs at 00:15 UTC.
 HOURLY = "hourly"
 DAILY = "daily"
 SELECTORS = (HOURLY, DAILY)
+DUE_AFTER = {HOURLY: 5 * MINUTE, DAILY: 15 * MINUTE}
 
 SUCCESS = "success"
 WINDOW_BOUNDS = ("start_date", "end_date", "start_time", "end_time")
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-
 
-def run_selection(events: DataFrame, warehouse: Warehouse, selector: str, clock: datetime) -> None:
+def run_selection(
+    events: DataFrame, warehouse: Warehouse, selector: str, clock: datetime, lookback: Lookback = DEFAULT_LOOKBACK
+) -> None:
     """Refresh games and rooms ('hourly') or player-days ('daily') as of `clock`.
 
     Each table's refresh can be repeated, so a run that stopped between two of them is simply run again.
@@ -29,13 +34,14 @@ def run_selection(events: DataFrame, warehouse: Warehouse, selector: str, clock:
     if selector == HOURLY:
         run_together(
             events.sparkSession,
-            lambda: refresh_games(events, warehouse.games, clock),
-            lambda: refresh_rooms(events, warehouse.rooms, clock),
+            lambda: refresh_games(events, warehouse.games, clock, lookback),
+            lambda: refresh_rooms(events, warehouse.rooms, clock, lookback),
         )
     elif selector == DAILY:
-        refresh_daily_player(events, warehouse.daily_player, clock)
+        refresh_daily_player(events, warehouse.daily_player, clock, lookback)
     else:
         raise ValueError(f"Unknown selector {selector!r}; expected one of {SELECTORS}")
+    logger.info("The %s run covered %s", selector, RefreshWindow.at(clock, lookback))
 
 
 def replay_runs(
@@ -56,4 +62,4 @@ def replay_runs(
     in_order = due.orderBy("started_at", "run_id").select("selector", F.unix_micros(started_at))
     # The schedule bounds this list: about one run an hour.
     for selector, micros in in_order.collect():
-        run_selection(events, warehouse, selector, _EPOCH + timedelta(microseconds=micros))
+        run_selection(events, warehouse, selector, EPOCH + timedelta(microseconds=micros))

@@ -2,10 +2,14 @@
 
 from collections.abc import Iterable
 from contextlib import closing
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# The folder name that Spark gives to a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
@@ -38,19 +42,40 @@ def numbered_children(spark: SparkSession, folder: str, label: str) -> list[int]
     return sorted(int(name.removeprefix(prefix)) for name in names)
 
 
+def day_of_folder(name: str) -> date | None:
+    """The value in the name of a day partition."""
+    value = name.partition("=")[2]
+    return None if value == NULL_PARTITION else date.fromisoformat(value)
+
+
 def read_parquet(spark: SparkSession, schema: str, folders: Iterable[str], **options: str) -> DataFrame:
     """The rows in `folders`, of which there may be none."""
     folders = list(folders)
     if not folders:
-        return spark.range(0).limit(0).to(StructType.fromDDL(schema))
+        return spark.range(0).limit(0).to(StructType.fromDDL(schema).toNullable())
     return spark.read.schema(schema).options(**options).parquet(*folders)
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless it exists."""
+    file_system, location = locate(spark, path)
+    file_system.createNewFile(location)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a file that does not exist yet."""
+    """Create a small file, which appears whole or not at all."""
     file_system, location = locate(spark, path)
-    with closing(file_system.create(location, False)) as stream:
+    unfinished = location.suffix(".unfinished")
+    with closing(file_system.create(unfinished)) as stream:
         stream.write(content)
+    if not file_system.rename(unfinished, location):
+        raise OSError(f"Could not create {path}")
 
 
 def locate(spark: SparkSession, path: str):

@@ -1,7 +1,8 @@
 """Writing Parquet tables: whole or by partition, by path or under a catalog name."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import date
 from threading import Lock
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -21,11 +22,11 @@ def write_table(
 ) -> None:
     """Create or replace the table at `path`, and under `catalog_name` (`namespace.table`) if given.
 
-    Turn `rebalance` off to save its shuffle where the rows are spread evenly already.
+    Turn `rebalance` off to save its shuffle where the rows are spread evenly already and need no clustering.
     """
     _refuse_foreign_files(rows.sparkSession, path, partition_by)
     if rebalance:
-        rows = _rebalanced(rows, partition_by or cluster_by)
+        rows = _dealt(rows, partition_by, cluster_by)
     writer = _writer(rows, partition_by, cluster_by).option("partitionOverwriteMode", "static")
     if catalog_name is None:
         writer.save(path)
@@ -38,22 +39,42 @@ def overwrite_partitions(
     rows: DataFrame, path: str, partition_by: Sequence[str], cluster_by: Sequence[str] = ()
 ) -> None:
     """Replace the partitions for which there are `rows` and leave all others as they are."""
-    writer = _writer(_rebalanced(rows, partition_by), partition_by, cluster_by)
+    writer = _writer(_dealt(rows, partition_by, cluster_by), partition_by, cluster_by)
     writer.option("partitionOverwriteMode", "dynamic").save(path)
 
 
-def publish(
-    spark: SparkSession, catalog_name: str, path: str, schema: str, partition_by: Sequence[str] = ()
+def publish(spark: SparkSession, catalog_name: str, path: str, schema: str, partition_by: Sequence[str]) -> None:
+    """Make `catalog_name` show the partitions that are stored at `path` now, creating the entry if it is missing."""
+    with _catalog_entry(spark, catalog_name):
+        _create_entry(spark, catalog_name, path, schema, partition_by)
+        spark.catalog.recoverPartitions(catalog_name)
+
+
+def publish_days(
+    spark: SparkSession, catalog_name: str, path: str, schema: str, column: str, folders: Mapping[date | None, str]
 ) -> None:
-    """Make `catalog_name` show what is stored at `path` now, creating the entry if it is missing."""
-    location = "'" + files.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'") + "'"
-    layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    """Make `catalog_name` a table whose day partitions, in a last `column`, lie in the given folders."""
+
+    def partition(day: date | None) -> str:
+        return f"PARTITION ({column} = '{day or files.NULL_PARTITION}') LOCATION {_location(spark, folders[day])}"
+
     with _catalog_entry(spark, catalog_name):
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {catalog_name} ({schema}) USING parquet {layout} LOCATION {location}")
-        if partition_by:
-            spark.catalog.recoverPartitions(catalog_name)
-        else:
-            spark.sql(f"ALTER TABLE {catalog_name} SET LOCATION {location}")
+        if spark.catalog.tableExists(catalog_name):
+            if spark.catalog.getTable(catalog_name).tableType != "EXTERNAL":
+                raise FileExistsError(f"{catalog_name} is managed by the catalog, and replacing it would delete its data")
+            spark.sql(f"DROP TABLE {catalog_name}")
+        _create_entry(spark, catalog_name, path, f"{schema}, {column} date", [column])
+        if folders:
+            spark.sql(f"ALTER TABLE {catalog_name} ADD {' '.join(map(partition, folders))}")
+
+
+def _create_entry(spark: SparkSession, catalog_name: str, path: str, schema: str, partition_by: Sequence[str]) -> None:
+    layout = f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION {_location(spark, path)}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {catalog_name} ({schema}) USING parquet {layout}")
+
+
+def _location(spark: SparkSession, path: str) -> str:
+    return "'" + files.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _refuse_foreign_files(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
@@ -72,12 +93,13 @@ def _catalog_entry(spark: SparkSession, catalog_name: str) -> Iterator[None]:
         yield
 
 
-def _rebalanced(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Bring equal values together in tasks of even size; a large day or a hot key is split over several.
+def _dealt(rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
+    """Deal the rows out to tasks of even size, splitting a large day or a hot key over several.
 
-    Unlike range partitioning, this does not compute the rows a second time to sample them.
+    Clustered rows go by range, so the files of a partition hold disjoint ranges of keys and a lookup opens one. The
+    sample that finds the ranges repeats only the work after the last shuffle of `rows`.
     """
-    return rows.hint("rebalance", *columns)
+    return rows.repartitionByRange(*partition_by, *cluster_by) if cluster_by else rows.hint("rebalance", *partition_by)
 
 
 def _writer(rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrameWriter:

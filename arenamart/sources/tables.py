@@ -1,32 +1,36 @@
 """Stored tables and the ways to update them. Each table takes one writer at a time."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from arenamart.operators.lookup import KeySet
 from arenamart.operators.merge import merge_rows
-from arenamart.scratch import materialize
+from arenamart.scratch import materialize_counting
 from arenamart.sources import files, sinks
+from arenamart.sources.versions import STORAGE_DAY, VersionedDays
 
 NAMESPACE = "dwh"
 DAY_COLUMN = "date_utc"
 
-# The folder name that Spark gives to a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, columns (as DDL), key, and the order of the rows in its files."""
+    """A table's name, columns (as DDL), key, and the order of the rows in its files.
+
+    A table that is updated by key keeps each row in the folder of its `storage_day`, so that an update can leave
+    the other days alone. By default all rows share one folder.
+    """
 
     name: str
     schema: str
     keys: tuple[str, ...]
     cluster_by: tuple[str, ...] = ()
+    storage_day: Callable[[], Column] = field(default=lambda: F.lit(None).cast("date"), compare=False)
 
     @property
     def columns(self) -> list[str]:
@@ -80,47 +84,64 @@ class DayTable(StoredTable):
 class KeyedTable(StoredTable):
     """A table that is updated by merging on its key.
 
-    Parquet files cannot be changed in place, so every write makes a new `version=<n>` folder, and the
-    newest complete one is the table. A write that stops halfway loses nothing and disturbs no reader.
+    Parquet files cannot be changed in place, so a merge makes a new version of the days that hold or get one of its
+    keys. Of the other days it reads only the keys. A write that stops halfway loses nothing and disturbs no reader.
     """
 
     def exists(self) -> bool:
-        return self.current_folder() is not None
+        return self._days.latest() is not None
 
-    def current_folder(self) -> str | None:
-        """The folder that holds the table now. Those with lower numbers may be expired."""
-        folders = map(self._version_folder, reversed(self._versions()))
-        return next((folder for folder in folders if files.is_complete(self.spark, folder)), None)
+    def current_folders(self) -> list[str]:
+        """The folders that hold the table now. Other day folders may be expired."""
+        return sorted(self._days.folders(self._days.latest()).values())
 
     def read(self) -> DataFrame:
-        folder = self.current_folder()
-        if folder is None:
+        version = self._days.latest()
+        if version is None:
             raise FileNotFoundError(f"{self.spec.name} has not been built at {self.path}")
-        return self.spark.read.schema(self.spec.schema).parquet(folder)
+        return self._days.read(version)
 
-    def replace(self, rows: DataFrame) -> None:
-        self._add_version(self.spec.conform(rows), rebalance=True)
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Build the table in full, as the `next_version`."""
+        version = version or self.next_version()
+        files.mark(self.spark, f"{self.notes_folder(version)}/_BUILD")
+        self._write(version, self.spec.conform(rows))
 
     def merge(self, rows: DataFrame, update_columns: Sequence[str] | None = None, match_nulls: bool = True) -> None:
         """Upsert `rows`, as `merge_rows` describes. A missing table is created."""
-        incoming = materialize(self.spec.conform(rows), f"{self.spec.name}-incoming")
-        if not self.exists():
+        incoming, count = materialize_counting(self.spec.conform(rows), f"{self.spec.name}-incoming")
+        base = self._days.latest()
+        if base is None:
             self.replace(incoming)
-        elif not incoming.isEmpty():
-            merged = merge_rows(self.read(), incoming, self.spec.keys, update_columns, match_nulls)
-            self._add_version(merged, rebalance=False)
+        elif count:
+            matched = KeySet(incoming.select(*self.spec.keys), count).pick(self._days.read(base))
+            days = days_of(incoming.union(matched), self.spec.storage_day())
+            merged = merge_rows(self._days.read(base, days), incoming, self.spec.keys, update_columns, match_nulls)
+            self._write(self.next_version(), merged, base, days)
 
-    def _add_version(self, rows: DataFrame, rebalance: bool) -> None:
-        folder = self._version_folder(max(self._versions(), default=0) + 1)
-        sinks.write_table(rows, folder, cluster_by=self.spec.cluster_by, rebalance=rebalance)
-        if self.catalog_name:
-            sinks.publish(self.spark, self.catalog_name, folder, self.spec.schema)
+    def next_version(self) -> int:
+        return max([0, *self._days.numbers(), *self._builds()]) + 1
 
-    def _versions(self) -> list[int]:
-        return files.numbered_children(self.spark, self.path, "version")
+    def last_build(self) -> int:
+        """The version in which the table was last built in full."""
+        return next(number for number in reversed(self._builds()) if self._days.latest(number) == number)
 
-    def _version_folder(self, version: int) -> str:
-        return f"{self.path}/version={version}"
+    def notes_folder(self, build: int) -> str:
+        """Where a job may keep what holds from the full `build` of that version until the next."""
+        return f"{self.path}/build={build}"
+
+    @property
+    def _days(self) -> VersionedDays:
+        return VersionedDays(self.spark, self.path, self.spec.schema, self.spec.cluster_by)
+
+    def _builds(self) -> list[int]:
+        return files.numbered_children(self.spark, self.path, "build")
+
+    def _write(self, version: int, rows: DataFrame, base: int | None = None, days: Iterable[date | None] = ()) -> None:
+        self._days.write(version, rows.withColumn(STORAGE_DAY, self.spec.storage_day()), base, days)
+        if self.catalog_name:
+            folders = self._days.folders(version)
+            sinks.publish_days(self.spark, self.catalog_name, self.path, self.spec.schema, STORAGE_DAY, folders)
 
 
 @dataclass(frozen=True)
@@ -138,22 +159,18 @@ class BatchLog:
         rows = rows.select(*StructType.fromDDL(self.schema).names, F.lit(batch_id).alias("batch_id"))
         sinks.overwrite_partitions(rows, self.path, [DAY_COLUMN, "batch_id"])
 
-    def has_batch(self, batch_id: int, days: Iterable[date | None]) -> bool:
-        """Whether the batch has been added to any of `days`."""
-        return any(files.exists(self.spark, f"{self.path}/{_day_folder(day)}/batch_id={batch_id}") for day in days)
-
     def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
         """The logged rows, each with its `batch_id`."""
         return _read_days(self.spark, self.path, f"{self.schema}, batch_id bigint", days)
 
 
-def days_of(rows: DataFrame) -> list[date | None]:
+def days_of(rows: DataFrame, day: Column | str = DAY_COLUMN) -> list[date | None]:
     """The distinct days among `rows`. The calendar bounds their number, whatever the number of rows."""
-    return [day for (day,) in rows.select(DAY_COLUMN).distinct().collect()]
+    return [value for (value,) in rows.select(day).distinct().collect()]
 
 
 def _day_folder(day: date | None) -> str:
-    return f"{DAY_COLUMN}={day or _NULL_PARTITION}"
+    return f"{DAY_COLUMN}={day or files.NULL_PARTITION}"
 
 
 def _read_days(spark: SparkSession, path: str, schema: str, days: Iterable[date | None] | None) -> DataFrame:

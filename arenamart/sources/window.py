@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,16 @@ LOOKBACK_DAYS = 1
 LOOKBACK_HOURS = 2
 
 
+class Lookback(NamedTuple):
+    """How far back a scheduled run looks: whole `hours` of event time, and `days` of booking dates."""
+
+    hours: int = LOOKBACK_HOURS
+    days: int = LOOKBACK_DAYS
+
+
+DEFAULT_LOOKBACK = Lookback()
+
+
 @dataclass(frozen=True)
 class RefreshWindow:
     """A range of booking dates and a range of event times. All four ends are inclusive."""
@@ -24,11 +34,16 @@ class RefreshWindow:
     end_time: datetime
 
     @classmethod
-    def at(cls, clock: datetime) -> Self:
-        """The default window of a run started at `clock`."""
-        hour = utc(clock).replace(minute=0, second=0, microsecond=0)
-        today = hour.date()
-        return cls(today - timedelta(days=LOOKBACK_DAYS), today, hour - timedelta(hours=LOOKBACK_HOURS), hour)
+    def at(cls, clock: datetime, lookback: Lookback = DEFAULT_LOOKBACK) -> Self:
+        """The window of a run started at `clock`. Its dates reach at least as far back as its times."""
+        if min(lookback) < 0:
+            raise ValueError(f"A run cannot look forward: {lookback}")
+        end_time = utc(clock).replace(minute=0, second=0, microsecond=0)
+        start_time, today = end_time - timedelta(hours=lookback.hours), end_time.date()
+        return cls(min(today - timedelta(days=lookback.days), start_time.date()), today, start_time, end_time)
+
+    def __str__(self) -> str:
+        return f"dates {self.start_date} to {self.end_date} and times {self.start_time} to {self.end_time}"
 
     def narrowed_to_times(self) -> Self:
         """The window without those of its dates that its time range does not touch."""

@@ -1,20 +1,21 @@
 """Live views of play: traffic per tournament, sessions, and games that were never finished."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arenamart.analytics.sessions import SESSION_GAP, activity_spans, merge_spans
 from arenamart.functions.events import CLAIM, FINISH, JOIN, PURCHASE, is_kind, on
-from arenamart.functions.times import HOUR, MINUTE, floor_time, period_number, shift_time
+from arenamart.functions.times import HOUR, MINUTE, floor_time, period_number, shift_time, utc_date
 from arenamart.functions.values import known, money_total, total
 from arenamart.operators.grain import collapse_to_grain
 from arenamart.operators.joins import join_on
 from arenamart.operators.lookup import KeySet
-from arenamart.scratch import materialize
-from arenamart.sources.tables import TableSpec
+from arenamart.scratch import materialize, materialize_counting
+from arenamart.sources.tables import BatchLog, TableSpec, days_of
 from arenamart.sources.window import LOOKBACK_HOURS
 from arenamart.streaming.job import LiveTableJob
-from arenamart.streaming.live_table import LiveTable
 
 FINISH_DEADLINE = 15 * MINUTE
 
@@ -54,7 +55,8 @@ class WindowActivityStream(LiveTableJob):
 class SessionsStream(LiveTableJob):
     """Play sessions, open ones included. A late event that bridges a pause joins two sessions into one.
 
-    The stored sessions are the only state: a batch's activity is merged into those of its players.
+    The stored sessions are the only state: a batch's activity is merged into those of its players. They are stored
+    by the day on which they end, so the days before a batch's earliest event are not read.
     """
 
     spec = TableSpec(
@@ -63,21 +65,24 @@ class SessionsStream(LiveTableJob):
             player_id string, start_time timestamp, end_time timestamp, event_count bigint, joins bigint,
             revenue decimal(28,2)
         """,
-        keys=("player_id", "start_time"),
+        keys=("player_id", "end_time"),
+        storage_day=lambda: utc_date("end_time"),
     )
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         stored = materialize(self._within_reach(batch, batch_id), "sessions")
         merged = merge_spans(stored.unionByName(activity_spans(batch).drop("slot")))
-        # A session has changed if its event count has, and is superseded if no session starts with it any more.
+        # A session has changed if its event count has, and is superseded if no session ends with it any more.
         count = F.col("event_count")
         both = merged.join(stored.select(*self.spec.keys, count.alias("stored_count")), list(self.spec.keys), "full")
         return both.where(~count.eqNullSafe(F.col("stored_count"))).withColumn("deleted", count.isNull())
 
     def _within_reach(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The stored sessions of the batch's players, but for those over before a player's earliest new event."""
-        stored = self.table.read(before=batch_id, only=KeySet.of(batch, ["player_id"]))
         earliest = batch.groupBy("player_id").agg(F.min("timestamp_utc").alias("earliest"))
+        earliest, players = materialize_counting(earliest, "session-reach")
+        (first_day,) = earliest.agg(utc_date(shift_time(F.min("earliest"), -SESSION_GAP))).first()
+        stored = self.table.read(batch_id, KeySet(earliest.select("player_id"), players), first_day or date.max)
         is_reached = F.col("earliest") < shift_time("end_time", SESSION_GAP)
         return join_on(stored, earliest, ["player_id"], "left_semi", is_reached)
 
@@ -85,8 +90,9 @@ class SessionsStream(LiveTableJob):
 class UnfinishedGamesStream(LiveTableJob):
     """The entries with no finish within 15 minutes of joining: crashes and abandoned games.
 
-    A late join can move an entry's deadline, so finishes are remembered. The first and last of each quarter
-    of an hour are enough, since the 15 minutes cover the end of one quarter and the start of the next.
+    Each entry's first join and its first and last finish are stream state, so a batch looks up only its own entries.
+    They settle all but the rare entry with finishes on both sides of its 15 minutes. For that, the first and last
+    finish of each quarter of an hour are logged by day: the 15 minutes cover the end of one and the start of the next.
     """
 
     spec = TableSpec(
@@ -94,35 +100,31 @@ class UnfinishedGamesStream(LiveTableJob):
         schema="player_id string, room_id string, joined_time timestamp, coins_spent bigint",
         keys=("player_id", "room_id"),
     )
-    _QUARTERS = TableSpec(
-        name="entry_quarters",
-        schema=f"{spec.schema}, quarter bigint, first_finish timestamp, last_finish timestamp",
-        keys=(*spec.keys, "quarter"),
-    )
+    _QUARTERS = "player_id string, room_id string, first_finish timestamp, last_finish timestamp, date_utc date"
     _COMBINERS = {"joined_time": F.min, "coins_spent": F.max, "first_finish": F.min, "last_finish": F.max}
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return events.where(is_kind(JOIN, FINISH) & known(*self.spec.keys, "timestamp_utc")).select(
+        """A row per entry, whose `quarter` is null, and one for each quarter in which it has a finish."""
+        quarters = F.array(F.lit(None), on(FINISH, period_number("timestamp_utc", FINISH_DEADLINE)))
+        stages = events.where(is_kind(JOIN, FINISH) & known(*self.spec.keys, "timestamp_utc")).select(
             *self.spec.keys,
+            F.explode(F.array_distinct(quarters)).alias("quarter"),
             on(JOIN, "timestamp_utc").alias("joined_time"),
             on(JOIN, "coins_spent").alias("coins_spent"),
-            period_number("timestamp_utc", FINISH_DEADLINE).alias("quarter"),
             on(FINISH, "timestamp_utc").alias("first_finish"),
             on(FINISH, "timestamp_utc").alias("last_finish"),
         )
+        return collapse_to_grain(stages, [*self.spec.keys, "quarter"], self._COMBINERS)
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        memory = LiveTable(self.spark, self._QUARTERS, self.folder)
-        remembered = memory.read(before=batch_id, only=KeySet.of(batch, self.spec.keys))
-        quarters = collapse_to_grain(remembered.unionByName(batch), self._QUARTERS.keys, self._COMBINERS)
-        quarters = memory.merge(batch_id, quarters)
-
-        # This window holds at most one row per quarter of an hour.
-        start = F.min("joined_time").over(Window.partitionBy(*self.spec.keys))
-        deadline = shift_time(start, FINISH_DEADLINE)
+        batch, quarters = materialize(batch, "entries"), BatchLog(self.spark, self._QUARTERS, f"{self.folder}/quarters")
+        quarters.add(batch_id, batch.where(known("quarter")).withColumn("date_utc", utc_date("first_finish")))
+
+        start, deadline = F.col("joined_time"), shift_time("joined_time", FINISH_DEADLINE)
         in_time = F.col("first_finish").between(start, deadline) | F.col("last_finish").between(start, deadline)
-        return (
-            quarters.withColumn("deleted", F.coalesce(in_time, F.lit(False)))
-            .transform(collapse_to_grain, self.spec.keys, self._COMBINERS | {"deleted": F.max})
-            .where(known("joined_time"))
-        )
+        entries = batch.where(F.col("quarter").isNull() & known("joined_time"))
+        unsettled = entries.where((F.col("first_finish") < start) & (F.col("last_finish") > deadline))
+        if days := days_of(unsettled, F.explode(F.array(utc_date(start), utc_date(deadline)))):
+            logged = join_on(unsettled.select(*self.spec.columns), quarters.read(days), self.spec.keys)
+            entries = entries.unionByName(logged, allowMissingColumns=True)
+        return entries.groupBy(*self.spec.columns).agg((F.count_if(in_time) > 0).alias("deleted"))

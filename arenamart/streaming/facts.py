@@ -1,75 +1,134 @@
 """Keeping the fact tables current from a stream."""
 
-from collections.abc import Callable, Sequence
+from abc import abstractmethod
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
-from arenamart.facts.daily_player import PLAYER_DAY, fct_daily_player
-from arenamart.facts.games import ROOM_DAY, fct_games
-from arenamart.facts.rooms import FCT_ROOMS, fct_rooms
+from arenamart.facts import daily_player, games
+from arenamart.facts.room_ledger import RoomLedger
+from arenamart.facts.rooms import FCT_ROOMS, ROOM, RoomParts, fct_rooms, room_events
+from arenamart.facts.streaks import match_results
 from arenamart.functions.events import GAME_STAGES, is_kind
 from arenamart.operators.joins import not_matching
 from arenamart.operators.lookup import KeySet
 from arenamart.plans.warehouse import Warehouse
-from arenamart.sources.schemas import EVENT
+from arenamart.session import run_together
+from arenamart.sources import files
 from arenamart.sources.tables import BatchLog, DayTable, KeyedTable, days_of
 from arenamart.streaming.job import LiveTableJob, StreamJob
 
+# The batch number of the events from before a stream's first start.
+_SEED_BATCH = -1
 
-class DayFactStream(StreamJob):
-    """Logs each batch, then recomputes from the log the units that the batch touches.
 
-    A `unit` is a part of a day whose fact rows depend on its own events alone. Other days are neither read
-    nor written.
+class WarehouseStream(StreamJob):
+    """A job that rewrites rows of the warehouse's `tables` from the events that it has been given.
+
+    It would destroy rows that rest on other events. So it does not start on tables that were built without it,
+    unless it has been seeded with the log so far.
+    """
+
+    tables: Sequence[DayTable | KeyedTable]
+
+    def seed(self, history: DataFrame) -> None:
+        """Take in the events from before the first start, which the stream must not deliver again.
+
+        Only the first call that finishes has an effect, so a restarted job may simply call it again.
+        """
+        if not self._has_begun():
+            self.apply(self.prepare(history), _SEED_BATCH)
+            files.mark(self.spark, f"{self.folder}/_SEEDED")
+
+    def check_start(self) -> None:
+        built = [table.spec.name for table in self.tables if table.exists()]
+        if built and not self._has_begun():
+            raise RuntimeError(f"{built[0]} was not built by this stream. Seed the stream with the event log first.")
+
+    def _has_begun(self) -> bool:
+        return bool({"_SEEDED", "progress"} & set(files.children(self.spark, self.folder)))
+
+
+class DayFactStream(WarehouseStream):
+    """Logs each batch as partial totals, then adds those up for the units that the batch touches.
+
+    A `unit` is a part of a day whose fact rows depend on its own events alone. No event is read twice, and other
+    days are neither read nor written.
     """
 
-    model: Callable[[DataFrame], DataFrame]
     unit: Sequence[str]
 
     def __init__(self, table: DayTable, folder: str):
         super().__init__(table.spark, folder)
-        self.table = table
-        self.log = BatchLog(table.spark, EVENT.toDDL(), f"{folder}/events")
+        self.table, self.tables = table, [table]
+
+    @abstractmethod
+    def parts(self, events: DataFrame) -> dict[str, DataFrame]:
+        """What has to be remembered of `events`, by name."""
+
+    @abstractmethod
+    def model(self, **parts: DataFrame) -> DataFrame:
+        """The fact rows, from the parts of any number of batches."""
+
+    def log(self, batch: DataFrame, batch_id: int) -> dict[str, BatchLog]:
+        """Add the batch's parts to their logs, and return those."""
+        parts = self.parts(batch)
+        logs = {name: BatchLog(self.spark, rows.schema.toDDL(), f"{self.folder}/{name}") for name, rows in parts.items()}
+        files.mark(self.spark, self._attempt_marker(batch_id))
+        run_together(self.spark, *(partial(logs[name].add, batch_id, rows) for name, rows in parts.items()))
+        return logs
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = KeySet.of(batch, self.unit)
-        days = days_of(touched.rows)
-        is_retry = self.log.has_batch(batch_id, days)
-        self.log.add(batch_id, batch)
-        events = self.log.read(days)
+        is_retry = files.exists(self.spark, self._attempt_marker(batch_id))
+        logs, touched = run_together(self.spark, lambda: self.log(batch, batch_id), lambda: KeySet.of(batch, self.unit))
         if not self.table.exists():
-            self.table.replace(self.model(self.log.read()))
-        elif is_retry:
+            self.table.replace(self.model(**{name: log.read() for name, log in logs.items()}))
+            return
+        days = days_of(touched.rows)
+        if is_retry:
             # The attempt that was stopped may have left these days half replaced, so none of them is reused.
-            self.table.overwrite_days(self.model(events))
+            self.table.overwrite_days(self.model(**{name: log.read(days) for name, log in logs.items()}))
         else:
-            untouched = not_matching(self.table.read(days), touched.rows, self.unit)
-            self.table.overwrite_days(untouched.union(self.model(touched.pick(events))))
+            changed = self.model(**{name: touched.pick(log.read(days)) for name, log in logs.items()})
+            self.table.overwrite_days(not_matching(self.table.read(days), touched.rows, self.unit).union(changed))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _attempt_marker(self, batch_id: int) -> str:
+        return f"{self.folder}/attempts/{batch_id}"
+
 
 class DailyPlayerStream(DayFactStream):
     """Keeps `fct_daily_player` current. A late event corrects its own day, balances and streaks included."""
 
-    model = staticmethod(fct_daily_player)
-    unit = PLAYER_DAY
+    unit = daily_player.PLAYER_DAY
+
+    def parts(self, events: DataFrame) -> dict[str, DataFrame]:
+        return {"totals": daily_player.partial_totals(events), "results": match_results(events)}
+
+    def model(self, totals: DataFrame, results: DataFrame) -> DataFrame:
+        return daily_player.from_partial_totals(totals, results)
 
 
 class GamesStream(DayFactStream):
     """Keeps `fct_games` current. A late join also corrects the occupancy of the room's other entries."""
 
-    model = staticmethod(fct_games)
-    unit = ROOM_DAY
+    unit = games.ROOM_DAY
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return events.where(is_kind(*GAME_STAGES))
 
+    def parts(self, events: DataFrame) -> dict[str, DataFrame]:
+        return {"totals": games.partial_totals(events)}
+
+    def model(self, totals: DataFrame) -> DataFrame:
+        return games.from_partial_totals(totals)
+
 
 class RoomsStream(LiveTableJob):
-    """Keeps a live `fct_rooms`. The totals are stream state, so a batch costs only what it changes."""
+    """Keeps a live `fct_rooms` of its own. The totals are stream state, so a batch costs only what it changes."""
 
     spec = FCT_ROOMS
 
@@ -77,28 +136,37 @@ class RoomsStream(LiveTableJob):
         return fct_rooms(events)
 
 
-class WarehouseRoomsStream(StreamJob):
-    """The same into the warehouse's table. Each batch writes a new version of it, which suits slow triggers."""
+class WarehouseRoomsStream(WarehouseStream):
+    """Keeps the warehouse's `fct_rooms` current. A batch's rooms get their earlier totals from a ledger."""
 
     def __init__(self, table: KeyedTable, folder: str):
         super().__init__(table.spark, folder)
-        self.table = table
-
-    def prepare(self, events: DataFrame) -> DataFrame:
-        return fct_rooms(events)
+        self.table, self.tables = table, [table]
+        self.ledger = RoomLedger(table.spark, f"{folder}/ledger")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(batch)
+        parts, earlier = RoomParts.of(batch), self.ledger.parts(KeySet.of(room_events(batch), ROOM), batch_id - 1)
+        rooms = earlier.plus(parts).rooms()
+        run_together(self.spark, lambda: self.table.merge(rooms), lambda: self.ledger.add(batch_id, parts))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
-def start_hourly_facts(
-    events: DataFrame, warehouse: Warehouse, folder: str, every: str | None = None, state_partitions: int | None = None
-) -> list[StreamingQuery]:
-    """Take the place of the hourly schedule: keep the warehouse's games and rooms current, missing nothing."""
-    return [
-        GamesStream(warehouse.games, f"{folder}/games").start(events, every),
-        WarehouseRoomsStream(warehouse.rooms, f"{folder}/rooms").start(events, every, state_partitions),
-    ]
+class HourlyFactsStream(WarehouseStream):
+    """Takes the place of the hourly schedule. A batch is done only once both games and rooms have it."""
+
+    def __init__(self, warehouse: Warehouse, folder: str):
+        super().__init__(warehouse.games.spark, folder)
+        self.warehouse, self.tables = warehouse, [warehouse.games, warehouse.rooms]
+        self.jobs = GamesStream(warehouse.games, folder), WarehouseRoomsStream(warehouse.rooms, folder)
+
+    def prepare(self, events: DataFrame) -> DataFrame:
+        return events.where(is_kind(*GAME_STAGES))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        run_together(self.spark, *(partial(job.apply, batch, batch_id) for job in self.jobs))
+
+    def read(self) -> DataFrame:
+        """The warehouse's control totals."""
+        return self.warehouse.control_totals()

@@ -43,6 +43,9 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored result as of the last batch."""
 
+    def check_start(self) -> None:
+        """Raise an error if starting would do harm. By default it never does."""
+
     def start(
         self, events: DataFrame, every: str | None = None, state_partitions: int | None = None
     ) -> StreamingQuery:
@@ -51,6 +54,7 @@ class StreamJob(ABC):
         An aggregate's state is split into `state_partitions`, by default the session's shuffle partitions.
         The first start fixes that number for good, and every batch commits each partition.
         """
+        self.check_start()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(events).writeStream.outputMode("update").foreachBatch(self.apply).trigger(**trigger)
         settings = {name: self.spark.conf.get(name, default) for name, default in _STATE_SETTINGS.items()}

@@ -1,6 +1,7 @@
 """A keyed table that a stream can update without rewriting it."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,15 +9,16 @@ from pyspark.sql import functions as F
 from arenamart.operators.joins import not_matching
 from arenamart.operators.lookup import KeySet
 from arenamart.sources import files, sinks
-from arenamart.sources.tables import TableSpec
+from arenamart.sources.tables import TableSpec, days_of
+from arenamart.sources.versions import STORAGE_DAY, VersionedDays
 
 
 @dataclass(frozen=True)
 class LiveTable:
     """Each batch stores only the rows that it changes, and a key's latest change counts.
 
-    Every `snapshot_every` batches the changes are folded into a snapshot, so a read never has to combine
-    more than that many. Folders numbered below the latest snapshot may be expired.
+    Every `snapshot_every` batches the changes are folded into the storage days that they touch, so a read never has
+    to combine more than that many. Changes numbered below the latest snapshot may be expired.
     """
 
     spark: SparkSession
@@ -27,41 +29,59 @@ class LiveTable:
     def merge(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Upsert `rows` on the key and return them as stored. Rows whose `deleted` is true remove their key."""
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
-        if len(self._changes(self._snapshot(batch_id), batch_id)) >= self.snapshot_every:
-            sinks.write_table(self.read(before=batch_id), self._path("snapshot", batch_id), cluster_by=self.spec.keys)
+        snapshot = self._snapshots.latest(batch_id)
+        if len(pending := self._pending(snapshot, batch_id)) >= self.snapshot_every:
+            self._fold(snapshot, self._changes(pending), batch_id)
         changes = rows.withColumns({"deleted": deleted, "batch_id": F.lit(batch_id)})
-        sinks.write_table(self._change_spec.conform(changes), self._path("changes", batch_id))
-        return self._read_folders(self._change_spec, "changes", [batch_id])
-
-    def read(self, before: int | None = None, only: KeySet | None = None) -> DataFrame:
-        """The table as it is, or as it was `before` a batch; all of it, or `only` the rows of some keys."""
-        snapshot = self._snapshot(before)
-        base = self._read_folders(self.spec, "snapshot", [] if snapshot is None else [snapshot])
-        changes = self._read_folders(self._change_spec, "changes", self._changes(snapshot, before))
+        sinks.write_table(self._change_spec.conform(changes), self._changes_path(batch_id))
+        return self._changes([batch_id])
+
+    def read(self, before: int | None = None, only: KeySet | None = None, since: date | None = None) -> DataFrame:
+        """The table as it is, or as it was `before` a batch.
+
+        It can be narrowed to `only` the rows of some keys, and to the storage days `since` a date. The files of
+        earlier days are then not opened.
+        """
+        snapshot = self._snapshots.latest(before)
+        changes, days = self._changes(self._pending(snapshot, before)), self._snapshots.folders(snapshot)
+        base = self._snapshots.read(snapshot, since and [day for day in days if day and day >= since])
         if only:
             base, changes = only.pick(base), only.pick(changes)
-        newest_first = Window.partitionBy(*self.spec.keys).orderBy(F.desc("batch_id"))
-        latest = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1 AND NOT deleted")
-        latest = latest.select(*self.spec.columns)
-        return latest if snapshot is None else not_matching(base, changes, self.spec.keys).union(latest)
+        rows = self._combined(base if days else None, changes)
+        return rows.where(self.spec.storage_day() >= since) if since else rows
+
+    @property
+    def _path(self) -> str:
+        return f"{self.folder}/{self.spec.name}"
+
+    @property
+    def _snapshots(self) -> VersionedDays:
+        """Snapshot n holds the batches below n."""
+        return VersionedDays(self.spark, self._path, self.spec.schema, self.spec.keys, "snapshot")
 
     @property
     def _change_spec(self) -> TableSpec:
         return TableSpec(self.spec.name, f"{self.spec.schema}, deleted boolean, batch_id bigint", self.spec.keys)
 
-    def _snapshot(self, before: int | None) -> int | None:
-        """The number of the snapshot to start from. Snapshot n holds the batches below n."""
-        numbers = files.numbered_children(self.spark, f"{self.folder}/{self.spec.name}", "snapshot")
-        usable = (number for number in reversed(numbers) if before is None or number <= before)
-        return next((n for n in usable if files.is_complete(self.spark, self._path("snapshot", n))), None)
+    def _combined(self, base: DataFrame | None, changes: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.spec.keys).orderBy(F.desc("batch_id"))
+        latest = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1 AND NOT deleted")
+        latest = latest.select(*self.spec.columns)
+        return latest if base is None else not_matching(base, changes, self.spec.keys).union(latest)
+
+    def _fold(self, snapshot: int | None, changes: DataFrame, batch_id: int) -> None:
+        superseded = KeySet.of(changes, self.spec.keys).pick(self._snapshots.read(snapshot))
+        days = days_of(superseded.union(self._combined(None, changes)), self.spec.storage_day())
+        rows = self._combined(self._snapshots.read(snapshot, days), changes)
+        self._snapshots.write(batch_id, rows.withColumn(STORAGE_DAY, self.spec.storage_day()), snapshot, days)
 
-    def _changes(self, snapshot: int | None, before: int | None) -> list[int]:
-        numbers = files.numbered_children(self.spark, f"{self.folder}/{self.spec.name}", "changes")
+    def _pending(self, snapshot: int | None, before: int | None) -> list[int]:
+        numbers = files.numbered_children(self.spark, self._path, "changes")
         pending = [n for n in numbers if n >= (snapshot or 0) and (before is None or n < before)]
-        return [n for n in pending if files.is_complete(self.spark, self._path("changes", n))]
+        return [n for n in pending if files.is_complete(self.spark, self._changes_path(n))]
 
-    def _read_folders(self, spec: TableSpec, kind: str, numbers: list[int]) -> DataFrame:
-        return files.read_parquet(self.spark, spec.schema, (self._path(kind, number) for number in numbers))
+    def _changes(self, numbers: list[int]) -> DataFrame:
+        return files.read_parquet(self.spark, self._change_spec.schema, map(self._changes_path, numbers))
 
-    def _path(self, kind: str, number: int) -> str:
-        return f"{self.folder}/{self.spec.name}/{kind}={number}"
+    def _changes_path(self, number: int) -> str:
+        return f"{self._path}/changes={number}"

@@ -76,10 +76,33 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_shuffle(result: DataFrame) -> int:
+    """The most rows that any shuffle writes in a run of `result`."""
+
+    def rows(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return rows(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return rows(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = (rows(children.apply(number)) for number in range(children.size()))
+        return max([written.get().value() if written.isDefined() else 0, *below])
+
+    result.collect()
+    return rows(result._jdf.queryExecution().executedPlan())
+
+
 def data_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+def spoil_rows(file: Path) -> None:
+    """Overwrite a Parquet file's rows with zeros, on purpose, so that only its statistics can still be read."""
+    content = file.read_bytes()
+    footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+    file.write_bytes(content[:4] + bytes(footer - 4) + content[footer:])
+
+
 def _in_utc(value):
     return value.astimezone(UTC) if isinstance(value, datetime) else value
 

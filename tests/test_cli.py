@@ -4,7 +4,8 @@ import pytest
 from arenamart.cli import main
 from arenamart.facts.games import fct_games
 from arenamart.facts.rooms import fct_rooms
-from arenamart.functions.events import JOIN
+from arenamart.functions.events import CLOSE, JOIN
+from arenamart.functions.times import utc
 from arenamart.plans.warehouse import Warehouse
 from arenamart.sources.schemas import EVENT_COLUMNS
 from tests.story import D2, EVENTS
@@ -35,7 +36,7 @@ def test_from_the_first_upload_to_a_failed_check(spark, tmp_path):
     assert main(["backfill", *target, "--dates", str(D2), str(D2)]) == 0
     games = fct_games(event_log(spark, events))
     assert_rows(spark.table("from_cli.fct_games").select(*games.columns), games)
-    assert_rows(spark.table("from_cli.fct_rooms"), fct_rooms(event_log(spark, events)))
+    assert_rows(spark.table("from_cli.fct_rooms").drop("storage_day"), fct_rooms(event_log(spark, events)))
     assert main(["check", *target]) == 1
 
 
@@ -51,3 +52,23 @@ def test_a_report_takes_its_date_from_the_command_line(spark, awkward_dir, tmp_p
     output = str(tmp_path / "report")
     main(["report", "unclaimed_rewards", "--data", awkward_dir, "--as-of", "1900-01-01", "--output", output])
     assert_rows(spark.read.parquet(output).select("stale_coins").distinct(), [(0,)])
+
+
+def test_a_dated_report_on_a_log_of_another_year_needs_its_date(spark, tmp_path):
+    events = [event(CLOSE, f"2031-05-0{day} 10:00", "a", f"r{day}", position=1) for day in (1, 2, 3)]
+    pq.write_table(event_table(events), tmp_path / "game_events.parquet")
+    command = ["report", "return_after_losing_streak", "--data", str(tmp_path), "--output", str(tmp_path / "report")]
+    with pytest.raises(SystemExit, match="needs --as-of"):
+        main(command)
+    main([*command, "--as-of", "2031-05-03"])
+    assert not spark.read.parquet(str(tmp_path / "report")).isEmpty()
+
+
+@pytest.mark.parametrize(("option", "rooms"), [([], 1), (["--lookback-hours", "6"], 2), (["--cover", "1"], 2)])
+def test_a_longer_lookback_catches_a_join_that_is_hours_late(spark, tmp_path, option, rooms):
+    late = event(JOIN, f"{D2} 06:10", "b", "late", arrived_at=utc(f"{D2} 12:00"))
+    pq.write_table(event_table([event(JOIN, f"{D2} 05:00", "a", "early"), late]), tmp_path / "log.parquet")
+    command = ["run", "hourly", "--events", str(tmp_path / "log.parquet"), "--warehouse", str(tmp_path), "--namespace", ""]
+    main([*command, "--clock", f"{D2}T06:05"])
+    main([*command, "--clock", f"{D2}T12:05", *option])
+    assert Warehouse.at(spark, str(tmp_path)).rooms.read().count() == rooms

@@ -1,12 +1,14 @@
 import random
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings, strategies
 
 from arenamart.facts.as_written import fct_daily_player_as_written, fct_games_as_written, fct_rooms_as_written
 from arenamart.facts.daily_player import fct_daily_player
 from arenamart.facts.games import fct_games
+from arenamart.facts.metrics import legacy_multipliers
 from arenamart.facts.rooms import fct_rooms
 from arenamart.functions.events import CLAIM, CLOSE, FINISH, JOIN, PURCHASE
 from arenamart.functions.times import utc
@@ -167,3 +169,17 @@ def test_the_order_of_the_events_does_not_matter(spark, model, size, seed):
     events = awkward.events(size, seed)
     shuffled = event_log(spark, random.Random(seed).sample(events, len(events)))
     assert_matches_sql(model(shuffled), statement(model.__name__), event_table(events))
+
+
+def test_the_null_room_is_full_only_if_it_has_no_seats(spark):
+    for capacity, is_full in ((0, 1), (1, 0)):
+        rooms = fct_rooms(event_log(spark, [event(JOIN, f"{D1} 10:00", "a", None, players_capacity=capacity)]))
+        assert_rows(rooms.select("actual_players", "is_full"), [(0, is_full)])
+
+
+def test_rows_with_a_null_key_are_not_inflated(spark, tmp_path):
+    logins = [event("login", f"{D1} 10:00", None)] * 3 + [event("login", f"{D1} 10:00", "a", date_utc=None)] * 2
+    joins = [event(JOIN, f"{D1} 10:00", "b", room, entry_fee=fee) for room in ("r", None) for fee in (1, 2)]
+    pq.write_table(event_table(logins + joins), tmp_path / "game_events.parquet")
+    expected = [("fct_daily_player", 1, 2), ("fct_daily_player", 16, 1), ("fct_rooms", 1, 1), ("fct_rooms", 2, 1)]
+    assert_rows(legacy_multipliers(spark, str(tmp_path)), expected)

@@ -1,20 +1,28 @@
+from datetime import date
+
+import pyarrow.parquet as pq
 import pytest
 
 from arenamart.facts.as_written import FCT_GAMES_AS_WRITTEN, FCT_ROOMS_AS_WRITTEN
 from arenamart.facts.daily_player import fct_daily_player
 from arenamart.facts.games import fct_games
-from arenamart.facts.rooms import fct_rooms
-from arenamart.functions.events import JOIN
+from arenamart.facts.room_ledger import RoomLedger
+from arenamart.facts.rooms import ROOM, RoomParts, fct_rooms
+from arenamart.functions.events import CLAIM, JOIN
 from arenamart.functions.times import utc
-from arenamart.plans import refresh, schedule
+from arenamart.operators.lookup import KeySet
+from arenamart.plans import coverage, refresh, schedule
 from arenamart.plans.rebuild import backfill, reprocess_late_events
+from arenamart.plans.room_history import ROOM_HISTORY, extend_room_history
 from arenamart.plans.schedule import DAILY, HOURLY, run_selection
 from arenamart.plans.warehouse import Warehouse
-from arenamart.sources.inputs import arrived_by, scan_events
+from arenamart.sources import files
+from arenamart.sources.inputs import arrived_by, read_events, scan_events
 from arenamart.sources.sinks import write_table
 from arenamart.sources.tables import DayTable, KeyedTable
+from arenamart.sqlspec import statement
 from tests.story import D1, D2, EVENTS
-from tests.support import assert_rows, data_files, event, event_log
+from tests.support import assert_matches_sql, assert_rows, data_files, event, event_log, event_table, spoil_rows
 
 
 @pytest.fixture(scope="module")
@@ -53,12 +61,67 @@ def test_day_refreshes_do_not_open_the_files_of_other_days(spark, story, warehou
     assert_rows(warehouse.games.read(), fct_games(arrived_by(story, clock)))
 
 
+def test_a_room_refresh_reads_no_settled_event_and_rewrites_no_other_day(spark, warehouse, tmp_path, monkeypatch):
+    def join(time: str, player: str, room: str | None, **values) -> dict:
+        return event(JOIN, f"2024-{time}", player, room, coins_spent=10, **values)
+
+    now = utc("2024-03-01 12:00")
+    settled = [join("02-01 10:00", "a", "claimed"), join("02-02 10:00", "a", "quiet"), join("02-03 10:00", "a", None)]
+    settled += [join("03-02 00:01", "a", "moves", arrived_at=utc("2024-02-20"))]
+    fresh = [event("login", "2024-02-28 10:00", "a"), event(CLAIM, "2024-03-01 11:00", "a", "claimed", coins_claimed=5)]
+    fresh += [join("03-01 11:00", "a", "claimed"), join("03-01 11:00", "b", None, entry_fee=7), join("03-01 11:59", "b", "moves")]
+    (tmp_path / "log").mkdir()
+    for name, rows in (("settled", settled[:3]), ("fresh", settled[3:] + fresh)):
+        pq.write_table(event_table(rows), tmp_path / "log" / f"{name}.parquet")
+    events = scan_events(spark, str(tmp_path / "log"))
+    refresh.refresh_rooms(events, warehouse.rooms, utc("2024-02-29"))
+    (quiet_day,) = (folder for folder in warehouse.rooms.current_folders() if folder.endswith("02-02"))
+    spoil_rows(tmp_path / "log" / "settled.parquet")
+
+    def fail(*args):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(files, "write_bytes", fail)
+        refresh.refresh_rooms(events, warehouse.rooms, now)
+    assert_rows(warehouse.rooms.read(), fct_rooms(event_log(spark, settled)))
+    refresh.refresh_rooms(events, warehouse.rooms, now)
+    assert_rows(warehouse.rooms.read(), fct_rooms(event_log(spark, settled + fresh)))
+    assert quiet_day in warehouse.rooms.current_folders()
+
+
+def test_a_ledger_holds_each_event_once_through_folds_and_retries(spark, story, tmp_path):
+    ledger = RoomLedger(spark, str(tmp_path), fold_every=2)
+    for position in (0, 1, 2, 2, 3):
+        ledger.add(position, RoomParts.of(event_log(spark, EVENTS[position::4])))
+    assert_rows(ledger.parts(KeySet.of(story, ROOM)).rooms(), fct_rooms(story))
+    assert_rows(ledger.parts(at_most=1).rooms(), fct_rooms(event_log(spark, EVENTS[0::4] + EVENTS[1::4])))
+
+
+def test_a_room_history_extended_after_a_stop_equals_one_built_at_once(spark, awkward_dir, tmp_path, monkeypatch):
+    events, table = read_events(spark, awkward_dir), KeyedTable(spark, ROOM_HISTORY, str(tmp_path))
+    extend_room_history(events, table, date(2024, 1, 11))
+    with monkeypatch.context() as patch:
+        patch.setattr(RoomLedger, "add", lambda *args: None)
+        extend_room_history(events, table, date(2024, 1, 13))
+    extend_room_history(events, table, date(2030, 1, 1))
+    assert_matches_sql(table.read(), statement("room_history"), awkward_dir)
+
+
+def test_an_arrival_belongs_to_the_first_run_that_can_see_it(spark):
+    arrivals = [utc(f"{D2} 00:{minute}") for minute in ("02", "05", "16")]
+    events = event_log(spark, [event("login", f"{D1} 22:30", "a", arrived_at=time) for time in arrivals])
+    assert_rows(coverage.date_window_catch(events).drop("start_date"), [(D2, 2, 2), (date(2024, 3, 3), 1, 0)])
+    hours = coverage.hour_window_catch(events).drop("start_time")
+    assert_rows(hours, [(utc(f"{D2} 00:00"), 2, 2), (utc(f"{D2} 01:00"), 1, 0)])
+
+
 def test_runs_without_events_change_no_file(story, warehouse, tmp_path):
     backfill(story, warehouse)
-    files = data_files(tmp_path)
+    before = data_files(tmp_path)
     for selector in (HOURLY, DAILY):
         run_selection(story, warehouse, selector, utc("2024-06-01 00:05"))
-    assert data_files(tmp_path) == files
+    assert data_files(tmp_path) == before
 
 
 def test_a_run_that_stopped_between_its_tables_can_be_run_again(story, warehouse, monkeypatch):

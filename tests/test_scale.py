@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from arenamart.analytics.economy import purchase_after_result
 from arenamart.analytics.tournaments import daily_leaderboard
 from arenamart.facts import metrics
 from arenamart.facts.daily_player import fct_daily_player
@@ -19,7 +20,7 @@ from arenamart.session import temporary_settings
 from arenamart.sketches.queries import approx_audience_overlap
 from arenamart.sources.inputs import read_events
 from arenamart.sources.queries import scan_time_window
-from tests.support import assert_rows, executed_plan
+from tests.support import assert_rows, executed_plan, largest_shuffle
 
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "Python")
 WHOLE_PLAN_TEXT = {"spark.sql.maxMetadataStringLength": "1000"}
@@ -32,6 +33,14 @@ def test_fact_tables_need_few_scans_and_no_python(spark, awkward_dir, model, sca
     assert not any(operator in plan for operator in SLOW_OPERATORS)
 
 
+@pytest.mark.parametrize("query", [fct_daily_player, purchase_after_result])
+def test_slicing_hot_keys_does_not_scan_the_log_again(spark, sliced, awkward_dir, query):
+    of_one_player = read_events(spark, awkward_dir).withColumn("player_id", F.substring("player_id", 1, 1))
+    with temporary_settings(spark, WHOLE_PLAN_TEXT):
+        plan = executed_plan(query(of_one_player))
+    assert "_slice" in plan and plan.count("game_events.parquet") == 1
+
+
 @pytest.mark.parametrize("query", [refresh_windows, events_missed_by_schedule, approx_audience_overlap])
 def test_ranges_and_pairs_are_matched_by_equi_joins(spark, awkward_dir, query):
     plan = executed_plan(query(spark, awkward_dir))
@@ -91,3 +100,17 @@ def test_a_room_with_billions_of_pairs_is_never_paired_off(spark):
     winner = F.col("player_id") == "0"
     assert_rows(daily_skill_ratings(closes).where(winner).select("pairings", "rating"), [(players, 1516.0)])
     assert_rows(player_win_rank(closes, iterations=1).where(winner).select("opponents_beaten"), [(players - 1,)])
+
+
+def test_a_crowd_that_shares_two_rooms_is_ranked_without_shuffling_its_pairs(spark):
+    players = 2_000
+    closes = spark.range(2 * players).select(
+        F.lit(CLOSE).alias("event_name"),
+        F.lit("2024-03-01").cast("date").alias("date_utc"),
+        (F.col("id") < players).cast("string").alias("room_id"),
+        (F.col("id") % players).cast("string").alias("player_id"),
+        (F.col("id") % players).alias("position"),
+    )
+    ranks = player_win_rank(closes, iterations=0).select("player_id", "opponents_beaten")
+    assert_rows(ranks, [(str(player), players - 1 - player) for player in range(players)])
+    assert 0 < largest_shuffle(ranks) <= 10 * players

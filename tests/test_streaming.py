@@ -2,6 +2,7 @@
 
 import os
 import random
+from dataclasses import replace
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -9,13 +10,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from arenamart.facts.daily_player import fct_daily_player
+from arenamart.facts.games import fct_games
+from arenamart.facts.rooms import fct_rooms
 from arenamart.functions.events import FINISH, JOIN
 from arenamart.functions.times import utc
+from arenamart.plans.rebuild import backfill
 from arenamart.plans.warehouse import Warehouse
 from arenamart.sources.inputs import stream_events
 from arenamart.sqlspec import statement
 from arenamart.streaming.activity import SessionsStream, UnfinishedGamesStream, WindowActivityStream
-from arenamart.streaming.facts import DailyPlayerStream, GamesStream, RoomsStream, WarehouseRoomsStream
+from arenamart.streaming.facts import DailyPlayerStream, GamesStream, HourlyFactsStream, RoomsStream, WarehouseRoomsStream
 from arenamart.streaming.landing import DistinctEventsStream
 from arenamart.streaming.streaks import CurrentStreaksStream
 from tests import awkward
@@ -67,7 +71,7 @@ def test_a_batch_leaves_other_days_alone_and_a_retry_restores_a_half_replaced_da
     job.apply(event_log(spark, first), 0)
     other_day = data_files(f"{job.table.path}/date_utc={date(2024, 3, 1)}")
 
-    job.log.add(1, event_log(spark, second))
+    job.log(event_log(spark, second), 1)
     job.table.overwrite_days(fct_daily_player(event_log(spark, second)))
     job.apply(event_log(spark, second), 1)
     assert_rows(job.read(), fct_daily_player(event_log(spark, first + second)))
@@ -83,9 +87,48 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path):
     assert_rows(sessions, [(utc("2024-03-01 10:00"), utc("2024-03-01 10:30"), 3)])
 
 
-def test_a_late_finish_clears_an_entry_and_an_earlier_join_lists_it_again(spark, tmp_path):
-    job = UnfinishedGamesStream(spark, str(tmp_path))
-    arrivals = [(JOIN, "10:10", 1), (FINISH, "10:25", 0), (JOIN, "10:09:59.999999", 1)]
-    for batch_id, (kind, time, listed) in enumerate(arrivals):
-        job.apply(job.prepare(event_log(spark, [event(kind, f"2024-03-01 {time}", "a", "r")])), batch_id)
-        assert job.read().count() == listed
+def test_a_batch_opens_no_sessions_of_earlier_days(spark, tmp_path):
+    job, times = SessionsStream(spark, str(tmp_path)), ["03-01 10:00", "03-05 23:50", "03-06 00:10", "03-06 00:20"]
+    job.table = replace(job.table, snapshot_every=1)
+    for batch_id, time in enumerate(times):
+        job.apply(event_log(spark, [event("login", f"2024-{time}", "a")]), batch_id)
+        if batch_id == 1:
+            job.table = replace(job.table, snapshot_every=16)
+            (old_sessions,) = tmp_path.glob("sessions/snapshot=1/*2024-03-01/*.parquet")
+            old_sessions.write_text("made unreadable for this test")
+    assert_rows(job.table.read(since=date(2024, 3, 2)).select("event_count"), [(3,)])
+
+
+@pytest.mark.parametrize(
+    "arrivals",
+    [
+        [([(JOIN, "10:10")], 1), ([(FINISH, "10:25")], 0), ([(JOIN, "10:09:59.999999")], 1)],
+        [([(FINISH, "08:00"), (FINISH, "10:20"), (FINISH, "12:00")], 0), ([(JOIN, "11:00")], 1), ([(JOIN, "10:10")], 0)],
+    ],
+)
+def test_late_finishes_and_earlier_joins_list_and_clear_an_entry(spark, tmp_path, arrivals):
+    job, inbox = UnfinishedGamesStream(spark, str(tmp_path)), tmp_path / "inbox"
+    inbox.mkdir()
+    for number, (stages, listed) in enumerate(arrivals):
+        events = [event(kind, f"2024-03-01 {time}", "a", "r") for kind, time in stages]
+        pq.write_table(event_table(events), inbox / f"{number}.parquet")
+        assert job.drain(stream_events(spark, str(inbox)), state_partitions=1).count() == listed
+
+
+def test_a_stream_takes_over_a_built_warehouse_only_once_it_is_seeded(spark, tmp_path):
+    joins = [event(JOIN, "2024-03-01 10:00", player, "r", coins_spent=10) for player in "abc"]
+    warehouse, history, inbox = Warehouse.at(spark, str(tmp_path)), event_log(spark, joins[:2]), tmp_path / "inbox"
+    backfill(history, warehouse)
+    inbox.mkdir()
+    pq.write_table(event_table(joins[2:]), inbox / "0.parquet")
+    job, stream = HourlyFactsStream(warehouse, str(tmp_path / "job")), stream_events(spark, str(inbox))
+
+    stored = data_files(tmp_path)
+    with pytest.raises(RuntimeError, match="Seed the stream"):
+        job.drain(stream)
+    assert data_files(tmp_path) == stored
+    for _ in range(2):
+        job.seed(history)
+        job.drain(stream)
+    assert_rows(warehouse.games.read(), fct_games(event_log(spark, joins)))
+    assert_rows(warehouse.rooms.read(), fct_rooms(event_log(spark, joins)))

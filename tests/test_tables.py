@@ -1,6 +1,7 @@
 import os
 from dataclasses import replace
 from datetime import date
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 
 from arenamart import scratch
 from arenamart.functions.times import utc
-from arenamart.scratch import CHECKPOINT_DIR_SETTING, materialize
+from arenamart.scratch import CHECKPOINT_DIR_SETTING, materialize, workspace
+from arenamart.session import temporary_settings
+from arenamart.sources import files
 from arenamart.sources.inputs import arrived_by, scan_events
 from arenamart.sources.schemas import LOGGED_EVENT
 from arenamart.sources.sinks import write_table
@@ -20,6 +23,7 @@ from tests.support import assert_rows, data_files, event_log, frame
 D1, D2, D3 = (date(2024, 3, day) for day in (1, 2, 3))
 DAYS = TableSpec("days", "date_utc date, name string", keys=("date_utc", "name"), cluster_by=("name",))
 ITEMS = TableSpec("items", "name string, amount bigint", keys=("name",), cluster_by=("name",))
+DATED_ITEMS = replace(DAYS, name="dated_items", keys=("name",), storage_day=lambda: F.col("date_utc"))
 
 
 def test_overwriting_days_leaves_the_other_files_alone_and_shows_in_the_catalog(spark, tmp_path):
@@ -69,16 +73,46 @@ def test_a_stopped_write_leaves_a_keyed_table_as_it_was(spark, tmp_path):
 
     table.merge(frame(spark, name=["b", "c"], amount=[2, 2]))
     assert_rows(table.read(), [("a", 1), ("b", 2), ("c", 2)])
-    assert_rows(spark.table("shelf.items"), table.read())
+    assert_rows(spark.table("shelf.items").select(*ITEMS.columns), table.read())
     assert_rows(first_version, [("a", 1), ("b", 1)])
 
 
+def test_a_merge_rewrites_only_the_days_that_a_row_leaves_or_enters(spark, tmp_path):
+    table = KeyedTable(spark, DATED_ITEMS, str(tmp_path), "shelf")
+    table.replace(frame(spark, date_utc=[D1, D2, D3], name=["stays", "moves", "gets company"]))
+    assert spark.table("shelf.dated_items").count() == 3
+    table.merge(frame(spark, date_utc=[None, D3], name=["moves", "new"]))
+    expected = [(D1, "stays"), (None, "moves"), (D3, "gets company"), (D3, "new")]
+    assert_rows(table.read(), expected)
+    assert_rows(spark.table("shelf.dated_items"), [(*row, row[0]) for row in expected])
+    assert [folder.split("/")[-2] for folder in table.current_folders()] == ["version=1", "version=2", "version=2"]
+
+
+def test_the_files_of_a_day_hold_disjoint_key_ranges_and_share_a_hot_key(spark, tmp_path):
+    player = F.when(F.col("id") % 3 == 0, 500).otherwise(F.pmod(F.xxhash64("id"), 1000)).alias("player")
+    rows = spark.range(60_000).select(F.date_add(F.lit(D1), (F.col("id") % 2).cast("int")).alias("day"), player, "id")
+    many_files = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "24"}
+    with temporary_settings(spark, many_files):
+        write_table(rows, str(tmp_path), partition_by=["day"], cluster_by=["player", "id"])
+    for day in (D1, D2):
+        contents = [pq.ParquetFile(file).read()["player"].to_pylist() for file in data_files(tmp_path / f"day={day}")]
+        ranges = sorted((min(players), max(players)) for players in contents)
+        assert len(ranges) >= 10 and all(one[1] <= other[0] for one, other in pairwise(ranges))
+        assert sum(500 in players for players in contents) >= 3
+
+
+def test_a_workspace_is_cleared_when_it_ends(spark):
+    with workspace(spark, "test") as store:
+        (file,) = store(spark.range(1).coalesce(1), "one").inputFiles()
+        assert files.exists(spark, file)
+    assert not files.exists(spark, file)
+
+
 def test_a_batch_that_is_added_again_is_not_doubled(spark, tmp_path):
     log = BatchLog(spark, DAYS.schema, str(tmp_path))
     for batch_id in (0, 1, 1):
         log.add(batch_id, frame(spark, date_utc=[D1, None], name=["x", "x"]))
     assert_rows(log.read().select("date_utc", "batch_id"), [(D1, 0), (D1, 1), (None, 0), (None, 1)])
-    assert log.has_batch(1, [D2, None]) and not log.has_batch(2, [D1])
 
 
 def test_a_live_table_keeps_its_rows_through_snapshots_and_retries(spark, tmp_path):
