@@ -10,7 +10,7 @@ A set of window starts is held as `edges`, the starts and ends of its ranges in
 odd number of edges are at or before it, so a subset is taken away by just adding its edges.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -42,15 +42,15 @@ def remove_repeats(docs: DataFrame, window: int, anchor_fragments: int = ANCHOR_
     `window` stays whole. Rows with a null or repeated id are treated like any other.
     """
     found = _with_spans(docs, doc_id(), window, anchor_fragments)
-    kept = F.array_join(_kept_pieces(), "").cast("binary")
+    kept = F.coalesce(_between_spans(b"".join, "binary"), "text")
     return found.select("doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
 
 
 def without_repeats(docs: DataFrame, window: int, anchor_fragments: int = ANCHOR_FRAGMENTS) -> DataFrame:
     """`docs` with the spans of `remove_repeats` cut out of `text`. A character that a span splits goes whole."""
     found = _with_spans(docs, whole_row(), window, anchor_fragments)
-    cut = F.array_join(_kept_pieces(_whole_characters), "")
-    text = F.when(F.size("spans") > 0, cut).otherwise(F.col("row.text"))
+    cut = _between_spans(lambda pieces: "".join(piece.decode(errors="ignore") for piece in pieces), "string")
+    text = F.coalesce(cut, "row.text")
     return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
@@ -100,11 +100,16 @@ def _shared_fragments(
 def _cut(texts: DataFrame, listed: DataFrame, window: int) -> DataFrame:
     """The bytes of the listed fragments, with their `anchor` and their `place`."""
 
-    def cut(fragment: Column) -> Column:
-        text = F.substring("text", fragment["start"] + 1, fragment["end"] - fragment["start"] + window - 1)
-        return fragment.withField("text", text)
+    def cut(batch: pa.RecordBatch) -> Columns:
+        data, offsets = from_strings(batch["text"])
+        row = row_numbers(batch["fragments"].value_lengths().to_numpy())
+        anchor, start, end = (field.to_numpy() for field in batch["fragments"].flatten().flatten())
+        bounds = zip((offsets[row] + start).tolist(), (offsets[row] + end + window - 1).tolist(), strict=True)
+        content = data.tobytes()
+        return batch["owner"].take(row), anchor, start, [content[first:stop] for first, stop in bounds]
 
-    fragments = sparse_join(texts, listed, ["owner"]).select("owner", F.inline(F.transform("fragments", cut)))
+    schema = _owned(texts, "anchor long, start int, text binary")
+    fragments = map_texts(sparse_join(texts, listed, ["owner"]), cut, schema)
     return fragments.select("anchor", "text", F.struct("owner", "start").alias("place"))
 
 
@@ -209,24 +214,19 @@ def _covered_spans(batch: pa.RecordBatch, window: int) -> Columns:
     return batch["owner"], to_lists(spans, np.bincount(row[opens], minlength=len(batch)))
 
 
-def _kept_pieces(trim: Callable[[Column, int], Column] = lambda place, step: place) -> Column:
-    """The parts of `text` between its `spans`. `trim` may move each start forwards and each end backwards."""
+def _between_spans(join: Callable[[Iterable[bytes]], bytes | str], result_type: str) -> Column:
+    """What `join` makes of the parts of `text` between its `spans`; null if it has none."""
 
-    def piece(start: Column, end: Column) -> Column:
-        return F.substring("text", start + 1, end - start).cast("string")
+    def remainder(text: bytes, spans: list[dict]) -> bytes | str:
+        starts, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(text)]
+        return join(text[start:end] for start, end in zip(starts, ends, strict=True))
 
-    starts = F.array_prepend(F.transform("spans.end", lambda place: trim(place, 1)), 0)
-    ends = F.array_append(F.transform("spans.start", lambda place: trim(place, -1)), F.length("text"))
-    return F.zip_with(starts, ends, piece)
+    @F.arrow_udf(result_type)
+    def remainders(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), spans.to_pylist(), strict=True)
+        return pa.array([remainder(text, found) if found else None for text, found in rows], result_type)
 
-
-def _whole_characters(place: Column, step: int) -> Column:
-    """The nearest offset from `place` on, in the direction of `step`, that is not inside a character of `text`."""
-
-    def if_boundary(offset: Column) -> Column:
-        return F.when(~F.substring("text", offset + 1, 1).between(b"\x80", b"\xbf"), offset)
-
-    return F.coalesce(*(if_boundary(place + step * moved) for moved in range(3)), place + step * 3)
+    return remainders(F.when(F.size("spans") > 0, F.col("text")), "spans")
 
 
 def _owned(rows: DataFrame, columns: str) -> StructType:

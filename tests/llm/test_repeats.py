@@ -74,3 +74,9 @@ def test_cutting_keeps_columns_and_splits_no_character(spark):
 
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(documents(spark, []), 10).isEmpty()
+
+
+def test_a_very_long_text_with_thousands_of_spans(spark):
+    passages = [f"{number}:{sha256(str(number).encode()).hexdigest()}:{number}" for number in range(10_000)]
+    result = remove_repeats(documents(spark, [(1, "<".join(passages)), (2, ">".join(passages))]), 60)
+    assert_rows(result.selectExpr("size(spans)", "kept"), [(10_000, b"<" * 9_999), (10_000, b">" * 9_999)])
