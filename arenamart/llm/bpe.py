@@ -67,7 +67,8 @@ class BpeCodec:
         def spell(batch: pa.RecordBatch) -> Columns:
             return batch["doc_id"], self.vocabulary.value.decode(batch["ids"])
 
-        return map_tasks(encoded.select(doc_id(), "ids"), lambda batches: map(spell, batches), "doc_id long, text string")
+        rows = encoded.select(doc_id(), "ids")
+        return map_tasks(rows, lambda batches: map(spell, batches), "doc_id long, text string")
 
     def encode_and_decode(self, docs: DataFrame) -> DataFrame:
         """`encode`, with the `decoded` text beside the ids, which shows what a model will see of each document."""

@@ -14,7 +14,11 @@ from arenamart.llm.arrays import find, from_strings, offsets_of, ranges, starts_
 
 # The tokenizer settings that this module implements.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 _PRE_TOKENIZERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
@@ -23,7 +27,7 @@ _PRE_TOKENIZERS = [
 _CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
 
 # Latin, Cyrillic, common punctuation and Han are composed already, and lower-case alike in every Unicode version.
-_NEEDS_NORMALIZER = re.compile("[^\x00-˿Ѐ-џ‐-‧一-龥]")
+_NEEDS_NORMALIZER = re.compile(r"[^\x00-˿Ѐ-џ‐-‧一-龥]")
 
 _UNSEEN, _SPACE, _LETTER, _NUMBER, _OTHER = range(5)
 

@@ -17,8 +17,12 @@ TEXT = "#text"
 MAX_DEPTH = 200
 
 # HTML elements by the part that they play in a layout.
-_CONTAINERS = frozenset("article aside center dialog div dl fieldset footer form h1 header main menu nav ol section table td ul".split())
-_PARAGRAPHS = frozenset("address blockquote caption dd details dt figcaption figure h2 h3 h4 h5 h6 li p pre summary th tr".split())
+_CONTAINERS = frozenset(
+    "article aside center dialog div dl fieldset footer form h1 header main menu nav ol section table td ul".split()
+)
+_PARAGRAPHS = frozenset(
+    "address blockquote caption dd details dt figcaption figure h2 h3 h4 h5 h6 li p pre summary th tr".split()
+)
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _LINE_BREAKS = frozenset("br hr".split())
 _WITHOUT_CONTENT = frozenset("area base body col embed head html img input link meta param source track wbr".split())
@@ -37,7 +41,14 @@ _FURNITURE_WORDS = frozenset(
 )
 
 # The open elements that a start tag ends, when no container lies between.
-_ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDED_BY = {
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "li": {"li"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",

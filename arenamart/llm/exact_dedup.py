@@ -108,7 +108,8 @@ class HashIndex:
         owned = _with_bucket(claims, directory, depth).repartition("bucket")
         entries = owned.groupBy("bucket", "key", "witness").agg(*merged)
         chain = Window.partitionBy("bucket", "key").orderBy("witness")
-        return cls(depth, directory, materialize(entries.withColumn("link", F.row_number().over(chain)), "hash-buckets"))
+        chained = entries.withColumn("link", F.row_number().over(chain))
+        return cls(depth, directory, materialize(chained, "hash-buckets"))
 
     def look_up(self, probes: DataFrame) -> DataFrame:
         """Follow the directory to each row's bucket, and its key's chain to the entry with the same bytes."""

@@ -94,7 +94,7 @@ def _load_wrapper(source: str | None) -> Slot | None:
 def _without_furniture(html: str) -> Node:
     """The page's tree without the parts that are marked as furniture.
 
-    Such a part is spared if it wraps the article, as a page-wide form does. Of an article's own header, the headline stays.
+    Such a part is spared if it wraps the article, as a page-wide form does. An article's header keeps its headline.
     """
     page = parse(html)
     half = page.chars() / 2

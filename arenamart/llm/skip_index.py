@@ -101,7 +101,8 @@ def _split_long_lists(postings: DataFrame, list_entries: int, store: Store) -> D
     """Give each posting a `cell`. A long list becomes a grid: probes fill its rows and indexed entries its columns."""
     whole = {"cell": F.lit(0).cast("long"), "is_probe": F.lit(True)}
     common = postings.where(F.col("token") >= FIRST_COMMON_TOKEN).groupBy("token")
-    sides = F.ceil(F.count("*") / list_entries).alias("rows"), F.ceil(F.count_if("is_indexed") / list_entries).alias("columns")
+    counts = {"rows": F.count("*"), "columns": F.count_if("is_indexed")}
+    sides = (F.ceil(count / list_entries).alias(side) for side, count in counts.items())
     grids = store(common.agg(*sides).where(F.col("rows") > 1), "long-lists")
     if grids.isEmpty():
         return postings.withColumns(whole)

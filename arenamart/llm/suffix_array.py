@@ -57,7 +57,7 @@ def _sort_directly(text: np.ndarray, positions: np.ndarray, depth: int) -> np.nd
 
 
 def _induce(text: np.ndarray, direct: np.ndarray, is_induced: np.ndarray) -> np.ndarray:
-    """Fill each first byte's bucket: the sorted suffixes at its end, and before them those that their successors place."""
+    """Fill each first byte's bucket: the sorted suffixes at its end, and before them those that successors place."""
     direct_counts = np.bincount(text[direct], minlength=256)
     bounds = offsets_of(direct_counts + np.bincount(text[is_induced], minlength=256))
     first_direct = bounds[1:] - direct_counts

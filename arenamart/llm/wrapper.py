@@ -111,7 +111,7 @@ def _constant_blocks(nodes: list[Node], pages: int) -> set[str]:
 
 
 def _main_slot(root: Slot, fillings: dict[Slot, list[Node]]) -> Slot:
-    """Descend towards the varying text, until it is the slot's own or no one child, unlike the others, has most of it."""
+    """Descend towards the varying text, until a slot has some of its own or shares it among several children."""
     weights: dict[Slot, int] = {}
 
     def weigh(slot: Slot) -> int:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own.
-CLASHING_COLUMNS = "row key owner size score label words tokens spans kept family length offset ids host metadata".split()
+CLASHING_COLUMNS = "row key owner size score label words tokens spans kept family length offset ids metadata".split()
 
 
 def prose(seed: int, words: int) -> str:

@@ -13,7 +13,7 @@ from arenamart.llm.transducer import Transducer
 from tests.llm.support import documents, odd_rows, sample_texts, table_of
 from tests.support import assert_rows
 
-TRICKY = ["'", "'s", "'LL", "'re", " ", "\n", "\x1c", "\x85", "a", "the", "Σ", "İ", "́", "½", "12", "!", "<|endoftext|>"]
+TRICKY = [*"' 's 'LL 're a the Σ İ ́ ½ 12 ! <|endoftext|>".split(), " ", "\n", "\x1c", "\x85"]
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +66,8 @@ def test_odd_rows_make_the_trip_through_ids(spark, tokenizer):
     codec = BpeCodec.for_corpus(docs, tokenizer_file(), lexicon_words=500)
     expected = [(doc_id, ids_of(tokenizer, text)) for doc_id, text in odd_rows()]
     assert_rows(codec.encode(docs), expected)
-    encoded = table_of(spark, [*expected, (1, None), (2, [None, 99_999, 320])], doc_id=pa.int64(), ids=pa.list_(pa.int32()))
+    odd_ids = [(1, None), (2, [None, 99_999, 320])]
+    encoded = table_of(spark, expected + odd_ids, doc_id=pa.int64(), ids=pa.list_(pa.int32()))
     spelled = [(doc_id, tokenizer.decode(ids, False)) for doc_id, ids in (*expected, (1, []), (2, [320]))]
     assert_rows(codec.decode(encoded), spelled)
 

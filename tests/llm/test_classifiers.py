@@ -34,7 +34,7 @@ def junk(seed: int) -> str:
     return [" | ".join(words), " ".join(words[:2] * 50), "!! ".join(words).upper()][seed % 3]
 
 
-@pytest.mark.parametrize(("query", "column", "rare_label"), [(toxicity_scores, "toxic", 1), (quality_scores, "quality", 0)])
+@pytest.mark.parametrize("query, column, rare_label", [(toxicity_scores, "toxic", 1), (quality_scores, "quality", 0)])
 def test_held_out_documents_of_the_sample_are_classified(spark, sample_root, query, column, rare_label):
     data_dir = str(sample_root / "sf0.1")
     rows = query(spark, data_dir).where("held_out").join(read_table(spark, data_dir, "labels"), "doc_id").collect()

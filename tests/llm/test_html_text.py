@@ -16,6 +16,7 @@ from arenamart.llm.wrapper import Slot
 from tests.llm.support import prose, table_of
 from tests.support import assert_rows
 
+MARKUP = [*"< > </ div p a h1 td article <!-- = ' x & script <div> </div> <p> <h1> <article>".split(), " "]
 NOTICE = "We store a small file on your device to remember you."
 
 
@@ -45,7 +46,7 @@ def unmarked_page(seed: int) -> str:
         ("<p>a &amp;lt; b&nbsp;&#233;&#x41;\n c<p>un<b>bro</b>ken<br>next", "a &lt; b éA c\nunbroken\nnext"),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>no --><P title="a>b">yes', "yes"),
         ("<nav>menu</nav><main><p>a <span class=ad>buy</span>b<aside>side</aside><form>q</form></main>out", "a b"),
-        ("<article><header><h1>Head</h1>by me</header><p>body<div id='comments'><p>first!</div></article>", "Head\nbody"),
+        ("<article><header><h1>Head</h1>by me</header><p>body<div id='comments'><p>hi</div></article>", "Head\nbody"),
         ("<article>teaser</article><article><h1>Head</h1><ul><li>one<li>two</ul></article>", "Head\none\ntwo"),
         ("<article><p>see <a href=x>this</a> page</p><ul><li><a href=y>more</a></ul></article>", "see this page"),
         ("<form><div class=menu>m</div><div><h1>Head</h1><p>the whole page</div></form>", "Head\nthe whole page"),
@@ -66,7 +67,7 @@ def test_deep_wide_and_overlong_markup_loses_no_text():
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from("< > </ div p a h1 td article <!-- = ' x & script".split() + [" "])).map("".join), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(MARKUP)).map("".join), min_size=1))
 def test_any_markup_gives_trimmed_blocks(pages):
     for page in pages:
         text = main_text(page, wrapper_of(pages))
@@ -75,7 +76,8 @@ def test_any_markup_gives_trimmed_blocks(pages):
 
 def test_constant_nodes_become_template_on_unseen_pages():
     wrapper = Slot.from_json(wrapper_of(map(unmarked_page, range(1, 9))).to_json())
-    assert [main_text(unmarked_page(seed), wrapper) for seed in range(20, 26)] == ["\n".join(article(seed)) for seed in range(20, 26)]
+    for seed in range(20, 26):
+        assert main_text(unmarked_page(seed), wrapper) == "\n".join(article(seed))
 
 
 def test_copies_and_common_lines_are_not_template():
@@ -89,7 +91,7 @@ def test_copies_and_common_lines_are_not_template():
 
 
 def test_hosts_get_their_own_wrappers_and_odd_rows_a_result(spark):
-    cases = [(seed, f"https://News.example.com/{seed}", unmarked_page(seed), "\n".join(article(seed))) for seed in range(1, 60)]
+    cases = [(no, f"https://News.example.com/{no}", unmarked_page(no), "\n".join(article(no))) for no in range(1, 60)]
     cases += [(70, "http://other.example.com", f"<p>{NOTICE}", NOTICE), (71, "http://news.example.com", None, "")]
     cases += [(None, None, "<p>no host", "no host"), (72, "no url", "", ""), cases[0]]
     pages = table_of(spark, [case[:3] for case in cases], page_id=pa.int64(), url=pa.string(), html=pa.string())

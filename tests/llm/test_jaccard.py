@@ -38,7 +38,8 @@ def test_pairs_match_brute_force_when_lists_and_families_are_cut_up(spark):
 def test_components_match_brute_force(spark, join):
     smallest = brute_force.smallest_linked(brute_force.similar_pairs(corpus(), join.width, str(join.similarity)))
     expected = [
-        (doc_id, len(brute_force.shingle_set(text, join.width)), smallest.get(doc_id, doc_id)) for doc_id, text in corpus()
+        (doc_id, len(brute_force.shingle_set(text, join.width)), smallest.get(doc_id, doc_id))
+        for doc_id, text in corpus()
     ]
     assert_rows(join.components(documents(spark, corpus())), expected)
 
@@ -61,10 +62,11 @@ def test_an_empty_table_has_no_components(spark):
 def test_skipping_finds_just_the_entries_that_pass_the_position_filter(postings):
     threshold, postings = Threshold(Fraction(7, 10)), sorted(postings)
     rows = [
-        {"token": token, "cell": 0, "family": family, "size": size, "position": at, "is_indexed": True, "is_probe": True}
+        dict(token=token, cell=0, family=family, size=size, position=at, is_indexed=True, is_probe=True)
         for family, (token, size, at) in enumerate(postings)
     ]
-    found = {pair for sides in probe_lists(pa.RecordBatch.from_pylist(rows), threshold) for pair in zip(*sides, strict=True)}
+    lists = pa.RecordBatch.from_pylist(rows)
+    found = {pair for sides in probe_lists(lists, threshold) for pair in zip(*sides, strict=True)}
     assert found == {
         (one, other)
         for one, (token, size, at) in enumerate(postings)

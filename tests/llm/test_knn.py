@@ -21,11 +21,13 @@ def clustered(clusters: int, rows: int) -> dict[int, list[int]]:
 def test_ties_hot_vectors_and_odd_rows_match_brute_force(spark):
     data = dict(enumerate(np.random.default_rng(0).integers(-3, 4, (200, 4)).tolist()))
     data |= {number: [3, 3, 0, -1] for number in range(200, 300)}
-    data |= {300: [0, 0, 0, 0], 305: [], 310: [1], 315: [0, 1, 2, 3, 4, 5], -5: [2**29, 2**29 + 1, 0, 0], -10: [2**30, 1]}
+    data |= {300: [0, 0, 0, 0], 305: [], 310: [1], 315: [0, 1, 2, 3, 4, 5]}
+    data |= {-5: [2**29, 2**29 + 1, 0, 0], -10: [2**30, 1]}
     queries = {vec_id: vector for vec_id, vector in data.items() if vec_id % 5 == 0}
     ignored = [(None, [9, 9, 9, 9]), (400, None), (405, [9, None, 9, 9]), (5, [-9, 9, 9, 9]), (5, data[5])]
     tables = (vectors(spark, [*rows.items(), *ignored]) for rows in (queries, data))
-    assert_rows(top_k_inner_product(*tables, 7, 8, group_queries=16, block_rows=64), brute_force.top_k(queries, data, 7))
+    found = top_k_inner_product(*tables, k=7, pivots=8, group_queries=16, block_rows=64)
+    assert_rows(found, brute_force.top_k(queries, data, 7))
 
 
 def test_clustered_data_goes_only_to_its_own_queries(spark):

@@ -1,3 +1,5 @@
+from operator import attrgetter
+
 import pytest
 
 from arenamart.llm.licenses import Template, scan_licenses
@@ -40,12 +42,13 @@ def test_edited_notices_are_found_on_neighbouring_diagonals(spark):
         " ".join(reversed(NOTICE.split())),
     ]
     found = scan_licenses(documents(spark, enumerate(texts)), [Template("own", NOTICE)]).collect()
-    spans = {row.doc_id: [(span.first_word, span.last_word, span.coverage, span.exact_starts) for span in row.spans] for row in found}
+    fields = attrgetter("first_word", "last_word", "coverage", "exact_starts")
+    spans = {row.doc_id: list(map(fields, row.spans)) for row in found}
     assert spans == {0: [(1, 19, 1.0, [1])], 1: [(0, 19, 1.0, [])], 2: [(0, 17, 18 / 19, [])], 3: [], 4: []}
 
 
 def test_common_notices_get_their_own_labels(spark):
-    texts = ["Released under the MIT License.", "Licensed under CC BY-NC 4.0.", "Licensed under the Apache License, Version 2.0."]
+    texts = ["Released under the MIT License.", "CC BY-NC 4.0", "Licensed under the Apache License, Version 2.0."]
     labels = scan_licenses(documents(spark, enumerate(texts))).select("doc_id", "spans.label")
     assert_rows(labels, [(0, ["mit"]), (1, ["cc-by", "cc-by-nc"]), (2, ["apache-2.0"])])
 

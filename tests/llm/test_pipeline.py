@@ -28,7 +28,7 @@ def test_each_stage_removes_what_is_planted_for_it(spark, small_dir, tmp_path):
         1007: f"{prose(5, 200)}<{passage}",
         1008: f"{passage}>{prose(6, 200)}",
     }
-    added = [{"doc_id": doc_id, "text": text, "n_chars": len(text or "")} for doc_id, text in (*planted.items(), *odd_rows())]
+    added = [dict(doc_id=no, text=text, n_chars=len(text or "")) for no, text in (*planted.items(), *odd_rows())]
     data_dir = write_folder(tmp_path, small_dir, pq.read_table(f"{small_dir}/documents.parquet").to_pylist() + added)
     docs, left = read_table(spark, data_dir, "documents"), set(planted)
     columns = docs.dtypes
