@@ -74,7 +74,7 @@ class DayFactStream(WarehouseStream):
     def log(self, batch: DataFrame, batch_id: int) -> dict[str, BatchLog]:
         """Add the batch's parts to their logs, and return those."""
         parts = self.parts(batch)
-        logs = {name: BatchLog(self.spark, rows.schema.toDDL(), f"{self.folder}/{name}") for name, rows in parts.items()}
+        logs = {name: BatchLog(self.spark, parts[name].schema.toDDL(), f"{self.folder}/{name}") for name in parts}
         files.mark(self.spark, self._attempt_marker(batch_id))
         run_together(self.spark, *(partial(logs[name].add, batch_id, rows) for name, rows in parts.items()))
         return logs

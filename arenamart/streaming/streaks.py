@@ -1,5 +1,7 @@
 """Each player's current and longest streaks, live and across days."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,37 +9,51 @@ from arenamart.facts.daily_player import PLAYER_DAY
 from arenamart.facts.streaks import longest_run, match_results, streak_lengths
 from arenamart.functions.times import utc_date
 from arenamart.functions.values import flag, known
+from arenamart.operators.joins import not_matching
 from arenamart.operators.lookup import KeySet
+from arenamart.scratch import materialize
+from arenamart.session import run_together
 from arenamart.sources.tables import BatchLog, TableSpec, days_of
 from arenamart.streaming.job import LiveTableJob
 from arenamart.streaming.live_table import LiveTable
 
 _RESULT_SCHEMA = "player_id string, date_utc date, timestamp_utc timestamp, room_id string, is_win bigint"
 
+# A player's streaks at some moment.
+_STREAKS = {
+    "current_is_win": "bigint",
+    "current_length": "bigint",
+    "last_result_time": "timestamp",
+    "longest_win_streak": "bigint",
+    "longest_losing_streak": "bigint",
+}
+_STREAK_COLUMNS = ", ".join(map(" ".join, _STREAKS.items()))
+
 _DAY_SUMMARIES = TableSpec(
     name="day_summaries",
-    schema="""
+    schema=f"""
         player_id string, date_utc date, edge_runs array<struct<is_win: bigint, streak_length: bigint>>,
-        last_result_time timestamp, longest_win_streak bigint, longest_losing_streak bigint
+        last_result_time timestamp, longest_win_streak bigint, longest_losing_streak bigint,
+        opening struct<{_STREAK_COLUMNS}>, closing struct<{_STREAK_COLUMNS}>
     """,
     keys=PLAYER_DAY,
+    storage_day=lambda: F.col("date_utc"),
 )
 
 
 class CurrentStreaksStream(LiveTableJob):
     """Keeps one row per player with the run they are on and their longest runs of wins and losses.
 
-    A late result can split any run, but only within its own day. So a batch sorts again just the days that
-    it touches, and a player's streaks are put together from a small summary of each day.
+    A late result can split any run, but only within its own day. So a batch sorts again just the days that it
+    touches. Each player-day keeps a small summary and the streaks with which it opened, from which they are carried
+    forward again. The days before a batch's earliest result are not read.
     """
 
     spec = TableSpec(
         name="current_streaks",
-        schema="""
-            player_id string, current_is_win bigint, current_length bigint, last_result_time timestamp,
-            longest_win_streak bigint, longest_losing_streak bigint
-        """,
+        schema=f"player_id string, {_STREAK_COLUMNS}",
         keys=("player_id",),
+        storage_day=lambda: utc_date("last_result_time"),
     )
 
     def prepare(self, events: DataFrame) -> DataFrame:
@@ -50,8 +66,21 @@ class CurrentStreaksStream(LiveTableJob):
         summaries = LiveTable(self.spark, _DAY_SUMMARIES, self.folder)
         results.add(batch_id, batch)
         touched = KeySet.of(batch, PLAYER_DAY)
-        summaries.merge(batch_id, _summarize_days(touched.pick(results.read(days_of(touched.rows)))))
-        return _join_days(summaries.read(only=touched.on("player_id")))
+        days, players = days_of(touched.rows), touched.on("player_id")
+        fresh, stored = run_together(
+            self.spark,
+            lambda: _summarize_days(touched.pick(results.read(days))),
+            lambda: materialize(summaries.read(batch_id, players, min(days, default=date.max)), "day-summaries"),
+        )
+
+        # The recent days opened as the first stored one did or, for a player who has none, as things stand.
+        standing = self.table.read(batch_id, players).select("player_id", F.lit(date.max), F.struct(*_STREAKS))
+        openings = stored.select(*PLAYER_DAY, "opening").union(standing).groupBy("player_id")
+        openings = openings.agg(F.min_by("opening", "date_utc").alias("opening")).where(known("opening"))
+        recent = not_matching(stored.select(*fresh.columns), touched.rows, PLAYER_DAY).union(fresh)
+        carried = summaries.merge(batch_id, _carry_forward(openings.select("player_id", "opening.*"), recent))
+        latest = carried.groupBy("player_id").agg(F.max_by("closing", "date_utc").alias("closing"))
+        return latest.select("player_id", "closing.*")
 
 
 def _summarize_days(results: DataFrame) -> DataFrame:
@@ -71,25 +100,26 @@ def _summarize_days(results: DataFrame) -> DataFrame:
     )
 
 
-def _join_days(summaries: DataFrame) -> DataFrame:
-    """Each player's streaks, with the runs that cross midnight joined up. A player has two rows a day at most."""
-    edges = summaries.select("*", F.posexplode("edge_runs").alias("edge", "run")).select("*", "run.*")
+def _carry_forward(streaks: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The `summaries` of the days that follow the players' `streaks`, each with its `opening` and `closing` ones.
+
+    Runs that cross midnight are joined up. The earlier streaks count as a day without a date, and a player has two
+    rows a day at most.
+    """
+    last_run = F.struct(F.col("current_is_win").alias("is_win"), F.col("current_length").alias("streak_length"))
+    earlier = streaks.withColumns({"date_utc": F.lit(None), "edge_runs": F.array(last_run)})
+    days = summaries.union(earlier.select(*summaries.columns))
+    edges = days.select("*", F.posexplode("edge_runs").alias("edge", "run")).select("*", "run.*")
+
     in_order = Window.partitionBy("player_id").orderBy("date_utc", "edge")
     continues = flag((F.col("edge") == 0) & (F.col("is_win") == F.lag("is_win").over(in_order)))
-    day_extremes = ("last_result_time", "longest_win_streak", "longest_losing_streak")
-    runs = (
-        edges.withColumn("run_no", F.sum(1 - continues).over(in_order))
-        .groupBy("player_id", "run_no", "is_win")
-        .agg(F.sum("streak_length").alias("streak_length"), *(F.max(name).alias(name) for name in day_extremes))
-    )
+    edges = edges.withColumn("run_no", F.sum(1 - continues).over(in_order))
+    edges = edges.withColumn("run_length", F.sum("streak_length").over(in_order.partitionBy("player_id", "run_no")))
 
-    def longest(name: str, of_wins: bool) -> Column:
-        return F.greatest(F.max(name), longest_run(of_wins)).alias(name)
+    def longest(name: str, is_win: int) -> Column:
+        return F.max(F.greatest(name, F.when(F.col("is_win") == is_win, F.col("run_length")))).over(in_order)
 
-    return runs.groupBy("player_id").agg(
-        F.max_by("is_win", "run_no").alias("current_is_win"),
-        F.max_by("streak_length", "run_no").alias("current_length"),
-        F.max("last_result_time").alias("last_result_time"),
-        longest("longest_win_streak", of_wins=True),
-        longest("longest_losing_streak", of_wins=False),
-    )
+    extremes = longest("longest_win_streak", 1), longest("longest_losing_streak", 0)
+    edges = edges.withColumn("closing", F.struct("is_win", "run_length", "last_result_time", *extremes))
+    day_ends = edges.where(F.col("edge") == F.size("edge_runs") - 1)
+    return day_ends.withColumn("opening", F.lag("closing").over(in_order)).where(known("date_utc"))

@@ -19,7 +19,13 @@ from arenamart.plans.warehouse import Warehouse
 from arenamart.sources.inputs import stream_events
 from arenamart.sqlspec import statement
 from arenamart.streaming.activity import SessionsStream, UnfinishedGamesStream, WindowActivityStream
-from arenamart.streaming.facts import DailyPlayerStream, GamesStream, HourlyFactsStream, RoomsStream, WarehouseRoomsStream
+from arenamart.streaming.facts import (
+    DailyPlayerStream,
+    GamesStream,
+    HourlyFactsStream,
+    RoomsStream,
+    WarehouseRoomsStream,
+)
 from arenamart.streaming.landing import DistinctEventsStream
 from arenamart.streaming.streaks import CurrentStreaksStream
 from tests import awkward
@@ -103,7 +109,7 @@ def test_a_batch_opens_no_sessions_of_earlier_days(spark, tmp_path):
     "arrivals",
     [
         [([(JOIN, "10:10")], 1), ([(FINISH, "10:25")], 0), ([(JOIN, "10:09:59.999999")], 1)],
-        [([(FINISH, "08:00"), (FINISH, "10:20"), (FINISH, "12:00")], 0), ([(JOIN, "11:00")], 1), ([(JOIN, "10:10")], 0)],
+        [([(FINISH, "08"), (FINISH, "10:20"), (FINISH, "12")], 0), ([(JOIN, "11:00")], 1), ([(JOIN, "10:10")], 0)],
     ],
 )
 def test_late_finishes_and_earlier_joins_list_and_clear_an_entry(spark, tmp_path, arrivals):
