@@ -72,7 +72,7 @@ def _moves(events: DataFrame) -> DataFrame:
 
 
 def _days(moves: DataFrame) -> DataFrame:
-    """Spending beyond the bought coins is never charged to later lots, so it is the deepest that the balance has sunk."""
+    """Spending beyond the bought coins is never charged to later lots. It adds up to the lowest balance so far."""
     so_far = Window.partitionBy("player_id").orderBy("event_date")
     days = moves.groupBy("player_id", utc_date("timestamp_utc").alias("event_date")).agg(
         money_total("price").alias("booked_revenue"),

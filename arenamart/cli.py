@@ -26,7 +26,13 @@ from arenamart.sources.tables import NAMESPACE, KeyedTable
 from arenamart.sources.uploads import UploadLoader
 from arenamart.sources.window import LOOKBACK_DAYS, LOOKBACK_HOURS, Lookback, RefreshWindow
 from arenamart.streaming.activity import SessionsStream, UnfinishedGamesStream, WindowActivityStream
-from arenamart.streaming.facts import DailyPlayerStream, GamesStream, HourlyFactsStream, RoomsStream, WarehouseRoomsStream
+from arenamart.streaming.facts import (
+    DailyPlayerStream,
+    GamesStream,
+    HourlyFactsStream,
+    RoomsStream,
+    WarehouseRoomsStream,
+)
 from arenamart.streaming.landing import DistinctEventsStream
 from arenamart.streaming.streaks import CurrentStreaksStream
 
@@ -188,7 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("selector", choices=schedule.SELECTORS)
     run.add_argument("--clock", type=utc, default=datetime.now(UTC), help="the run's time (default: now)")
     hours = run.add_mutually_exclusive_group()
-    hours.add_argument("--lookback-hours", type=int, default=LOOKBACK_HOURS, help="of event time (default: %(default)s)")
+    hours.add_argument("--lookback-hours", type=int, default=LOOKBACK_HOURS, help="default: %(default)s")
     hours.add_argument("--cover", type=float, metavar="SHARE", help="look back as long as this share of events is late")
     run.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS, help="of booking dates (default: %(default)s)")
 

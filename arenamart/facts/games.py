@@ -95,7 +95,8 @@ def _lifecycles(entries: DataFrame, stages: DataFrame) -> DataFrame:
 def _entry_parts() -> dict[str, Column]:
     """What a join brings to its entry."""
     terms = {name: F.col(name) for name in ("balance_before", "entry_fee", "players_capacity")}
-    return terms | {"joined_time": F.col("timestamp_utc"), "balance_after_fee": terms["balance_before"] - terms["entry_fee"]}
+    after_fee = F.col("balance_before") - F.col("entry_fee")
+    return terms | {"joined_time": F.col("timestamp_utc"), "balance_after_fee": after_fee}
 
 
 def _stage_parts() -> dict[str, Column]:

@@ -83,7 +83,7 @@ def _tile_records(carriers: DataFrame, looked_up: DataFrame, times: int) -> Data
 
 
 def _proposers(crowded: DataFrame, times: int, tile_size: int) -> DataFrame:
-    """The seats that propose pairs, with their `tile` among the room's `tiles`, and their player's `seats` and `twin`."""
+    """The seats that propose pairs, with their `tile` of the room's `tiles`, and their player's `seats` and `twin`."""
     largest_first = Window.partitionBy("player_id").orderBy(F.desc("room_size"), F.desc("room_id"))
     # Spark applies the limit on the number before it shuffles.
     numbered = crowded.withColumn("number", F.row_number().over(largest_first))

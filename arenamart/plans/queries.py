@@ -69,7 +69,7 @@ def run_schedules(
 def refresh_with_lookback(
     spark: SparkSession, data_dir: str, clocks: Clocks = defaults.DAILY_CLOCKS[-2:], share: float = 0.995
 ) -> DataFrame:
-    """Control totals of a warehouse built at one clock, after both runs at another look back over `share` of the delays."""
+    """Control totals of a warehouse built at one clock, after runs at another that cover `share` of the delays."""
     events, (built_at, clock) = read_events(spark, data_dir), clocks
     warehouse = _warehouse_as_of(events, built_at)
     lookback = Lookback(hours=hours_to_cover(arrived_by(events, clock), share))

@@ -61,7 +61,7 @@ def publish_days(
     with _catalog_entry(spark, catalog_name):
         if spark.catalog.tableExists(catalog_name):
             if spark.catalog.getTable(catalog_name).tableType != "EXTERNAL":
-                raise FileExistsError(f"{catalog_name} is managed by the catalog, and replacing it would delete its data")
+                raise FileExistsError(f"{catalog_name} is a managed table, and replacing it would delete its data")
             spark.sql(f"DROP TABLE {catalog_name}")
         _create_entry(spark, catalog_name, path, f"{schema}, {column} date", [column])
         if folders:

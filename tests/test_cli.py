@@ -68,7 +68,8 @@ def test_a_dated_report_on_a_log_of_another_year_needs_its_date(spark, tmp_path)
 def test_a_longer_lookback_catches_a_join_that_is_hours_late(spark, tmp_path, option, rooms):
     late = event(JOIN, f"{D2} 06:10", "b", "late", arrived_at=utc(f"{D2} 12:00"))
     pq.write_table(event_table([event(JOIN, f"{D2} 05:00", "a", "early"), late]), tmp_path / "log.parquet")
-    command = ["run", "hourly", "--events", str(tmp_path / "log.parquet"), "--warehouse", str(tmp_path), "--namespace", ""]
+    target = ["--warehouse", str(tmp_path), "--namespace", ""]
+    command = ["run", "hourly", "--events", str(tmp_path / "log.parquet"), *target]
     main([*command, "--clock", f"{D2}T06:05"])
     main([*command, "--clock", f"{D2}T12:05", *option])
     assert Warehouse.at(spark, str(tmp_path)).rooms.read().count() == rooms

@@ -69,7 +69,8 @@ def test_a_room_refresh_reads_no_settled_event_and_rewrites_no_other_day(spark,
     settled = [join("02-01 10:00", "a", "claimed"), join("02-02 10:00", "a", "quiet"), join("02-03 10:00", "a", None)]
     settled += [join("03-02 00:01", "a", "moves", arrived_at=utc("2024-02-20"))]
     fresh = [event("login", "2024-02-28 10:00", "a"), event(CLAIM, "2024-03-01 11:00", "a", "claimed", coins_claimed=5)]
-    fresh += [join("03-01 11:00", "a", "claimed"), join("03-01 11:00", "b", None, entry_fee=7), join("03-01 11:59", "b", "moves")]
+    fresh += [join("03-01 11:00", "a", "claimed"), join("03-01 11:00", "b", None, entry_fee=7)]
+    fresh += [join("03-01 11:59", "b", "moves")]
     (tmp_path / "log").mkdir()
     for name, rows in (("settled", settled[:3]), ("fresh", settled[3:] + fresh)):
         pq.write_table(event_table(rows), tmp_path / "log" / f"{name}.parquet")
