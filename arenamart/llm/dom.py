@@ -85,6 +85,21 @@ class Node:
     def chars(self) -> int:
         return sum(len(block) for node in self.walk() for block in node.blocks)
 
+    def find_all(self, tag: str) -> list[Self]:
+        return [node for node in self.walk() if node.tag == tag]
+
+    def landmark(self) -> Self | None:
+        """The part that the markup calls the article, one with a headline first; else the part that it calls main.
+
+        An `article` without a headline that holds little of the text is a teaser.
+        """
+        articles = self.find_all("article")
+        found = [article for article in articles if article.find_all("h1")]
+        if not found:
+            quarter = self.chars() / 4
+            found = [article for article in articles if article.chars() > quarter] or self.find_all("main")
+        return max(found, key=Node.chars, default=None)
+
 
 class _Open(NamedTuple):
     """An open element, with the container that its text goes to and what holds for that text."""

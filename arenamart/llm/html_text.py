@@ -51,7 +51,7 @@ def wrapper_of(pages: Iterable[str]) -> Slot:
     """The wrapper of the HTML of one or more pages of a site."""
     examples: list[tuple[Node, set[str]]] = []
     for page in map(_without_furniture, pages):
-        blocks = {block for node in (_landmark(page) or page).walk() for block in node.blocks}
+        blocks = {block for node in (page.landmark() or page).walk() for block in node.blocks}
         enough = _SAME_ARTICLE_SHARE * sum(map(len, blocks))
         if all(sum(map(len, blocks & earlier)) < enough for _, earlier in examples):
             examples.append((page, blocks))
@@ -59,10 +59,13 @@ def wrapper_of(pages: Iterable[str]) -> Slot:
 
 
 def main_text(html: str, wrapper: Slot | None = None) -> str:
-    """The varying text in a page's main region, after the headline that leads up to it."""
+    """The varying text in a page's main region, after the headline that leads up to it.
+
+    A page that has nothing in the wrapper's main slot is of another layout, and gets its region from itself.
+    """
     page = _without_furniture(html)
     slots = align(wrapper, page) if wrapper else {}
-    region = _landmark(page) or _main_node(slots) or _main_node(align(induce([page]), page)) or page
+    region = _main_node(slots) or _main_node(align(induce([page]), page)) or page
     return "\n".join(block for node in (*_headline_before(region, page), region) for block in _content(node, slots))
 
 
@@ -100,8 +103,8 @@ def _without_furniture(html: str) -> Node:
     half = page.chars() / 2
 
     def wraps_article(node: Node) -> bool:
-        is_titled = _all(node, "h1") and node.tag not in ("aside", "header")
-        return bool(_all(node, "main") or is_titled and (_all(node, "article") or node.chars() > half))
+        is_titled = node.find_all("h1") and node.tag not in ("aside", "header")
+        return bool(node.find_all("main") or is_titled and (node.find_all("article") or node.chars() > half))
 
     def prune(node: Node, in_article: bool) -> None:
         kept = []
@@ -110,37 +113,20 @@ def _without_furniture(html: str) -> Node:
                 prune(child, in_article or child.tag in ("article", "main"))
                 kept.append(child)
             elif in_article and "header" in child.label:
-                kept += _all(child, "h1")
+                kept += child.find_all("h1")
         node.children = kept
 
     prune(page, False)
     return page
 
 
-def _landmark(page: Node) -> Node | None:
-    """The part that the markup calls the article, one with a headline first; else the part that it calls main.
-
-    An `article` without a headline that holds little of the page's text is a teaser.
-    """
-    articles = _all(page, "article")
-    found = [article for article in articles if _all(article, "h1")]
-    if not found:
-        quarter = page.chars() / 4
-        found = [article for article in articles if article.chars() > quarter] or _all(page, "main")
-    return max(found, key=Node.chars) if len(found) > 1 else next(iter(found), None)
-
-
-def _all(node: Node, tag: str) -> list[Node]:
-    return [part for part in node.walk() if part.tag == tag]
-
-
 def _main_node(slots: dict[Node, Slot]) -> Node | None:
     return next((node for node, slot in slots.items() if slot.is_main), None)
 
 
 def _headline_before(region: Node, page: Node) -> list[Node]:
     """The last headline before a region that has none of its own."""
-    if _all(region, "h1"):
+    if region.find_all("h1"):
         return []
     nodes = list(page.walk())
     return [node for node in nodes[: nodes.index(region)] if node.tag == "h1"][-1:]

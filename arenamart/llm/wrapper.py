@@ -63,7 +63,7 @@ def induce(pages: Sequence[Node]) -> Slot:
         _merge(root, page, align(root, page), fillings)
     for slot, nodes in fillings.items():
         slot.template = _constant_blocks(nodes, len(pages))
-    _main_slot(root, fillings).is_main = True
+    (_landmark_slot(pages, fillings) or _most_varying_slot(root, fillings)).is_main = True
     return root
 
 
@@ -110,7 +110,13 @@ def _constant_blocks(nodes: list[Node], pages: int) -> set[str]:
     return {_digest(block) for block, count in seen.items() if count >= least}
 
 
-def _main_slot(root: Slot, fillings: dict[Slot, list[Node]]) -> Slot:
+def _landmark_slot(pages: Sequence[Node], fillings: dict[Slot, list[Node]]) -> Slot | None:
+    """The slot that at least half of the pages mark as their article, if there is one."""
+    landmarks = {page.landmark() for page in pages}
+    return next((slot for slot, nodes in fillings.items() if 2 * len(landmarks & set(nodes)) >= len(pages)), None)
+
+
+def _most_varying_slot(root: Slot, fillings: dict[Slot, list[Node]]) -> Slot:
     """Descend towards the varying text, until a slot has some of its own or shares it among several children."""
     weights: dict[Slot, int] = {}
 
