@@ -1,6 +1,6 @@
 """Writing Parquet tables: whole or by partition, by path or under a catalog name."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 from threading import Lock
@@ -51,21 +51,34 @@ def publish(spark: SparkSession, catalog_name: str, path: str, schema: str, part
 
 
 def publish_days(
-    spark: SparkSession, catalog_name: str, path: str, schema: str, column: str, folders: Mapping[date | None, str]
+    spark: SparkSession,
+    catalog_name: str,
+    path: str,
+    schema: str,
+    column: str,
+    folders: Mapping[date | None, str],
+    changed: Collection[date | None] = (),
 ) -> None:
-    """Make `catalog_name` a table whose day partitions, in a last `column`, lie in the given folders."""
+    """Make `catalog_name` a table whose day partitions, in a last `column`, lie in the given folders.
+
+    If only some days have `changed`, an existing entry has just those switched. Otherwise it is made anew.
+    """
 
     def partition(day: date | None) -> str:
-        return f"PARTITION ({column} = '{day or files.NULL_PARTITION}') LOCATION {_location(spark, folders[day])}"
+        return f"PARTITION ({column} = '{day or files.NULL_PARTITION}')"
 
     with _catalog_entry(spark, catalog_name):
-        if spark.catalog.tableExists(catalog_name):
+        if not changed and spark.catalog.tableExists(catalog_name):
             if spark.catalog.getTable(catalog_name).tableType != "EXTERNAL":
                 raise FileExistsError(f"{catalog_name} is a managed table, and replacing it would delete its data")
             spark.sql(f"DROP TABLE {catalog_name}")
         _create_entry(spark, catalog_name, path, f"{schema}, {column} date", [column])
-        if folders:
-            spark.sql(f"ALTER TABLE {catalog_name} ADD {' '.join(map(partition, folders))}")
+        located = {day: f"LOCATION {_location(spark, folder)}" for day, folder in folders.items()}
+        if added := " ".join(f"{partition(day)} {location}" for day, location in located.items()):
+            spark.sql(f"ALTER TABLE {catalog_name} ADD IF NOT EXISTS {added}")
+        for day in changed:
+            change = f"{partition(day)} SET {located[day]}" if day in located else f"DROP IF EXISTS {partition(day)}"
+            spark.sql(f"ALTER TABLE {catalog_name} {change}")
 
 
 def _create_entry(spark: SparkSession, catalog_name: str, path: str, schema: str, partition_by: Sequence[str]) -> None:

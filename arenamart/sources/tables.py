@@ -137,11 +137,11 @@ class KeyedTable(StoredTable):
     def _builds(self) -> list[int]:
         return files.numbered_children(self.spark, self.path, "build")
 
-    def _write(self, version: int, rows: DataFrame, base: int | None = None, days: Iterable[date | None] = ()) -> None:
+    def _write(self, version: int, rows: DataFrame, base: int | None = None, days: Sequence[date | None] = ()) -> None:
         self._days.write(version, rows.withColumn(STORAGE_DAY, self.spec.storage_day()), base, days)
         if self.catalog_name:
             folders = self._days.folders(version)
-            sinks.publish_days(self.spark, self.catalog_name, self.path, self.spec.schema, STORAGE_DAY, folders)
+            sinks.publish_days(self.spark, self.catalog_name, self.path, self.spec.schema, STORAGE_DAY, folders, days)
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from arenamart.analytics.economy import coin_economy, spender_deciles
 from arenamart.analytics.engagement import player_growth_accounting, rolling_active_players
+from arenamart.analytics.revenue import revenue_recognition
 from arenamart.analytics.sessions import player_sessions
 from arenamart.analytics.tournaments import concurrent_open_rooms, room_fill_times
 from arenamart.functions.events import CLOSE, JOIN, PURCHASE
@@ -85,3 +86,17 @@ def test_a_redelivery_breaks_no_ledger_but_a_jump_does(spark):
     later = [event("login", f"{DAY} {at}", "a", balance_before=coins) for at, coins in [("11:00", 90), ("12:00", 590)]]
     breaks = balance_ledger_breaks(event_log(spark, [join, join, *later]))
     assert_rows(breaks, [("a", 2, 1, 500, 500, utc(f"{DAY} 12:00"))])
+
+
+def test_revenue_is_recognized_oldest_coins_first_and_excess_spending_is_forgotten(spark):
+    def lot(time: str, coins: int, price: str) -> dict:
+        return event(PURCHASE, f"2024-03-{time}", "a", coins_claimed=coins, price_usd=Decimal(price))
+
+    def spend(time: str, coins: int) -> dict:
+        return event(JOIN, f"2024-03-{time}", "a", "r", coins_spent=coins)
+
+    events = [spend("01 09:00", 500), spend("01 10:00", 50), lot("01 10:00", 100, "4.00"), lot("01 10:00", 100, "1.00")]
+    events += [spend("02 10:00", 75), spend("03 10:00", 999), spend("04 10:00", 5), *[lot("05 10:00", 10, "3.00")] * 2]
+    expected = [(1, 5, 50, 0.5, 150, 4.5), (2, 0, 75, 1.5, 75, 3.0), (3, 0, 75, 3.0, 0, 0.0), (5, 6, 0, 0.0, 20, 6.0)]
+    days = revenue_recognition(event_log(spark, events))
+    assert_rows(days, [("a", date(2024, 3, day), *figures) for day, *figures in expected])
