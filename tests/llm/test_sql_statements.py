@@ -8,8 +8,7 @@ from tests.support import assert_rows
 
 
 @pytest.mark.parametrize("query", [queries.nearest_embeddings, queries.near_copy_groups, queries.exact_copies])
-def test_query_matches_its_sql(spark, sample_root, query):
-    data_dir = str(sample_root / "sf0.01")
-    result, expected = query(spark, data_dir), run_corpus_sql(statement(query.__name__), data_dir)
+def test_query_matches_its_sql(spark, small_dir, query):
+    result, expected = query(spark, small_dir), run_corpus_sql(statement(query.__name__), small_dir)
     assert (result.columns, to_arrow_schema(result.schema).types) == (expected.column_names, expected.schema.types)
     assert_rows(result, expected)
