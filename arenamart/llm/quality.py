@@ -33,7 +33,9 @@ _CLASS_OF_BYTE = bytes(
 _STATISTICS = 9 + len(_BYTE_CLASSES)
 _WORD_BUCKETS = 4096
 _METADATA_BUCKETS = 256
-_PENALTIES = np.repeat([3e-4, 1e-2, 1e-2], [_STATISTICS, _WORD_BUCKETS, _METADATA_BUCKETS])
+
+# How hard each kind of feature is held to zero, against the loss summed over all examples.
+_PENALTIES = np.repeat([0.1, 3.0, 3.0], [_STATISTICS, _WORD_BUCKETS, _METADATA_BUCKETS])
 
 
 @dataclass(frozen=True)
@@ -79,7 +81,8 @@ class QualityModel:
             statistics = values[features < _STATISTICS].reshape(-1, _STATISTICS)[:, 1:]
             centre[1:], spread[1:] = statistics.mean(axis=0), statistics.std(axis=0) + 0.02
         rows = _standardised(SparseRows(features, values, lengths), centre, spread)
-        machine = FactorisationMachine.fit(rows, examples["label"].to_numpy(), _PENALTIES, rank, steps)
+        penalties = _PENALTIES / max(len(examples), 1)
+        machine = FactorisationMachine.fit(rows, examples["label"].to_numpy(), penalties, rank, steps)
         return cls(machine, centre, spread, tuple(metadata))
 
     def score(self, docs: DataFrame) -> DataFrame:
