@@ -2,8 +2,8 @@
 
 See Wang et al., "Leveraging Set Relations in Exact Set Similarity Join" (VLDB 2017). `skip_index` skips within the
 index, and `set_families` skips answers by deriving them from a similar set's. A family enters the index once, so
-thousands of near copies cost it no more than a few documents. Only the prefixes of all sets are shuffled; whole sets
-are made just for the documents that have a candidate.
+thousands of near copies cost it no more than a few documents. Only the prefixes of all sets are shuffled; a text is
+sent just if it has a candidate that `set_signatures` cannot rule out.
 
 A document's set is the distinct runs of `width` words of its text, split at ASCII white space and with A-Z
 lower-cased. With fewer words, it is the whole sequence as one. A null or blank text has the empty set and no links.
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from arenamart.llm.arrays import offsets_of, ranges, to_lists
 from arenamart.llm.set_families import Pack, form_families, likeness_bands, pack_families
+from arenamart.llm.set_signatures import screen, signatures
 from arenamart.llm.shingle_sets import FIRST_COMMON_TOKEN, RarityOrder
 from arenamart.llm.skip_index import Threshold, candidate_families
 from arenamart.llm.tables import doc_id, texts_of, whole_row
@@ -58,62 +59,82 @@ class JaccardJoin:
         """
         schema = "left_id long, right_id long, intersection long, union long"
         with workspace(docs.sparkSession, "jaccard") as store:
-            _, packs, candidates = self._search(docs, store)
-            links = self._solve(_tiles(packs, candidates, F.lit(True)), lambda links: links, schema)
+            links = self._search(docs, store).solve(F.lit(True), lambda links: links, schema)
             return materialize(links.distinct(), "similar-pairs")
 
     def components(self, docs: DataFrame) -> DataFrame:
         """For each row: `doc_id`, `n_shingles` and `component_id`, the smallest id that its links lead to."""
         with workspace(docs.sparkSession, "jaccard") as store:
-            summaries, packs, candidates = self._search(docs, store)
-            found = summaries.join(self._linked(packs, candidates, store), "doc_id", "left")
-            component = F.coalesce("component", "doc_id").alias("component_id")
-            return materialize(found.select("doc_id", F.col("size").cast("long").alias("n_shingles"), component), "groups")
+            search = self._search(docs, store)
+            found = search.summaries.join(search.components(store), "doc_id", "left").select(
+                "doc_id",
+                F.col("size").cast("long").alias("n_shingles"),
+                F.coalesce("component", "doc_id").alias("component_id"),
+            )
+            return materialize(found, "near-copy-groups")
 
     def drop_near_copies(self, docs: DataFrame) -> DataFrame:
         """The rows of `docs`, unchanged, but for those that are linked to a smaller id, directly or not."""
         with workspace(docs.sparkSession, "jaccard") as store:
-            linked = self._linked(*self._search(docs, store)[1:], store)
+            linked = self._search(docs, store).components(store)
             copies = materialize(linked.where(F.col("doc_id") != F.col("component")).select("doc_id"), "near-copies")
         return sparse_join(docs.select(doc_id(), whole_row()), copies, ["doc_id"], "left_anti").select("row.*")
 
-    @property
-    def _threshold(self) -> Threshold:
-        return Threshold(Fraction(self.similarity).limit_denominator(1_000_000))
-
-    def _search(self, docs: DataFrame, store: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The summaries of all sets, the packs of those that may have links, and the pairs of families to compare."""
-        texts, threshold = texts_of(docs), self._threshold
+    def _search(self, docs: DataFrame, store: Store) -> "_Search":
+        texts, threshold = texts_of(docs), Threshold(Fraction(self.similarity).limit_denominator(1_000_000))
         order = docs.sparkSession.sparkContext.broadcast(RarityOrder.of_corpus(texts, self.width))
         summaries = store(_summaries(texts, order, threshold), "summaries")
         linkable = summaries.where(F.col("doc_id").isNotNull())
         followers = form_families(linkable, threshold, store)
-        postings = _postings(linkable, followers, store)
-        candidates = store(candidate_families(postings, threshold, self.list_entries, store), "candidates")
+        sets = linkable.join(followers, "doc_id", "left").withColumn("family", F.coalesce("family", "doc_id"))
+        candidates = candidate_families(_postings(linkable, followers, store), threshold, self.list_entries, store)
+        candidates = store(screen(candidates, sets, threshold, store), "candidates")
+
+        families = followers.select("family").union(candidates.select(F.explode(F.array("left", "right"))))
+        families = store(families.distinct(), "leaders")
+        bases = sparse_join(texts.toDF("family", "base"), families, ["family"], "left_semi")
+        bases = store(bases.dropDuplicates(["family"]), "bases")
+        involved = store(sets.select("doc_id", "family").join(families, "family").distinct(), "involved")
+        members = _whole_sets(sparse_join(texts, involved, ["doc_id"]).join(bases, "family"), order)
+        packs = pack_families(members, threshold, self.pack_members, store)
+        return _Search(threshold, order, summaries, candidates, bases, packs)
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The `summaries` of all sets and the `candidates` among their families.
+
+    The families that may have links come with their leaders' texts as `bases`, and their members in `packs`.
+    """
 
-        leaders = candidates.select(F.explode(F.array("left", "right"))).union(followers.select("family")).toDF("doc_id")
-        roles = followers.unionByName(leaders, allowMissingColumns=True).groupBy("doc_id")
-        family, leads = F.coalesce(F.max("family"), "doc_id"), F.max(F.col("family").isNull())
-        involved = store(roles.agg(family.alias("family"), leads.alias("leads")), "involved")
-        sets = store(_whole_sets(sparse_join(texts, involved, ["doc_id"]), order), "sets")
-        return summaries, pack_families(sets, threshold, self.pack_members, store), candidates
+    threshold: Threshold
+    order: Broadcast
+    summaries: DataFrame
+    candidates: DataFrame
+    bases: DataFrame
+    packs: DataFrame
 
-    def _linked(self, packs: DataFrame, candidates: DataFrame, store: Store) -> DataFrame:
+    def components(self, store: Store) -> DataFrame:
         """The `component` of each linked `doc_id`. Tied members meet in their leader, and need not be compared."""
-        ties = packs.where("pack.is_tied").select(F.explode("members.doc_id").alias("one"), "pack.family")
-        others = self._solve(_tiles(packs, candidates, ~F.col("pack.is_tied")), _spanning_links, "one long, other long")
+        ties = self.packs.where("pack.is_tied").select(F.explode("members.doc_id"), "pack.family")
+        others = self.solve(~F.col("pack.is_tied"), _spanning_links, "one long, other long")
         links = store(others.union(ties).where(F.col("one") != F.col("other")).distinct(), "links")
         return connected_components(links, "one", "other").withColumnRenamed("node", "doc_id")
 
-    def _solve(self, tiles: DataFrame, reduce: Callable[[np.ndarray], np.ndarray], schema: str) -> DataFrame:
-        """What `reduce` makes of the links of the tiles, which it is given in batches of bounded size."""
-        threshold = self._threshold
+    def solve(self, meets_own_family: Column, reduce: Callable[[np.ndarray], np.ndarray], schema: str) -> DataFrame:
+        """What `reduce` makes of the links between packs, which it is given in batches of bounded size."""
+        threshold, order = self.threshold, self.order
+
+        def side(tiles: pa.RecordBatch, name: str) -> Iterator[Pack]:
+            texts = tiles[f"{name}_base"].dictionary_encode()
+            bases = to_lists(*order.value.sets(texts.dictionary))
+            return map(Pack.of, (bases[index] for index in texts.indices.to_pylist()), tiles[f"{name}_members"])
 
-        def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             held, count = [], 0
-            for batch in batches:
-                for tile in zip(*batch.columns, strict=True):
-                    held.append(_links(Pack.of(*tile[:2]), Pack.of(*tile[2:]), threshold))
+            for tiles in batches:
+                for left, right in zip(side(tiles, "left"), side(tiles, "right"), strict=True):
+                    held.append(_links(left, right, threshold))
                     count += held[-1].shape[1] + 1
                     if count > _LINKS_PER_BATCH:
                         yield reduce(np.hstack(held))
@@ -121,27 +142,43 @@ class JaccardJoin:
             if held:
                 yield reduce(np.hstack(held))
 
-        return map_tasks(tiles, solve, schema)
+        return map_tasks(self._tiles(meets_own_family), compare, schema)
+
+    def _tiles(self, meets_own_family: Column) -> DataFrame:
+        """The bases and members of the pairs of packs to compare: of candidate families, and within a family."""
+
+        def names(side: str, packs: DataFrame) -> DataFrame:
+            return packs.select(F.col("pack.family").alias(side), F.col("pack").alias(f"{side}_pack"))
+
+        within = names("left", self.packs.where(meets_own_family)).withColumn("right", F.col("left"))
+        tiles = self.candidates.join(names("left", self.packs), "left").unionByName(within)
+        tiles = tiles.join(names("right", self.packs), "right").where(F.col("left_pack") <= F.col("right_pack"))
+        for side in ("left", "right"):
+            tiles = tiles.join(self.bases.toDF(side, f"{side}_base"), side)
+            tiles = tiles.join(self.packs.toDF(f"{side}_pack", f"{side}_members"), f"{side}_pack")
+        return tiles.select("left_base", "left_members", "right_base", "right_members")
 
 
 def _summaries(texts: DataFrame, order: Broadcast, threshold: Threshold) -> DataFrame:
-    """Each set's size, its prefix, its likeness bands, and its `novelty`: the share of its tokens that are rare."""
+    """Each set's size, prefix, signature and likeness bands, and its `novelty`: the share of rare tokens in it."""
 
     def summarize(batch: pa.RecordBatch) -> Columns:
         tokens, sizes = order.value.sets(batch["text"])
         offsets, lengths = offsets_of(sizes), threshold.prefix_length(sizes)
         novelty = np.diff(offsets_of(tokens < FIRST_COMMON_TOKEN)[offsets]) / np.maximum(sizes, 1)
         prefixes = to_lists(tokens[ranges(offsets[:-1], lengths)], lengths)
-        return batch["doc_id"], sizes, prefixes, likeness_bands(tokens, sizes), novelty
+        return batch["doc_id"], sizes, prefixes, signatures(tokens, sizes), likeness_bands(tokens, sizes), novelty
 
-    return map_texts(texts, summarize, "doc_id long, size int, prefix array<long>, bands array<long>, novelty double")
+    schema = "doc_id long, size int, prefix array<long>, signature binary, bands array<long>, novelty double"
+    return map_texts(texts, summarize, schema)
 
 
 def _whole_sets(texts: DataFrame, order: Broadcast) -> DataFrame:
     def with_tokens(batch: pa.RecordBatch) -> Columns:
-        return batch["doc_id"], batch["family"], batch["leads"], to_lists(*order.value.sets(batch["text"]))
+        own, base = (to_lists(*order.value.sets(batch[name])) for name in ("text", "base"))
+        return batch["doc_id"], batch["family"], own, base
 
-    return map_texts(texts, with_tokens, "doc_id long, family long, leads boolean, tokens array<long>")
+    return map_texts(texts, with_tokens, "doc_id long, family long, tokens array<long>, base array<long>")
 
 
 def _postings(summaries: DataFrame, followers: DataFrame, store: Store) -> DataFrame:
@@ -153,22 +190,6 @@ def _postings(summaries: DataFrame, followers: DataFrame, store: Store) -> DataF
     return own.unionByName(store(merged, "family-postings"))
 
 
-def _tiles(packs: DataFrame, candidates: DataFrame, meets_own_family: Column) -> DataFrame:
-    """The bases and members of the pairs of packs to compare: of candidate families, and within a family."""
-
-    def names(side: str, rows: DataFrame) -> DataFrame:
-        return rows.select(F.col("pack.family").alias(side), F.col("pack").alias(f"{side}_pack"))
-
-    def contents(side: str) -> DataFrame:
-        return packs.toDF(*(f"{side}_{name}" for name in packs.columns))
-
-    within = names("left", packs.where(meets_own_family)).withColumn("right", F.col("left"))
-    pairs = candidates.join(names("left", packs), "left").unionByName(within).join(names("right", packs), "right")
-    tiles = pairs.where(F.col("left_pack") <= F.col("right_pack"))
-    tiles = tiles.join(contents("left"), "left_pack").join(contents("right"), "right_pack")
-    return tiles.select("left_base", "left_members", "right_base", "right_members")
-
-
 def _links(left: Pack, right: Pack, threshold: Threshold) -> np.ndarray:
     """The smaller ids, larger ids, intersections and unions of the similar members of two packs."""
     overlaps = left.overlaps(right)

@@ -51,11 +51,13 @@ def form_families(summaries: DataFrame, threshold: Threshold, store: Store) -> D
     proposals = join_on(votes, best, ["band"]).where(F.col("leader.doc_id") != F.col("doc_id"))
     sizes = F.col("size").cast("long"), F.col("leader.size").cast("long")
     proposals = proposals.where(threshold.is_met(F.least(*sizes), *sizes))
-    proposals = store(proposals.select("doc_id", "leader", F.col("leader.doc_id").alias("family")).distinct(), "proposals")
+    proposals = proposals.select("doc_id", "leader", F.col("leader.doc_id").alias("family"))
+    proposals = store(proposals.distinct(), "proposals")
 
     leaders = summaries.select(F.col("doc_id").alias("family"), F.col("prefix").alias("leader_prefix"))
     leaders = sparse_join(leaders, proposals.select("family"), ["family"], "left_semi").dropDuplicates(["family"])
-    pairs = join_on(sparse_join(summaries.select("doc_id", "size", "prefix"), proposals, ["doc_id"]), leaders, ["family"])
+    proposed = sparse_join(summaries.select("doc_id", "size", "prefix"), proposals, ["doc_id"])
+    pairs = join_on(proposed, leaders, ["family"])
     pairs = pairs.withColumn("first_common", F.get(F.array_intersect("prefix", "leader_prefix"), 0))
     skipped = (F.array_position(prefix, F.col("first_common")) - 1 for prefix in ("prefix", "leader_prefix"))
     possible_overlap = F.least(*(size - before for size, before in zip(sizes, skipped, strict=True)))
@@ -64,25 +66,22 @@ def form_families(summaries: DataFrame, threshold: Threshold, store: Store) -> D
 
 
 def pack_families(sets: DataFrame, threshold: Threshold, pack_members: int, store: Store) -> DataFrame:
-    """Families in packs of bounded size: `pack` (`family`, `is_tied`, `part`), the leader's `base` and the `members`.
+    """Families in packs of bounded size: `pack` (`family`, `is_tied`, `part`) and its `members`.
 
-    `sets` have a `doc_id`, its `family`, its `tokens`, and say whether it `leads` a family. A member has the tokens
-    that it `added` to the base and `removed` from it. It is tied if it is similar to the leader.
+    `sets` have a `doc_id`, its `family`, its `tokens` and the leader's as the `base`. A member has the tokens that it
+    `added` to the base and `removed` from it. It is tied if it is similar to the leader.
     """
-    bases = sets.where("leads").select(F.col("doc_id").alias("family"), F.col("tokens").alias("base"))
-    bases = store(bases.dropDuplicates(["family"]), "bases")
     differences = {"added": F.array_except("tokens", "base"), "removed": F.array_except("base", "tokens")}
     size, base_size = F.size("tokens").cast("long"), F.size("base").cast("long")
     is_tied = threshold.is_met(size - F.size("added"), size, base_size).alias("is_tied")
-    members = sets.join(bases, "family").withColumns(differences)
-    members = store(members.select("family", is_tied, "doc_id", *differences), "members")
+    members = store(sets.withColumns(differences).select("family", is_tied, "doc_id", *differences), "members")
 
     weight = F.sum(_MEMBER_TOKENS + F.size("added") + F.size("removed"))
     parts = members.groupBy("family", "is_tied").agg(F.ceil(weight / (pack_members * _MEMBER_TOKENS)).alias("parts"))
     member = F.struct("doc_id", *differences)
     pack = F.struct("family", "is_tied", F.pmod(F.xxhash64(member), F.col("parts")).alias("part")).alias("pack")
     packs = join_on(members, parts, ["family", "is_tied"]).groupBy(pack).agg(F.collect_set(member).alias("members"))
-    return store(packs.join(bases, F.col("pack.family") == F.col("family")).select("pack", "base", "members"), "packs")
+    return store(packs, "packs")
 
 
 class Pack(NamedTuple):
@@ -99,7 +98,8 @@ class Pack(NamedTuple):
     def of(cls, base: pa.ListScalar, members: pa.ListScalar) -> Self:
         ids, *differences = members.values.flatten()
         (added, gains), (removed, losses) = map(from_lists, differences)
-        member, sign = np.append(row_numbers(gains), row_numbers(losses)), np.repeat([1, -1], [len(added), len(removed)])
+        member = np.append(row_numbers(gains), row_numbers(losses))
+        sign = np.repeat([1, -1], [len(added), len(removed)])
         sizes = len(base) + gains - losses
         return cls(base.values.to_numpy(), ids.to_numpy(), sizes, member, np.append(added, removed), sign)
 
