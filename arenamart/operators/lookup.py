@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arenamart.operators.joins import join_on, matching
@@ -23,15 +23,24 @@ def sparse_join(table: DataFrame, few: DataFrame, keys: Sequence[str], how: str
     A bitmap of its key hashes is broadcast instead. Only the rows that hit the bitmap are shuffled for the exact
     join. A left or anti join takes the others from a second scan.
     """
+    joined = join_on(likely_matches(table, few, keys), few, keys, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(table.join(*_bitmap(few, keys), "left_anti"), allowMissingColumns=True)
+
+
+def likely_matches(table: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `table` that have a key of `few`, and some others. Nothing of `table` is shuffled."""
+    return table.join(*_bitmap(few, keys), "left_semi")
+
+
+def _bitmap(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The words of a bitmap of the keys' hashes, and the condition that joins a row to a word that has its bit."""
     key_hash = F.xxhash64(*keys)
     word = F.pmod(F.shiftright(key_hash, 6), _BITMAP_WORDS)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key_hash, 64).cast("int"))
-    bitmap = F.broadcast(few.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    joined = join_on(table.join(bitmap, is_set, "left_semi"), few, keys, how)
-    if how in ("inner", "left_semi"):
-        return joined
-    return joined.unionByName(table.join(bitmap, is_set, "left_anti"), allowMissingColumns=True)
+    words = F.broadcast(rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    return words, (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
 
 
 @dataclass(frozen=True)
