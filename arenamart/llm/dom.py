@@ -27,7 +27,7 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _LINE_BREAKS = frozenset("br hr".split())
 _WITHOUT_CONTENT = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 _UNPARSED = "iframe noembed noframes noscript script style textarea title".split()
-_UNREAD = frozenset("audio button canvas datalist object select svg template video".split())
+_UNREAD = frozenset("audio button canvas datalist label object select svg template video".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 
 # The words by which classes, ids and roles commonly mark what surrounds an article.
@@ -56,7 +56,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _END_OF = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in _UNPARSED}
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_WORD = re.compile(r"(?:(?<![A-Za-z0-9])(?:[a-z]+|[A-Z]+)|[A-Z][a-z]+)(?=[0-9]*(?![a-z0-9]))")
 _DESCRIBES_PAGE = re.compile(r"(?:has|with|no|tag|category)[-_]")
 _SERIAL_NUMBER = re.compile(r"(article|entry|item|node|page|post|story)[-_]?[0-9]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)

@@ -97,7 +97,7 @@ def _load_wrapper(source: str | None) -> Slot | None:
 def _without_furniture(html: str) -> Node:
     """The page's tree without the parts that are marked as furniture.
 
-    Such a part is spared if it wraps the article, as a page-wide form does. An article's header keeps its headline.
+    Such a part is spared if it wraps the article, as a page-wide form does. An inner header keeps its headline.
     """
     page = parse(html)
     half = page.chars() / 2
@@ -106,17 +106,17 @@ def _without_furniture(html: str) -> Node:
         is_titled = node.find_all("h1") and node.tag not in ("aside", "header")
         return bool(node.find_all("main") or is_titled and (node.find_all("article") or node.chars() > half))
 
-    def prune(node: Node, in_article: bool) -> None:
+    def prune(node: Node) -> None:
         kept = []
         for child in node.children:
             if not child.is_furniture or wraps_article(child):
-                prune(child, in_article or child.tag in ("article", "main"))
+                prune(child)
                 kept.append(child)
-            elif in_article and "header" in child.label:
+            elif node is not page and "header" in child.label:
                 kept += child.find_all("h1")
         node.children = kept
 
-    prune(page, False)
+    prune(page)
     return page
 
 

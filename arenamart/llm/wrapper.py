@@ -20,13 +20,14 @@ _MAX_CHILDREN = 48
 # Among varying text, a block is template only if this many of the pages have it, and this share of them.
 _FIRM_PAGES, _FIRM_SHARE = 4, 0.8
 
-# The main region narrows to a child that holds this share of its varying text.
-_MAIN_SHARE = 0.5
+# Shares of a slot's varying text. The main region narrows to a child that holds the first, or the second and a
+# headline, unless the third stands in the slot itself.
+_MAIN_SHARE, _TITLED_SHARE, _OWN_SHARE = 0.5, 0.25, 0.1
 
 
 @dataclass(eq=False, slots=True)
 class Slot:
-    """`template` holds the digests of the slot's constant blocks. The article is in the one slot that `is_main`."""
+    """`template` holds the digests of the slot's constant blocks. At most one slot `is_main`: the article's."""
 
     label: str
     children: list[Self] = field(default_factory=list)
@@ -63,7 +64,8 @@ def induce(pages: Sequence[Node]) -> Slot:
         _merge(root, page, align(root, page), fillings)
     for slot, nodes in fillings.items():
         slot.template = _constant_blocks(nodes, len(pages))
-    (_landmark_slot(pages, fillings) or _most_varying_slot(root, fillings)).is_main = True
+    main = _landmark_slot(pages, fillings) or _most_varying_slot(root, fillings)
+    main.is_main = main is not root
     return root
 
 
@@ -125,16 +127,22 @@ def _most_varying_slot(root: Slot, fillings: dict[Slot, list[Node]]) -> Slot:
         weights[slot] = own + sum(map(weigh, slot.children))
         return weights[slot]
 
+    def is_titled(slot: Slot) -> bool:
+        return any(weights[child] and (child.label.startswith("h1") or is_titled(child)) for child in slot.children)
+
+    def narrowed(slot: Slot) -> Slot | None:
+        shares = {child: weights[child] / weights[slot] for child in slot.children if weights[child]}
+        if not shares or sum(share for child, share in shares.items() if child.label == TEXT) >= _OWN_SHARE:
+            return None
+        titled = [child for child, share in shares.items() if share >= _TITLED_SHARE and is_titled(child)]
+        best = max(titled or shares, key=shares.get)
+        is_one_of_a_series = best.label not in ("div", "td") and sum(child.label == best.label for child in shares) > 1
+        return best if not is_one_of_a_series and (titled or shares[best] >= _MAIN_SHARE) else None
+
     weigh(root)
     slot = root
-    while weights[slot]:
-        heaviest = max(slot.children, key=weights.get)
-        peers = [child for child in slot.children if weights[child] and child is not heaviest]
-        is_one_of_a_series = heaviest.label not in ("div", "td") and any(peer.label == heaviest.label for peer in peers)
-        has_own_text = any(child.label == TEXT for child in (heaviest, *peers))
-        if has_own_text or is_one_of_a_series or weights[heaviest] < _MAIN_SHARE * weights[slot]:
-            break
-        slot = heaviest
+    while narrower := narrowed(slot):
+        slot = narrower
     return slot
 
 

@@ -52,6 +52,8 @@ def unmarked_page(seed: int) -> str:
         ("<form><div class=menu>m</div><div><h1>Head</h1><p>the whole page</div></form>", "Head\nthe whole page"),
         ("<p hidden>no<p>yes</span></div><div style='display: none'><p>no</div>", "yes"),
         ("<article><table><tr><td>a<td>b<tr><td>c</table>d</article>", "a\nb\nc\nd"),
+        ("<div class=ad3f9><header><h1>Head</h1></header><p>body</div><div class=topAd2>buy</div>", "Head\nbody"),
+        ("<div class=a><h1>Head</h1><p>short body</div><div class=b>a reader's long remark</div>", "Head\nshort body"),
         ("<p>cut off <a href='x", "cut off"),
     ],
 )
@@ -80,6 +82,15 @@ def test_constant_nodes_become_template_on_unseen_pages():
         assert main_text(unmarked_page(seed), wrapper) == "\n".join(article(seed))
 
 
+def test_a_host_with_a_layout_for_each_page_still_gives_its_articles():
+    def page(seed: int) -> str:
+        headline, *paragraphs = article(seed)
+        return f"<div class=a{seed}><h1>{headline}</h1><p>{'<p>'.join(paragraphs)}</div><div>{line(-seed, 9)}</div>"
+
+    wrapper = wrapper_of(map(page, range(1, 9)))
+    assert [main_text(page(seed), wrapper) for seed in (1, 20)] == ["\n".join(article(seed)) for seed in (1, 20)]
+
+
 def test_copies_and_common_lines_are_not_template():
     def page(blocks: list[str]) -> str:
         return f"<article><h1>{blocks[0]}</h1>{''.join(f'<p>{text}</p>' for text in blocks[1:])}</article>"
