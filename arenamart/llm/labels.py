@@ -31,5 +31,11 @@ def usable_labels(labels: DataFrame) -> DataFrame:
     return given.groupBy("doc_id").agg(agreed.alias("label")).dropna()
 
 
+def training_sample(labels: DataFrame, docs: DataFrame, rows: int) -> DataFrame:
+    """The `usable_labels` of at most `rows` of the `docs`, which a hash of the ids picks, ready to be broadcast."""
+    present = usable_labels(labels).join(docs.select(doc_id()), "doc_id", "left_semi")
+    return F.broadcast(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+
+
 def probability(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(log_odds, -500, 500)))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from arenamart.llm.arrays import from_lists, from_strings, offsets_of, ranges, row_numbers, sorted_sets, to_lists
 from arenamart.llm.factorisation_machine import FactorisationMachine, SparseRows
-from arenamart.llm.labels import probability, usable_labels
+from arenamart.llm.labels import probability, training_sample
 from arenamart.llm.tables import doc_id, text_or_empty, whole_row
 from arenamart.llm.words import AT_PUNCTUATION, Words, split_words
 from arenamart.llm.workers import Columns, map_texts
@@ -62,19 +62,18 @@ class QualityModel:
         `metadata` are categorical expressions over `docs`, in which null is a category like any other. Without
         examples, every score is 0.5.
         """
-        in_sample_order = F.xxhash64("doc_id"), "doc_id"
-        present = usable_labels(labels).join(docs.select(doc_id()), "doc_id", "left_semi")
-        sample = present.orderBy(*in_sample_order).limit(training_rows)
 
         def describe(batch: pa.RecordBatch) -> Columns:
             features, values, lengths = _describe(batch)
             return batch["doc_id"], batch["label"], to_lists(features, lengths), to_lists(values, lengths)
 
         schema = "doc_id long, label int, features array<short>, values array<float>"
-        described = map_texts(_inputs(docs, metadata).join(F.broadcast(sample), "doc_id"), describe, schema)
+        sample = training_sample(labels, docs, training_rows)
+        described = map_texts(_inputs(docs, metadata).join(sample, "doc_id"), describe, schema)
         examples = described.groupBy("doc_id").agg(F.max(F.struct("label", "features", "values")).alias("example"))
         examples = examples.select("doc_id", "example.*").toArrow().sort_by("doc_id")
-        (features, lengths), (values, _) = (from_lists(examples[name].combine_chunks()) for name in ("features", "values"))
+        features, lengths = from_lists(examples["features"].combine_chunks())
+        values, _ = from_lists(examples["values"].combine_chunks())
 
         centre, spread = np.zeros(_STATISTICS), np.ones(_STATISTICS)
         if len(examples):
@@ -170,7 +169,7 @@ def _side_by_side(*parts: SparseRows) -> SparseRows:
 
 
 def _standardised(rows: SparseRows, centre: np.ndarray, spread: np.ndarray) -> SparseRows:
-    """Statistics as damped deviations from the training examples, so that an odd text cannot swamp the other features."""
+    """Statistics as damped deviations from the examples, so that an odd one cannot swamp the other features."""
     values, is_statistic = rows.values.astype(np.float64), rows.features < _STATISTICS
     values[is_statistic] = np.arcsinh((values[is_statistic].reshape(-1, _STATISTICS) - centre) / spread).ravel()
     return rows._replace(values=values)

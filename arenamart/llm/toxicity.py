@@ -18,13 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arenamart.llm.arrays import distinct, find, offsets_of, row_numbers, sorted_sets
-from arenamart.llm.labels import probability, usable_labels
+from arenamart.llm.labels import probability, training_sample
 from arenamart.llm.tables import texts_of
 from arenamart.llm.words import AT_PUNCTUATION, Words, split_words
 from arenamart.llm.workers import Columns, count_slots, map_tasks, map_texts, text_slices
-from arenamart.operators.lookup import sparse_join
 from arenamart.scratch import workspace
 
+# The models count at most this many labelled documents, which a hash of their ids picks.
+TRAINING_ROWS = 500_000
+
 # The models have at most this many words of their own, and so at most its square of bigrams.
 VOCABULARY_WORDS = 1023
 
@@ -52,15 +54,17 @@ class ToxicityModel:
         cls,
         docs: DataFrame,
         labels: DataFrame,
+        training_rows: int = TRAINING_ROWS,
         vocabulary_words: int = VOCABULARY_WORDS,
         min_evidence: float = MIN_EVIDENCE,
     ) -> Self:
-        """Count over all documents that have a `label`, 1 being toxic. Copies of a text count once per label.
+        """Count over at most `training_rows` of the documents that have a `label`, 1 being toxic.
 
-        If a class has no examples, all texts get the same score: the smoothed share of toxic ones.
+        Copies of a text count once per label. If a class has no examples, all texts get the same score: the smoothed
+        share of toxic ones.
         """
         with workspace(docs.sparkSession, "toxicity") as store:
-            labelled = sparse_join(_valid_texts(docs), store(usable_labels(labels), "labels"), ["doc_id"])
+            labelled = _valid_texts(docs).join(training_sample(labels, docs, training_rows), "doc_id")
             examples = store(_one_of_each_family(labelled), "examples")
             vocabulary = _telling_words(examples, vocabulary_words, min_evidence)
             ordinary, toxic = kneser_ney(_bigram_counts(examples, vocabulary))
