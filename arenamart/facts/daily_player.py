@@ -1,6 +1,7 @@
 """The player-day fact table: balances, matches, scores, streaks, coin flow and revenue."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from arenamart.facts.streaks import longest_run, match_results, streak_lengths
 from arenamart.functions.events import CLAIM, CLOSE, FINISH, JOIN, PURCHASE, is_kind, is_win, on
 from arenamart.functions.times import stamped, unstamped
 from arenamart.functions.values import flag, known, presence_flag, ratio
-from arenamart.operators.grain import collapse_to_grain, zero_fill
+from arenamart.operators.grain import Combiners, collapse_to_grain, zero_fill
 from arenamart.operators.joins import attach_metrics
 from arenamart.sources.tables import TableSpec
 
@@ -98,7 +99,7 @@ def _contribution_rows(events: DataFrame) -> DataFrame:
     return events.select(*PLAYER_DAY, "room_id", *(part.alias(name) for name, part in _contributions().items()))
 
 
-def _combiners(rows: DataFrame) -> dict:
+def _combiners(rows: DataFrame) -> Combiners:
     return {name: _EXTREMES.get(name, F.sum) for name in rows.columns if name not in (*PLAYER_DAY, "room_id")}
 
 
@@ -117,6 +118,7 @@ def _per_day(rows: DataFrame) -> DataFrame:
     )
 
 
+@cache
 def _contributions() -> dict[str, Column]:
     """What one event brings to each measure of its player-day."""
     is_match = is_kind(FINISH, CLOSE)

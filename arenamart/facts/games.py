@@ -1,5 +1,7 @@
 """The game-entry fact table, which follows each entry from its join to the claim of its reward."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,6 +94,7 @@ def _lifecycles(entries: DataFrame, stages: DataFrame) -> DataFrame:
     ).select(*(name for name in FCT_GAMES.columns if name != OCCUPANCY))
 
 
+@cache
 def _entry_parts() -> dict[str, Column]:
     """What a join brings to its entry."""
     terms = {name: F.col(name) for name in ("balance_before", "entry_fee", "players_capacity")}
@@ -99,6 +102,7 @@ def _entry_parts() -> dict[str, Column]:
     return terms | {"joined_time": F.col("timestamp_utc"), "balance_after_fee": after_fee}
 
 
+@cache
 def _stage_parts() -> dict[str, Column]:
     """What a later stage brings to its seat. Each is combined by its maximum."""
     return {

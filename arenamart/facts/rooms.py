@@ -1,8 +1,9 @@
 """The room fact table: terms, opening and closing, occupancy, and coins in and out."""
 
+from functools import cache
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arenamart.functions.events import CLAIM, CLOSE, FINISH, GAME_STAGES, JOIN, is_kind, on
@@ -65,7 +66,7 @@ class RoomParts(NamedTuple):
     @classmethod
     def of(cls, events: DataFrame, *carried: str) -> Self:
         seats = events.where(is_kind(JOIN) & known("room_id", "player_id")).select("room_id", "player_id", *carried)
-        return cls(_contributions(events, *carried), seats)
+        return cls(room_events(events, *carried).select(*ROOM, *carried, *_contributions()), seats)
 
     def plus(self, other: Self) -> Self:
         return RoomParts(self.totals.unionByName(other.totals), self.seats.unionByName(other.seats))
@@ -140,12 +141,11 @@ def _as_rooms(totals: DataFrame) -> DataFrame:
     )
 
 
-def _contributions(events: DataFrame, *carried: str) -> DataFrame:
+@cache
+def _contributions() -> tuple[Column, ...]:
     """What each event brings to its room. A join without a room brings only its terms and its time."""
     duration, in_room = on(FINISH, "play_duration"), known("room_id")
-    return room_events(events, *carried).select(
-        "room_id",
-        *carried,
+    return (
         *(on(JOIN, term).alias(term) for term in ROOM_TERMS),
         on(JOIN, "players_capacity").alias("smallest_capacity"),
         on(JOIN, "timestamp_utc").alias("room_open_time"),

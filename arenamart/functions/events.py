@@ -1,5 +1,7 @@
 """The kinds of event in the log, and expressions that tell them apart."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ GAME_STAGES = (JOIN, FINISH, CLOSE, CLAIM)
 WINNING_POSITION = 0
 
 
+@cache
 def is_kind(*kinds: str) -> Column:
     """Whether the event is of one of `kinds`; null for an event without a name."""
     return F.col("event_name").isin(*kinds)

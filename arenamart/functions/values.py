@@ -1,7 +1,7 @@
 """Null handling, flags and exact arithmetic."""
 
 import operator
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+@cache
 def known(*names: str) -> Column:
     """Whether none of the columns is null. Unlike `dropna`, this is pushed down to Parquet."""
     return reduce(operator.and_, (F.col(name).isNotNull() for name in names))

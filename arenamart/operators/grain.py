@@ -1,6 +1,7 @@
 """Bringing rows to one per key."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ def collapse_to_grain(rows: DataFrame, keys: Sequence[str], combiners: Combiners
     With sums, minima and maxima the result can be collapsed again, so one set of combiners serves every
     level of a staged aggregation, in batch or on a stream.
     """
-    aggregates = [combine(name).alias(name) for name, combine in combiners.items() if name not in keys]
+    aggregates = [_combined(name, combine) for name, combine in combiners.items() if name not in keys]
     return rows.groupBy(*keys).agg(*aggregates)
 
 
@@ -28,3 +29,9 @@ def count_copies(rows: DataFrame, columns: Sequence[str], *aggregates: Column) -
 def zero_fill(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Replace nulls in the numeric `columns` by 0."""
     return rows.withColumns({name: or_zero(name) for name in columns})
+
+
+@lru_cache(maxsize=256)
+def _combined(name: str, combine: Callable[[str], Column]) -> Column:
+    """Building a column takes several calls into the JVM, and streams build the same ones for every batch."""
+    return combine(name).alias(name)

@@ -80,5 +80,5 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for `path`."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,14 +33,17 @@ class TableSpec:
     cluster_by: tuple[str, ...] = ()
     storage_day: Callable[[], Column] = field(default=lambda: F.lit(None).cast("date"), compare=False)
 
+    @cached_property
+    def _fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
     @property
     def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+        return self._fields.fieldNames()
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """`rows` with exactly the declared columns, in their order and types."""
-        fields = StructType.fromDDL(self.schema)
-        return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
+        return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._fields))
 
 
 @dataclass(frozen=True)
