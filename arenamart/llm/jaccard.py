@@ -29,7 +29,7 @@ from arenamart.llm.skip_index import Threshold, candidate_families
 from arenamart.llm.tables import doc_id, texts_of, whole_row
 from arenamart.llm.workers import Columns, map_tasks, map_texts
 from arenamart.operators.components import connected_components
-from arenamart.operators.lookup import sparse_join
+from arenamart.operators.lookup import likely_matches, sparse_join
 from arenamart.scratch import Store, materialize, workspace
 
 _LINKS_PER_BATCH = 1 << 16
@@ -86,17 +86,17 @@ class JaccardJoin:
         summaries = store(_summaries(texts, order, threshold), "summaries")
         linkable = summaries.where(F.col("doc_id").isNotNull())
         followers = form_families(linkable, threshold, store)
-        sets = linkable.join(followers, "doc_id", "left").withColumn("family", F.coalesce("family", "doc_id"))
-        candidates = candidate_families(_postings(linkable, followers, store), threshold, self.list_entries, store)
-        candidates = store(screen(candidates, sets, threshold, store), "candidates")
+        following = store(sparse_join(linkable, followers, ["doc_id"]).drop("bands"), "following")
+        others = sparse_join(linkable, followers, ["doc_id"], "left_anti").withColumnRenamed("doc_id", "family")
+        candidates = candidate_families(_postings(others, following, store), threshold, self.list_entries, store)
+        candidates = store(screen(candidates, others, following, threshold), "candidates")
 
         families = followers.select("family").union(candidates.select(F.explode(F.array("left", "right"))))
-        families = store(families.distinct(), "leaders")
-        bases = sparse_join(texts.toDF("family", "base"), families, ["family"], "left_semi")
-        bases = store(bases.dropDuplicates(["family"]), "bases")
-        involved = store(sets.select("doc_id", "family").join(families, "family").distinct(), "involved")
-        members = _whole_sets(sparse_join(texts, involved, ["doc_id"]).join(bases, "family"), order)
-        packs = pack_families(members, threshold, self.pack_members, store)
+        leaders = store(_leader_texts(texts, families), "leaders").withColumn("base", F.col("texts")[0])
+        bases = leaders.drop("texts")
+        members = likely_matches(texts, followers, ["doc_id"]).join(followers.join(bases, "family"), "doc_id")
+        own = leaders.select(F.col("family").alias("doc_id"), F.explode("texts").alias("text"), "family", "base")
+        packs = pack_families(_whole_sets(members.unionByName(own), order), threshold, self.pack_members, store)
         return _Search(threshold, order, summaries, candidates, bases, packs)
 
 
@@ -181,13 +181,17 @@ def _whole_sets(texts: DataFrame, order: Broadcast) -> DataFrame:
     return map_texts(texts, with_tokens, "doc_id long, family long, tokens array<long>, base array<long>")
 
 
-def _postings(summaries: DataFrame, followers: DataFrame, store: Store) -> DataFrame:
+def _postings(others: DataFrame, following: DataFrame, store: Store) -> DataFrame:
     """The prefix tokens of all sets. Of a family's followers of one size, the earliest position stands for all."""
-    posted = "size", F.posexplode("prefix").alias("position", "token")
-    own = sparse_join(summaries, followers, ["doc_id"], "left_anti").select(F.col("doc_id").alias("family"), *posted)
-    followed = sparse_join(summaries, followers, ["doc_id"]).select("family", *posted)
-    merged = followed.groupBy("family", "size", "token").agg(F.min("position").alias("position"))
-    return own.unionByName(store(merged, "family-postings"))
+    posted = "family", "size", F.posexplode("prefix").alias("position", "token")
+    merged = following.select(*posted).groupBy("family", "size", "token").agg(F.min("position").alias("position"))
+    return others.select(*posted).unionByName(store(merged, "family-postings"))
+
+
+def _leader_texts(texts: DataFrame, families: DataFrame) -> DataFrame:
+    """The `texts` of each family's leader: just one, unless rows share its id."""
+    likely = likely_matches(texts.withColumnRenamed("doc_id", "family"), families, ["family"])
+    return likely.join(families.distinct(), "family").groupBy("family").agg(F.collect_set("text").alias("texts"))
 
 
 def _links(left: Pack, right: Pack, threshold: Threshold) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from arenamart.llm.arrays import GOLDEN, distinct, find, from_lists, mix, offsets_of, row_numbers, to_lists
 from arenamart.llm.skip_index import Threshold
 from arenamart.operators.joins import join_on
-from arenamart.operators.lookup import sparse_join
+from arenamart.operators.lookup import likely_matches
 from arenamart.scratch import Store
 
 _BANDS, _HASHES_PER_BAND = 6, 3
@@ -55,9 +55,8 @@ def form_families(summaries: DataFrame, threshold: Threshold, store: Store) -> D
     proposals = store(proposals.distinct(), "proposals")
 
     leaders = summaries.select(F.col("doc_id").alias("family"), F.col("prefix").alias("leader_prefix"))
-    leaders = sparse_join(leaders, proposals.select("family"), ["family"], "left_semi").dropDuplicates(["family"])
-    proposed = sparse_join(summaries.select("doc_id", "size", "prefix"), proposals, ["doc_id"])
-    pairs = join_on(proposed, leaders, ["family"])
+    proposed = join_on(proposals, likely_matches(leaders, proposals, ["family"]).dropDuplicates(["family"]), ["family"])
+    pairs = likely_matches(summaries.select("doc_id", "size", "prefix"), proposals, ["doc_id"]).join(proposed, "doc_id")
     pairs = pairs.withColumn("first_common", F.get(F.array_intersect("prefix", "leader_prefix"), 0))
     skipped = (F.array_position(prefix, F.col("first_common")) - 1 for prefix in ("prefix", "leader_prefix"))
     possible_overlap = F.least(*(size - before for size, before in zip(sizes, skipped, strict=True)))
@@ -74,7 +73,8 @@ def pack_families(sets: DataFrame, threshold: Threshold, pack_members: int, stor
     differences = {"added": F.array_except("tokens", "base"), "removed": F.array_except("base", "tokens")}
     size, base_size = F.size("tokens").cast("long"), F.size("base").cast("long")
     is_tied = threshold.is_met(size - F.size("added"), size, base_size).alias("is_tied")
-    members = store(sets.withColumns(differences).select("family", is_tied, "doc_id", *differences), "members")
+    members = sets.where(size > 0).withColumns(differences)
+    members = store(members.select("family", is_tied, "doc_id", *differences), "members")
 
     weight = F.sum(_MEMBER_TOKENS + F.size("added") + F.size("removed"))
     parts = members.groupBy("family", "is_tied").agg(F.ceil(weight / (pack_members * _MEMBER_TOKENS)).alias("parts"))

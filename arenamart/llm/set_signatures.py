@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from arenamart.llm.arrays import offsets_of
 from arenamart.llm.skip_index import Threshold
 from arenamart.llm.workers import Columns, map_tasks
-from arenamart.scratch import Store
 
-# A family with more distinct sets than this is not screened: all its candidates are compared in full.
-_SCREENED_SETS = 16
+# A family with more followers than this is not screened: all its candidates are compared in full.
+_SCREENED_FOLLOWERS = 16
 
 
 def signatures(tokens: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -30,12 +29,16 @@ def signatures(tokens: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
 
 
-def screen(candidates: DataFrame, sets: DataFrame, threshold: Threshold, store: Store) -> DataFrame:
-    """The pairs of families (`left`, `right`) that the `size` and `signature` of their `sets` do not rule out."""
-    distinct = sets.select("family", F.struct("size", "signature").alias("set")).distinct()
-    numbered = distinct.withColumn("number", F.row_number().over(Window.partitionBy("family").orderBy("set")))
-    listed = F.when(F.count("*") <= _SCREENED_SETS, F.collect_list("set")).alias("sets")
-    families = store(numbered.where(F.col("number") <= _SCREENED_SETS + 1).groupBy("family").agg(listed), "signatures")
+def screen(candidates: DataFrame, others: DataFrame, following: DataFrame, threshold: Threshold) -> DataFrame:
+    """The pairs of families (`left`, `right`) that the `size` and `signature` of their sets do not rule out.
+
+    The sets are those that are `following` a leader, and the `others`, each of which leads or is a `family`.
+    """
+    one_set = F.struct("size", "signature")
+    numbered = following.withColumn("number", F.row_number().over(Window.partitionBy("family").orderBy("doc_id")))
+    listed = F.when(F.count("*") <= _SCREENED_FOLLOWERS, F.collect_set(one_set))
+    grouped = numbered.where(F.col("number") <= _SCREENED_FOLLOWERS + 1).groupBy("family").agg(listed)
+    families = grouped.union(others.select("family", F.array(one_set)))
 
     def may_link(left: list[dict] | None, right: list[dict] | None) -> bool:
         return not (left and right) or any(
@@ -49,7 +52,7 @@ def screen(candidates: DataFrame, sets: DataFrame, threshold: Threshold, store:
 
     pairs = candidates.join(families.toDF("left", "left_sets"), "left")
     pairs = pairs.join(families.toDF("right", "right_sets"), "right")
-    return map_tasks(pairs, lambda batches: map(possible, batches), "left long, right long")
+    return map_tasks(pairs, lambda batches: map(possible, batches), "left long, right long").distinct()
 
 
 def _most_overlap(one: dict, other: dict) -> int:
