@@ -77,9 +77,11 @@ def _induce_wrappers(hosted: DataFrame, example_pages: int) -> DataFrame:
         return pa.table({"host": [key[0].as_py()], "wrapper": [wrapper.to_json()]})
 
     prepare_workers(hosted.sparkSession)
-    pages = hosted.where(F.col("host") != "").select("host", F.xxhash64("text").alias("ticket"), "text")
+    ticket = F.xxhash64("page_id", "url", "text").alias("ticket")
+    pages = hosted.where(F.col("host") != "").select("host", ticket, "text")
+    # Spark applies the limit on the place before it shuffles, so a task sends few rows even of the largest host.
     place = F.row_number().over(Window.partitionBy("host").orderBy("ticket"))
-    tickets = pages.select("host", "ticket").distinct().withColumn("place", place)
+    tickets = pages.select("host", "ticket").withColumn("place", place)
     chosen = materialize(tickets.where(F.col("place") <= example_pages).drop("place"), "example-pages")
     examples = sparse_join(pages, chosen, ["host", "ticket"], "left_semi").distinct()
     return examples.groupBy("host").applyInArrow(induce_one, "host string, wrapper string")
