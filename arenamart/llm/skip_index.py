@@ -22,6 +22,9 @@ from arenamart.scratch import Store
 
 _ENTRIES_AT_ONCE = 1 << 18
 
+# A list that is just long enough to be split has about this many postings in the sample that estimates its length.
+_SAMPLES_PER_LIST = 16
+
 
 @dataclass(frozen=True)
 class Threshold:
@@ -64,7 +67,7 @@ def candidate_families(postings: DataFrame, threshold: Threshold, list_entries:
     # A set is only probed by those that are at least as large, so less of its prefix needs to be indexed.
     size = F.col("size").cast("long")
     postings = postings.withColumn("is_indexed", threshold.is_met(size - F.col("position"), size, size))
-    lists = _split_long_lists(postings, list_entries, store).repartition("token", "cell")
+    lists = split_long_lists(postings, list_entries, store).repartition("token", "cell")
     ordered = lists.sortWithinPartitions("token", "cell", "size", "position")
     return map_tasks(ordered, probe, "left long, right long").distinct()
 
@@ -97,13 +100,10 @@ def probe_lists(lists: pa.RecordBatch, threshold: Threshold) -> Iterator[tuple[n
             yield np.minimum(one, other)[one != other], np.maximum(one, other)[one != other]
 
 
-def _split_long_lists(postings: DataFrame, list_entries: int, store: Store) -> DataFrame:
+def split_long_lists(postings: DataFrame, list_entries: int, store: Store) -> DataFrame:
     """Give each posting a `cell`. A long list becomes a grid: probes fill its rows and indexed entries its columns."""
     whole = {"cell": F.lit(0).cast("long"), "is_probe": F.lit(True)}
-    common = postings.where(F.col("token") >= FIRST_COMMON_TOKEN).groupBy("token")
-    counts = {"rows": F.count("*"), "columns": F.count_if("is_indexed")}
-    sides = (F.ceil(count / list_entries).alias(side) for side, count in counts.items())
-    grids = store(common.agg(*sides).where(F.col("rows") > 1), "long-lists")
+    grids = store(_grids(postings, list_entries), "long-lists")
     if grids.isEmpty():
         return postings.withColumns(whole)
 
@@ -119,3 +119,19 @@ def _split_long_lists(postings: DataFrame, list_entries: int, store: Store) -> D
     probes = across(long, "columns", own("rows") * F.col("columns") + F.col("each"), True)
     entries = across(long.where("is_indexed"), "rows", F.col("each") * F.col("columns") + own("columns"), False)
     return sparse_join(postings, grids, ["token"], "left_anti").withColumns(whole).unionByName(probes.union(entries))
+
+
+def _grids(postings: DataFrame, list_entries: int) -> DataFrame:
+    """The numbers of `rows` and `columns` for each `token` with a long list.
+
+    The lists of common tokens are counted. In a large corpus a rare token can have a long list too, but nearly all
+    have one posting, so their lengths are estimated from a sample. Every posting gets its cells whatever the estimate.
+    """
+    stride, is_common = max(1, list_entries // _SAMPLES_PER_LIST), F.col("token") >= FIRST_COMMON_TOKEN
+    is_drawn = F.pmod(F.xxhash64("token", "family", "size"), stride) == 0
+    lists_per_posting = F.when(is_common, 1).otherwise(stride) / list_entries
+    rows = F.ceil(F.count("*") * lists_per_posting)
+    # Only a full count can show that a list has nothing to be probed.
+    columns = F.greatest(F.ceil(F.count_if("is_indexed") * lists_per_posting), (~is_common).cast("long"))
+    grids = postings.where(is_common | is_drawn).groupBy("token").agg(rows.alias("rows"), columns.alias("columns"))
+    return grids.where(F.col("rows") > 1)

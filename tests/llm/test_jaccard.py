@@ -5,10 +5,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from arenamart.llm.jaccard import JaccardJoin
 from arenamart.llm.set_families import Pack
-from arenamart.llm.skip_index import Threshold, probe_lists
+from arenamart.llm.shingle_sets import FIRST_COMMON_TOKEN
+from arenamart.llm.skip_index import Threshold, probe_lists, split_long_lists
+from arenamart.scratch import materialize
 from tests.llm import brute_force
 from tests.llm.support import documents, edited, odd_rows, prose
 from tests.support import assert_rows
@@ -53,6 +56,17 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
     assert_rows(kept.select("doc_id"), [(1,), (3,), (4,), (5,), (None,), (None,)])
 
 
+@pytest.mark.parametrize("token, indexed", [(7, 1500), (7, 1), (FIRST_COMMON_TOKEN, 1500)])
+def test_any_long_list_is_cut_into_small_cells_in_which_each_probe_meets_each_entry_once(spark, token, indexed):
+    postings = spark.range(1500).selectExpr(
+        "id AS family", "100 AS size", "0 AS position", f"{token}L AS token", f"id < {indexed} AS is_indexed"
+    )
+    cells = split_long_lists(postings, 128, materialize).groupBy("cell")
+    loads = cells.agg(F.count_if("is_probe"), F.count_if("is_indexed")).collect()
+    assert max(max(probes, entries) for _, probes, entries in loads) <= 2 * 128
+    assert sum(probes * entries for _, probes, entries in loads) == 1500 * indexed
+
+
 def test_an_empty_table_has_no_components(spark):
     assert JaccardJoin().components(documents(spark, [])).isEmpty()
 
