@@ -17,11 +17,15 @@ from pyspark.sql.types import StructType
 
 from arenamart.llm.arrays import from_lists, offsets_of, ranges, row_numbers
 from arenamart.llm.bpe import BpeCodec
+from arenamart.llm.tables import whole_row
 from arenamart.llm.workers import Columns, prepare_workers
-from arenamart.scratch import materialize_counting
+from arenamart.scratch import materialize, materialize_counting
 
 SHARD_PIECES = 4096
 
+# Chance alone does not give a shard this many pieces beyond twice its share.
+_CHANCE_PIECES = 64
+
 _ID_TYPE = np.dtype("<u4")
 
 
@@ -51,20 +55,21 @@ def pack_pieces(pieces: DataFrame, window: int, shard_pieces: int = SHARD_PIECES
 
     `pieces` need a `doc_id`, a `start` and a `length` from 1 to `window`; other columns are carried along. A sequence
     is gapless from 0 and at most `window` long. Sequence ids are unique but not consecutive. Pieces of equal length
-    are placed in the order of `doc_id` and `start`, so the result does not depend on how the input is partitioned.
+    are placed in the order of `doc_id` and `start`. If those tell all pieces apart, the result therefore does not
+    depend on how the input is partitioned.
     """
     prepare_workers(pieces.sparkSession)
-    pieces, count = materialize_counting(pieces.drop("sequence_id", "offset"), "pieces")
-    shard = F.pmod(F.xxhash64("doc_id", "start", "length"), max(1, -(-count // shard_pieces)))
+    pieces = pieces.drop("sequence_id", "offset")
 
-    def pack(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
+    def pack(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
+        table = pa.Table.from_struct_array(shard["row"])
         table = table.sort_by([(name, "ascending") for name in ("length", "doc_id", "start")])
         sequence, offset = _place(table["length"].to_pylist(), window)
         table = table.append_column("sequence_id", pa.array((key[0].as_py() << 32) + sequence))
         return table.append_column("offset", pa.array(offset))
 
-    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
-    return pieces.groupBy(shard).applyInArrow(pack, schema)
+    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")]).toNullable()
+    return _sharded(pieces, shard_pieces).groupBy("shard").applyInArrow(pack, schema)
 
 
 def assemble_sequences(placed: DataFrame, window: int, pad_id: int) -> DataFrame:
@@ -99,6 +104,22 @@ def fill_windows(lengths: Sequence[int], window: int) -> Iterator[Counter]:
         yield chosen
 
 
+def _sharded(pieces: DataFrame, shard_pieces: int) -> DataFrame:
+    """Each piece as a `row`, with the `shard` that a hash of its id, start and length picks.
+
+    A flood of pieces that agree in those, as under a null id, would swamp one shard. Such a shard's pieces are dealt
+    out over all shards by their row numbers, which are stored and so stay the same when a task is run again.
+    """
+    numbered = pieces.select(whole_row(), F.monotonically_increasing_id().alias("row_no"))
+    numbered, count = materialize_counting(numbered, "pieces")
+    shards = max(1, -(-count // shard_pieces))
+    dealt = numbered.withColumn("shard", F.pmod(F.xxhash64("row.doc_id", "row.start", "row.length"), shards))
+    loads = dealt.groupBy("shard").agg(F.count("*").alias("load"))
+    swamped = materialize(loads.where(F.col("load") > 2 * shard_pieces + _CHANCE_PIECES), "swamped-shards")
+    shard = F.when(F.col("load").isNull(), F.col("shard")).otherwise(F.pmod(F.xxhash64("row_no"), shards))
+    return dealt.join(swamped, "shard", "left").select(shard.alias("shard"), "row")
+
+
 def _fullest_subset(lengths: list[int], available: Counter, room: int) -> Counter:
     """The multiset of the sorted `lengths` whose sum comes closest to `room`.
 

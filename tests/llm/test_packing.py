@@ -69,3 +69,13 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     expected = [(0, 11, [0, 9], as_bytes([1] * 9 + [2, 2, 7])), (1, 4, [0], as_bytes([3] * 4))]
     assert_rows(assemble_sequences(pack_pieces(pieces, 12), 12, pad_id=7), expected)
     assert pack_pieces(pieces.limit(0), 12).isEmpty()
+
+
+def test_a_flood_of_pieces_without_an_id_is_spread_over_the_shards(spark):
+    pieces = spark.range(6000).selectExpr(
+        "IF(id % 3 = 0, NULL, id) AS doc_id", "0L AS start", "8L AS length", "id AS row", "'own' AS shard"
+    )
+    placed = pack_pieces(pieces, window=64, shard_pieces=100).collect()
+    assert sorted((piece.row, piece.shard) for piece in placed) == [(number, "own") for number in range(6000)]
+    assert len({(piece.sequence_id, piece.offset) for piece in placed}) == 6000
+    assert max(Counter(piece.sequence_id >> 32 for piece in placed).values()) <= 200
