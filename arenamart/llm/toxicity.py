@@ -1,10 +1,12 @@
 """Toxicity scores from two Kneser-Ney bigram models, one of toxic documents and one of ordinary ones.
 
-See Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling" (1998). A text's evidence is
-the difference of its log-likelihoods under the two models, per word. Toxic examples are few, so what they show of a
-rare expression is mostly chance. The models therefore share their counts in two ways. Both back off to the
-continuation counts of all examples. And they model a word separately only if it is spread unevenly over the
+A text's evidence is the difference of its log-likelihoods under the two models, per word. Toxic examples are few, so
+what they show of a rare expression is mostly chance. The models therefore share their counts in two ways. Both back
+off to the continuation counts of all examples. And they model a word separately only if it is spread unevenly over the
 classes beyond chance; all other words are counted together as one.
+
+There is no limit on the number of such words or of their bigrams, so the models grow with the examples. They are Spark
+tables, to which the bigram counts of each text are joined.
 """
 
 from collections.abc import Iterator
@@ -14,38 +16,81 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arenamart.llm.arrays import distinct, find, offsets_of, row_numbers, sorted_sets
+from arenamart.llm.arrays import offsets_of, row_numbers, sorted_sets, starts_run
+from arenamart.llm.kneser_ney import KneserNey
 from arenamart.llm.labels import probability, training_sample
 from arenamart.llm.tables import texts_of
 from arenamart.llm.words import AT_PUNCTUATION, Words, split_words
-from arenamart.llm.workers import Columns, count_slots, map_tasks, map_texts, text_slices
-from arenamart.scratch import workspace
+from arenamart.llm.workers import Columns, map_tasks, map_texts, text_slices
+from arenamart.operators.joins import join_on
+from arenamart.scratch import Store, materialize, workspace
 
 # The models count at most this many labelled documents, which a hash of their ids picks.
 TRAINING_ROWS = 500_000
 
-# The models have at most this many words of their own, and so at most its square of bigrams.
-VOCABULARY_WORDS = 1023
-
 # The G statistic from which an expression's spread over the classes counts. Chance reaches it about once in 10,000.
 MIN_EVIDENCE = 15.0
 
-_DISCOUNT = 0.75
+# The bytes of the sieve, which is broadcast. A smaller one lets more words through to a join, and changes no score.
+SIEVE_SLOTS = 1 << 22
+
+# The symbol of all the words that have none of their own.
+_POOLED = 0
+
+_CLASSES = ("ordinary", "toxic")
 _COUNTED_AT_ONCE_BYTES = 4 << 20
 _RATIO_STEPS = 1000
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """The `symbols` of the models, as hashes in `word`, and a `sieve` that spares most other words a join."""
+
+    symbols: DataFrame
+    sieve: Broadcast
+
+    @classmethod
+    def of(cls, words: DataFrame, sieve_slots: int) -> Self:
+        spark = words.sparkSession
+        symbols = materialize(words.union(spark.range(_POOLED, _POOLED + 1, 1, 1)).distinct(), "telling-words")
+        slots = symbols.select(F.pmod("word", sieve_slots).cast("int")).distinct().toArrow()
+        sieve = np.zeros(sieve_slots, bool)
+        sieve[slots[0].to_numpy()] = True
+        return cls(symbols, spark.sparkContext.broadcast(sieve))
+
+    def sift(self, texts: DataFrame, carried: str, store: Store) -> DataFrame:
+        """How many `uses` each row's `text` makes of each pair of a `first` and a `second` word, or pooled word.
+
+        Storing them fixes the `row_no`, which tells repeated rows apart.
+        """
+        sieve = self.sieve
+
+        def count_pairs(batch: pa.RecordBatch) -> Columns:
+            row, *pairs = _pair_counts(_words(batch["text"]), sieve.value)
+            return batch[carried].take(row), batch["row_no"].take(row), *pairs
+
+        numbered = texts.select(F.col(carried).cast("long"), F.monotonically_increasing_id().alias("row_no"), "text")
+        schema = f"{carried} long, row_no long, first long, second long, uses long"
+        return store(map_texts(numbered, count_pairs, schema), "word-pairs")
+
+    def resolve(self, pairs: DataFrame) -> DataFrame:
+        """`pairs` with their symbols as `previous` and `word`. Words that passed the sieve by chance are pooled."""
+        for sifted, symbol in (("first", "previous"), ("second", "word")):
+            known = self.symbols.select(F.col("word").alias(sifted), F.col("word").alias(symbol))
+            pairs = join_on(pairs, known, [sifted], "left").fillna(_POOLED, [symbol])
+        return pairs
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`log_ratios[v, w]` is log P(w | v, toxic) - log P(w | v, ordinary), over the sorted word hashes in `vocabulary`
-    and then all other words. A logistic curve with `intercept` and `slope` turns their mean into a probability.
-    """
+    """The two `models` over a `vocabulary`, and the logistic curve that makes a probability of their evidence."""
 
-    vocabulary: np.ndarray
-    log_ratios: np.ndarray
+    vocabulary: Vocabulary
+    models: KneserNey
     intercept: float = 0.0
     slope: float = 1.0
 
@@ -55,8 +100,8 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         training_rows: int = TRAINING_ROWS,
-        vocabulary_words: int = VOCABULARY_WORDS,
         min_evidence: float = MIN_EVIDENCE,
+        sieve_slots: int = SIEVE_SLOTS,
     ) -> Self:
         """Count over at most `training_rows` of the documents that have a `label`, 1 being toxic.
 
@@ -66,55 +111,37 @@ class ToxicityModel:
         with workspace(docs.sparkSession, "toxicity") as store:
             labelled = _valid_texts(docs).join(training_sample(labels, docs, training_rows), "doc_id")
             examples = store(_one_of_each_family(labelled), "examples")
-            vocabulary = _telling_words(examples, vocabulary_words, min_evidence)
-            ordinary, toxic = kneser_ney(_bigram_counts(examples, vocabulary))
-            return cls(vocabulary, np.log(toxic / ordinary))._calibrated(examples)
+            vocabulary = Vocabulary.of(_telling_words(examples, min_evidence), sieve_slots)
+            pairs = vocabulary.sift(examples, "label", store)
+            models = KneserNey.estimate(_bigram_counts(pairs, vocabulary), vocabulary.symbols, _CLASSES)
+            return cls(vocabulary, models)._calibrated(pairs, store)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row, whatever its id: `doc_id`, the mean `log_ratio` and the `score` from 0 to 1.
 
         A text without words, such as a null one, is read as a single unremarkable word.
         """
-        model = docs.sparkSession.sparkContext.broadcast(self)
-
-        def rate(batch: pa.RecordBatch) -> Columns:
-            ratios = model.value.mean_log_ratios(batch["text"])
-            return batch["doc_id"], ratios, probability(model.value.intercept + model.value.slope * _damped(ratios))
-
-        return map_texts(_valid_texts(docs), rate, "doc_id long, log_ratio double, score double")
-
-    def mean_log_ratios(self, texts: pa.Array) -> np.ndarray:
-        words = _words(texts)
-        plain = self.log_ratios[-1, -1]
-        beyond_plain = self.log_ratios.take(_bigrams(words, self.vocabulary)) - plain
-        return plain + np.bincount(row_numbers(words.counts), beyond_plain, len(texts)) / np.maximum(words.counts, 1)
-
-    def _calibrated(self, examples: DataFrame) -> Self:
+        pairs = self.vocabulary.sift(_valid_texts(docs), "doc_id", materialize)
+        log_odds = self.intercept + self.slope * _damped(F.col("log_ratio"))
+        return self._mean_log_ratios(pairs, "doc_id", materialize).withColumn("score", 1 / (1 + F.exp(-log_odds)))
+
+    def _mean_log_ratios(self, pairs: DataFrame, carried: str, store: Store) -> DataFrame:
+        """Each distinct pair is looked up in the models once, however many texts use it."""
+        keys = ["first", "second"]
+        likelihoods = self.models.probabilities(self.vocabulary.resolve(pairs.select(keys).distinct()))
+        ratios = store(likelihoods.select(*keys, F.log(F.col("toxic") / F.col("ordinary")).alias("ratio")), "ratios")
+        mean = F.sum(F.col("uses") * F.col("ratio")) / F.sum("uses")
+        return join_on(pairs, ratios, keys).groupBy("row_no", carried).agg(mean.alias("log_ratio")).drop("row_no")
+
+    def _calibrated(self, pairs: DataFrame, store: Store) -> Self:
         """Fit the curve to a histogram of the examples' ratios, whose size the damping bounds."""
-
-        def steps(batch: pa.RecordBatch) -> Columns:
-            return batch["label"], (_damped(self.mean_log_ratios(batch["text"])) * _RATIO_STEPS).round()
-
-        histogram = map_texts(examples, steps, "label int, step double").groupBy("label", "step").count().toArrow()
+        steps = F.round(_damped(F.col("log_ratio")) * _RATIO_STEPS).alias("step")
+        histogram = self._mean_log_ratios(pairs, "label", store).groupBy("label", steps).count().toArrow()
         label, step, count = (column.to_numpy() for column in histogram.sort_by("step").sort_by("label").columns)
         intercept, slope = _logistic_curve(step / _RATIO_STEPS, label, count)
         return replace(self, intercept=intercept, slope=slope)
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """P(word | class, previous word) from counts with those axes in the order class, previous word, word.
-
-    A class's bigrams back off to its continuation counts, those to the ones of both classes, and those to uniform.
-    """
-
-    def discounted(own: np.ndarray, backoff: np.ndarray | float) -> np.ndarray:
-        kept = np.maximum(own - _DISCOUNT, 0) / np.maximum(own.sum(axis=-1, keepdims=True), 1)
-        return kept + (1 - kept.sum(axis=-1, keepdims=True)) * backoff
-
-    shared = discounted(np.count_nonzero(counts.sum(axis=0), axis=0), 1 / counts.shape[-1])
-    return discounted(counts, discounted(np.count_nonzero(counts, axis=1, keepdims=True), shared))
-
-
 def _valid_texts(docs: DataFrame) -> DataFrame:
     return texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
 
@@ -140,26 +167,32 @@ def _one_of_each_family(labelled: DataFrame) -> DataFrame:
     return families.agg(F.max("text").alias("text")).drop("likeness")
 
 
-def _bigrams(words: Words, vocabulary: np.ndarray) -> np.ndarray:
-    """Each word and the one before it as a cell of the bigram table. A text starts as after an unremarkable word."""
-    symbols = find(vocabulary, words.hashes)
-    previous = np.roll(symbols, 1)
-    previous[offsets_of(words.counts)[:-1][words.counts > 0]] = len(vocabulary)
-    return previous * (len(vocabulary) + 1) + symbols
-
+def _pair_counts(words: Words, sieve: np.ndarray) -> np.ndarray:
+    """The text, first word, second word and uses of each distinct pair. A text starts as after a pooled word."""
+    hashes = words.hashes.view(np.int64)
+    second = np.where(sieve[hashes % len(sieve)], hashes, _POOLED)
+    first = np.roll(second, 1)
+    first[offsets_of(words.counts)[:-1][words.counts > 0]] = _POOLED
 
-def _bigram_counts(examples: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    symbols = len(vocabulary) + 1
+    # Most pairs are of two pooled words. Their number follows from the others', which alone are sorted.
+    is_marked = (first != _POOLED) | (second != _POOLED)
+    marked = np.stack([column[is_marked] for column in (row_numbers(words.counts), first, second)])
+    marked = marked[:, np.lexsort(marked[::-1])]
+    (starts,) = starts_run(*marked).nonzero()
+    counted = np.vstack([marked[:, starts], np.diff(starts, append=marked.shape[1])])
+    rest = np.maximum(words.counts, 1) - np.bincount(marked[0], minlength=len(words.counts))
+    return np.hstack([counted, np.broadcast_arrays(np.arange(len(rest)), _POOLED, _POOLED, rest)])
 
-    def cells(batch: pa.RecordBatch) -> np.ndarray:
-        words = _words(batch["text"])
-        return np.repeat(batch["label"].to_numpy(), words.counts) * symbols**2 + _bigrams(words, vocabulary)
 
-    return count_slots(examples, cells, 2 * symbols**2).reshape(2, symbols, symbols)
+def _bigram_counts(pairs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    uses = {name: F.when(F.col("label") == label, F.col("uses")).otherwise(0) for label, name in enumerate(_CLASSES)}
+    sums = [F.sum(name).alias(name) for name in _CLASSES]
+    sifted = pairs.withColumns(uses).groupBy("first", "second").agg(*sums)
+    return vocabulary.resolve(sifted).groupBy("previous", "word").agg(*sums)
 
 
-def _telling_words(examples: DataFrame, count: int, min_evidence: float) -> np.ndarray:
-    """The sorted hashes of the `count` words whose presence in a document says most about its class."""
+def _telling_words(examples: DataFrame, min_evidence: float) -> DataFrame:
+    """The hash of every `word` whose presence in a document says something about its class."""
 
     def documents_with_word(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_slices(batches, _COUNTED_AT_ONCE_BYTES):
@@ -171,7 +204,7 @@ def _telling_words(examples: DataFrame, count: int, min_evidence: float) -> np.n
 
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if not 0 < toxic < total:
-        return np.zeros(0, np.uint64)
+        return examples.sparkSession.range(0).toDF("word")
     counts = map_tasks(examples, documents_with_word, "word long, docs long, toxic long").groupBy("word")
     counts = counts.agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
 
@@ -182,14 +215,12 @@ def _telling_words(examples: DataFrame, count: int, min_evidence: float) -> np.n
 
     with_word = F.col("docs"), F.col("toxic")
     evidence = 2 * (deviance(*with_word) + deviance(total - with_word[0], toxic - with_word[1]))
-    telling = counts.select("word", evidence.alias("evidence")).where(F.col("evidence") >= min_evidence)
-    best = telling.orderBy(F.desc("evidence"), "word").limit(count).toArrow()
-    return distinct(best["word"].to_numpy().view(np.uint64))
+    return counts.where(evidence >= min_evidence).select("word")
 
 
-def _damped(ratios: np.ndarray) -> np.ndarray:
+def _damped(ratio: Column) -> Column:
     """Ratios span orders of magnitude, so the curve is fitted on a scale that is logarithmic away from zero."""
-    return np.arcsinh(100 * ratios)
+    return F.asinh(100 * ratio)
 
 
 def _logistic_curve(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:

@@ -6,6 +6,8 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
+
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _PHRASES = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
 
@@ -69,3 +71,14 @@ def top_k(queries: dict[int, list[int]], data: dict[int, list[int]], k: int) ->
         best = sorted(scores, key=lambda vec_id: (-scores[vec_id], vec_id))[:k]
         rows += [(query_id, rank, vec_id, scores[vec_id]) for rank, vec_id in enumerate(best, 1)]
     return rows
+
+
+def kneser_ney(counts: np.ndarray, discount: float = 0.75) -> np.ndarray:
+    """P(word | class, previous word) from a full table of counts by class, previous word and word."""
+
+    def discounted(own: np.ndarray, backoff: np.ndarray | float) -> np.ndarray:
+        kept = np.maximum(own - discount, 0) / np.maximum(own.sum(axis=-1, keepdims=True), 1)
+        return kept + (1 - kept.sum(axis=-1, keepdims=True)) * backoff
+
+    shared = discounted(np.count_nonzero(counts.sum(axis=0), axis=0), 1 / counts.shape[-1])
+    return discounted(counts, discounted(np.count_nonzero(counts, axis=1, keepdims=True), shared))

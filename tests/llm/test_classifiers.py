@@ -1,6 +1,6 @@
 import random
 import zlib
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -8,11 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from arenamart.llm.factorisation_machine import FactorisationMachine, SparseRows
+from arenamart.llm.kneser_ney import KneserNey
 from arenamart.llm.labels import HeldOutFold, usable_labels
 from arenamart.llm.quality import QualityModel
 from arenamart.llm.queries import quality_scores, toxicity_scores
 from arenamart.llm.tables import read_table
-from arenamart.llm.toxicity import ToxicityModel, kneser_ney
+from arenamart.llm.toxicity import ToxicityModel
+from arenamart.session import temporary_settings
+from tests.llm import brute_force
 from tests.llm.support import documents, odd_rows, prose, table_of
 from tests.support import assert_rows
 
@@ -80,10 +83,42 @@ def test_held_out_and_conflicting_labels_are_not_learned(spark):
     assert_rows(usable_labels(HeldOutFold(4, 2).training_labels(labels, "label")), expected)
 
 
-def test_kneser_ney_gives_distributions_that_favour_versatile_words():
+def test_every_telling_word_is_modelled_however_many_there_are(spark):
+    # The insults are made up for the test.
+    insults = [f"grob{number}" for number in range(3000)]
+
+    def text(seed: int) -> str:
+        return prose(seed, 100) if seed % 2 else " ".join(random.Random(seed).sample(insults, len(insults)))
+
+    training = documents(spark, [(seed, text(seed)) for seed in range(20)])
+    fitted = ToxicityModel.fit(training, labels_of(spark, [(seed, 1 - seed % 2) for seed in range(20)]))
+    assert fitted.vocabulary.symbols.count() > len(insults)
+    scores = fitted.score(documents(spark, [(seed, text(seed)) for seed in (20, 21)]))
+    assert_rows(scores.select("doc_id", F.round("score")), [(20, 1.0), (21, 0.0)])
+
+
+def test_toxicity_depends_neither_on_the_sieve_nor_on_broadcasts(spark):
+    docs = documents(spark, [(seed, prose(seed, 100) if seed % 4 else rude(seed)) for seed in range(100)])
+    labels = labels_of(spark, [(seed, int(seed % 4 == 0)) for seed in range(80)])
+
+    def scores(**settings) -> dict:
+        return {row.doc_id: row.score for row in ToxicityModel.fit(docs, labels, **settings).score(docs).collect()}
+
+    expected = scores()
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert scores(sieve_slots=1) == pytest.approx(expected)
+
+
+def test_kneser_ney_gives_distributions_that_favour_versatile_words(spark):
     counts = np.zeros((2, 5, 5), int)
     counts[0, 0, 1], counts[0, :3, 2], counts[1, :2, 3] = 30, 1, 1
-    ordinary, toxic = kneser_ney(counts)
+    classes = "ordinary", "toxic"
+    rows = [(previous, word, *counts[:, previous, word]) for previous, word in product(range(5), repeat=2)]
+    every = table_of(spark, rows, **dict.fromkeys(["previous", "word", *classes], pa.int64()))
+    models = KneserNey.estimate(every.where("ordinary + toxic > 0"), spark.range(5).toDF("word"), classes)
+    found = models.probabilities(every.select("previous", "word")).orderBy("previous", "word").toArrow()
+    ordinary, toxic = (found[name].to_numpy().reshape(5, 5) for name in classes)
+    assert np.allclose([ordinary, toxic], brute_force.kneser_ney(counts))
     assert np.allclose(ordinary.sum(axis=1), 1) and np.allclose(toxic.sum(axis=1), 1) and toxic.min() > 0
     assert ordinary[4, 2] > ordinary[4, 1]
     assert ordinary[4, 3] > ordinary[4, 4], "a word that only the other class has is likelier than one that none has"
