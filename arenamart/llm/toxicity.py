@@ -2,8 +2,8 @@
 
 A text's evidence is the difference of its log-likelihoods under the two models, per word. Toxic examples are few, so
 what they show of a rare expression is mostly chance. The models therefore share their counts in two ways. Both back
-off to the continuation counts of all examples. And they model a word separately only if it is spread unevenly over the
-classes beyond chance; all other words are counted together as one.
+off to the continuation counts of all examples. And they model a word separately only if it is far more common in one
+class than in the other, beyond chance; all other words are counted together as one.
 
 There is no limit on the number of such words or of their bigrams, so the models grow with the examples. They are Spark
 tables, to which the bigram counts of each text are joined.
@@ -35,6 +35,9 @@ TRAINING_ROWS = 500_000
 # The G statistic from which an expression's spread over the classes counts. Chance reaches it about once in 10,000.
 MIN_EVIDENCE = 15.0
 
+# How many times more common in one class a word must be. Given enough examples, the slightest bias has the evidence.
+MIN_LIFT = 2.0
+
 # The bytes of the sieve, which is broadcast. A smaller one lets more words through to a join, and changes no score.
 SIEVE_SLOTS = 1 << 22
 
@@ -101,6 +104,7 @@ class ToxicityModel:
         labels: DataFrame,
         training_rows: int = TRAINING_ROWS,
         min_evidence: float = MIN_EVIDENCE,
+        min_lift: float = MIN_LIFT,
         sieve_slots: int = SIEVE_SLOTS,
     ) -> Self:
         """Count over at most `training_rows` of the documents that have a `label`, 1 being toxic.
@@ -111,7 +115,7 @@ class ToxicityModel:
         with workspace(docs.sparkSession, "toxicity") as store:
             labelled = _valid_texts(docs).join(training_sample(labels, docs, training_rows), "doc_id")
             examples = store(_one_of_each_family(labelled), "examples")
-            vocabulary = Vocabulary.of(_telling_words(examples, min_evidence), sieve_slots)
+            vocabulary = Vocabulary.of(_telling_words(examples, min_evidence, min_lift), sieve_slots)
             pairs = vocabulary.sift(examples, "label", store)
             models = KneserNey.estimate(_bigram_counts(pairs, vocabulary), vocabulary.symbols, _CLASSES)
             return cls(vocabulary, models)._calibrated(pairs, store)
@@ -191,7 +195,7 @@ def _bigram_counts(pairs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return vocabulary.resolve(sifted).groupBy("previous", "word").agg(*sums)
 
 
-def _telling_words(examples: DataFrame, min_evidence: float) -> DataFrame:
+def _telling_words(examples: DataFrame, min_evidence: float, min_lift: float) -> DataFrame:
     """The hash of every `word` whose presence in a document says something about its class."""
 
     def documents_with_word(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -215,7 +219,9 @@ def _telling_words(examples: DataFrame, min_evidence: float) -> DataFrame:
 
     with_word = F.col("docs"), F.col("toxic")
     evidence = 2 * (deviance(*with_word) + deviance(total - with_word[0], toxic - with_word[1]))
-    return counts.where(evidence >= min_evidence).select("word")
+    shares = F.col("toxic") / toxic, (F.col("docs") - F.col("toxic")) / (total - toxic)
+    is_lopsided = F.greatest(*shares) >= min_lift * F.least(*shares)
+    return counts.where(is_lopsided & (evidence >= min_evidence)).select("word")
 
 
 def _damped(ratio: Column) -> Column:

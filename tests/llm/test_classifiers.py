@@ -97,6 +97,16 @@ def test_every_telling_word_is_modelled_however_many_there_are(spark):
     assert_rows(scores.select("doc_id", F.round("score")), [(20, 1.0), (21, 0.0)])
 
 
+def test_a_slight_bias_does_not_make_a_word_telling_however_certain_it_is(spark):
+    def text(seed: int) -> str:
+        return f"note{seed}" + " the" * (seed % 10 != 1) + " grobnik" * (seed % 2 == 0)
+
+    training = documents(spark, [(seed, text(seed)) for seed in range(2000)])
+    fitted = ToxicityModel.fit(training, labels_of(spark, [(seed, 1 - seed % 2) for seed in range(2000)]))
+    scores = fitted.score(documents(spark, enumerate(["plain", "the", "grobnik"]))).orderBy("doc_id").collect()
+    assert scores[0].score == scores[1].score < scores[2].score
+
+
 def test_toxicity_depends_neither_on_the_sieve_nor_on_broadcasts(spark):
     docs = documents(spark, [(seed, prose(seed, 100) if seed % 4 else rude(seed)) for seed in range(100)])
     labels = labels_of(spark, [(seed, int(seed % 4 == 0)) for seed in range(80)])
