@@ -1,6 +1,8 @@
 """Running Arrow functions in the executors' Python workers, in bounded memory."""
 
+import ctypes
 import io
+import platform
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -60,6 +62,7 @@ def map_tasks(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        _release_free_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -119,3 +122,10 @@ def count_slots(rows: DataFrame, slots_of: Callable[[pa.RecordBatch], np.ndarray
     partial = map_tasks(rows, count, schema).repartition("block")
     summed = map_tasks(partial, lambda batches: used_blocks(total(batches)), schema)
     return total(summed.toArrow().to_batches()).ravel()[:size]
+
+
+def _release_free_memory() -> None:
+    """Workers wait for further tasks, and meanwhile their allocators would keep all that any task has needed."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
