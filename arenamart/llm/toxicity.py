@@ -1,11 +1,12 @@
 """Toxicity scores from two Kneser-Ney bigram models, one of toxic documents and one of ordinary ones.
 
 A text's evidence is the difference of its log-likelihoods under the two models, per word. Toxic examples are few, so
-what they show of a rare expression is mostly chance. The models therefore share their counts in two ways. Both back
-off to the continuation counts of all examples. And they model a word separately only if it is far more common in one
-class than in the other, beyond chance; all other words are counted together as one.
+what they show of a rare expression is partly chance. The models therefore share their counts in two ways. Both back
+off to the continuation counts of all examples. And each expression, a word or a phrase of two, has a weight that grows
+with its evidence: the lower it is, the more both models are shrunk towards their mean. Expressions that are about as
+common in either class weigh nothing, and are counted together as one.
 
-There is no limit on the number of such words or of their bigrams, so the models grow with the examples. They are Spark
+There is no limit on the number of expressions or of their bigrams, so the models grow with the examples. They are Spark
 tables, to which the bigram counts of each text are joined.
 """
 
@@ -20,22 +21,22 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arenamart.llm.arrays import offsets_of, row_numbers, sorted_sets, starts_run
+from arenamart.llm.arrays import GOLDEN, mix, offsets_of, row_numbers, sorted_sets, starts_run
 from arenamart.llm.kneser_ney import KneserNey
 from arenamart.llm.labels import probability, training_sample
 from arenamart.llm.tables import texts_of
 from arenamart.llm.words import AT_PUNCTUATION, Words, split_words
 from arenamart.llm.workers import Columns, map_tasks, map_texts, text_slices
 from arenamart.operators.joins import join_on
-from arenamart.scratch import Store, materialize, workspace
+from arenamart.scratch import Store, materialize, release_shuffles, workspace
 
 # The models count at most this many labelled documents, which a hash of their ids picks.
 TRAINING_ROWS = 500_000
 
-# The G statistic from which an expression's spread over the classes counts. Chance reaches it about once in 10,000.
-MIN_EVIDENCE = 15.0
+# The G statistics at which a word and a phrase are half trusted. Phrases are many more, so chance does more for them.
+WORD_EVIDENCE, PHRASE_EVIDENCE = 10.0, 15.0
 
-# How many times more common in one class a word must be. Given enough examples, the slightest bias has the evidence.
+# Weights rise from zero at this ratio of the classes' shares. Given enough examples, the slightest bias has evidence.
 MIN_LIFT = 2.0
 
 # The bytes of the sieve, which is broadcast. A smaller one lets more words through to a join, and changes no score.
@@ -47,45 +48,71 @@ _POOLED = 0
 _CLASSES = ("ordinary", "toxic")
 _COUNTED_AT_ONCE_BYTES = 4 << 20
 _RATIO_STEPS = 1000
+_SIFTED = ["first", "second", "phrase"]
+_SIEVE_PROBES = 4
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The `symbols` of the models, as hashes in `word`, and a `sieve` that spares most other words a join."""
+    """The `symbols` of the models, each a hash in `word` with its `weight`, and the `phrases` among them.
+
+    The `sieve` is a Bloom filter that spares most other expressions a join.
+    """
 
     symbols: DataFrame
+    phrases: DataFrame
     sieve: Broadcast
 
     @classmethod
-    def of(cls, words: DataFrame, sieve_slots: int) -> Self:
-        spark = words.sparkSession
-        symbols = materialize(words.union(spark.range(_POOLED, _POOLED + 1, 1, 1)).distinct(), "telling-words")
-        slots = symbols.select(F.pmod("word", sieve_slots).cast("int")).distinct().toArrow()
-        sieve = np.zeros(sieve_slots, bool)
-        sieve[slots[0].to_numpy()] = True
-        return cls(symbols, spark.sparkContext.broadcast(sieve))
+    def of(cls, expressions: DataFrame, sieve_slots: int) -> Self:
+        spark = expressions.sparkSession
+        pooled = spark.range(_POOLED, _POOLED + 1, 1, 1).select("id", F.lit(0.0), F.lit(False))
+        symbols = materialize(expressions.union(pooled), "symbols")
+        phrases = materialize(symbols.where("is_phrase"), "phrases")
+
+        def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for batch in batches:
+                yield _sieve_bits(batch["word"].to_numpy(), sieve_slots)
 
-    def sift(self, texts: DataFrame, carried: str, store: Store) -> DataFrame:
-        """How many `uses` each row's `text` makes of each pair of a `first` and a `second` word, or pooled word.
+        bits = map_tasks(symbols.select("word"), fill, "slot long, bits long")
+        bits = bits.groupBy("slot").agg(F.bit_or("bits")).toArrow()
+        sieve = np.zeros(sieve_slots, np.uint8)
+        sieve[bits[0].to_numpy()] = bits[1].to_numpy()
+        return cls(symbols, phrases, spark.sparkContext.broadcast(sieve))
+
+    def sift(self, texts: DataFrame, carried: str, store: Store, for_training: bool = False) -> DataFrame:
+        """How many `uses` each row's `text` makes of each `first` and `second` word and their `phrase`, if not pooled.
 
         Storing them fixes the `row_no`, which tells repeated rows apart.
         """
         sieve = self.sieve
 
         def count_pairs(batch: pa.RecordBatch) -> Columns:
-            row, *pairs = _pair_counts(_words(batch["text"]), sieve.value)
+            row, *pairs = _pair_counts(_words(batch["text"]), sieve.value, for_training)
             return batch[carried].take(row), batch["row_no"].take(row), *pairs
 
         numbered = texts.select(F.col(carried).cast("long"), F.monotonically_increasing_id().alias("row_no"), "text")
-        schema = f"{carried} long, row_no long, first long, second long, uses long"
+        schema = f"{carried} long, row_no long, first long, second long, phrase long, uses long"
         return store(map_texts(numbered, count_pairs, schema), "word-pairs")
 
     def resolve(self, pairs: DataFrame) -> DataFrame:
-        """`pairs` with their symbols as `previous` and `word`. Words that passed the sieve by chance are pooled."""
-        for sifted, symbol in (("first", "previous"), ("second", "word")):
-            known = self.symbols.select(F.col("word").alias(sifted), F.col("word").alias(symbol))
-            pairs = join_on(pairs, known, [sifted], "left").fillna(_POOLED, [symbol])
-        return pairs
+        """`pairs` with their symbols as `previous` and `word`, and with `previous_weight` and `word_weight`.
+
+        What passed the sieve by chance is pooled. A phrase that outweighs both its words stands for them.
+        """
+        found = pairs
+        for name, known in zip(_SIFTED, (self.symbols, self.symbols, self.phrases), strict=True):
+            known = known.select(F.col("word").alias(name), F.col("weight").alias(f"{name}_weight"))
+            found = join_on(found, known, [name], "left").fillna(0.0, [f"{name}_weight"])
+        first, second, phrase = (F.col(f"{name}_weight") for name in _SIFTED)
+        is_phrase = phrase > F.greatest(first, second)
+        return found.select(
+            *pairs.columns,
+            F.when(~is_phrase & (first > 0), F.col("first")).otherwise(_POOLED).alias("previous"),
+            F.when(is_phrase, F.col("phrase")).when(second > 0, F.col("second")).otherwise(_POOLED).alias("word"),
+            F.when(is_phrase, 0.0).otherwise(first).alias("previous_weight"),
+            F.when(is_phrase, phrase).otherwise(second).alias("word_weight"),
+        )
 
 
 @dataclass(frozen=True)
@@ -103,7 +130,6 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         training_rows: int = TRAINING_ROWS,
-        min_evidence: float = MIN_EVIDENCE,
         min_lift: float = MIN_LIFT,
         sieve_slots: int = SIEVE_SLOTS,
     ) -> Self:
@@ -115,8 +141,10 @@ class ToxicityModel:
         with workspace(docs.sparkSession, "toxicity") as store:
             labelled = _valid_texts(docs).join(training_sample(labels, docs, training_rows), "doc_id")
             examples = store(_one_of_each_family(labelled), "examples")
-            vocabulary = Vocabulary.of(_telling_words(examples, min_evidence, min_lift), sieve_slots)
-            pairs = vocabulary.sift(examples, "label", store)
+            release_shuffles(docs.sparkSession)
+            vocabulary = Vocabulary.of(_weighted_expressions(examples, min_lift), sieve_slots)
+            release_shuffles(docs.sparkSession)
+            pairs = vocabulary.sift(examples, "label", store, for_training=True)
             models = KneserNey.estimate(_bigram_counts(pairs, vocabulary), vocabulary.symbols, _CLASSES)
             return cls(vocabulary, models)._calibrated(pairs, store)
 
@@ -131,11 +159,32 @@ class ToxicityModel:
 
     def _mean_log_ratios(self, pairs: DataFrame, carried: str, store: Store) -> DataFrame:
         """Each distinct pair is looked up in the models once, however many texts use it."""
-        keys = ["first", "second"]
-        likelihoods = self.models.probabilities(self.vocabulary.resolve(pairs.select(keys).distinct()))
-        ratios = store(likelihoods.select(*keys, F.log(F.col("toxic") / F.col("ordinary")).alias("ratio")), "ratios")
+        is_pooled = (F.col("second") == _POOLED) & (F.col("phrase") == _POOLED)
+        marked = pairs.where(~is_pooled)
+        release_shuffles(pairs.sparkSession)
+        ratios = store(self._log_ratios(marked.select(_SIFTED).distinct()), "ratios")
+        release_shuffles(pairs.sparkSession)
+        rated = join_on(marked.drop(carried), ratios.hint("merge"), _SIFTED)
+        # Every text has a pooled pair, which adds only to its length and brings the carried column along.
+        rated = rated.unionByName(pairs.where(is_pooled).withColumn("ratio", F.lit(0.0)), allowMissingColumns=True)
         mean = F.sum(F.col("uses") * F.col("ratio")) / F.sum("uses")
-        return join_on(pairs, ratios, keys).groupBy("row_no", carried).agg(mean.alias("log_ratio")).drop("row_no")
+        return rated.groupBy("row_no").agg(F.max(carried).alias(carried), mean.alias("log_ratio")).drop("row_no")
+
+    def _log_ratios(self, pairs: DataFrame) -> DataFrame:
+        """`pairs` with the log `ratio` of their shrunk likelihoods.
+
+        A light context is shrunk towards the pooled one, and a light word's likelihoods towards their mean.
+        """
+
+        def shrunk(own: Column, shared: Column, weight: str) -> Column:
+            return F.col(weight) * own + (1 - F.col(weight)) * shared
+
+        alone = self.vocabulary.symbols.select(F.lit(_POOLED).cast("long").alias("previous"), "word")
+        alone = self.models.probabilities(alone).select("word", F.struct(*_CLASSES).alias("alone"))
+        found = join_on(self.models.probabilities(self.vocabulary.resolve(pairs)), alone.hint("merge"), ["word"])
+        likelihoods = [shrunk(F.col(name), F.col("alone")[name], "previous_weight") for name in _CLASSES]
+        ordinary, toxic = (shrunk(own, sum(likelihoods) / 2, "word_weight") for own in likelihoods)
+        return found.select(*pairs.columns, F.log(toxic / ordinary).alias("ratio"))
 
     def _calibrated(self, pairs: DataFrame, store: Store) -> Self:
         """Fit the curve to a histogram of the examples' ratios, whose size the damping bounds."""
@@ -171,57 +220,98 @@ def _one_of_each_family(labelled: DataFrame) -> DataFrame:
     return families.agg(F.max("text").alias("text")).drop("likeness")
 
 
-def _pair_counts(words: Words, sieve: np.ndarray) -> np.ndarray:
-    """The text, first word, second word and uses of each distinct pair. A text starts as after a pooled word."""
-    hashes = words.hashes.view(np.int64)
-    second = np.where(sieve[hashes % len(sieve)], hashes, _POOLED)
-    first = np.roll(second, 1)
-    first[offsets_of(words.counts)[:-1][words.counts > 0]] = _POOLED
+def _preceding(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The hash before each one. A text starts as after a pooled word."""
+    before = np.roll(hashes, 1)
+    before[offsets_of(counts)[:-1][counts > 0]] = _POOLED
+    return before
+
 
-    # Most pairs are of two pooled words. Their number follows from the others', which alone are sorted.
-    is_marked = (first != _POOLED) | (second != _POOLED)
-    marked = np.stack([column[is_marked] for column in (row_numbers(words.counts), first, second)])
+def _expressions(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word, and of the phrase that it ends."""
+    phrases = mix(_preceding(words.hashes, words.counts) * GOLDEN + words.hashes)
+    return words.hashes.view(np.int64), phrases.view(np.int64)
+
+
+def _sieve_bits(hashes: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """The slot of each hash in the sieve, and its bits there."""
+    probes = [np.uint8(1) << ((hashes >> 61 - 3 * probe).astype(np.uint8) & 7) for probe in range(_SIEVE_PROBES)]
+    return hashes % slots, np.bitwise_or.reduce(probes)
+
+
+def _pair_counts(words: Words, sieve: np.ndarray, for_training: bool) -> np.ndarray:
+    """The text, first word, second word, phrase and uses of each distinct pair.
+
+    Only training needs to know what comes before a pooled word.
+    """
+
+    def sifted(hashes: np.ndarray) -> np.ndarray:
+        slots, bits = _sieve_bits(hashes, len(sieve))
+        return np.where(sieve[slots] & bits == bits, hashes, _POOLED)
+
+    second, phrase = map(sifted, _expressions(words))
+    first = _preceding(second, words.counts)
+
+    # Most pairs are wholly pooled. Their number follows from the others', which alone are sorted.
+    is_marked = (second != _POOLED) | (phrase != _POOLED) | (for_training & (first != _POOLED))
+    marked = np.stack([column[is_marked] for column in (row_numbers(words.counts), first, second, phrase)])
     marked = marked[:, np.lexsort(marked[::-1])]
     (starts,) = starts_run(*marked).nonzero()
     counted = np.vstack([marked[:, starts], np.diff(starts, append=marked.shape[1])])
     rest = np.maximum(words.counts, 1) - np.bincount(marked[0], minlength=len(words.counts))
-    return np.hstack([counted, np.broadcast_arrays(np.arange(len(rest)), _POOLED, _POOLED, rest)])
+    return np.hstack([counted, np.broadcast_arrays(np.arange(len(rest)), _POOLED, _POOLED, _POOLED, rest)])
 
 
 def _bigram_counts(pairs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     uses = {name: F.when(F.col("label") == label, F.col("uses")).otherwise(0) for label, name in enumerate(_CLASSES)}
     sums = [F.sum(name).alias(name) for name in _CLASSES]
-    sifted = pairs.withColumns(uses).groupBy("first", "second").agg(*sums)
+    sifted = pairs.withColumns(uses).groupBy(_SIFTED).agg(*sums)
     return vocabulary.resolve(sifted).groupBy("previous", "word").agg(*sums)
 
 
-def _telling_words(examples: DataFrame, min_evidence: float, min_lift: float) -> DataFrame:
-    """The hash of every `word` whose presence in a document says something about its class."""
+def _weighted_expressions(examples: DataFrame, min_lift: float) -> DataFrame:
+    """Every expression that leans towards a class: its hash as `word`, its `weight` below 1, and if it `is_phrase`.
+
+    One document is enough for a word. Any text is full of pairs that no other has, so the first document with a phrase
+    only proposes it, and the further ones are its evidence.
+    """
 
-    def documents_with_word(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def documents_with_expression(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_slices(batches, _COUNTED_AT_ONCE_BYTES):
             words = _words(batch["text"])
-            hashes, sizes = sorted_sets(words.hashes.view(np.int64), words.counts)
-            present = pa.array(hashes).dictionary_encode()
-            word, label = present.indices.to_numpy(), np.repeat(batch["label"].to_numpy(), sizes)
-            yield present.dictionary, np.bincount(word), np.bincount(word, label)
+            for is_phrase, expressions in zip((False, True), _expressions(words), strict=True):
+                hashes, sizes = sorted_sets(expressions, words.counts)
+                present = pa.array(hashes).dictionary_encode()
+                word, label = present.indices.to_numpy(), np.repeat(batch["label"].to_numpy(), sizes)
+                docs = np.bincount(word)
+                yield present.dictionary, np.full(len(docs), is_phrase), docs, np.bincount(word, label)
 
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if not 0 < toxic < total:
-        return examples.sparkSession.range(0).toDF("word")
-    counts = map_tasks(examples, documents_with_word, "word long, docs long, toxic long").groupBy("word")
-    counts = counts.agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
+        return examples.sparkSession.createDataFrame([], "word long, weight double, is_phrase boolean")
+    counts = map_tasks(examples, documents_with_expression, "word long, is_phrase boolean, docs long, toxic long")
+    counts = counts.groupBy("word", "is_phrase").agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
 
     def deviance(docs, toxic_docs):
         """Half the G statistic of `docs` documents, of which `toxic_docs` are toxic, against the overall share."""
         cells = (toxic_docs, docs * (toxic / total)), (docs - toxic_docs, docs * (1 - toxic / total))
         return sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
 
-    with_word = F.col("docs"), F.col("toxic")
-    evidence = 2 * (deviance(*with_word) + deviance(total - with_word[0], toxic - with_word[1]))
-    shares = F.col("toxic") / toxic, (F.col("docs") - F.col("toxic")) / (total - toxic)
-    is_lopsided = F.greatest(*shares) >= min_lift * F.least(*shares)
-    return counts.where(is_lopsided & (evidence >= min_evidence)).select("word")
+    def lift(docs: Column, toxic_docs: Column) -> Column:
+        """The share of the toxic documents over that of the others, each plus half a document of the smaller class."""
+        prior = 0.5 / min(toxic, total - toxic)
+        return (toxic_docs / toxic + prior) / ((docs - toxic_docs) / (total - toxic) + prior)
+
+    docs, toxic_docs, proposing = F.col("docs"), F.col("toxic"), F.col("is_phrase").cast("long")
+    ratio = lift(docs, toxic_docs)
+    skew = 1 - min_lift * F.least(ratio, 1 / ratio)
+    witnesses = {"docs": docs - proposing, "toxic": toxic_docs - F.when(ratio > 1, proposing).otherwise(0)}
+    counts = counts.withColumn("skew", skew).withColumns(witnesses).where(F.least("skew", skew) > 0)
+    evidence = 2 * (deviance(docs, toxic_docs) + deviance(total - docs, toxic - toxic_docs))
+    half_trusted = F.when(F.col("is_phrase"), PHRASE_EVIDENCE).otherwise(WORD_EVIDENCE)
+    # exp(G / 2) is the likelihood ratio of a tie to a class, so this is its posterior, brought to zero at no evidence.
+    trust = -F.expm1(-F.col("evidence") / 2) / (1 + F.exp((half_trusted - F.col("evidence")) / 2))
+    return counts.withColumn("evidence", evidence).select("word", (F.col("skew") * trust).alias("weight"), "is_phrase")
 
 
 def _damped(ratio: Column) -> Column:

@@ -46,6 +46,11 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
         file_system.delete(location, True)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffles of finished queries, which it otherwise keeps until the JVM collects garbage."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

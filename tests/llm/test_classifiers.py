@@ -107,6 +107,30 @@ def test_a_slight_bias_does_not_make_a_word_telling_however_certain_it_is(spark)
     assert scores[0].score == scores[1].score < scores[2].score
 
 
+def test_rare_insults_and_phrases_of_everyday_words_count(spark):
+    # The insults are made up for the test. Both classes have "go" and "home", but only one has them in this order.
+    def text(seed: int) -> str:
+        rare = {0: "zorgel", 4: "zorgel", 8: "zorgel", 12: "blixt"}.get(seed, "")
+        return f"note{seed} {'home and go' if seed % 4 else 'and go home'} end{seed} {rare}"
+
+    training = documents(spark, [(seed, text(seed)) for seed in range(200)])
+    fitted = ToxicityModel.fit(training, labels_of(spark, [(seed, int(seed % 4 == 0)) for seed in range(200)]))
+    texts = ["a plain one", "a blixt one", "a zorgel one", "just go home", "go just home"]
+    plain, once, thrice, phrase, apart = fitted.score(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert plain.score < once.score < thrice.score
+    assert apart.score == plain.score and phrase.score > 0.9
+
+
+def test_toxic_documents_of_every_language_are_caught(spark, sample_root):
+    data_dir = str(sample_root / "sf0.1")
+    toxic = read_table(spark, data_dir, "labels").where("toxic = 1").select("doc_id")
+    toxic = toxic.join(read_table(spark, data_dir, "documents"), "doc_id")
+    found = toxicity_scores(spark, data_dir).where("held_out").join(toxic, "doc_id").collect()
+    for lang in ("de", "en", "es", "fr"):
+        assert np.mean([row.predicted for row in found if row.lang == lang]) >= 0.9
+    assert {row.predicted for row in found if "bomentera" in row.text} == {1}, "an insult that few examples have"
+
+
 def test_toxicity_depends_neither_on_the_sieve_nor_on_broadcasts(spark):
     docs = documents(spark, [(seed, prose(seed, 100) if seed % 4 else rude(seed)) for seed in range(100)])
     labels = labels_of(spark, [(seed, int(seed % 4 == 0)) for seed in range(80)])
