@@ -1,10 +1,12 @@
 """The main text of web pages, by wrapper induction.
 
-Each host's wrapper is induced from some of its pages, and every page is then aligned with it. Constant text is
-template and goes. Adverts, teasers and comments vary as well, so of the varying slots only those in the main region
-stay, and none that the markup itself calls furniture or that is mostly links.
+Every page is aligned with its host's wrapper, whose slots are counted over all the pages that are not copies. Constant
+text is template and goes. Adverts, teasers and comments vary as well, so of the varying slots only those in the main
+region stay, and none that the markup itself calls furniture or that is mostly links.
 """
 
+import json
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -15,19 +17,34 @@ from pyspark.sql import functions as F
 from arenamart.llm.dom import Node, parse
 from arenamart.llm.tables import text_or_empty
 from arenamart.llm.workers import Columns, map_texts, prepare_workers
-from arenamart.llm.wrapper import Slot, align, induce
-from arenamart.operators.lookup import sparse_join
-from arenamart.scratch import materialize
-
-# A wrapper is induced from at most this many pages of its host, which a hash picks.
+from arenamart.llm.wrapper import (
+    SITE,
+    AlignedPage,
+    Slot,
+    digest,
+    from_outline,
+    induce,
+    is_constant,
+    is_main,
+    layout_of,
+    seed_tree,
+    to_outline,
+)
+from arenamart.operators.joins import join_on
+from arenamart.scratch import Store, materialize, workspace
+
+# A host's slot tree is seeded with a page of each of its commonest layouts, up to this many. All layouts are counted.
 EXAMPLE_PAGES = 24
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#]+)"
 _MENU_LINK_SHARE = 0.7
 
-# An example that shares this much of its text with an earlier one shows the same article, and so not the template.
+# A page that shares this much of its text with earlier ones shows no new article, and so not the template.
 _SAME_ARTICLE_SHARE = 0.7
 
+_WRAPPER_PARTS = "tree", "template", "main"
+_PLACE = ["host", "scope", "slot"]
+
 
 def extract_main_text(pages: DataFrame, example_pages: int = EXAMPLE_PAGES) -> DataFrame:
     """For each row of `page_id`, `url` and `html`: the first two and the `text` of its article, a block to a line.
@@ -37,10 +54,11 @@ def extract_main_text(pages: DataFrame, example_pages: int = EXAMPLE_PAGES) -> D
     """
     host = F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1)).alias("host")
     hosted = pages.select("page_id", "url", host, text_or_empty("html").cast("binary").alias("text"))
-    wrappers = materialize(_induce_wrappers(hosted, example_pages), "wrappers")
+    with workspace(pages.sparkSession, "html") as store:
+        wrappers = materialize(_induce_wrappers(_distinct_outlines(hosted, store), example_pages, store), "wrappers")
 
     def extract(batch: pa.RecordBatch) -> Columns:
-        texts = map(main_text, _decoded(batch["text"]), map(_load_wrapper, batch["wrapper"].to_pylist()))
+        texts = map(main_text, _decoded(batch["text"]), _wrappers(batch))
         return batch["page_id"], batch["url"], list(texts)
 
     schema = hosted.select("page_id", "url", F.col("text").cast("string")).schema
@@ -49,51 +67,123 @@ def extract_main_text(pages: DataFrame, example_pages: int = EXAMPLE_PAGES) -> D
 
 def wrapper_of(pages: Iterable[str]) -> Slot:
     """The wrapper of the HTML of one or more pages of a site."""
-    examples: list[tuple[Node, set[str]]] = []
+    layouts, seen = defaultdict(list), set()
     for page in map(_without_furniture, pages):
-        blocks = {block for node in (page.landmark() or page).walk() for block in node.blocks}
-        enough = _SAME_ARTICLE_SHARE * sum(map(len, blocks))
-        if all(sum(map(len, blocks & earlier)) < enough for _, earlier in examples):
-            examples.append((page, blocks))
-    return induce([page for page, _ in examples])
+        blocks = _article_blocks(page)
+        if sum(blocks[block] for block in seen.intersection(blocks)) < _SAME_ARTICLE_SHARE * sum(blocks.values()):
+            layouts[layout_of(page)].append(page)
+        seen.update(blocks)
+    groups = sorted(layouts.values(), key=len, reverse=True)
+    return induce([page for group in groups for page in group], [group[0] for group in groups[:EXAMPLE_PAGES]])
 
 
 def main_text(html: str, wrapper: Slot | None = None) -> str:
-    """The varying text in a page's main region, after the headline that leads up to it.
-
-    A page that has nothing in the wrapper's main slot is of another layout, and gets its region from itself.
-    """
+    """The varying text in a page's main region, after the headline that leads up to it."""
     page = _without_furniture(html)
-    slots = align(wrapper, page) if wrapper else {}
-    region = _main_node(slots) or _main_node(align(induce([page]), page)) or page
-    return "\n".join(block for node in (*_headline_before(region, page), region) for block in _content(node, slots))
+    aligned = AlignedPage(page, wrapper or seed_tree([]))
+    region = aligned.main_region()
+    return "\n".join(block for node in (*_headline_before(region, page), region) for block in _content(node, aligned))
+
+
+def _distinct_outlines(hosted: DataFrame, store: Store) -> DataFrame:
+    """The `host`, `layout` and outline, as `text`, of each page that is no copy of pages with a smaller `ticket`."""
+
+    def outline(batch: pa.RecordBatch) -> Columns:
+        pages = list(map(_without_furniture, _decoded(batch["text"])))
+        blocks = [list(_article_blocks(page).items()) for page in pages]
+        chars = [sum(chars for _, chars in found) for found in blocks]
+        return batch["host"], list(map(layout_of, pages)), list(map(to_outline, pages)), blocks, chars
 
+    schema = "host string, layout long, text string, blocks array<struct<block: long, chars: long>>, chars long"
+    outlines = map_texts(hosted.where(F.col("host") != "").select("host", "text"), outline, schema)
+    numbers = {"ticket": F.xxhash64("text"), "row_no": F.monotonically_increasing_id()}
+    outlines = store(outlines.withColumns(numbers), "outlines")
+    blocks = outlines.select("host", F.struct("ticket", "row_no").alias("page"), F.inline("blocks"))
+    firsts = blocks.groupBy("host", "block", "chars").agg(F.min("page")["row_no"].alias("row_no"))
+    novelty = store(firsts.groupBy("row_no").agg(F.sum("chars").alias("new_chars")), "novelty")
+    is_distinct = F.col("chars") - F.col("new_chars") < _SAME_ARTICLE_SHARE * F.col("chars")
+    distinct = outlines.join(novelty, "row_no").where(is_distinct)
+    return store(distinct.select("host", "layout", "ticket", "text"), "distinct-outlines")
 
-def _induce_wrappers(hosted: DataFrame, example_pages: int) -> DataFrame:
-    """The `wrapper` of each `host`. The examples are chosen by their hashes first, so no other page is shuffled."""
 
-    def induce_one(key: tuple[pa.Scalar], examples: pa.Table) -> pa.Table:
-        wrapper = wrapper_of(_decoded(examples.sort_by("ticket")["text"]))
-        return pa.table({"host": [key[0].as_py()], "wrapper": [wrapper.to_json()]})
+def _induce_wrappers(outlines: DataFrame, example_pages: int, store: Store) -> DataFrame:
+    """The parts of each `host`'s wrapper, as JSON. The pages vote for the main slot once the template is known."""
 
-    prepare_workers(hosted.sparkSession)
-    ticket = F.xxhash64("page_id", "url", "text").alias("ticket")
-    pages = hosted.where(F.col("host") != "").select("host", ticket, "text")
+    def with_part(wrappers: DataFrame, name: str, rows: DataFrame, *fields: str) -> DataFrame:
+        part = rows.groupBy("host").agg(F.to_json(F.collect_list(F.array(*fields))).alias(name))
+        return wrappers.drop(name).join(part, "host", "left")
+
+    trees = store(_seed_trees(outlines, example_pages).withColumns({"template": F.lit(""), "main": F.lit("")}), "trees")
+    template = _constant_blocks(_scoped(store(_fillings(outlines, trees), "fillings")), trees, store)
+    wrappers = store(with_part(trees, "template", template, "scope", "slot", "block"), "templates")
+    votes = _scoped(_fillings(outlines, wrappers)).groupBy(_PLACE)
+    main = votes.agg(is_main(F.count_if("is_main"), F.count("*")).alias("is_main")).where("is_main")
+    return with_part(wrappers, "main", main, "scope", "slot").select("host", *_WRAPPER_PARTS)
+
+
+def _seed_trees(outlines: DataFrame, example_pages: int) -> DataFrame:
+    """The `tree` of each `host`, and the number of its `site_pages`."""
+
+    def seed_one(key: tuple[pa.Scalar], examples: pa.Table) -> pa.Table:
+        tree = seed_tree(list(map(from_outline, examples.sort_by("place")["text"].to_pylist())))
+        return pa.table({"host": [key[0].as_py()], "tree": [tree.to_json()]})
+
+    prepare_workers(outlines.sparkSession)
+    example = F.min_by("text", "ticket").alias("text")
+    layouts = outlines.groupBy("host", "layout").agg(F.count("*").alias("pages"), example)
     # Spark applies the limit on the place before it shuffles, so a task sends few rows even of the largest host.
-    place = F.row_number().over(Window.partitionBy("host").orderBy("ticket"))
-    tickets = pages.select("host", "ticket").withColumn("place", place)
-    chosen = materialize(tickets.where(F.col("place") <= example_pages).drop("place"), "example-pages")
-    examples = sparse_join(pages, chosen, ["host", "ticket"], "left_semi").distinct()
-    return examples.groupBy("host").applyInArrow(induce_one, "host string, wrapper string")
+    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("pages"), "layout"))
+    examples = layouts.withColumn("place", place).where(F.col("place") <= example_pages)
+    trees = examples.groupBy("host").applyInArrow(seed_one, "host string, tree string")
+    return trees.join(outlines.groupBy("host").agg(F.count("*").alias("site_pages")), "host")
+
+
+def _fillings(outlines: DataFrame, wrappers: DataFrame) -> DataFrame:
+    def fill(batch: pa.RecordBatch) -> Columns:
+        pages = map(AlignedPage, map(from_outline, batch["text"].to_pylist()), _wrappers(batch))
+        return batch["host"], batch["layout"], [page.fillings() for page in pages]
+
+    schema = "host string, layout long, fillings array<struct<slot: long, blocks: array<long>, is_main: boolean>>"
+    return map_texts(outlines.join(wrappers, "host"), fill, schema)
+
+
+def _scoped(fillings: DataFrame) -> DataFrame:
+    """Each filling twice: in the `scope` of its site and of its layout."""
+    scopes = fillings.withColumn("scope", F.explode(F.array(F.lit(SITE), "layout")))
+    return scopes.select("host", "scope", F.inline("fillings"))
+
+
+def _constant_blocks(fillings: DataFrame, trees: DataFrame, store: Store) -> DataFrame:
+    """The template blocks of each site, and those that each of its layouts adds."""
+    content = F.xxhash64("blocks")
+    never_varies = (F.min(content) == F.max(content)).alias("never_varies")
+    slots = fillings.groupBy(_PLACE).agg(F.count("*").alias("slot_pages"), never_varies)
+    blocks = fillings.select(*_PLACE, F.explode("blocks").alias("block")).groupBy(*_PLACE, "block").count()
+    counts = join_on(blocks.where(F.col("count") > 1), slots, _PLACE).join(trees.select("host", "site_pages"), "host")
+    constant = counts.where(is_constant(*map(F.col, ("count", "slot_pages", "site_pages", "never_varies"))))
+    constant = store(constant.select(*_PLACE, "block"), "constant-blocks")
+    of_site = constant.where(F.col("scope") == SITE)
+    return of_site.unionByName(constant.join(of_site, ["host", "slot", "block"], "left_anti"))
+
+
+def _article_blocks(page: Node) -> dict[int, int]:
+    """The length of each block by its digest, in the part marked as the article or else in the whole page."""
+    return {digest(block): len(block) for node in (page.landmark() or page).walk() for block in node.blocks}
 
 
 def _decoded(pages: pa.Array | pa.ChunkedArray) -> Iterator[str]:
     return (page.decode(errors="replace") for page in pages.to_pylist())
 
 
+def _wrappers(batch: pa.RecordBatch) -> Iterator[Slot]:
+    return map(_load_wrapper, *(batch[part].to_pylist() for part in _WRAPPER_PARTS))
+
+
 @lru_cache(maxsize=256)
-def _load_wrapper(source: str | None) -> Slot | None:
-    return source and Slot.from_json(source)
+def _load_wrapper(tree: str | None, template: str | None, main: str | None) -> Slot:
+    wrapper = Slot.from_json(tree) if tree else seed_tree([])
+    wrapper.template, wrapper.main = (set(map(tuple, json.loads(part or "[]"))) for part in (template, main))
+    return wrapper
 
 
 def _without_furniture(html: str) -> Node:
@@ -122,10 +212,6 @@ def _without_furniture(html: str) -> Node:
     return page
 
 
-def _main_node(slots: dict[Node, Slot]) -> Node | None:
-    return next((node for node, slot in slots.items() if slot.is_main), None)
-
-
 def _headline_before(region: Node, page: Node) -> list[Node]:
     """The last headline before a region that has none of its own."""
     if region.find_all("h1"):
@@ -134,8 +220,8 @@ def _headline_before(region: Node, page: Node) -> list[Node]:
     return [node for node in nodes[: nodes.index(region)] if node.tag == "h1"][-1:]
 
 
-def _content(node: Node, slots: dict[Node, Slot]) -> Iterator[str]:
+def _content(node: Node, page: AlignedPage) -> Iterator[str]:
     for child in node.children:
-        yield from _content(child, slots)
+        yield from _content(child, page)
         if node.tag == "h1" or child.link_chars <= _MENU_LINK_SHARE * sum(map(len, child.blocks)):
-            yield from slots[child].varying(child.blocks) if child in slots else child.blocks
+            yield from page.varying(child)

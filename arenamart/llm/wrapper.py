@@ -3,72 +3,227 @@
 Pages are aligned by simple tree matching (Yang, "Identifying Syntactic Differences Between Two Programs", 1991) and
 merged as in Zhai and Liu, "Web Data Extraction Based on Partial Tree Alignment" (WWW 2005). Text that stays the same
 in a slot is template, and text that varies is content.
+
+A few pages seed the tree, which tells look-alike siblings apart. A node that the tree lacks has a slot all the same,
+named by its place under its parent's. What is constant and where the article lies are counted over all pages, for the
+whole site and for each layout by itself.
 """
 
 import json
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from hashlib import blake2b
-from typing import Self
+from typing import NamedTuple, Self
 
 from arenamart.llm.dom import TEXT, Node
 
-# A slot has no more children than this, which keeps alignment linear. Nodes that get no slot count as varying.
+# A slot of the seeded tree has no more children than this, which keeps alignment linear.
 _MAX_CHILDREN = 48
 
-# Among varying text, a block is template only if this many of the pages have it, and this share of them.
+# Among varying text, a block is template only if this many of the pages with its slot have it, and this share of them.
 _FIRM_PAGES, _FIRM_SHARE = 4, 0.8
 
 # Shares of a slot's varying text. The main region narrows to a child that holds the first, or the second and a
 # headline, unless the third stands in the slot itself.
 _MAIN_SHARE, _TITLED_SHARE, _OWN_SHARE = 0.5, 0.25, 0.1
 
+# The scope of what is counted over all layouts together.
+SITE = 0
+
 
 @dataclass(eq=False, slots=True)
 class Slot:
-    """`template` holds the digests of the slot's constant blocks. At most one slot `is_main`: the article's."""
+    """A node of the seeded tree, with the digests of the blocks that it is `known` for.
+
+    The root also holds what was counted: the `template` as scope, slot and block, and the `main` slots by scope.
+    """
 
     label: str
     children: list[Self] = field(default_factory=list)
-    template: set[str] = field(default_factory=set)
-    is_main: bool = False
+    known: set[int] = field(default_factory=set)
+    template: set[tuple[int, int, int]] = field(default_factory=set)
+    main: set[tuple[int, int]] = field(default_factory=set)
 
     def to_json(self) -> str:
         def fields(slot: Slot) -> list:
-            return [slot.label, slot.children, sorted(slot.template), slot.is_main]
+            return [slot.label, slot.children, *map(sorted, (slot.known, slot.template, slot.main))]
 
         return json.dumps(self, default=fields, separators=(",", ":"))
 
     @classmethod
     def from_json(cls, source: str) -> Self:
-        def build(label: str, children: list, template: list[str], is_main: bool) -> Self:
-            return cls(label, [build(*child) for child in children], set(template), is_main)
+        def build(label: str, children: list, known: list, template: list, main: list) -> Self:
+            children = [build(*child) for child in children]
+            return cls(label, children, set(known), set(map(tuple, template)), set(map(tuple, main)))
 
         return build(*json.loads(source))
 
-    def varying(self, blocks: Sequence[str]) -> Sequence[str]:
-        return [block for block in blocks if _digest(block) not in self.template] if self.template else blocks
+
+class Filling(NamedTuple):
+    """The `blocks` that one page has in a `slot`, and whether by itself it would take that slot for its article."""
+
+    slot: int
+    blocks: list[int]
+    is_main: bool
+
+
+@dataclass(frozen=True, slots=True)
+class _Stub:
+    """All that induction needs of a block of text."""
+
+    digest: int
+    chars: int
+
+    def __len__(self) -> int:
+        return self.chars
+
+
+class AlignedPage:
+    """A page with the slot of each of its nodes, and each block as the wrapper counts it."""
+
+    def __init__(self, page: Node, wrapper: Slot):
+        self.page, self.wrapper, self.layout = page, wrapper, layout_of(page)
+        self.slots = _slot_keys(page, align(wrapper, page))
+        self.blocks = {node: list(map(digest, node.blocks)) for node in self.slots}
+
+    def varying(self, node: Node) -> list[str]:
+        template, slot = self.wrapper.template, self.slots[node]
+        return [
+            text
+            for text, block in zip(node.blocks, self.blocks[node], strict=True)
+            if (SITE, slot, block) not in template and (self.layout, slot, block) not in template
+        ]
+
+    def main_region(self) -> Node:
+        """The node in the main slot of the layout, else of the site. A page that has neither decides for itself."""
+        weights = self._weights()
+        own = self._own_region(weights)
+        for scope in (self.layout, SITE):
+            if found := [node for node, slot in self.slots.items() if (scope, slot) in self.wrapper.main]:
+                return own if own in found else max(found, key=weights.get)
+        return own
+
+    def fillings(self) -> list[Filling]:
+        blocks, region = defaultdict(set), self._own_region(self._weights())
+        for node, slot in self.slots.items():
+            blocks[slot].update(self.blocks[node])
+        main = None if region is self.page else self.slots[region]
+        return [Filling(slot, sorted(found), slot == main) for slot, found in blocks.items()]
+
+    def _weights(self) -> dict[Node, int]:
+        """The varying text outside links, in and below each node."""
+        weights: dict[Node, int] = {}
+        for node in reversed(self.slots):
+            own = max(0, sum(map(len, self.varying(node))) - node.link_chars)
+            weights[node] = own + sum(map(weights.get, node.children))
+        return weights
+
+    def _own_region(self, weights: dict[Node, int]) -> Node:
+        return self.page.landmark() or _most_varying_node(self.page, weights)
 
 
 def align(slot: Slot, node: Node) -> dict[Node, Slot]:
-    """The slot of each node that has one."""
+    """The slot of the seeded tree for each node that matches one."""
     return dict(_match(slot, node)[1])
 
 
-def induce(pages: Sequence[Node]) -> Slot:
-    """The wrapper of pages with different articles. With one page, nothing is constant."""
-    root = Slot(pages[0].label)
-    fillings: dict[Slot, list[Node]] = {}
+def layout_of(page: Node) -> int:
+    """A key that pages share if they are built of the same containers."""
+    return _key(*sorted(set(_slot_keys(page, {}).values())))
+
+
+def seed_tree(pages: Sequence[Node]) -> Slot:
+    """The merged trees of some pages, with nothing counted yet."""
+    root = Slot("html")
     for page in pages:
-        _merge(root, page, align(root, page), fillings)
-    for slot, nodes in fillings.items():
-        slot.template = _constant_blocks(nodes, len(pages))
-    main = _landmark_slot(pages, fillings) or _most_varying_slot(root, fillings)
-    main.is_main = main is not root
+        _merge(root, page, align(root, page))
     return root
 
 
+def induce(pages: Sequence[Node], seeds: Sequence[Node]) -> Slot:
+    """The wrapper of pages with different articles. With one page, nothing is constant."""
+    wrapper = seed_tree(seeds)
+
+    def by_slot() -> dict[tuple[int, int], list[Filling]]:
+        found = defaultdict(list)
+        for page in (AlignedPage(page, wrapper) for page in pages):
+            for filling in page.fillings():
+                found[SITE, filling.slot].append(filling)
+                found[page.layout, filling.slot].append(filling)
+        return found
+
+    for place, found in by_slot().items():
+        never_varies = all(filling.blocks == found[0].blocks for filling in found)
+        for block, count in Counter(block for filling in found for block in filling.blocks).items():
+            if is_constant(count, len(found), len(pages), never_varies):
+                wrapper.template.add((*place, block))
+    for place, found in by_slot().items():
+        if is_main(sum(filling.is_main for filling in found), len(found)):
+            wrapper.main.add(place)
+    return wrapper
+
+
+def is_constant(block_pages, slot_pages, site_pages, never_varies):
+    """Whether nearly every page with the slot has the block, or the slot never varies. For numbers or columns."""
+    is_firm = (block_pages >= _FIRM_PAGES) & (block_pages >= _FIRM_SHARE * slot_pages)
+    return is_firm | never_varies & (slot_pages >= 2) & (4 * slot_pages >= site_pages)
+
+
+def is_main(votes, slot_pages):
+    """Whether most of the pages with a slot take it for their article. For numbers or columns."""
+    return (votes >= 2) & (2 * votes > slot_pages)
+
+
+def to_outline(page: Node) -> str:
+    """A page's tree as JSON, with only the digest and length of each block."""
+
+    def fields(node: Node) -> list:
+        blocks = [(digest(block), len(block)) for block in node.blocks]
+        return [node.tag, node.label, list(map(fields, node.children)), blocks, node.link_chars]
+
+    return json.dumps(fields(page), separators=(",", ":"))
+
+
+def from_outline(source: str) -> Node:
+    def build(tag: str, label: str, children: list, blocks: list, link_chars: int) -> Node:
+        stubs = [_Stub(*block) for block in blocks]
+        return Node(tag, label, children=[build(*child) for child in children], blocks=stubs, link_chars=link_chars)
+
+    return build(*json.loads(source))
+
+
+def digest(block: str | _Stub) -> int:
+    if isinstance(block, _Stub):
+        return block.digest
+    return int.from_bytes(blake2b(block.encode(), digest_size=8).digest(), signed=True)
+
+
+def _key(*parts: int | str | None) -> int:
+    return digest(repr(parts))
+
+
+def _slot_keys(page: Node, matched: dict[Node, Slot]) -> dict[Node, int]:
+    """The key of every node's slot, parents first."""
+    keys = {page: 0}
+    for node in page.walk():
+        if node.children:
+            keys |= {child: _key(keys[node], *place) for child, *place in _places(node, matched)}
+    return keys
+
+
+def _places(node: Node, matched: dict[Node, Slot]) -> Iterator[tuple]:
+    """Each child with its place in the seeded tree, or else among the unmatched siblings of its label."""
+    seeded = {slot: place for place, slot in enumerate(matched[node].children)} if node in matched else {}
+    unmatched = Counter()
+    for child in node.children:
+        if child in matched:
+            yield child, seeded[matched[child]]
+        else:
+            unmatched[child.label] += 1
+            yield child, child.label, unmatched[child.label]
+
+
 def _match(slot: Slot, node: Node) -> tuple[int, list[tuple[Node, Slot]]]:
     """Simple tree matching: the heaviest pairing of descendants that keeps their parents and their order.
 
@@ -85,13 +240,12 @@ def _match(slot: Slot, node: Node) -> tuple[int, list[tuple[Node, Slot]]]:
                     choice = before[index][0] + weight, before[index][1] + pairs
             best.append(choice)
     weight, pairs = best[-1]
-    return weight + 1 + (len(slot.varying(node.blocks)) < len(node.blocks)), [(node, slot), *pairs]
+    return weight + 1 + (not slot.known.isdisjoint(map(digest, node.blocks))), [(node, slot), *pairs]
 
 
-def _merge(slot: Slot, node: Node, slots: dict[Node, Slot], fillings: dict[Slot, list[Node]]) -> None:
+def _merge(slot: Slot, node: Node, slots: dict[Node, Slot]) -> None:
     """Note what a page has in each slot, and add slots for its unmatched nodes after their matched siblings."""
-    fillings.setdefault(slot, []).append(node)
-    slot.template.update(map(_digest, node.blocks))
+    slot.known.update(map(digest, node.blocks))
     place = 0
     for child in node.children:
         if child in slots:
@@ -100,38 +254,18 @@ def _merge(slot: Slot, node: Node, slots: dict[Node, Slot], fillings: dict[Slot,
             slot.children.insert(place, Slot(child.label))
         else:
             continue
-        _merge(slot.children[place], child, slots, fillings)
+        _merge(slot.children[place], child, slots)
         place += 1
 
 
-def _constant_blocks(nodes: list[Node], pages: int) -> set[str]:
-    """All blocks of a slot that never varies; otherwise those that nearly every page has."""
-    seen = Counter(block for node in nodes for block in set(node.blocks))
-    never_varies = len(nodes) >= max(2, pages / 4) and all(count == len(nodes) for count in seen.values())
-    least = 0 if never_varies else max(_FIRM_PAGES, _FIRM_SHARE * pages)
-    return {_digest(block) for block, count in seen.items() if count >= least}
-
+def _most_varying_node(page: Node, weights: dict[Node, int]) -> Node:
+    """Descend towards the varying text, until a node has some of its own or shares it among several children."""
 
-def _landmark_slot(pages: Sequence[Node], fillings: dict[Slot, list[Node]]) -> Slot | None:
-    """The slot that at least half of the pages mark as their article, if there is one."""
-    landmarks = {page.landmark() for page in pages}
-    return next((slot for slot, nodes in fillings.items() if 2 * len(landmarks & set(nodes)) >= len(pages)), None)
+    def is_titled(node: Node) -> bool:
+        return any(weights[child] and (child.label.startswith("h1") or is_titled(child)) for child in node.children)
 
-
-def _most_varying_slot(root: Slot, fillings: dict[Slot, list[Node]]) -> Slot:
-    """Descend towards the varying text, until a slot has some of its own or shares it among several children."""
-    weights: dict[Slot, int] = {}
-
-    def weigh(slot: Slot) -> int:
-        own = sum(max(0, sum(map(len, slot.varying(node.blocks))) - node.link_chars) for node in fillings[slot])
-        weights[slot] = own + sum(map(weigh, slot.children))
-        return weights[slot]
-
-    def is_titled(slot: Slot) -> bool:
-        return any(weights[child] and (child.label.startswith("h1") or is_titled(child)) for child in slot.children)
-
-    def narrowed(slot: Slot) -> Slot | None:
-        shares = {child: weights[child] / weights[slot] for child in slot.children if weights[child]}
+    def narrowed(node: Node) -> Node | None:
+        shares = {child: weights[child] / weights[node] for child in node.children if weights[child]}
         if not shares or sum(share for child, share in shares.items() if child.label == TEXT) >= _OWN_SHARE:
             return None
         titled = [child for child, share in shares.items() if share >= _TITLED_SHARE and is_titled(child)]
@@ -139,12 +273,7 @@ def _most_varying_slot(root: Slot, fillings: dict[Slot, list[Node]]) -> Slot:
         is_one_of_a_series = best.label not in ("div", "td") and sum(child.label == best.label for child in shares) > 1
         return best if not is_one_of_a_series and (titled or shares[best] >= _MAIN_SHARE) else None
 
-    weigh(root)
-    slot = root
-    while narrower := narrowed(slot):
-        slot = narrower
-    return slot
-
-
-def _digest(block: str) -> str:
-    return blake2b(block.encode(), digest_size=8).hexdigest()
+    node = page
+    while narrower := narrowed(node):
+        node = narrower
+    return node

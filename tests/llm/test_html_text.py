@@ -111,6 +111,29 @@ def test_hosts_get_their_own_wrappers_and_odd_rows_a_result(spark):
     assert extract_main_text(pages.limit(0)).isEmpty()
 
 
+def assert_articles(spark, pages: list[tuple[str, int, str]], **settings) -> None:
+    """Each page is a host, the seed of its article, and its HTML."""
+    rows = [(seed, f"https://{host}.example.com/{no}", source) for no, (host, seed, source) in enumerate(pages)]
+    table = table_of(spark, rows, page_id=pa.int64(), url=pa.string(), html=pa.string())
+    assert_rows(extract_main_text(table, **settings), [(seed, url, "\n".join(article(seed))) for seed, url, _ in rows])
+
+
+def marked_page(seed: int, ending: str = "") -> str:
+    headline, *paragraphs = article(seed)
+    return f"<article><h1>{headline}</h1><p>{'<p>'.join(paragraphs)}</p>{ending}</article>"
+
+
+def test_rare_layouts_and_hosts_full_of_copies_lose_their_template(spark):
+    def page(seed: int) -> str:
+        rare = marked_page(seed, "<div>Print this page</div>"), "<div></div>" + marked_page(seed, NOTICE)
+        return rare[seed % 50] if seed % 50 < 2 else marked_page(seed)
+
+    pages = [("layouts", seed, page(seed)) for seed in range(1, 301)]
+    pages += [("copies", seed, unmarked_page(seed)) for seed in [1] * 500 + [2, 3, 4, 5, 6]]
+    assert_articles(spark, pages)
+    assert_articles(spark, pages, example_pages=1)
+
+
 def test_the_articles_of_the_sample(spark, small_dir):
     def plain(page: str) -> str:
         blocks = re.split(r"<[^>]*>", page.partition("<article>")[2].partition("</article>")[0])
