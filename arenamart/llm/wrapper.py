@@ -10,16 +10,17 @@ whole site and for each layout by itself.
 """
 
 import json
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from hashlib import blake2b
 from typing import NamedTuple, Self
 
 from arenamart.llm.dom import TEXT, Node
 
-# A slot of the seeded tree has no more children than this, which keeps alignment linear.
-_MAX_CHILDREN = 48
+# More siblings of one label than this are a series. They share one repeating slot, which keeps alignment cheap.
+_SERIES_LENGTH = 48
 
 # Among varying text, a block is template only if this many of the pages with its slot have it, and this share of them.
 _FIRM_PAGES, _FIRM_SHARE = 4, 0.8
@@ -86,6 +87,12 @@ class AlignedPage:
         self.page, self.wrapper, self.layout = page, wrapper, layout_of(page)
         self.slots = _slot_keys(page, align(wrapper, page))
         self.blocks = {node: list(map(digest, node.blocks)) for node in self.slots}
+        # In a repeating slot a block is constant only if its number is, so the common values of a long table stay.
+        times = Counter((slot, block) for node, slot in self.slots.items() for block in set(self.blocks[node]))
+        for node, slot in self.slots.items():
+            for place, block in enumerate(self.blocks[node]):
+                if times[slot, block] > 1:
+                    self.blocks[node][place] = _key(block, times[slot, block])
 
     def varying(self, node: Node) -> list[str]:
         template, slot = self.wrapper.template, self.slots[node]
@@ -199,29 +206,33 @@ def digest(block: str | _Stub) -> int:
     return int.from_bytes(blake2b(block.encode(), digest_size=8).digest(), signed=True)
 
 
-def _key(*parts: int | str | None) -> int:
+def _key(*parts: int | str) -> int:
     return digest(repr(parts))
 
 
 def _slot_keys(page: Node, matched: dict[Node, Slot]) -> dict[Node, int]:
-    """The key of every node's slot, parents first."""
+    """The key of every node's slot, parents first.
+
+    It names the node's place in the seeded tree, or else among the unmatched siblings of its label, or its series.
+    """
     keys = {page: 0}
-    for node in page.walk():
-        if node.children:
-            keys |= {child: _key(keys[node], *place) for child, *place in _places(node, matched)}
+    for node in (node for node in page.walk() if node.children):
+        seeded = {slot: place for place, slot in enumerate(matched[node].children)} if node in matched else {}
+        unmatched = defaultdict(int)
+        for child in _outside_series(node):
+            unmatched[child.label] += child not in matched
+            place = [seeded[matched[child]]] if child in matched else [child.label, unmatched[child.label]]
+            keys[child] = _key(keys[node], *place)
+        keys |= {child: _key(keys[node], child.label) for child in node.children if child not in keys}
     return keys
 
 
-def _places(node: Node, matched: dict[Node, Slot]) -> Iterator[tuple]:
-    """Each child with its place in the seeded tree, or else among the unmatched siblings of its label."""
-    seeded = {slot: place for place, slot in enumerate(matched[node].children)} if node in matched else {}
-    unmatched = Counter()
-    for child in node.children:
-        if child in matched:
-            yield child, seeded[matched[child]]
-        else:
-            unmatched[child.label] += 1
-            yield child, child.label, unmatched[child.label]
+def _outside_series(node: Node) -> list[Node]:
+    """The children that have a slot to themselves."""
+    if len(node.children) <= _SERIES_LENGTH:
+        return node.children
+    alike = Counter(child.label for child in node.children)
+    return [child for child in node.children if alike[child.label] <= _SERIES_LENGTH]
 
 
 def _match(slot: Slot, node: Node) -> tuple[int, list[tuple[Node, Slot]]]:
@@ -229,31 +240,35 @@ def _match(slot: Slot, node: Node) -> tuple[int, list[tuple[Node, Slot]]]:
 
     A pair weighs one, or two if the node has a text that the slot is known for, which tells look-alike siblings apart.
     """
-    best = [(0, [])] * (len(slot.children) + 1)
-    for child in node.children:
-        before, best = best, best[:1]
-        for index, candidate in enumerate(slot.children):
-            choice = best[index] if best[index][0] > before[index + 1][0] else before[index + 1]
-            if candidate.label == child.label:
-                weight, pairs = _match(candidate, child)
-                if before[index][0] + weight > choice[0]:
-                    choice = before[index][0] + weight, before[index][1] + pairs
-            best.append(choice)
-    weight, pairs = best[-1]
-    return weight + 1 + (not slot.known.isdisjoint(map(digest, node.blocks))), [(node, slot), *pairs]
+    places = defaultdict(list)
+    for place, candidate in enumerate(slot.children):
+        places[candidate.label].append(place)
+    # The best pairings so far, by the last slot that they use. Each is heavier than the one before.
+    ends, weights, chains = [-1], [0], [None]
+    for child in _outside_series(node):
+        for place in reversed(places[child.label]):
+            weight, pairs = _match(slot.children[place], child)
+            at = bisect_left(ends, place)
+            weight += weights[at - 1]
+            if weight > weights[bisect_right(ends, place) - 1]:
+                outdone = slice(at, bisect_right(weights, weight))
+                ends[outdone], weights[outdone], chains[outdone] = [place], [weight], [(pairs, chains[at - 1])]
+    matched, chain = [(node, slot)], chains[-1]
+    while chain:
+        pairs, chain = chain
+        matched += pairs
+    return weights[-1] + 1 + (not slot.known.isdisjoint(map(digest, node.blocks))), matched
 
 
 def _merge(slot: Slot, node: Node, slots: dict[Node, Slot]) -> None:
     """Note what a page has in each slot, and add slots for its unmatched nodes after their matched siblings."""
     slot.known.update(map(digest, node.blocks))
     place = 0
-    for child in node.children:
+    for child in _outside_series(node):
         if child in slots:
-            place = slot.children.index(slots[child])
-        elif len(slot.children) < _MAX_CHILDREN:
-            slot.children.insert(place, Slot(child.label))
+            place = slot.children.index(slots[child], place)
         else:
-            continue
+            slot.children.insert(place, Slot(child.label))
         _merge(slot.children[place], child, slots)
         place += 1
 

@@ -134,6 +134,22 @@ def test_rare_layouts_and_hosts_full_of_copies_lose_their_template(spark):
     assert_articles(spark, pages, example_pages=1)
 
 
+def test_an_article_and_a_notice_after_many_siblings_have_slots(spark):
+    def page(seed: int, labels: int) -> str:
+        texts = [line(-seed, 8), *[""] * (59 + seed)]
+        before = "".join(f"<div class=x{no % labels}>{text}</div>" for no, text in enumerate(texts))
+        within = "".join(f"<div class=y{no % labels}></div>" for no in range(60 + seed))
+        return before + marked_page(seed, f"{within}<div class=y0>{NOTICE}</div>")
+
+    assert_articles(spark, [(f"w{labels}", seed, page(seed, labels)) for labels in (1, 2, 99) for seed in range(1, 9)])
+
+
+def test_the_common_values_of_a_long_table_stay():
+    cells = [["yes"] * (30 + seed) + ["no"] * (40 - seed) for seed in range(9)]
+    pages = [marked_page(seed, f"<table><td>{'<td>'.join(cells[seed])}</table>") for seed in range(9)]
+    assert main_text(pages[1], wrapper_of(pages)) == "\n".join(article(1) + cells[1])
+
+
 def test_the_articles_of_the_sample(spark, small_dir):
     def plain(page: str) -> str:
         blocks = re.split(r"<[^>]*>", page.partition("<article>")[2].partition("</article>")[0])
