@@ -10,8 +10,11 @@ A set of window starts is held as `edges`, the starts and ends of its ranges in
 odd number of edges are at or before it, so a subset is taken away by just adding its edges.
 """
 
+import string
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from hashlib import blake2b
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,7 @@ from pyspark.sql.types import StructType
 from arenamart.llm.arrays import GOLDEN, chunks, from_strings, mix, ranges, row_numbers, starts_run, to_lists
 from arenamart.llm.suffix_array import common_prefixes, suffix_array
 from arenamart.llm.tables import doc_id, text_or_empty, whole_row
-from arenamart.llm.workers import Columns, map_tasks, map_texts, whole_groups
+from arenamart.llm.workers import Columns, map_tasks, map_texts, text_slices, whole_groups
 from arenamart.operators.joins import join_on
 from arenamart.operators.lookup import sparse_join
 from arenamart.scratch import Store, materialize, workspace
@@ -32,6 +35,7 @@ ANCHOR_FRAGMENTS = 512
 
 _SUFFIXES_AT_ONCE = 1 << 16
 _WINDOWS_AT_ONCE = 1 << 15
+_IN_WORD = ~np.isin(np.arange(256), list(string.whitespace.encode()))
 
 
 def remove_repeats(docs: DataFrame, window: int, anchor_fragments: int = ANCHOR_FRAGMENTS) -> DataFrame:
@@ -46,17 +50,26 @@ def remove_repeats(docs: DataFrame, window: int, anchor_fragments: int = ANCHOR_
     return found.select("doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
 
 
-def without_repeats(docs: DataFrame, window: int, anchor_fragments: int = ANCHOR_FRAGMENTS) -> DataFrame:
-    """`docs` with the spans of `remove_repeats` cut out of `text`. A character that a span splits goes whole."""
-    found = _with_spans(docs, whole_row(), window, anchor_fragments)
+def without_repeats(
+    docs: DataFrame, window: int, anchor_fragments: int = ANCHOR_FRAGMENTS, words: int | None = None
+) -> DataFrame:
+    """`docs` with the spans of `remove_repeats` cut out of `text`. A character that a span splits goes whole.
+
+    With `words`, a repeated run of that many words between white space goes too, however few bytes it has.
+    """
+    found = _with_spans(docs, whole_row(), window, anchor_fragments, words)
     cut = _between_spans(lambda pieces: "".join(piece.decode(errors="ignore") for piece in pieces), "string")
     text = F.coalesce(cut, "row.text")
     return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _with_spans(docs: DataFrame, payload: Column, window: int, anchor_fragments: int) -> DataFrame:
+def _with_spans(
+    docs: DataFrame, payload: Column, window: int, anchor_fragments: int, words: int | None = None
+) -> DataFrame:
     if window < 1:
         raise ValueError("The window must be at least one byte long.")
+    if words is not None and words < 1:
+        raise ValueError("A run must be at least one word long.")
     owner = F.struct(doc_id(), F.xxhash64(text_or_empty()).alias("text_hash")).alias("owner")
     texts = docs.select(owner, text_or_empty().cast("binary").alias("text"), payload)
     with workspace(docs.sparkSession, "repeats") as store:
@@ -64,10 +77,38 @@ def _with_spans(docs: DataFrame, payload: Column, window: int, anchor_fragments:
         spans_of = partial(_covered_spans, window=window)
         schema = _owned(repeated, "spans array<struct<start: int, end: int>>")
         spans = map_tasks(repeated, lambda batches: map(spans_of, batches), schema)
-        spans = materialize(spans.where(F.size("spans") > 0), "repeated-spans")
+        spans = spans.where(F.size("spans") > 0)
+        if words:
+            spans = spans.union(_repeated_short_runs(texts.select("owner", "text"), words, window, store))
+            spans = spans.groupBy("owner").agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"))
+        spans = materialize(spans, "repeated-spans")
     return sparse_join(texts, spans, ["owner"], "left").withColumn("spans", F.coalesce("spans", F.array()))
 
 
+def _repeated_short_runs(texts: DataFrame, words: int, window: int, store: Store) -> DataFrame:
+    """The `spans` of the repeated runs of `words` words that are too short for the window, known by 128-bit digests."""
+
+    def short_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in text_slices(batches):
+            data, offsets = from_strings(batch["text"])
+            # With a blank around each text, no word runs on into the next.
+            data, offsets = np.insert(data, offsets, ord(" ")), offsets + np.arange(len(offsets)) + 1
+            edges = np.flatnonzero(np.diff(_IN_WORD[data])) + 1
+            ends = edges[2 * words - 1 :: 2]
+            starts = edges[::2][: len(ends)]
+            row = np.searchsorted(offsets, starts, "right") - 1
+            short = np.flatnonzero((ends - starts < window) & (ends < offsets[row + 1]))
+            for first in range(0, len(short), _WINDOWS_AT_ONCE):
+                runs = short[first : first + _WINDOWS_AT_ONCE]
+                digests = [blake2b(data[starts[run] : ends[run]], digest_size=16).digest() for run in runs]
+                origins = offsets[row[runs]]
+                yield batch["owner"].take(row[runs]), digests, starts[runs] - origins, ends[runs] - origins
+
+    runs = store(map_tasks(texts, short_runs, _owned(texts, "digest binary, start int, end int")), "short-runs")
+    repeated = runs.groupBy("digest").count().where(F.col("count") > 1)
+    return join_on(runs, repeated, ["digest"]).select("owner", F.array(F.struct("start", "end")).alias("spans"))
+
+
 def _repeated_windows(texts: DataFrame, window: int, gram: int, anchor_fragments: int, store: Store) -> DataFrame:
     """The `edges` of the repeated windows of each `owner` that may have some, by anchors of `gram` bytes."""
     light, crowded = _shared_fragments(texts, window, gram, anchor_fragments, store)
@@ -215,10 +256,11 @@ def _covered_spans(batch: pa.RecordBatch, window: int) -> Columns:
 
 
 def _between_spans(join: Callable[[Iterable[bytes]], bytes | str], result_type: str) -> Column:
-    """What `join` makes of the parts of `text` between its `spans`; null if it has none."""
+    """What `join` makes of the parts of `text` between its sorted `spans`, which may overlap; null if it has none."""
 
     def remainder(text: bytes, spans: list[dict]) -> bytes | str:
-        starts, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(text)]
+        starts = accumulate((span["end"] for span in spans), max, initial=0)
+        ends = [*(span["start"] for span in spans), len(text)]
         return join(text[start:end] for start, end in zip(starts, ends, strict=True))
 
     @F.arrow_udf(result_type)

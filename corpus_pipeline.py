@@ -15,8 +15,9 @@ from arenamart.llm.repeats import without_repeats
 from arenamart.llm.tables import read_table
 from arenamart.scratch import materialize, workspace
 
-# About fifty short words.
+# A repeated passage is cut from either of these lengths on.
 PASSAGE_BYTES = 250
+PASSAGE_WORDS = 51
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +36,9 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of PASSAGE_BYTES or more that occurs twice, and count `n_chars` anew. No row is dropped."""
-    return without_repeats(docs, PASSAGE_BYTES).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut every repeated passage of PASSAGE_WORDS or PASSAGE_BYTES, and count `n_chars` anew. No row is dropped."""
+    cut = without_repeats(docs, PASSAGE_BYTES, words=PASSAGE_WORDS)
+    return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import shutil
+import string
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -6,7 +7,8 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from arenamart.llm.tables import read_table
 from arenamart.scratch import materialize
-from tests.llm.support import edited, odd_rows, prose
+from tests.llm.support import documents, edited, odd_rows, prose
+from tests.support import assert_rows
 
 
 def write_folder(folder, small_dir: str, rows: list[dict]) -> str:
@@ -43,6 +45,16 @@ def test_each_stage_removes_what_is_planted_for_it(spark, small_dir, tmp_path):
     assert pieces.where("start = 0").count() == docs.count()
 
 
+def test_a_repeated_passage_of_over_fifty_words_goes_however_short_they_are(spark, small_dir):
+    letters, fifty = " ".join(string.ascii_letters[:51]), " ".join(map(str, range(50)))
+    long = f"{prose(1, 60)} {letters} {prose(2, 60)}"
+    cases = [(f"één {letters} two", "één  two"), (letters, ""), (f"<{long}>", "<>"), (f"[{long}]", "[]")]
+    cases += [(text, text) for text in (f"one {fifty}", f"{fifty} two", letters[::-1], "", None)]
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, small_dir)
+    assert_rows(cut.select("doc_id", "text"), list(enumerate(kept for _, kept in cases)))
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, small_dir, tmp_path):
     result = corpus_pipeline.run(spark, write_folder(tmp_path, small_dir, []))
     assert "sequence_id" in result.columns and result.isEmpty()
