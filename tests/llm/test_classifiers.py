@@ -97,6 +97,15 @@ def test_every_telling_word_is_modelled_however_many_there_are(spark):
     assert_rows(scores.select("doc_id", F.round("score")), [(20, 1.0), (21, 0.0)])
 
 
+def test_every_labelled_document_is_learned_from_however_many_there_are(spark):
+    # The insults are made up for the test. Each is in a single document.
+    is_toxic = F.col("doc_id") < 40
+    text = F.when(is_toxic, F.concat(F.lit("grob"), "doc_id")).otherwise(F.concat(F.lit("note"), F.col("doc_id") % 40))
+    docs = spark.range(600_000).toDF("doc_id").withColumns({"text": text, "label": is_toxic.cast("int")})
+    fitted = ToxicityModel.fit(docs.drop("label"), docs.drop("text"))
+    assert fitted.score(docs.where(is_toxic)).where("log_ratio > 0").count() == 40
+
+
 def test_a_slight_bias_does_not_make_a_word_telling_however_certain_it_is(spark):
     def text(seed: int) -> str:
         return f"note{seed}" + " the" * (seed % 10 != 1) + " grobnik" * (seed % 2 == 0)
