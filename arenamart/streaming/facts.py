@@ -11,8 +11,7 @@ from arenamart.facts.room_ledger import RoomLedger
 from arenamart.facts.rooms import FCT_ROOMS, ROOM, RoomParts, fct_rooms, room_events
 from arenamart.facts.streaks import match_results
 from arenamart.functions.events import GAME_STAGES, is_kind
-from arenamart.operators.joins import not_matching
-from arenamart.operators.lookup import KeySet
+from arenamart.operators.lookup import KeySet, certain_misses, likely_matches
 from arenamart.plans.warehouse import Warehouse
 from arenamart.session import run_together
 from arenamart.sources import files
@@ -76,7 +75,7 @@ class DayFactStream(WarehouseStream):
         parts = self.parts(batch)
         logs = {name: BatchLog(self.spark, parts[name].schema.toDDL(), f"{self.folder}/{name}") for name in parts}
         files.mark(self.spark, self._attempt_marker(batch_id))
-        run_together(self.spark, *(partial(logs[name].add, batch_id, rows) for name, rows in parts.items()))
+        run_together(self.spark, *(partial(logs[name].add, batch_id, parts[name], rebalance=False) for name in parts))
         return logs
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -90,8 +89,10 @@ class DayFactStream(WarehouseStream):
             # The attempt that was stopped may have left these days half replaced, so none of them is reused.
             self.table.overwrite_days(self.model(**{name: log.read(days) for name, log in logs.items()}))
         else:
-            changed = self.model(**{name: touched.pick(log.read(days)) for name, log in logs.items()})
-            self.table.overwrite_days(not_matching(self.table.read(days), touched.rows, self.unit).union(changed))
+            # An untouched unit that is picked by chance adds up to the rows that it had, so no exact join is needed.
+            parts = {name: likely_matches(log.read(days), touched.rows, self.unit) for name, log in logs.items()}
+            kept = certain_misses(self.table.read(days), touched.rows, self.unit)
+            self.table.overwrite_days(kept.union(self.model(**parts)))
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -78,15 +78,20 @@ def executed_plan(result: DataFrame) -> str:
 
 def largest_shuffle(result: DataFrame) -> int:
     """The most rows that any shuffle writes in a run of `result`."""
+    return max(shuffled_rows(result))
 
-    def rows(node) -> int:
+
+def shuffled_rows(result: DataFrame) -> list[int]:
+    """How many rows each step of the plan writes to a shuffle in a run of `result`."""
+
+    def rows(node) -> list[int]:
         if node.nodeName() == "AdaptiveSparkPlan":
             return rows(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
             return rows(node.plan())
         written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
-        below = (rows(children.apply(number)) for number in range(children.size()))
-        return max([written.get().value() if written.isDefined() else 0, *below])
+        below = (count for number in range(children.size()) for count in rows(children.apply(number)))
+        return [written.get().value() if written.isDefined() else 0, *below]
 
     result.collect()
     return rows(result._jdf.queryExecution().executedPlan())
