@@ -2,13 +2,13 @@
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arenamart.functions.events import CLAIM, CLOSE, FINISH, GAME_STAGES, JOIN, is_kind, on
-from arenamart.functions.values import known, or_zero, presence_flag
-from arenamart.operators.grain import collapse_to_grain, zero_fill
-from arenamart.operators.joins import attach_metrics, join_on
+from arenamart.functions.values import flag, known, or_zero, presence_flag
+from arenamart.operators.grain import Combiners, collapse_to_grain, zero_fill
+from arenamart.operators.joins import attach_metrics, join_on, matching
 from arenamart.sources.tables import TableSpec
 
 GAME_ENTRY = ("date_utc", "player_id", "tournament_id", "room_id")
@@ -33,6 +33,12 @@ ROOM_DAY = ("room_id", "date_utc")
 # The later stages of a game attach by these columns, whatever tournament they name.
 _SEAT = (*ROOM_DAY, "player_id")
 
+# A room with more rows on one day is spread over several tasks. Results are the same for any value.
+CROWDED_ROWS = 20_000
+
+# The occupancy of a crowded room, and the player by whom its rows are spread. Both are null in other rooms.
+_CROWD, _SPREAD = "_crowd", "_spread"
+
 # How the joins of an entry combine: where the join was retried, to the lowest of its terms.
 _ENTRY_COMBINERS = {
     **dict.fromkeys(("joined_time", "balance_before", "entry_fee", "players_capacity"), F.min),
@@ -40,24 +46,20 @@ _ENTRY_COMBINERS = {
 }
 
 
-def fct_games(events: DataFrame) -> DataFrame:
+def fct_games(events: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
     """One row per day, player, tournament and room with a join. Only stages of the same day attach."""
-    return FCT_GAMES.conform(with_occupancy(game_lifecycles(events), events))
+    stages = events.where(is_kind(*GAME_STAGES))
+    return _games_of_rooms(_with_parts(_by_room(stages, is_kind(JOIN), crowded_rows)))
 
 
 def partial_totals(events: DataFrame) -> DataFrame:
     """What `events` bring to each entry, joined or not. The rows of several batches can be put together."""
-    of_joins = {name: on(JOIN, part) for name, part in _entry_parts().items()} | {"has_join": is_kind(JOIN)}
-    of_stages = _stage_parts()
-    parts = events.where(is_kind(*GAME_STAGES)).withColumns(of_joins | of_stages)
-    return collapse_to_grain(parts, GAME_ENTRY, _ENTRY_COMBINERS | dict.fromkeys(("has_join", *of_stages), F.max))
+    return collapse_to_grain(_with_parts(events.where(is_kind(*GAME_STAGES))), GAME_ENTRY, _part_combiners())
 
 
-def from_partial_totals(totals: DataFrame) -> DataFrame:
+def from_partial_totals(totals: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
     """`fct_games` from the `partial_totals` of its events."""
-    joined = totals.where("has_join")
-    games = _lifecycles(collapse_to_grain(joined, GAME_ENTRY, _ENTRY_COMBINERS), totals)
-    return FCT_GAMES.conform(with_occupancy(games, joined.withColumn("event_name", F.lit(JOIN))))
+    return _games_of_rooms(_by_room(totals, F.col("has_join"), crowded_rows))
 
 
 def game_entries(events: DataFrame) -> DataFrame:
@@ -66,8 +68,14 @@ def game_entries(events: DataFrame) -> DataFrame:
 
 
 def game_lifecycles(events: DataFrame) -> DataFrame:
-    """The columns of `fct_games` but the occupancy."""
-    return _lifecycles(game_entries(events), events.where(is_kind(FINISH, CLOSE, CLAIM)).withColumns(_stage_parts()))
+    """The columns of `fct_games` but the occupancy.
+
+    The later stages are reduced to one row per seat before the join, so retried events never multiply.
+    """
+    stages = events.where(is_kind(FINISH, CLOSE, CLAIM)).withColumns(_stage_parts())
+    per_seat = collapse_to_grain(stages, _SEAT, dict.fromkeys(_stage_parts(), F.max))
+    games = _with_outcome(attach_metrics(game_entries(events), _SEAT, per_seat))
+    return games.select(*(name for name in FCT_GAMES.columns if name != OCCUPANCY))
 
 
 def room_occupancy(events: DataFrame, name: str = OCCUPANCY) -> DataFrame:
@@ -81,9 +89,40 @@ def with_occupancy(games: DataFrame, events: DataFrame, name: str = OCCUPANCY) -
     return zero_fill(join_on(games, room_occupancy(events, name), ROOM_DAY, "left"), [name])
 
 
-def _lifecycles(entries: DataFrame, stages: DataFrame) -> DataFrame:
-    """The later stages are reduced to one row per seat before the join, so retried events never multiply."""
-    games = attach_metrics(entries, _SEAT, collapse_to_grain(stages, _SEAT, dict.fromkeys(_stage_parts(), F.max)))
+def _by_room(rows: DataFrame, is_join: Column, crowded_rows: int) -> DataFrame:
+    """Bring the rows of each room and day together, which is the only shuffle that they need.
+
+    Crowded rooms and the rows without a room are spread by player instead, and their players are counted beforehand.
+    What is broadcast for that has one row per `crowded_rows` rows at most, and one per day.
+    """
+    crowded = rows.groupBy(*ROOM_DAY).count().where((F.col("count") > crowded_rows) | F.col("room_id").isNull())
+    players = F.count_distinct(F.when(is_join & known(*_SEAT), F.col("player_id"))).alias(_CROWD)
+    crowds = matching(rows, F.broadcast(crowded), ROOM_DAY).groupBy(*ROOM_DAY).agg(players)
+    rows = join_on(rows, F.broadcast(crowds), ROOM_DAY, "left")
+    return rows.withColumn(_SPREAD, F.when(known(_CROWD), F.col("player_id"))).repartition(*ROOM_DAY, _SPREAD)
+
+
+def _games_of_rooms(parts: DataFrame) -> DataFrame:
+    """`fct_games` from parts that are dealt out `_by_room`. Stages attach to no seat that has a null key."""
+    entries = collapse_to_grain(parts, [*GAME_ENTRY, _SPREAD], _part_combiners() | {_CROWD: F.max})
+    joins_first = Window.partitionBy(*ROOM_DAY, _SPREAD, "player_id").orderBy(F.desc("has_join"))
+    whole_seat = joins_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stages = {name: F.max(F.when(known(*_SEAT), F.col(name))).over(whole_seat) for name in _stage_parts()}
+    games = entries.withColumns(stages | {"entry_no": F.row_number().over(joins_first)}).where("has_join")
+    seats = F.sum(flag(known(*_SEAT) & (F.col("entry_no") == 1))).over(Window.partitionBy(*ROOM_DAY, _SPREAD))
+    return FCT_GAMES.conform(_with_outcome(games.withColumn(OCCUPANCY, F.coalesce(_CROWD, seats))))
+
+
+def _with_parts(stages: DataFrame) -> DataFrame:
+    of_joins = {name: on(JOIN, part) for name, part in _entry_parts().items()} | {"has_join": is_kind(JOIN)}
+    return stages.withColumns(of_joins | _stage_parts())
+
+
+def _part_combiners() -> Combiners:
+    return _ENTRY_COMBINERS | dict.fromkeys(("has_join", *_stage_parts()), F.max)
+
+
+def _with_outcome(games: DataFrame) -> DataFrame:
     return games.withColumns(
         {
             "score": _best_score(),
@@ -91,7 +130,7 @@ def _lifecycles(entries: DataFrame, stages: DataFrame) -> DataFrame:
             "balance_after_claim": F.col("balance_after_fee") + F.col("coins_claimed"),
             "did_claim_reward": presence_flag("claim_time"),
         }
-    ).select(*(name for name in FCT_GAMES.columns if name != OCCUPANCY))
+    )
 
 
 @cache

@@ -2,12 +2,15 @@
 
 import pytest
 
-from arenamart.functions.events import JOIN
+from arenamart.facts import games
+from arenamart.functions.events import CLOSE, JOIN
 from arenamart.plans.warehouse import Warehouse
+from arenamart.scratch import materialize
 from arenamart.session import temporary_settings
 from arenamart.sources import sinks
 from arenamart.streaming.facts import GamesStream
-from tests.support import event, event_log, shuffled_rows
+from tests import awkward
+from tests.support import assert_rows, event, event_log, shuffled_rows
 
 PLAYERS, ROOMS = 40, 25
 SEATS = PLAYERS * ROOMS
@@ -42,3 +45,15 @@ def test_a_batch_is_logged_with_one_shuffle(spark, tmp_path, moved):
     job = GamesStream(Warehouse.at(spark, str(tmp_path)).games, str(tmp_path))
     assert job.log(event_log(spark, at_every_seat(JOIN)), 0)["totals"].read().count() == SEATS
     assert moved == [SEATS]
+
+
+def test_partial_totals_become_games_with_one_shuffle(spark, large):
+    totals = materialize(games.partial_totals(event_log(spark, at_every_seat(JOIN) + at_every_seat(CLOSE))), "totals")
+    assert SEATS <= sum(shuffled_rows(games.from_partial_totals(totals))) < 1.5 * SEATS
+
+
+@pytest.mark.parametrize("crowded_rows", [0, 5])
+def test_games_are_the_same_whichever_rooms_count_as_crowded(spark, crowded_rows):
+    events = event_log(spark, awkward.events(900, seed=4))
+    joined = games.FCT_GAMES.conform(games.with_occupancy(games.game_lifecycles(events), events))
+    assert_rows(games.fct_games(events, crowded_rows), joined)
