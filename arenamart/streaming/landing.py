@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenamart.operators.joins import not_matching
-from arenamart.operators.lookup import KeySet
+from arenamart.operators.grain import spread_by
+from arenamart.operators.lookup import likely_matches
 from arenamart.sources.schemas import EVENT, EVENT_COLUMNS
 from arenamart.sources.tables import BatchLog, days_of
 from arenamart.streaming.job import StreamJob
@@ -14,7 +14,7 @@ class DistinctEventsStream(StreamJob):
     """Adds only the events that the log does not hold yet.
 
     A copy has the date and time of its original, so the log itself is the memory of what was seen: only the
-    batch's days are read, and only rows at the batch's times are compared. No copy is ever too late.
+    batch's days are read, and a bitmap of its times picks the rows to compare. No copy is ever too late.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -22,10 +22,12 @@ class DistinctEventsStream(StreamJob):
         self.log = BatchLog(spark, EVENT.toDDL(), f"{folder}/events")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        instants = KeySet.of(batch, ["date_utc", "timestamp_utc"])
-        earlier = self.log.read(days_of(instants.rows)).where(F.col("batch_id") < batch_id)
-        events = batch.select(*EVENT_COLUMNS).distinct()
-        self.log.add(batch_id, not_matching(events, instants.pick(earlier), EVENT_COLUMNS))
+        events = batch.select(*EVENT_COLUMNS, F.lit(batch_id).alias("batch_id"))
+        earlier = self.log.read(days_of(batch)).where(F.col("batch_id") < batch_id)
+        deliveries = events.unionByName(likely_matches(earlier, events, ["date_utc", "timestamp_utc"]))
+        copies = spread_by(deliveries, EVENT_COLUMNS, batch.count()).groupBy(*EVENT_COLUMNS)
+        new = copies.agg(F.min("batch_id").alias("first_batch")).where(F.col("first_batch") == batch_id)
+        self.log.add(batch_id, new, rebalance=False)
 
     def read(self) -> DataFrame:
         return self.log.read().select(*EVENT_COLUMNS)

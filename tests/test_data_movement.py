@@ -9,6 +9,7 @@ from arenamart.scratch import materialize
 from arenamart.session import temporary_settings
 from arenamart.sources import sinks
 from arenamart.streaming.facts import GamesStream
+from arenamart.streaming.landing import DistinctEventsStream
 from tests import awkward
 from tests.support import assert_rows, event, event_log, shuffled_rows
 
@@ -52,6 +53,14 @@ def test_partial_totals_become_games_with_one_shuffle(spark, large):
     assert SEATS <= sum(shuffled_rows(games.from_partial_totals(totals))) < 1.5 * SEATS
 
 
+def test_events_are_landed_with_one_shuffle(spark, tmp_path, moved):
+    job = DistinctEventsStream(spark, str(tmp_path))
+    job.apply(event_log(spark, at_every_seat(JOIN)), 0)
+    job.apply(event_log(spark, at_every_seat(CLOSE, "2024-03-01 10:05")), 1)
+    bitmap_words = spark.sparkContext.defaultParallelism
+    assert moved == [SEATS, SEATS + bitmap_words] and job.read().count() == 2 * SEATS
+
+
 @pytest.mark.parametrize("crowded_rows", [0, 5])
 def test_games_are_the_same_whichever_rooms_count_as_crowded(spark, crowded_rows):
     events = event_log(spark, awkward.events(900, seed=4))
