@@ -43,8 +43,16 @@ def fct_daily_player(events: DataFrame) -> DataFrame:
 
 
 def partial_totals(events: DataFrame) -> DataFrame:
-    """What `events` bring to each player-day, room by room. The rows of several batches can be put together."""
-    return _per_room(_contribution_rows(events))
+    """What `events` bring to each player-day. The rows of several batches can be put together.
+
+    Only the flags that count rooms are kept room by room. All else goes to the day's row without a room, so it is
+    added up before the first shuffle.
+    """
+    rows, room, no_room = _contribution_rows(events), F.col("room_id"), F.lit(None).cast("string")
+    targets = F.when(F.greatest(*_ROOM_COUNTS) > 0, F.array(no_room, room)).otherwise(F.array(no_room))
+    of_day = {name: F.when(room.isNull(), F.col(name)) for name in _contributions()}
+    of_room = {name: F.when(room.isNull(), 0).otherwise(F.col(name)) for name in _ROOM_COUNTS}
+    return _per_room(rows.withColumn("room_id", F.explode(targets)).withColumns(of_day | of_room))
 
 
 def from_partial_totals(totals: DataFrame, results: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from arenamart.facts import games
+from arenamart.facts import daily_player, games
 from arenamart.functions.events import CLOSE, JOIN
 from arenamart.plans.warehouse import Warehouse
 from arenamart.scratch import materialize
@@ -61,6 +61,10 @@ def test_events_are_landed_with_one_shuffle(spark, tmp_path, moved):
     assert moved == [SEATS, SEATS + bitmap_words] and job.read().count() == 2 * SEATS
 
 
+def test_only_what_counts_rooms_is_kept_room_by_room(spark):
+    assert daily_player.partial_totals(event_log(spark, at_every_seat(JOIN))).count() == PLAYERS
+
+
 @pytest.mark.parametrize("crowded_rows", [0, 5])
 def test_games_are_the_same_whichever_rooms_count_as_crowded(spark, crowded_rows):
     events = event_log(spark, awkward.events(900, seed=4))
