@@ -6,13 +6,14 @@ from pyspark.sql.types import DateType, DecimalType, StringType, StructField, Ti
 
 from arenamart.functions.times import DAY, HOUR, SECOND, seconds_between, utc_date
 from arenamart.functions.values import known, total
-from arenamart.operators.grain import count_copies
+from arenamart.operators.grain import count_copies, spread_by
 from arenamart.operators.ranks import distribution, quantile
 from arenamart.sources.schemas import EVENT, EVENT_COLUMNS
 
 
 def distinct_rows(events: DataFrame) -> DataFrame:
     """Each event once, with its number of deliveries and the first arrival. The log has no event id."""
+    events = spread_by(events, EVENT_COLUMNS, events.count())
     return count_copies(events, EVENT_COLUMNS, F.min("arrived_at").alias("first_arrived_at"))
 
 

@@ -1,10 +1,12 @@
 """How many rows the jobs shuffle or hold in one task once their tables are too large to broadcast."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from arenamart.facts import daily_player, games
 from arenamart.functions.events import CLOSE, JOIN
 from arenamart.plans.warehouse import Warehouse
+from arenamart.quality.profile import distinct_rows
 from arenamart.scratch import materialize
 from arenamart.session import temporary_settings
 from arenamart.sources import sinks
@@ -65,6 +67,12 @@ def test_only_what_counts_rooms_is_kept_room_by_room(spark):
     assert daily_player.partial_totals(event_log(spark, at_every_seat(JOIN))).count() == PLAYERS
 
 
+def test_more_events_are_deduplicated_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("arenamart.operators.grain.TASK_ROWS", 50)
+    tasks = distinct_rows(event_log(spark, at_every_seat(JOIN))).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size for _, size in tasks) == SEATS and max(size for _, size in tasks) < 100
+
+
 @pytest.mark.parametrize("crowded_rows", [0, 5])
 def test_games_are_the_same_whichever_rooms_count_as_crowded(spark, crowded_rows):
     events = event_log(spark, awkward.events(900, seed=4))
