@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from arenamart.facts import daily_player, games
 from arenamart.functions.events import CLOSE, JOIN
+from arenamart.operators.merge import changed_keys
 from arenamart.plans.warehouse import Warehouse
 from arenamart.quality.profile import distinct_rows
 from arenamart.scratch import materialize
@@ -73,6 +74,13 @@ def test_more_events_are_deduplicated_by_more_tasks(spark, monkeypatch):
     assert sum(size for _, size in tasks) == SEATS and max(size for _, size in tasks) < 100
 
 
+def test_a_few_rows_are_compared_without_shuffling_the_stored_table(spark, large):
+    before, after = spark.range(SEATS).withColumn("amount", F.lit(0)), spark.range(-1, 2).withColumn("amount", F.lit(1))
+    changes = changed_keys(before, after, ["id"])
+    assert_rows(changes, [(-1, "inserted"), (0, "updated"), (1, "updated")])
+    assert sum(shuffled_rows(changes)) < SEATS / 10
+
+
 @pytest.mark.parametrize("crowded_rows", [0, 5])
 def test_games_are_the_same_whichever_rooms_count_as_crowded(spark, crowded_rows):
     events = event_log(spark, awkward.events(900, seed=4))
