@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from arenamart.functions.events import CLOSE, is_kind, is_win
 from arenamart.functions.values import flag, or_zero
-from arenamart.operators.grain import count_copies
 from arenamart.operators.ordered import OrderedGroups, last_before, running_sum
 from arenamart.scratch import materialize
 
@@ -27,10 +26,11 @@ def number_streaks(results: DataFrame, keys: Sequence[str]) -> DataFrame:
     `streak_start` is 1 on a win that follows no win. `streak_group` counts those starts so far, so a group
     is one winning run and the losses after it.
     """
-    distinct = materialize(count_copies(results, [*keys, *_RESULT_ORDER]), "results")
+    stored = materialize(results.select(*keys, *_RESULT_ORDER), "results")
     starts_run = flag(F.col("is_win") > or_zero("was_win"))
     numbered = (
-        OrderedGroups.of(distinct, keys, _RESULT_ORDER)
+        OrderedGroups.of(stored, keys, _RESULT_ORDER)
+        .counted()
         .with_columns(was_win=last_before("is_win"))
         .with_columns(streak_group=running_sum(starts_run))
     )

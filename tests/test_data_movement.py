@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arenamart.facts import daily_player, games
+from arenamart.facts.streaks import match_results, number_streaks
 from arenamart.functions.events import CLOSE, JOIN
 from arenamart.operators.merge import changed_keys
 from arenamart.plans.warehouse import Warehouse
@@ -81,6 +82,18 @@ def test_a_few_rows_are_compared_without_shuffling_the_stored_table(spark, large
     assert sum(shuffled_rows(changes)) < SEATS / 10
 
 
+def test_results_are_put_in_streaks_with_one_shuffle(spark, monkeypatch):
+    counts = []
+
+    def counting_materialize(rows, label):
+        counts.extend(shuffled_rows(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr("arenamart.facts.streaks.materialize", counting_materialize)
+    numbered = number_streaks(match_results(event_log(spark, at_every_seat(CLOSE))), daily_player.PLAYER_DAY)
+    assert sum(counts + shuffled_rows(numbered)) == SEATS
+
+
 @pytest.mark.parametrize("crowded_rows", [0, 5])
 def test_games_are_the_same_whichever_rooms_count_as_crowded(spark, crowded_rows):
     events = event_log(spark, awkward.events(900, seed=4))
