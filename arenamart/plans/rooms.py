@@ -27,7 +27,8 @@ def build_rooms(events: DataFrame, table: KeyedTable) -> None:
     ledger = _ledger(table, version)
     (latest_arrival,) = events.agg(F.max(F.unix_micros("arrived_at"))).first()
     _settle(ledger, events, latest_arrival)
-    table.replace(ledger.parts().plus(RoomParts.of(_arrived_after(events, ledger.position()))).rooms(), version)
+    unsettled = RoomParts.of(_arrived_after(events, ledger.position()))
+    table.replace(ledger.parts().topped_up(unsettled).rooms(), version)
 
 
 def settle_arrivals(events: DataFrame, table: KeyedTable) -> None:

@@ -7,6 +7,7 @@ from arenamart.facts import daily_player, games
 from arenamart.facts.streaks import match_results, number_streaks
 from arenamart.functions.events import CLOSE, JOIN
 from arenamart.operators.merge import changed_keys
+from arenamart.plans.rooms import build_rooms
 from arenamart.plans.warehouse import Warehouse
 from arenamart.quality.profile import distinct_rows
 from arenamart.scratch import materialize
@@ -94,6 +95,14 @@ def test_results_are_put_in_streaks_with_one_shuffle(spark, monkeypatch):
     assert sum(counts + shuffled_rows(numbered)) == SEATS
 
 
+def test_a_room_build_shuffles_settled_seats_once_and_counts_a_retried_join_once(spark, tmp_path, moved):
+    table = Warehouse.at(spark, str(tmp_path)).rooms
+    unsettled = [event(JOIN, "2024-03-01 20:00", player, "r0") for player in ("p0", "newcomer")]
+    build_rooms(event_log(spark, at_every_seat(JOIN) + unsettled), table)
+    assert table.read().agg(F.sum("actual_players")).first()[0] == SEATS + 1
+    assert sum(moved) < 1.5 * SEATS
+
+
 @pytest.mark.parametrize("crowded_rows", [0, 5])
 def test_games_are_the_same_whichever_rooms_count_as_crowded(spark, crowded_rows):
     events = event_log(spark, awkward.events(900, seed=4))
