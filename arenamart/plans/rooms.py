@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from arenamart.facts.room_ledger import RoomLedger
 from arenamart.facts.rooms import ROOM, RoomParts, room_events
 from arenamart.functions.times import HOUR, epoch_micros
-from arenamart.operators.lookup import KeySet
+from arenamart.operators.joins import matching
+from arenamart.operators.lookup import KeySet, likely_matches
 from arenamart.sources.tables import KeyedTable
 from arenamart.sources.window import RefreshWindow
 
@@ -47,8 +48,9 @@ def active_rooms(
     """
     ledger, limit = _ledger(table, table.last_build()), clock and epoch_micros(clock)
     active = KeySet.of(events.where(window.has_event()), ROOM)
-    recent = active.pick(room_events(_arrived_after(events, ledger.position(limit))))
-    return ledger.parts(active, limit).plus(RoomParts.of(recent)).rooms()
+    # The exact match waits until the events are summed, so it shuffles one row per room.
+    recent = likely_matches(room_events(_arrived_after(events, ledger.position(limit))), active.rows, ROOM)
+    return matching(ledger.parts(active, limit).plus(RoomParts.of(recent)).rooms(), active.rows, ROOM)
 
 
 def _ledger(table: KeyedTable, build: int) -> RoomLedger:

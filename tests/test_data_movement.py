@@ -1,18 +1,22 @@
 """How many rows the jobs shuffle or hold in one task once their tables are too large to broadcast."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from arenamart.facts import daily_player, games
 from arenamart.facts.streaks import match_results, number_streaks
 from arenamart.functions.events import CLOSE, JOIN
+from arenamart.functions.times import utc
 from arenamart.operators.merge import changed_keys
-from arenamart.plans.rooms import build_rooms
+from arenamart.plans.rooms import active_rooms, build_rooms
 from arenamart.plans.warehouse import Warehouse
 from arenamart.quality.profile import distinct_rows
 from arenamart.scratch import materialize
 from arenamart.session import temporary_settings
 from arenamart.sources import sinks
+from arenamart.sources.window import RefreshWindow
 from arenamart.streaming.facts import GamesStream
 from arenamart.streaming.landing import DistinctEventsStream
 from tests import awkward
@@ -103,6 +107,14 @@ def test_a_room_build_shuffles_settled_seats_once_and_counts_a_retried_join_once
     assert sum(moved) < 1.5 * SEATS
 
 
+def test_the_events_of_active_rooms_are_summed_before_they_are_shuffled(spark, tmp_path, large):
+    table, joins = Warehouse.at(spark, str(tmp_path)).rooms, at_every_seat(JOIN)[::PLAYERS]
+    build_rooms(event_log(spark, joins), table)
+    window = RefreshWindow(date(2024, 3, 1), date(2024, 3, 1), utc("2024-03-01"), utc("2024-03-02"))
+    rooms = active_rooms(event_log(spark, joins + at_every_seat(CLOSE)), table, window)
+    assert sum(shuffled_rows(rooms)) < SEATS / 2 and len(rooms.collect()) == ROOMS
+
+
 @pytest.mark.parametrize("crowded_rows", [0, 5])
 def test_games_are_the_same_whichever_rooms_count_as_crowded(spark, crowded_rows):
     events = event_log(spark, awkward.events(900, seed=4))
