@@ -1,8 +1,10 @@
 """Ranking players by whom they beat: weighted PageRank, in which losers pass their rank on to winners."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from arenamart.scratch import materialize, materialize_counting
 DAMPING = 0.85
 ITERATIONS = 20
 
+_PAIRS_PER_TASK = 8_000_000
+
 
 def player_win_rank(
     events: DataFrame, iterations: int = ITERATIONS, ordinary_size: int = ORDINARY_ROOM_SIZE
@@ -30,14 +34,16 @@ def player_win_rank(
     crowded = seats.where(F.col("room_size") > ordinary_size)
 
     wins = _wins_by_pair(ordinary)
-    inflows = [partial(_inflow_by_pair, wins)]
+    inflows = []
     if crowded.isEmpty():
         beaten = wins.groupBy(F.col("player_a").alias("player_id")).agg(F.count("*").alias("beaten"))
     else:
         inflows.append(partial(_inflow_by_place, crowded))
         beaten = _wins_less_repeats(seats, ordinary_size)
 
-    ranks = _page_rank(players.select("player_id", "defeats"), player_count, inflows, iterations)
+    with _kept_by_loser(wins) as by_loser:
+        inflows.append(partial(_inflow_by_pair, by_loser))
+        ranks = _page_rank(players.select("player_id", "defeats"), player_count, inflows, iterations)
     ranked = players.join(ranks, "player_id").join(beaten, "player_id", "left")
     return ranked.select(F.col("name").alias("player_id"), "win_rank", or_zero("beaten").alias("opponents_beaten"))
 
@@ -59,7 +65,8 @@ def _page_rank(
     even_share = 1 / max(player_count, 1)
     ranks = players.withColumn("win_rank", F.lit(even_share))
     for _ in range(iterations):
-        shares = ranks.select("player_id", F.try_divide("win_rank", "defeats").alias("share"))
+        # A broadcast would take every player's share through the driver in each iteration.
+        shares = ranks.select("player_id", F.try_divide("win_rank", "defeats").alias("share")).hint("shuffle_hash")
         rank_of_undefeated = ranks.where(F.col("defeats") == 0).agg(total("win_rank")).scalar()
         received = players.withColumn("inflow", rank_of_undefeated * even_share)
         for inflow in inflows:
@@ -74,8 +81,20 @@ def _wins_by_pair(ordinary_seats: DataFrame) -> DataFrame:
     """In how many `rooms` `player_a` beat `player_b`."""
     meetings = side(ordinary_seats, "a", "place").join(side(ordinary_seats, "b", "place"), "room_id")
     wins = meetings.where(F.col("place_a") < F.col("place_b")).groupBy(*PAIR).agg(F.count("*").alias("rooms"))
-    # With a winner's rows stored together, most of each iteration's adding is done before its shuffle.
-    return materialize(wins.hint("rebalance", "player_a"), "wins")
+    return materialize(wins, "wins")
+
+
+@contextmanager
+def _kept_by_loser(wins: DataFrame) -> Iterator[DataFrame]:
+    """`wins`, dealt out by loser once, so that the iterations bring the shares to the pairs and never move those."""
+    tasks = max(wins.sparkSession.sparkContext.defaultParallelism, -(-wins.count() // _PAIRS_PER_TASK))
+    by_loser = wins.repartition(tasks, "player_b").persist(StorageLevel.DISK_ONLY)
+    try:
+        # Spark relies on the partitioning of a cached table only once that is filled.
+        by_loser.count()
+        yield by_loser
+    finally:
+        by_loser.unpersist()
 
 
 def _inflow_by_pair(wins: DataFrame, shares: DataFrame) -> DataFrame:
@@ -89,7 +108,7 @@ def _inflow_by_place(seats: DataFrame, shares: DataFrame) -> DataFrame:
     worst_first = OrderedGroups.of(levels, ["room_id"], ["wins"], like=seats)
     levels = worst_first.with_columns(paid_so_far=running_sum("paid")).rows
     inflow = F.col("paid_so_far") - F.col("paid")
-    return join_on(seats, levels, ["room_id", "wins"]).select("player_id", inflow.alias("inflow"))
+    return join_on(seats, levels.hint("merge"), ["room_id", "wins"]).select("player_id", inflow.alias("inflow"))
 
 
 def _wins_less_repeats(seats: DataFrame, ordinary_size: int) -> DataFrame:

@@ -10,6 +10,7 @@ from arenamart.facts.streaks import match_results, number_streaks
 from arenamart.functions.events import CLOSE, JOIN
 from arenamart.functions.times import utc
 from arenamart.operators.merge import changed_keys
+from arenamart.opponents.win_rank import player_win_rank
 from arenamart.plans.rooms import active_rooms, build_rooms
 from arenamart.plans.warehouse import Warehouse
 from arenamart.quality.profile import distinct_rows
@@ -20,7 +21,7 @@ from arenamart.sources.window import RefreshWindow
 from arenamart.streaming.facts import GamesStream
 from arenamart.streaming.landing import DistinctEventsStream
 from tests import awkward
-from tests.support import assert_rows, event, event_log, shuffled_rows
+from tests.support import assert_rows, event, event_log, executed_plan, shuffled_rows
 
 PLAYERS, ROOMS = 40, 25
 SEATS = PLAYERS * ROOMS
@@ -120,3 +121,17 @@ def test_games_are_the_same_whichever_rooms_count_as_crowded(spark, crowded_rows
     events = event_log(spark, awkward.events(900, seed=4))
     joined = games.FCT_GAMES.conform(games.with_occupancy(games.game_lifecycles(events), events))
     assert_rows(games.fct_games(events, crowded_rows), joined)
+
+
+def test_ranks_are_not_broadcast_and_pairs_stay_in_place_between_iterations(spark, monkeypatch):
+    iterations = []
+
+    def watching_materialize(rows, label):
+        if label == "win-ranks":
+            iterations.append((executed_plan(rows), sum(shuffled_rows(rows))))
+        return materialize(rows, label)
+
+    monkeypatch.setattr("arenamart.opponents.win_rank.materialize", watching_materialize)
+    player_win_rank(event_log(spark, at_every_seat(CLOSE)), iterations=1)
+    ((plan, shuffled),) = iterations
+    assert "Broadcast" not in plan and shuffled < PLAYERS * (PLAYERS - 1) / 2
