@@ -48,7 +48,8 @@ _ENTRY_COMBINERS = {
 
 def fct_games(events: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
     """One row per day, player, tournament and room with a join. Only stages of the same day attach."""
-    stages = events.where(is_kind(*GAME_STAGES))
+    # Every event has a balance, but only that of a join is worth shuffling.
+    stages = events.where(is_kind(*GAME_STAGES)).withColumn("balance_before", on(JOIN, "balance_before"))
     return _games_of_rooms(_with_parts(_by_room(stages, is_kind(JOIN), crowded_rows)))
 
 

@@ -123,6 +123,14 @@ def test_games_are_the_same_whichever_rooms_count_as_crowded(spark, crowded_rows
     assert_rows(games.fct_games(events, crowded_rows), joined)
 
 
+def test_a_full_build_of_games_shuffles_each_event_once_and_splits_a_crowded_room(spark, large):
+    events = event_log(spark, at_every_seat(JOIN) + at_every_seat(CLOSE))
+    assert sum(shuffled_rows(games.fct_games(events))) < 2.5 * SEATS
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        of_one_room = games.fct_games(events.where("room_id = 'r0'"), crowded_rows=PLAYERS)
+        assert of_one_room.select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_ranks_are_not_broadcast_and_pairs_stay_in_place_between_iterations(spark, monkeypatch):
     iterations = []
 
