@@ -1,4 +1,6 @@
 import random
+import re
+from collections import Counter
 from hashlib import sha256
 from itertools import pairwise
 from os.path import commonprefix
@@ -9,8 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from arenamart.llm.queries import repeated_passages
-from arenamart.llm.repeats import remove_repeats, without_repeats
+from arenamart.llm.repeats import _repeated_short_runs, remove_repeats, without_repeats
 from arenamart.llm.suffix_array import common_prefixes, suffix_array
+from arenamart.scratch import materialize
 from tests.llm import brute_force
 from tests.llm.support import documents, edited, odd_rows, prose, sample_texts
 from tests.support import assert_rows
@@ -80,3 +83,35 @@ def test_a_very_long_text_with_thousands_of_spans(spark):
     passages = [f"{number}:{sha256(str(number).encode()).hexdigest()}:{number}" for number in range(10_000)]
     result = remove_repeats(documents(spark, [(1, "<".join(passages)), (2, ">".join(passages))]), 60)
     assert_rows(result.selectExpr("size(spans)", "kept"), [(10_000, b"<" * 9_999), (10_000, b">" * 9_999)])
+
+
+@pytest.mark.parametrize("words", [1, 6])
+def test_short_runs_match_brute_force(spark, words):
+    chance, window = random.Random(words), 17
+    pieces = ["a ", "b ", "é\n", "ccc  "] * 200 + [f"{number} " for number in range(150)]
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(60))).strip().encode() for _ in range(80)]
+    rows = [*enumerate([*texts, b"x y " * 20_000 + b"z", b""]), *[(None, b"o n l y t w i c e")] * 2]
+    runs = []
+    for owner, text in rows:
+        found = list(re.finditer(rb"\S+", text))
+        bounds = [(first.start(), last.end()) for first, last in zip(found, found[words - 1 :], strict=False)]
+        runs += [(owner, range(start, end), text[start:end]) for start, end in bounds if end - start < window]
+    uses = Counter(run for _, _, run in runs)
+    owned = spark.createDataFrame(rows, "owner long, text binary")
+    spans = _repeated_short_runs(owned, words, window, materialize).collect()
+    covered = {(row.owner, at) for row in spans for span in row.spans for at in range(*span)}
+    assert covered == {(owner, at) for owner, places, run in runs if uses[run] > 1 for at in places}
+
+
+def test_the_runs_of_a_common_passage_are_not_stored_for_every_copy(spark):
+    passage, stored = " ".join(map(str, range(100))), []
+    texts = [(owner, f"<{owner:03}> {passage}".encode()) for owner in range(1000)]
+
+    def store(rows, name):
+        stored.append(materialize(rows, name))
+        return stored[-1]
+
+    owned = spark.createDataFrame(texts, "owner long, text binary").coalesce(2)
+    spans = _repeated_short_runs(owned, 51, 250, store).select("owner", "spans.start", "spans.end")
+    assert sum(table.count() for table in stored) < 3 * len(texts)
+    assert_rows(spans, [(owner, [6], [len(text)]) for owner, text in texts])
