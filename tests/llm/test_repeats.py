@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from arenamart.llm import repeats
 from arenamart.llm.queries import repeated_passages
 from arenamart.llm.repeats import _repeated_short_runs, remove_repeats, without_repeats
 from arenamart.llm.suffix_array import common_prefixes, suffix_array
@@ -115,3 +116,24 @@ def test_the_runs_of_a_common_passage_are_not_stored_for_every_copy(spark):
     spans = _repeated_short_runs(owned, 51, 250, store).select("owner", "spans.start", "spans.end")
     assert sum(table.count() for table in stored) < 3 * len(texts)
     assert_rows(spans, [(owner, [6], [len(text)]) for owner, text in texts])
+
+
+def test_the_windows_of_a_common_passage_are_not_sent_for_every_copy(spark, monkeypatch):
+    passage, cut, sent = prose(1, 50), repeats._cut, []
+    rows = [(seed, f"{prose(seed, 30)} {passage} {prose(seed + 5000, 30)}") for seed in range(10, 1210)]
+
+    def counted_cut(*arguments):
+        fragments = cut(*arguments)
+        sent.append(fragments.count())
+        return fragments
+
+    monkeypatch.setattr(repeats, "_cut", counted_cut)
+    assert_matches_brute_force(spark, rows, 250, repeats.ANCHOR_FRAGMENTS)
+    assert len(rows) <= sum(sent) < 15 * len(rows)
+
+
+def test_a_window_that_repeats_only_across_shards_is_removed(spark):
+    # Every window holds most of the line, and each text has one partner, from which only its first byte differs.
+    line = prose(1, 10)[:34]
+    texts = [f"{side}{number:03}{line}{number:03}" for number in range(100) for side in "<>"]
+    assert_matches_brute_force(spark, list(enumerate(texts)), len(line.encode()) + 6, anchor_fragments=4)
